@@ -15,6 +15,8 @@ from flowlake.functions.labels import CodedLabels, LabelRule, NamedLabels
 from flowlake.functions.times import seconds_from_digits, seconds_from_utc_text
 
 LINEAGE = ("_dataset", "_source_file", "_ingest_ts")
+# Optional further lineage: the path and number of the line that a row came from.
+LINE_ID = "_line_id"
 
 # The shared measures, and the features in the order of the feature vector.
 MEASURES = ("flow_duration", "fwd_bytes", "bwd_bytes", "fwd_pkts", "bwd_pkts")
@@ -54,9 +56,10 @@ class Dataset:
     read_start: Callable[[Column], Column]
 
     @property
-    def duration(self) -> str:
-        """The raw column that holds a flow's duration."""
-        return self.measures["flow_duration"]
+    def key_fields(self) -> dict[str, str]:
+        """The raw columns by which reports let a reader recognise a row."""
+        duration, label = self.measures["flow_duration"], self.labels.columns[0]
+        return {"src_ip": self.src_ip, "duration": duration, "label": label}
 
     @property
     def cleaning_inputs(self) -> tuple[str, ...]:
@@ -113,4 +116,4 @@ RawTables = Mapping[Dataset, DataFrame]
 
 def payload_columns(raw: DataFrame) -> list[str]:
     """A raw table's columns other than the lineage."""
-    return [name for name in raw.columns if name not in LINEAGE]
+    return [name for name in raw.columns if name not in (*LINEAGE, LINE_ID)]

@@ -23,7 +23,7 @@ class LabelRule(Protocol):
 
     @property
     def columns(self) -> tuple[str, ...]:
-        """The raw columns that the rule reads."""
+        """The raw columns that the rule reads, the label itself first."""
 
     def says_normal(self) -> Column:
         """True where the label names normal traffic; false or null elsewhere."""

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlake.datasets import FEATURES
 from flowlake.functions.labels import is_attack
-from flowlake.models.inputs import as_label, with_vector
+from flowlake.models.inputs import as_label, log_point
 from flowlake.operators.frames import small_table
 
 
@@ -16,6 +17,7 @@ def logistic_weights(flows: DataFrame, penalty: float = 0.005) -> DataFrame:
     """The weights that minimise the mean log loss plus ``penalty`` times their sum of squares.
 
     The intercept is not penalised. Without both classes there is no minimum, and no row.
+    ``flows`` is read several times and should be stored.
     """
     n_flows, n_attack = flows.agg(F.count("*"), F.count_if(is_attack())).first()
     weights = {}
@@ -24,7 +26,8 @@ def logistic_weights(flows: DataFrame, penalty: float = 0.005) -> DataFrame:
         regression = LogisticRegression(
             regParam=2 * penalty, standardization=False, maxIter=500, tol=1e-8
         )
-        model = regression.fit(with_vector(flows).select("features", as_label("binary_label", 2)))
+        features = array_to_vector(log_point()).alias("features")
+        model = regression.fit(flows.select(features, as_label("binary_label", 2)))
         weights = dict(zip(FEATURES, model.coefficients.toArray()), intercept=model.intercept)
     rows = [(term, float(weight), n_flows) for term, weight in weights.items()]
     return small_table(flows.sparkSession, rows, "term string, weight double, n_flows bigint")

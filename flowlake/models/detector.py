@@ -6,14 +6,13 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlake.datasets import FEATURES
-from flowlake.models.inputs import as_label, with_vector
-from flowlake.operators.sampling import SEED
+from flowlake.models.forest import Forest
+from flowlake.models.inputs import as_label, count_cells, grid_vector
 from flowlake.sources.location import Location
 
 logger = logging.getLogger(__name__)
@@ -21,18 +20,6 @@ logger = logging.getLogger(__name__)
 ALERT_THRESHOLD = 0.5
 
 
-@dataclass(frozen=True)
-class ForestSettings:
-    """The size of a forest. Training makes one pass over the flows per level of depth."""
-
-    n_trees: int = 20
-    max_depth: int = 8
-
-    def estimator(self) -> RandomForestClassifier:
-        """An untrained forest of this size."""
-        return RandomForestClassifier(numTrees=self.n_trees, maxDepth=self.max_depth, seed=SEED)
-
-
 @dataclass(frozen=True)
 class Detector:
     """Scores flows from 0 to 1. One that had no flows to learn from scores all of them 0."""
@@ -40,13 +27,17 @@ class Detector:
     model: PipelineModel
 
     @classmethod
-    def train(cls, flows: DataFrame, settings: ForestSettings = ForestSettings()) -> Detector:
-        """Learn ``binary_label``. ``flows`` is read several times and should be stored."""
-        if flows.isEmpty():
+    def train(cls, flows: DataFrame, forest: Forest = Forest()) -> Detector:
+        """Learn ``binary_label`` from all ``flows``, which are read once."""
+        return cls.train_on_cells(count_cells(flows, ["binary_label"]), forest)
+
+    @classmethod
+    def train_on_cells(cls, cells: DataFrame, forest: Forest) -> Detector:
+        """Learn ``binary_label`` from flows that ``count_cells`` has counted."""
+        if cells.isEmpty():
             logger.warning("no flows to train on: the detector will raise no alerts")
             return cls(PipelineModel([]))
-        examples = with_vector(flows).select("features", as_label("binary_label", 2))
-        return cls(PipelineModel([settings.estimator().fit(examples)]))
+        return cls(PipelineModel([forest.fit(cells, as_label("binary_label", 2))]))
 
     @classmethod
     def load(cls, folder: Location) -> Detector:
@@ -66,7 +57,7 @@ class Detector:
         """Add ``score``, which rises with the chance of an attack. Works on streams too."""
         if not self.is_trained:
             return flows.withColumn("score", F.lit(0.0))
-        scored = self.model.transform(with_vector(flows))
+        scored = self.model.transform(flows.select("*", grid_vector()))
         return scored.select(*flows.columns, vector_to_array("probability")[1].alias("score"))
 
     def importances(self) -> dict[str, float]:

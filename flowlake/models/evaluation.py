@@ -1,30 +1,26 @@
-"""Testing detectors on flows that they did not learn from.
-
-The functions that train read ``flows`` many times, so it should be a stored table.
-"""
+"""Testing detectors on flows that they did not learn from."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
-from itertools import product
+from itertools import chain, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlake.datasets import CIC, FEATURES, UNSW, Dataset
 from flowlake.functions.hashing import uniform_draw
-from flowlake.functions.labels import is_attack
-from flowlake.models.detector import ALERT_THRESHOLD, Detector, ForestSettings
+from flowlake.functions.labels import family_key, is_attack
+from flowlake.models.detector import ALERT_THRESHOLD, Detector
+from flowlake.models.forest import Forest
+from flowlake.models.inputs import count_cells
 from flowlake.operators.frames import small_table, stack
-from flowlake.operators.sampling import SEED, is_held_out, rebalance
+from flowlake.operators.sampling import SEED, is_held_out, rebalance, with_copies
 from flowlake.session import concurrently
 
 FRACTIONS = (1.0, 1.5, 3.0)
-FORESTS = (ForestSettings(n_trees=8, max_depth=5), ForestSettings(n_trees=8, max_depth=8))
-
-# Each training caches its own binned copy of the flows.
-_TRAININGS_AT_ONCE = 4
+FORESTS = (Forest(n_trees=8, max_depth=5), Forest(n_trees=8, max_depth=8))
 
 
 def train_with_hold_out(flows: DataFrame) -> Detector:
@@ -38,7 +34,10 @@ def is_alert() -> Column:
 
 
 def score_across_sources(flows: DataFrame) -> DataFrame:
-    """Score each source's flows with a detector ``trained_on`` the other; null if it has none."""
+    """Score each source's flows with a detector ``trained_on`` the other; null if it has none.
+
+    ``flows`` is read twice and should be stored.
+    """
 
     def score(known: Dataset, unseen: Dataset) -> DataFrame:
         detector = Detector.train(flows.where(F.col("source_dataset") == known.tag))
@@ -50,42 +49,86 @@ def score_across_sources(flows: DataFrame) -> DataFrame:
     return stack(concurrently(flows.sparkSession, directions))
 
 
+def threshold_curve(scored: DataFrame, n_steps: int = 20) -> DataFrame:
+    """What alerting would catch and cost at each of ``n_steps`` thresholds from 0 upwards."""
+    steps = F.sequence(F.lit(0), F.lit(n_steps - 1))
+    return (
+        scored.groupBy("binary_label", F.floor(F.col("score") * n_steps).alias("score_step"))
+        .agg(F.count("*").alias("n_flows"))
+        .withColumn("step", F.explode(steps))
+        .groupBy((F.col("step") / n_steps).alias("threshold"))
+        .agg(*_alert_quality(F.col("score_step") >= F.col("step")))
+    )
+
+
+def family_recall(scored: DataFrame) -> DataFrame:
+    """Per source and family key, the share of the attacks that raise an alert."""
+    key = F.coalesce(family_key(F.col("attack_family")), F.lit("unknown")).alias("family_key")
+    return (
+        scored.where(is_attack())
+        .groupBy("source_dataset", key)
+        .agg(
+            F.count("*").alias("n_attack"),
+            F.count_if(is_alert()).alias("n_detected"),
+            F.avg(is_alert().cast("int")).alias("recall"),
+            F.avg("score").alias("mean_score"),
+        )
+    )
+
+
 def cross_validate(
     flows: DataFrame,
     fractions: Sequence[float] = FRACTIONS,
-    forests: Sequence[ForestSettings] = FORESTS,
+    forests: Sequence[Forest] = FORESTS,
     n_folds: int = 3,
 ) -> DataFrame:
-    """Precision, recall and F1 for attacks of each fraction and forest; the best F1 ``is_best``.
+    """The alert quality of each oversampling fraction and forest; the highest F1 ``is_best``.
 
     Only the training folds are rebalanced. Flows with equal features share a fold, so that a row
-    that was sent twice cannot be both learnt and tested.
+    that was sent twice cannot be both learnt and tested. One pass over the flows serves all trials.
     """
-    folded = flows.withColumn("fold", F.floor(uniform_draw(SEED, *FEATURES) * n_folds))
-
-    def validate(fraction: float, forest: ForestSettings, fold: int) -> tuple[int, ...]:
-        detector = Detector.train(rebalance(folded.where(F.col("fold") != fold), fraction), forest)
-        scored = detector.score(folded.where(F.col("fold") == fold))
-        counted = (F.lit(True), is_attack(), is_alert(), is_attack() & is_alert())
-        return scored.agg(*map(F.count_if, counted)).first()
-
-    candidates = list(product(fractions, forests))
-    trials = [partial(validate, *pair, fold) for pair in candidates for fold in range(n_folds)]
-    counts = concurrently(flows.sparkSession, trials, _TRAININGS_AT_ONCE)
-    rows = []
-    for number, (fraction, forest) in enumerate(candidates):
-        folds = counts[number * n_folds : (number + 1) * n_folds]
-        n_flows, attacks, alerts, hits = map(sum, zip(*folds))
-        quality = [_share(hits, alerts), _share(hits, attacks), _share(2 * hits, attacks + alerts)]
-        rows.append([float(fraction), forest.n_trees, forest.max_depth, n_flows, *quality])
-    best = max(rows, key=lambda row: row[-1] or 0.0)
-    return small_table(
-        flows.sparkSession,
-        [(*row, row is best) for row in rows],
-        "fraction double, n_trees int, max_depth int, n_flows bigint, "
-        "precision double, recall double, f1 double, is_best boolean",
+    spark = flows.sparkSession
+    copies = {fraction: f"copies_{number}" for number, fraction in enumerate(fractions)}
+    for fraction, name in copies.items():
+        flows = with_copies(flows, fraction, name=name)
+    cells = count_cells(
+        flows.withColumn("fold", F.floor(uniform_draw(SEED, *FEATURES) * n_folds)),
+        ["fold", "binary_label"],
+        *(F.sum(name).alias(name) for name in copies.values()),
     )
 
-
-def _share(part: int, whole: int) -> float | None:
-    return part / whole if whole else None
+    def trial(fraction: float, forest: Forest, fold: int) -> list[tuple]:
+        rebalanced = cells.withColumn("n_flows", F.col(copies[fraction])).where("n_flows > 0")
+        detector = Detector.train_on_cells(rebalanced.where(F.col("fold") != fold), forest)
+        scored = detector.score(cells.where(F.col("fold") == fold))
+        confusion = scored.groupBy("binary_label", is_alert()).sum("n_flows").collect()
+        return [(float(fraction), forest.n_trees, forest.max_depth, *row) for row in confusion]
+
+    trials = [partial(trial, *setting) for setting in product(fractions, forests, range(n_folds))]
+    outcomes = small_table(
+        spark,
+        chain.from_iterable(concurrently(spark, trials)),
+        "fraction double, n_trees int, max_depth int, "
+        "binary_label int, alert boolean, n_flows bigint",
+    )
+    setting = ["fraction", "n_trees", "max_depth"]
+    quality = outcomes.groupBy(*setting).agg(*_alert_quality(F.col("alert")))
+    best = quality.orderBy(F.desc("f1"), *setting).limit(1).select(*setting, F.lit(True))
+    return quality.join(best.toDF(*setting, "is_best"), setting, "left").fillna(False)
+
+
+def _alert_quality(alert: Column) -> list[Column]:
+    """Aggregates that judge ``alert`` against the class, over rows that stand for ``n_flows``."""
+
+    def count(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n_flows")).otherwise(0))
+
+    alerts, attacks, hits = count(alert), count(is_attack()), count(alert & is_attack())
+    return [
+        F.sum("n_flows").alias("n_flows"),
+        alerts.alias("n_alerts"),
+        F.try_divide(hits, alerts).alias("precision"),
+        F.try_divide(hits, attacks).alias("recall"),
+        F.try_divide(2 * hits, alerts + attacks).alias("f1"),
+        F.try_divide(alerts - hits, count(~is_attack())).alias("false_alarm_rate"),
+    ]

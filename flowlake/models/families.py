@@ -5,15 +5,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlake.functions.labels import NORMAL, family_key, is_attack
-from flowlake.models.detector import ForestSettings
-from flowlake.models.inputs import as_label, with_vector
+from flowlake.models.forest import Forest
+from flowlake.models.inputs import as_label, count_cells, grid_vector
 from flowlake.sources.location import Location
 
+MAX_FAMILIES = 10_000
+
 
 def named_attacks(flows: DataFrame) -> DataFrame:
     """The attack flows that have a family, with its ``family_key``."""
@@ -28,19 +30,20 @@ class FamilyClassifier:
     model: PipelineModel
 
     @classmethod
-    def train(
-        cls, attacks: DataFrame, settings: ForestSettings = ForestSettings()
-    ) -> FamilyClassifier:
-        """Learn ``family_key``. ``attacks`` is read several times and should be stored."""
-        if attacks.isEmpty():
+    def train(cls, attacks: DataFrame, forest: Forest = Forest()) -> FamilyClassifier:
+        """Learn ``family_key`` from all ``attacks``, which are read once."""
+        cells = count_cells(attacks, ["family_key"])
+        keys = cells.select("family_key").distinct().orderBy("family_key")
+        families = [row.family_key for row in keys.take(MAX_FAMILIES + 1)]
+        if len(families) > MAX_FAMILIES:
+            raise ValueError(f"more than {MAX_FAMILIES} families: the labels are not family names")
+        if not families:
             return cls(PipelineModel([]))
-        numbering = StringIndexer(inputCol="family_key", outputCol="family_no").fit(attacks)
-        families = list(numbering.labels)
-        examples = with_vector(numbering.transform(attacks)).select(
-            "features", as_label("family_no", len(families))
-        )
+        family_no = F.array_position(F.lit(families), F.col("family_key")) - 1
+        numbered = cells.withColumn("family_no", family_no)
+        trees = forest.fit(numbered, as_label("family_no", len(families)))
         naming = IndexToString(inputCol="prediction", outputCol="predicted_key", labels=families)
-        return cls(PipelineModel([settings.estimator().fit(examples), naming]))
+        return cls(PipelineModel([trees, naming]))
 
     @classmethod
     def load(cls, folder: Location) -> FamilyClassifier:
@@ -55,4 +58,5 @@ class FamilyClassifier:
         """Add ``predicted_key``, which is null only if there were no attacks to learn from."""
         if not self.model.stages:
             return flows.withColumn("predicted_key", F.lit(None).cast("string"))
-        return self.model.transform(with_vector(flows)).select(*flows.columns, "predicted_key")
+        named = self.model.transform(flows.select("*", grid_vector()))
+        return named.select(*flows.columns, "predicted_key")

@@ -2,25 +2,51 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlake.datasets import FEATURES
 from flowlake.functions.numbers import log_scale
+from flowlake.sources.scratch import materialize
+
+# The feature grid is about as fine as the bins into which a forest sorts its input anyway.
+_STEPS_PER_DOUBLING = 2
+# Zero and negative values share the lowest step, whose value is 0; the highest is still finite.
+_LOWEST_STEP = -1100 * _STEPS_PER_DOUBLING
+_HIGHEST_STEP = 1023 * _STEPS_PER_DOUBLING
 
 
 def log_point() -> Column:
-    """The nine features on a log scale, as an array. Raw, they span a dozen powers of ten."""
+    """The nine features as an array of ``ln(1 + value)``. Raw, they span many powers of ten."""
     return F.array(*(log_scale(F.col(name)) for name in FEATURES))
 
 
-def with_vector(flows: DataFrame) -> DataFrame:
-    """Add ``log_point`` as the array ``point`` and as the MLlib vector ``features``."""
-    return flows.withColumn("point", log_point()).withColumn("features", array_to_vector("point"))
+def grid_vector() -> Column:
+    """The cell of the logarithmic feature grid that holds a flow, as MLlib's ``features``."""
+    return array_to_vector(F.array(*map(_grid_step, FEATURES))).alias("features")
+
+
+def count_cells(flows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Store the ``n_flows`` of each grid cell and value of ``keys``, and further ``aggregates``.
+
+    A cell's row has the features of its centre, so it can be scored like a flow. Traffic is
+    repetitive and fills far fewer cells than it has flows: a model that learns from these counts
+    uses every flow, yet its many passes never read the flows again.
+    """
+    cells = flows.groupBy(*keys, *(_grid_step(name).alias(name) for name in FEATURES))
+    centre = {name: F.pow(2.0, F.col(name) / _STEPS_PER_DOUBLING) for name in FEATURES}
+    return materialize(cells.agg(F.count("*").alias("n_flows"), *aggregates).withColumns(centre))
 
 
 def as_label(class_no: str, n_classes: int) -> Column:
     """A column as MLlib's ``label``. The stated classes exist even if no training row has them."""
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(n_classes, 2)}}
     return F.col(class_no).cast("double").alias("label", metadata=classes)
+
+
+def _grid_step(name: str) -> Column:
+    step = f"coalesce(rint(log2({name}) * {_STEPS_PER_DOUBLING}), {_LOWEST_STEP})"
+    return F.expr(f"least({step}, {_HIGHEST_STEP})")

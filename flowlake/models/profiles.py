@@ -1,24 +1,27 @@
-"""Traffic profiles: k-means clusters of flows, found without labels."""
+"""Traffic profiles: k-means clusters of the flows' log features, found without labels."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlake.datasets import FEATURES
-from flowlake.models.inputs import log_point, with_vector
+from flowlake.models.inputs import count_cells, log_point
 from flowlake.operators.sampling import SEED
 
-# Clustering ends when no centre moves further than this: about 5% of a feature's value.
-_SETTLED = 0.05
+# Clustering is done when at most this share of the flows is nearer to another cluster's mean.
+_MAX_STRAYS = 0.02
 # Keeps a feature that is constant within a profile from making every deviation infinitely odd.
 _MIN_VARIANCE = 0.01
 
+Centres = Mapping[int, Sequence[float]]
+
 
 @dataclass(frozen=True)
 class Profile:
@@ -32,40 +35,61 @@ class Profile:
 
 @dataclass(frozen=True)
 class TrafficProfiles:
-    """The clusters of some flows; there are none if there were no flows."""
+    """The centres that divide flows into clusters, and what each cluster held when learnt.
+
+    Both are empty if there were no flows.
+    """
 
-    model: KMeansModel | None
+    centres: Centres
     profiles: Sequence[Profile]
 
     @classmethod
-    def learn(cls, flows: DataFrame, n_profiles: int = 8, max_passes: int = 50) -> TrafficProfiles:
-        """Cluster ``flows``, which is read several times and should be stored."""
-        if flows.isEmpty():
-            return cls(None, [])
-        points = with_vector(flows)
-        model = KMeans(k=n_profiles, maxIter=max_passes, tol=_SETTLED, seed=SEED).fit(points)
-        axes = range(len(FEATURES))
-        clusters = (
-            model.transform(points)
-            .groupBy("prediction")
-            .agg(
-                F.count("*"),
-                F.array(*(F.expr(f"avg(point[{axis}])") for axis in axes)),
-                F.array(*(F.expr(f"var_pop(point[{axis}])") for axis in axes)),
-            )
+    def learn(cls, flows: DataFrame, n_profiles: int = 8) -> TrafficProfiles:
+        """Cluster ``flows``, which is read a few times and should be stored.
+
+        The many passes of k-means run on the cells of the feature grid. Passes over the flows
+        themselves only confirm the outcome or put the last touches to it.
+        """
+        points = flows.withColumn("point", log_point())
+        cells = count_cells(points, [], array_to_vector(_per_axis("avg")).alias("features"))
+        if cells.isEmpty():
+            return cls({}, [])
+        # The default solver fails when there are fewer distinct points than clusters.
+        k_means = KMeans(
+            k=n_profiles, weightCol="n_flows", solver="row", maxIter=50, tol=0.03, seed=SEED
         )
-        return cls(model, [Profile(*cluster) for cluster in clusters.collect()])
+        centres = dict(enumerate(k_means.fit(cells).clusterCenters()))
+        while True:
+            clusters = points.groupBy(_nearest(centres)).agg(
+                F.count("*"), _per_axis("avg"), _per_axis("var_pop")
+            )
+            learnt = cls(centres, [Profile(*cluster) for cluster in clusters.collect()])
+            strays = points.select(F.count_if(_nearest(centres) != _nearest(learnt.means)))
+            if strays.first()[0] <= _MAX_STRAYS * learnt.n_flows:
+                return learnt
+            centres = learnt.means
+
+    @property
+    def means(self) -> Centres:
+        """The mean point of each cluster."""
+        return {profile.cluster: profile.means for profile in self.profiles}
+
+    @property
+    def n_flows(self) -> int:
+        """How many flows were clustered."""
+        return sum(profile.n_flows for profile in self.profiles)
 
     def assign(self, flows: DataFrame) -> DataFrame:
         """Add each flow's ``cluster`` and its ``distance`` from that cluster's mean."""
-        if self.model is None:
+        if not self.profiles:
             return flows.selectExpr("*", "int(NULL) AS cluster", "double(NULL) AS distance")
-        unit = [1.0] * len(FEATURES)
-        cases = (f"WHEN {p.cluster} THEN {_squares(p.means, unit)}" for p in self.profiles)
-        return self.model.transform(with_vector(flows)).select(
-            *flows.columns,
-            F.col("prediction").alias("cluster"),
-            F.expr(f"sqrt(CASE prediction {' '.join(cases)} END)").alias("distance"),
+        means = {**self.centres, **self.means}
+        cases = " ".join(f"WHEN {cluster} THEN {_squares(mean)}" for cluster, mean in means.items())
+        return (
+            flows.withColumn("point", log_point())
+            .withColumn("cluster", _nearest(self.centres))
+            .withColumn("distance", F.expr(f"sqrt(CASE cluster {cases} END)"))
+            .drop("point")
         )
 
     def score_anomalies(self, flows: DataFrame) -> DataFrame:
@@ -73,22 +97,28 @@ class TrafficProfiles:
 
         That is its negative log density, with each profile taken as a Gaussian weighted by size.
         """
-        if self.model is None:
-            return flows.selectExpr("*", "double(NULL) AS anomaly_score")
-        n_flows = sum(profile.n_flows for profile in self.profiles)
         surprises = []
         for profile in self.profiles:
             variances = [variance + _MIN_VARIANCE for variance in profile.variances]
             spread = sum(math.log(math.tau * variance) for variance in variances) / 2
-            rarity = math.log(n_flows / profile.n_flows)
+            rarity = math.log(self.n_flows / profile.n_flows)
             surprises.append(F.expr(_squares(profile.means, variances)) / 2 + (spread + rarity))
-        score = F.array_min(F.array(*surprises)).alias("anomaly_score")
+        score = F.array_min(F.array(*surprises).cast("array<double>")).alias("anomaly_score")
         return flows.withColumn("point", log_point()).select(*flows.columns, score)
 
 
-def _squares(means: Sequence[float], variances: Sequence[float]) -> str:
+def _per_axis(aggregate: str) -> Column:
+    return F.array(*(F.expr(f"{aggregate}(point[{axis}])") for axis in range(len(FEATURES))))
+
+
+def _nearest(centres: Centres) -> Column:
+    choices = (f"({_squares(centre)}, {cluster})" for cluster, centre in centres.items())
+    return F.expr(f"array_min(array({', '.join(choices)})).col2")
+
+
+def _squares(centre: Sequence[float], variances: Sequence[float] = (1.0,) * len(FEATURES)) -> str:
     """SQL for the sum of the squared deviations of ``point``, each divided by its variance."""
     return " + ".join(
-        f"pow(point[{axis}] - {mean!r}D, 2) / {variance!r}D"
-        for axis, (mean, variance) in enumerate(zip(means, variances))
+        f"pow(point[{axis}] - {float(mean)}D, 2) * {1 / variance}D"
+        for axis, (mean, variance) in enumerate(zip(centre, variances))
     )

@@ -7,13 +7,12 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlake.datasets import DATASETS, LINEAGE, RawTables, payload_columns
-from flowlake.functions.hashing import fingerprint
+from flowlake.datasets import DATASETS, LINEAGE, Dataset, RawTables, payload_columns
 from flowlake.functions.names import quoted
 from flowlake.functions.text import parent_folder
 from flowlake.operators.duplicates import FLOW_KEY, count_rows, with_flow_key
 from flowlake.operators.frames import small_table, stack, sum_side_by_side, with_text_columns
-from flowlake.operators.messages import MESSAGE_ID, with_lake_columns
+from flowlake.operators.messages import with_row_key
 from flowlake.operators.ordering import find_gaps
 
 RAW_FOLDER = "/data/raw"
@@ -24,7 +23,8 @@ def audit_datasets(
     raw: RawTables, listing: DataFrame, publish_log: DataFrame, raw_folder: str = RAW_FOLDER
 ) -> DataFrame:
     """Per dataset: its files, rows and distinct rows, and whether those are the rows sent."""
-    datasets = small_table(listing.sparkSession, [(d.name, 1) for d in raw], "dataset string, n int")
+    names = [dataset.name for dataset in raw]
+    datasets = small_table(listing.sparkSession, zip(names), "dataset string")
     files = listing.select(
         _match_raw_file(raw_folder, r"[^/]*\.parquet[^/]*", 1).alias("dataset"),
         F.lit(1).alias("n_files"),
@@ -32,8 +32,7 @@ def audit_datasets(
     sent = publish_log.select("dataset", F.col("rows_sent").alias("expected_rows"))
     return (
         sum_side_by_side(["dataset"], datasets, files, count_rows(raw), sent)
-        .where(F.col("n") > 0)
-        .drop("n")
+        .where(F.col("dataset").isin(names))
         .withColumn("ok", _is_near(F.col("n_distinct"), F.col("expected_rows")))
     )
 
@@ -87,9 +86,7 @@ def find_backlog(messages: DataFrame, raw: RawTables) -> DataFrame:
     keyed, landed = [], []
     for dataset, table in raw.items():
         of_topic = messages.where(F.col("topic") == dataset.topic)
-        rows = with_lake_columns(of_topic, table.columns, [f"struct({', '.join(MESSAGE_ID)}) AS _id"])
-        key = F.when(F.col("fault").isNull(), fingerprint(table.columns))
-        keyed.append(rows.select("_id.*", key.alias(FLOW_KEY)))
+        keyed.append(with_row_key(of_topic, table.columns))
         landed.append(with_flow_key(table).select(F.lit(dataset.topic).alias("topic"), FLOW_KEY))
     copies = (
         stack(keyed)
@@ -119,25 +116,21 @@ def find_backlog(messages: DataFrame, raw: RawTables) -> DataFrame:
 
 def summarize_rows(raw: RawTables) -> DataFrame:
     """A receipt for each raw row: its lineage, three key fields, and the size of its payload."""
-    summaries = []
-    for dataset, table in raw.items():
-        shown = {"src_ip": dataset.src_ip, "duration": dataset.duration, "label": "label"}
-        table = with_text_columns(table, shown.values())
-        payload = F.expr(f"array({', '.join(map(quoted, payload_columns(table)))})")
-        summaries.append(
-            table.select(
-                F.lit(dataset.topic).alias("topic"),
-                *LINEAGE,
-                *(F.col(source).alias(name) for name, source in shown.items()),
-                F.array_compact(payload).alias("values"),
-            )
+
+    def summarize(dataset: Dataset) -> DataFrame:
+        table = with_text_columns(raw[dataset], dataset.key_fields.values())
+        payload = ", ".join(map(quoted, payload_columns(table)))
+        # Joining skips nulls, so the second text has one separator for each value.
+        bare, separated = f"concat_ws('', {payload})", f"concat_ws(',', '', {payload})"
+        return table.select(
+            F.lit(dataset.topic).alias("topic"),
+            *LINEAGE,
+            *(F.col(source).alias(name) for name, source in dataset.key_fields.items()),
+            F.expr(f"octet_length({separated}) - octet_length({bare}) AS n_values"),
+            F.expr(f"bigint(length({bare})) AS n_chars"),
         )
-    return (
-        stack(summaries)
-        .withColumn("n_values", F.size("values"))
-        .withColumn("n_chars", F.length(F.concat_ws("", "values")).cast("bigint"))
-        .drop("values")
-    )
+
+    return stack(map(summarize, raw))
 
 
 def _match_raw_file(raw_folder: str, file_name: str, group: int) -> Column:

@@ -72,7 +72,7 @@ def estimate_cardinality(raw: RawTables) -> DataFrame:
 def _sum_per_column(
     raw: RawTables, profile: Callable[[DataFrame, list[str]], DataFrame], counts: list[str]
 ) -> DataFrame:
-    """Add up the ``counts`` that ``profile`` gives per ``column_no``, with 0 where it gives none."""
+    """Add up the ``counts`` that ``profile`` gives per ``column_no``; 0 where it gives none."""
     spark = next(iter(raw.values())).sparkSession
     zeros = [(d.name, name, *[0] * len(counts)) for d in raw for name in payload_columns(raw[d])]
     schema = ", ".join(["dataset string", "column_name string", *(f"{c} bigint" for c in counts)])

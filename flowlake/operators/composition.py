@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlake.datasets import DATASETS, FLOW_LABELS
+from flowlake.datasets import DATASETS, FLOW_LABELS, MEASURES
 from flowlake.functions.labels import NORMAL, class_name, family_key, is_attack
 
 
@@ -17,6 +17,11 @@ def flows_per_source() -> dict[str, Column]:
     }
 
 
+def flows_per_class() -> list[Column]:
+    """The aggregates ``n_normal`` and ``n_attack``."""
+    return [F.count_if(~is_attack()).alias("n_normal"), F.count_if(is_attack()).alias("n_attack")]
+
+
 def stage_counts(counts: DataFrame) -> DataFrame:
     """Rows at each stage, from the ``n_rows`` and ``n_distinct`` of each raw ``dataset``."""
     dataset = F.col("dataset")
@@ -90,6 +95,15 @@ def audit_labels(flows: DataFrame) -> DataFrame:
     )
 
 
+def label_conflicts(flows: DataFrame) -> DataFrame:
+    """The measures that a source gives to both normal and attack flows, with the flows of each."""
+    return (
+        flows.groupBy("source_dataset", *MEASURES)
+        .agg(*flows_per_class())
+        .where((F.col("n_normal") > 0) & (F.col("n_attack") > 0))
+    )
+
+
 def _per_class(flows: DataFrame, *aggregates: Column) -> DataFrame:
     name = class_name(F.col("binary_label")).alias("class_name")
     return flows.groupBy("binary_label").agg(name, *aggregates)

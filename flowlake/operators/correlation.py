@@ -42,17 +42,24 @@ def correlation_matrix(flows: DataFrame, **attack_weights: float) -> DataFrame:
 
 
 def _moments_per_class(flows: DataFrame) -> DataFrame:
-    def per_feature(aggregate: str) -> Column:
-        return F.expr(f"array({', '.join(f'{aggregate}({name})' for name in FEATURES)})")
-
-    # Sorted arguments make mirrored cells the same aggregate, which Spark computes once.
-    cells = (f"covar_pop({min(a, b)}, {max(a, b)})" for a in FEATURES for b in FEATURES)
-    return flows.groupBy("binary_label").agg(
-        F.count("*").alias("n"),
-        per_feature("avg").alias("means"),
-        per_feature("min").alias("lowest"),
-        per_feature("max").alias("highest"),
-        F.expr(f"array({', '.join(cells)})").alias("covariances"),
+    """One row per class, with arrays that have an entry for each feature."""
+    # A row of the matrix per group keeps the aggregate small enough to be compiled.
+    matrix_rows = (
+        flows.select("*", F.posexplode(F.array(*FEATURES)).alias("feature_no", "value"))
+        .groupBy("binary_label", "feature_no")
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("value").alias("means"),
+            F.min("value").alias("lowest"),
+            F.max("value").alias("highest"),
+            F.array(*(F.covar_pop("value", name) for name in FEATURES)).alias("covariances"),
+        )
+    )
+    moments = ("means", "lowest", "highest", "covariances")
+    return (
+        matrix_rows.groupBy("binary_label", "n")
+        .agg(F.sort_array(F.collect_list(F.struct("feature_no", *moments))).alias("nine"))
+        .select("binary_label", "n", *(f"nine.{name}" for name in moments))
     )
 
 
@@ -61,6 +68,6 @@ def _co_moment(a: Column, b: Column, attack_weight: float) -> Column:
     weight = F.col("n") * F.when(is_attack(), float(attack_weight)).otherwise(1.0)
     attack, normal = F.sum(F.when(is_attack(), weight)), F.sum(F.when(~is_attack(), weight))
     sign, means = F.when(is_attack(), 1).otherwise(-1), F.col("means")
-    within = F.sum(weight * F.col("covariances")[a * len(FEATURES) + b])
-    between = attack * normal / (attack + normal) * (F.sum(sign * means[a]) * F.sum(sign * means[b]))
-    return within + F.zeroifnull(between)
+    within = F.sum(weight * F.col("covariances")[F.least(a, b)][F.greatest(a, b)])
+    mean_shifts = F.sum(sign * means[a]) * F.sum(sign * means[b])
+    return within + F.zeroifnull(attack * normal / (attack + normal) * mean_shifts)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlake.datasets import LINEAGE
+from flowlake.datasets import LINE_ID, LINEAGE
 from flowlake.functions.csv_fields import (
     count_fields,
     header_names,
@@ -35,7 +35,7 @@ def delivered_files(drop: CsvDrop) -> DataFrame:
 
 
 def check_lines(drop: CsvDrop) -> DataFrame:
-    """The non-empty lines of the delivered files, with the ``reason`` for rejecting each or null."""
+    """The non-empty lines of the delivered files, each with a ``reason`` if it is rejected."""
     widths = delivered_files(drop).select("file_path", F.size("names").alias("expected_fields"))
     found, expected = F.col("n_fields"), F.col("expected_fields")
     reason = (
@@ -81,6 +81,7 @@ def to_payloads(numbered: DataFrame, drop: CsvDrop) -> DataFrame:
         F.to_json(F.map_from_arrays("names", values)).alias("payload"),
         F.col("dataset").alias("_dataset"),
         "_source_file",
+        LINE_ID,
     )
 
 
@@ -88,11 +89,11 @@ def to_messages(payloads: DataFrame, *, line_ids: bool = False) -> DataFrame:
     """Finish ``to_payloads`` as messages whose lineage holds the present time. Works on streams.
 
     All lines of one send share that time, so equal lines give equal messages. With ``line_ids``
-    each message also gets a member ``_line_id``, which tells a repeated line from a redelivery.
+    each message also gets the member ``LINE_ID``, which tells a repeated line from a redelivery.
     """
     lineage = [F.col("_dataset"), F.col("_source_file"), _now().alias("_ingest_ts")]
     if line_ids:
-        lineage.append(F.concat_ws("#", "file_path", "position").alias("_line_id"))
+        lineage.append(F.col(LINE_ID))
     # The two objects are spliced because a map cannot hold a number beside its text values.
     opening = F.expr("left(binary(payload), octet_length(payload) - 1)")
     closing = F.substr(F.to_json(F.struct(*lineage)).cast("binary"), F.lit(2))
@@ -100,11 +101,12 @@ def to_messages(payloads: DataFrame, *, line_ids: bool = False) -> DataFrame:
     return payloads.select("topic", F.col("msg_key").cast("binary"), value.alias("msg_value"))
 
 
-def to_lake_rows(drop: CsvDrop) -> DataFrame:
+def to_lake_rows(drop: CsvDrop, *, line_ids: bool = False) -> DataFrame:
     """The rows that publishing and landing would give, without the detour through messages."""
     files = delivered_files(drop).withColumn("names", F.transform("names", as_lake_name))
     found = collect_columns(files.select(F.explode("names").alias("name")).distinct())
-    columns = sorted({row.name for row in found} - set(LINEAGE))
+    lineage = [*LINEAGE, LINE_ID] if line_ids else LINEAGE
+    columns = sorted({row.name for row in found}.difference(lineage))
     # Counted from the end, the first match is the latest of colliding names; 0 means absent.
     from_end = F.transform(
         F.lit(columns).cast("array<string>"),
@@ -119,7 +121,7 @@ def to_lake_rows(drop: CsvDrop) -> DataFrame:
                 f"get(fields, size(fields) - from_end[{n}]) AS {quoted(name)}"
                 for n, name in enumerate(columns)
             ),
-            *LINEAGE,
+            *lineage,
         )
     )
 
@@ -152,7 +154,7 @@ def profile_columns(drop: CsvDrop) -> DataFrame:
             F.count("*").alias("n_values"),
             F.count_if(raw != value).alias("n_padded"),
             F.count_if(value == "").alias("n_empty"),
-            F.count_if(value.contains("�")).alias("n_damaged"),
+            F.count_if(value.contains("\ufffd")).alias("n_damaged"),
             F.max(F.length(value)).alias("max_length"),
         )
     )
@@ -172,7 +174,7 @@ def profile_columns(drop: CsvDrop) -> DataFrame:
 def _accepted_fields(checked: DataFrame, layouts: DataFrame) -> DataFrame:
     return (
         checked.where(is_accepted())
-        .withColumn("text", line_text())
+        .withColumns({"text": line_text(), LINE_ID: F.concat_ws(":", "file_path", "line_no")})
         .join(broadcast_if_small(layouts), "file_path")
         .withColumn("fields", stripped_fields(F.col("text")))
     )

@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlake.datasets import FEATURES
-from flowlake.functions.labels import is_attack
 from flowlake.functions.numbers import binary_magnitude
-from flowlake.operators.composition import flows_per_source
+from flowlake.operators.composition import flows_per_class, flows_per_source
 from flowlake.operators.ordering import with_running_totals
 
 PERCENTILES = (1, 25, 50, 75, 95, 99)
@@ -50,7 +49,7 @@ def class_separation(flows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     That is the feature's exact area under the ROC curve; equal values count one half.
     """
-    counts = _count_values(flows, keys, *_flows_per_class())
+    counts = _count_values(flows, keys, *flows_per_class())
     ranked = with_running_totals(counts, [*keys, "feature_no"], "value", ["n_normal", "n_attack"])
     wins = F.col("n_attack") * (F.col("n_normal_so_far") - F.col("n_normal") / 2)
     pairs = F.sum("n_normal").cast("double") * F.sum("n_attack")
@@ -82,7 +81,7 @@ def log_histograms(flows: DataFrame) -> DataFrame:
     return (
         _one_row_per_value(flows)
         .groupBy("feature_no", binary_magnitude(F.col("value")).alias("bucket"))
-        .agg(*_flows_per_class())
+        .agg(*flows_per_class())
         .select(_feature_name(), "bucket", "n_normal", "n_attack")
     )
 
@@ -117,7 +116,3 @@ def _per_feature(values: DataFrame, keys: Sequence[str], *aggregates: Column) ->
 
 def _feature_name() -> Column:
     return F.lit(list(FEATURES))[F.col("feature_no")].alias("feature")
-
-
-def _flows_per_class() -> list[Column]:
-    return [F.count_if(~is_attack()).alias("n_normal"), F.count_if(is_attack()).alias("n_attack")]

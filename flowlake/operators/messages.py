@@ -1,6 +1,6 @@
 """Decoding flow messages. A message is good if its value is one JSON object in valid UTF-8.
 
-Only ``field_counts`` and ``discover_columns`` aggregate; the rest also works on streams.
+The functions that do not aggregate also work on streams.
 """
 
 from __future__ import annotations
@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlake.datasets import DATASETS, LINEAGE
+from flowlake.functions.hashing import fingerprint
 from flowlake.functions.json_objects import read_members, read_outline, read_values
 from flowlake.functions.names import quoted
+from flowlake.operators.duplicates import FLOW_KEY
 from flowlake.operators.frames import attach, collect_columns
 from flowlake.operators.ordering import find_gaps
 from flowlake.sources.scratch import materialize
@@ -23,7 +25,7 @@ MESSAGE_ID = ("topic", "msg_partition", "msg_offset")
 
 def with_fault(messages: DataFrame) -> DataFrame:
     """Add ``fault``: why a message cannot be decoded, null for a good one."""
-    return with_lake_columns(messages, [], keep=messages.columns)
+    return messages.withColumn("fault", read_values(F.col("msg_value"), [])["fault"])
 
 
 def dead_letters(checked: DataFrame) -> DataFrame:
@@ -56,16 +58,21 @@ def with_lineage(messages: DataFrame) -> DataFrame:
     return good.selectExpr(*messages.columns, *unpack(LINEAGE))
 
 
-def to_lake_rows(messages: DataFrame, columns: Sequence[str], keep: Iterable[str] = ()) -> DataFrame:
-    """The good messages as rows of the given lake ``columns``, after the message columns ``keep``."""
+def to_lake_rows(
+    messages: DataFrame, columns: Sequence[str], keep: Iterable[str] = ()
+) -> DataFrame:
+    """The good messages as rows of the lake ``columns``, after the message columns ``keep``."""
     good = _good(messages, read_values(F.col("msg_value"), columns, lake_names=True))
     return good.selectExpr(*keep, *unpack(columns))
 
 
-def with_lake_columns(messages: DataFrame, columns: Sequence[str], keep: Iterable[str]) -> DataFrame:
-    """As ``to_lake_rows``, but bad messages stay, with their ``fault`` and null in each column."""
-    parsed = read_values(F.col("msg_value"), columns, lake_names=bool(columns))
-    return messages.withColumn("parsed", parsed).selectExpr(*keep, "parsed.fault", *unpack(columns))
+def with_row_key(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each message's place, and the ``FLOW_KEY`` of its row of ``columns``; null for a bad one."""
+    parsed = read_values(F.col("msg_value"), columns, lake_names=True)
+    message = f"struct({', '.join(MESSAGE_ID)}, parsed.fault) AS `its message`"
+    key = F.when(F.col("its message.fault").isNull(), fingerprint(columns))
+    rows = messages.withColumn("parsed", parsed).selectExpr(message, *unpack(columns))
+    return rows.select("its message.*", key.alias(FLOW_KEY))
 
 
 def unpack(columns: Sequence[str]) -> list[str]:
@@ -139,7 +146,8 @@ def discover_columns(messages: DataFrame) -> dict[str, list[str]]:
 def key_gaps(messages: DataFrame) -> DataFrame:
     """Per topic and source file, the runs of positions that no good message's key names."""
     prefixes = "|".join(dataset.name for dataset in DATASETS)
-    digits = F.regexp_extract(F.col("msg_key").cast("string"), rf"\A(?:{prefixes})_(\d{{1,18}})\z", 1)
+    key = F.col("msg_key").cast("string")
+    digits = F.regexp_extract(key, rf"\A(?:{prefixes})_(\d{{1,18}})\z", 1)
     positions = (
         with_lineage(messages)
         .select("topic", "_source_file", digits.try_cast("bigint").alias("position"))

@@ -43,4 +43,5 @@ def merge_spans(spans: DataFrame, max_gap: int, counts: Sequence[str]) -> DataFr
     first, last, period = F.col("first"), F.col("last"), F.col("period")
     pieces = merge_within(spans.withColumn("period", floor_to(first, length)))
     clear_of_borders = (first - period > max_gap) & (period + length - last > max_gap)
-    return merge_within(pieces.withColumn("period", F.when(clear_of_borders, period))).drop("period")
+    borders_together = pieces.withColumn("period", F.when(clear_of_borders, period))
+    return merge_within(borders_together).drop("period")

@@ -61,6 +61,26 @@ def find_scans(flows: DataFrame, min_targets: int = 10, max_packets: int = 3) ->
     )
 
 
+def find_floods(flows: DataFrame, min_sources: int = 10) -> DataFrame:
+    """The clock minutes in which many hosts contacted the same service."""
+    return (
+        flows.dropna(subset=["start", "dst_ip", "dst_port"])
+        .groupBy(
+            "source_dataset",
+            F.col("dst_ip").alias("host"),
+            F.col("dst_port").alias("port"),
+            floor_to(F.col("start"), 60).alias("minute_start"),
+        )
+        .agg(
+            F.count_distinct("src_ip").alias("n_sources"),
+            F.count("*").alias("n_flows"),
+            F.count_if(is_attack()).alias("n_attack"),
+            F.sum("total_bytes").alias("total_bytes"),
+        )
+        .where(F.col("n_sources") >= min_sources)
+    )
+
+
 def find_episodes(flows: DataFrame, max_gap_seconds: int = 300) -> DataFrame:
     """Each host's runs of attack flows that start at most ``max_gap_seconds`` apart."""
     per_target = materialize(

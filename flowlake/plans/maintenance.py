@@ -68,7 +68,7 @@ def backfill(retained: DataFrame, lake: Lake) -> None:
     _for_each(DATASETS, lake, merge)
 
 
-def reload_drop(drop: CsvDrop, lake: Lake) -> None:
+def reload_drop(drop: CsvDrop, lake: Lake, *, line_ids: bool = False) -> None:
     """Replace the rows of every delivered file, in a lake with one folder per source file.
 
     The new rows are written in full before any folder is exchanged, so a file's old and new rows
@@ -84,7 +84,7 @@ def reload_drop(drop: CsvDrop, lake: Lake) -> None:
         run = table / "_reloads" / uuid.uuid4().hex
         new, old = run / "new", run / "old"
         delivery = replace(drop, manifest=drop.manifest.where(F.col("topic") == dataset.topic))
-        write_by_source_file(csv_records.to_lake_rows(delivery), new.path)
+        write_by_source_file(csv_records.to_lake_rows(delivery, line_ids=line_ids), new.path)
         old.make_folder()
         files = csv_records.delivered_files(delivery).select(folder_name(F.col("_source_file")))
         for (file,) in files.distinct().toLocalIterator():

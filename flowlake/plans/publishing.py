@@ -8,7 +8,9 @@ from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from flowlake.functions.text import base_name
 from flowlake.operators.csv_records import (
     check_lines,
     count_lines,
@@ -22,6 +24,7 @@ from flowlake.sources.csv_drop import CsvDrop
 from flowlake.sources.lake import Lake
 from flowlake.sources.location import Location
 from flowlake.sources.message_log import MessageLog
+from flowlake.sources.scratch import materialize
 from flowlake.streaming.landing import land_topics
 
 logger = logging.getLogger(__name__)
@@ -38,20 +41,34 @@ class IngestTotals:
 
 
 def publish_drop(
-    drop: CsvDrop, log: MessageLog, quarantine: Location, *, line_ids: bool = False
+    drop: CsvDrop, log: MessageLog, lake: Lake, *, line_ids: bool = False
 ) -> dict[str, int]:
     """Send one keyed JSON message per accepted line, and return the rows sent per topic.
 
-    Rejected lines go to ``quarantine``, and a missing file only causes a warning. Rows are
-    reported as sent after the log has confirmed them. ``to_messages`` explains ``line_ids``.
+    Rejected lines go to the lake's quarantine, and a missing file only causes a warning. Rows
+    enter the lake's publish log once their messages are confirmed. ``to_messages`` explains
+    ``line_ids``.
     """
     lines = number_lines(check_lines(drop))
 
     def send() -> None:
         log.send(to_messages(to_payloads(lines, drop), line_ids=line_ids), uuid.uuid4().hex)
 
-    concurrently(log.spark, [send, lambda: quarantine_lines(lines, quarantine)])
-    return _report(count_lines(lines, drop))
+    *_, files = concurrently(
+        log.spark,
+        [
+            send,
+            lambda: quarantine_lines(lines, lake.rejected_lines),
+            lambda: materialize(count_lines(lines, drop)),
+        ],
+    )
+    files.where(F.col("n_missing") == 0).select(
+        "dataset",
+        base_name(F.col("file_path")).alias("source_file"),
+        F.current_timestamp().alias("flushed_at"),
+        F.col("n_rows").alias("rows_sent"),
+    ).write.mode("append").parquet(lake.publish_log.path)
+    return _report(files)
 
 
 def quarantine_lines(checked: DataFrame, quarantine: Location) -> DataFrame:
@@ -71,7 +88,7 @@ def ingest_drop(
     messages or held some from before.
     """
     log = log or lake.topics
-    sent = publish_drop(drop, log, lake.rejected_lines, line_ids=line_ids)
+    sent = publish_drop(drop, log, lake, line_ids=line_ids)
     written = land_topics(log, lake)
     for topic, n_written in written.items():
         if n_written < sent.get(topic, 0):
@@ -87,7 +104,7 @@ def _report(files: DataFrame) -> dict[str, int]:
         if file.n_missing:
             logger.warning("%s: listed but missing", file.file_path)
         else:
-            logger.info("%s: %d rows sent, %d rejected", file.file_path, file.n_rows, file.n_rejected)
+            logger.info("%s: %d sent, %d rejected", file.file_path, file.n_rows, file.n_rejected)
     for dataset, n_rows in per_dataset.items():
         logger.info("dataset %s: %d rows sent", dataset, n_rows)
     return dict(per_topic)

@@ -18,9 +18,6 @@ from flowlake.sources.lake import Lake
 from flowlake.sources.scratch import materialize
 from flowlake.sources.tables import Tables
 
-# Anomaly scores hardly change after the first few passes of clustering.
-_ANOMALY_PASSES = 10
-
 
 def train_intrusion_detector(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Train and save a detector on rebalanced flows, and score the held-out fifth with it."""
@@ -32,9 +29,19 @@ def train_intrusion_detector(spark: SparkSession, folder: str, out: str | None =
     return scored.select(*FLOW_ORIGIN, *FLOW_LABELS, "score", prediction)
 
 
+def detector_threshold_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Give precision, recall and false alarms on held-out flows for 20 alert thresholds."""
+    return evaluation.threshold_curve(_held_out_scores(spark, folder))
+
+
+def detector_family_recall(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the share of each family's held-out attacks that is detected, to find blind spots."""
+    return evaluation.family_recall(_held_out_scores(spark, folder))
+
+
 def detector_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Rank the features by their share in the detector's splits; the shares add up to 1."""
-    flows = Tables(spark, folder).stored_flows(*FEATURES, "binary_label", "_ingest_ts", FLOW_KEY)
+    flows = Tables(spark, folder).flows(*FEATURES, "binary_label", "_ingest_ts", FLOW_KEY)
     shares = evaluation.train_with_hold_out(flows).importances()
     ranking = sorted(shares, key=shares.get, reverse=True)
     rows = [(place, feature, shares[feature]) for place, feature in enumerate(ranking, start=1)]
@@ -44,7 +51,7 @@ def detector_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 def tune_oversampling_fraction(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validate oversampling fractions and forest depths, leaving the held-out fifth alone."""
     flows = Tables(spark, folder).flows(*FEATURES, "binary_label", "_ingest_ts", FLOW_KEY)
-    return evaluation.cross_validate(materialize(flows.where(~is_held_out())))
+    return evaluation.cross_validate(flows.where(~is_held_out()))
 
 
 def cross_source_detection(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,6 +85,11 @@ def score_flow_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Learn normal traffic alone, and score the held-out fifth by how unlike it each flow is."""
     flows = Tables(spark, folder).stored_flows()
     normal = flows.where(~is_attack() & ~is_held_out())
-    profiles = TrafficProfiles.learn(normal, max_passes=_ANOMALY_PASSES)
+    profiles = TrafficProfiles.learn(normal)
     scored = profiles.score_anomalies(flows.where(is_held_out()))
     return scored.select(*FLOW_ORIGIN, *FLOW_LABELS, "anomaly_score")
+
+
+def _held_out_scores(spark: SparkSession, folder: str) -> DataFrame:
+    flows = Tables(spark, folder).stored_flows(*UNIFIED_COLUMNS, FLOW_KEY)
+    return evaluation.train_with_hold_out(flows).score(flows.where(is_held_out()))

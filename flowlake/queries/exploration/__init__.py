@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlake.datasets import FEATURES, FLOW_LABELS
+from flowlake.datasets import FEATURES, FLOW_LABELS, MEASURES
 from flowlake.operators import column_profiles, composition, distributions
 from flowlake.operators.correlation import correlation_matrix
 from flowlake.operators.duplicates import FLOW_KEY
@@ -31,6 +31,11 @@ def label_audit(spark: SparkSession, folder: str) -> DataFrame:
     return composition.audit_labels(Tables(spark, folder).flows(*columns))
 
 
+def conflicting_flow_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Find flows that look alike but differ in class, which no detector can all get right."""
+    return composition.label_conflicts(Tables(spark, folder).flows(*_SOURCE_AND_CLASS, *MEASURES))
+
+
 def family_traffic_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Total the flows, bytes and packets of each source, class and attack family."""
     traffic = ("flow_duration", "fwd_pkts", "bwd_pkts", "total_bytes")

@@ -14,7 +14,8 @@ WITH payload AS (
 )
 SELECT dataset, key AS column_name, coalesce(any_value(n_rows), 0) - count(kind) AS n_null,
     count(*) FILTER (kind = 'blank') AS n_blank, count(*) FILTER (kind = 'nan') AS n_nan,
-    count(*) FILTER (kind = 'infinite') AS n_infinite, count(*) FILTER (kind = 'number') AS n_number,
+    count(*) FILTER (kind = 'infinite') AS n_infinite, count(*) FILTER (kind = 'number')
+        AS n_number,
     count(*) FILTER (kind = 'other') AS n_other,
     count(*) FILTER (kind = 'number' AND number < 0) AS n_negative
 FROM payload

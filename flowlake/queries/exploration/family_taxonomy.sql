@@ -1,4 +1,5 @@
-SELECT coalesce(nullif(lower(regexp_replace(attack_family, '[^A-Za-z0-9]', '', 'g')), ''), 'unknown')
+SELECT coalesce(nullif(lower(regexp_replace(attack_family, '[^A-Za-z0-9]', '', 'g')), ''),
+    'unknown')
         AS family_key,
     any_value(attack_family ORDER BY frequency DESC, attack_family) AS family_name,
     count(DISTINCT attack_family) AS n_spellings,

@@ -20,7 +20,7 @@ def publish_csv_to_topics(spark: SparkSession, folder: str, out: str | None = No
     Malformed lines are quarantined, and a missing file is skipped with a warning.
     """
     lake = Lake.at(spark, out)
-    publish_drop(Tables(spark, folder).csv_drop(), lake.topics, lake.rejected_lines)
+    publish_drop(Tables(spark, folder).csv_drop(), lake.topics, lake)
     return decode(lake.topics.read()).select(
         "topic", F.col("msg_key").cast("string"), "payload", *LINEAGE
     )

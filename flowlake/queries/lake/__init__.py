@@ -21,14 +21,13 @@ _FILE = ["dataset", "_source_file"]
 def audit_raw_lake(spark: SparkSession, folder: str) -> DataFrame:
     """Check after a load that each dataset's distinct rows are within 1% of the rows sent."""
     tables = Tables(spark, folder)
-    listing, publish_log = tables.read("lake_listing"), tables.read("publish_log")
-    return audits.audit_datasets(tables.raw(), listing, publish_log)
+    return audits.audit_datasets(tables.raw(), tables.read("lake_listing"), tables.publish_log())
 
 
 def reconcile_sent_landed(spark: SparkSession, folder: str) -> DataFrame:
     """Compare rows sent and landed for each source file, to place a loss or a surplus."""
     tables = Tables(spark, folder)
-    return audits.reconcile_files(tables.raw(), tables.read("publish_log"))
+    return audits.reconcile_files(tables.raw(), tables.publish_log())
 
 
 def lake_storage_usage(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +62,7 @@ def backfill_lake_from_topics(
 
 
 def reload_source_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Load the drop over the lake, and tell of each source file if it was kept, replaced or added."""
+    """Load the drop over the lake, and mark each source file as kept, replaced or added."""
     tables, lake = Tables(spark, folder), Lake.at(spark, out)
     raw, drop = tables.raw(), tables.csv_drop()
     copy_raw(raw, lake, by_source_file=True)
@@ -109,7 +108,7 @@ def compact_lake_by_source_file(
 
 
 def upsert_unified_flows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Upsert the retained messages into the stored distinct flows, loading those first if needed."""
+    """Upsert the retained messages into the stored distinct flows, loading those if needed."""
     tables, store = Tables(spark, folder), FlowStore(Lake.at(spark, out) / "distinct_flows")
     if not store.exists():
         store.load(tables.raw())

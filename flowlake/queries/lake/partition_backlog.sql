@@ -7,6 +7,7 @@ WITH pending AS (
     GROUP BY ALL
 )
 SELECT topic, msg_partition, count(*) AS n_messages, min(msg_offset) AS first_offset,
-    max(msg_offset) AS last_offset, count(reason) AS n_bad, coalesce(n, 0) AS n_pending, resume_offset
+    max(msg_offset) AS last_offset, count(reason) AS n_bad, coalesce(n, 0) AS n_pending,
+        resume_offset
 FROM checked_messages LEFT JOIN pending USING (topic, msg_partition)
 GROUP BY ALL

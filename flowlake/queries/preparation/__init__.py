@@ -46,7 +46,7 @@ def unify_flows(spark: SparkSession, folder: str, out: str | None = None) -> Dat
 
 
 def dedup_flow_payloads(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Store the earliest copy of each flow that was exported or sent again, and count its copies."""
+    """Store only the earliest copy of flows that were exported or sent again, and count copies."""
     tables, lake = Tables(spark, folder), Lake.at(spark, out)
 
     def survivors(dataset: Dataset) -> DataFrame:
@@ -55,9 +55,7 @@ def dedup_flow_payloads(spark: SparkSession, folder: str, out: str | None = None
             F.lit(dataset.name).alias("dataset"),
             "_source_file",
             "_ingest_ts",
-            F.col(dataset.src_ip).alias("src_ip"),
-            F.col(dataset.duration).alias("duration"),
-            "label",
+            *(F.col(source).alias(name) for name, source in dataset.key_fields.items()),
             "n_copies",
             "n_sends",
         )

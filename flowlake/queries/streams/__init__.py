@@ -29,7 +29,7 @@ def land_topics_to_lake(spark: SparkSession, folder: str, out: str | None = None
 
 
 def stream_replay_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Replay the CSV files into the topics one after another, and tell which step sent each line."""
+    """Replay the CSV files into the topics one by one, and tell which step sent each line."""
     lake = Lake.at(spark, out)
     log = lake.topics.create()
     replay_drop(Tables(spark, folder).csv_drop(), log, lake.progress("replay"))

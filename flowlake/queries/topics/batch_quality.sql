@@ -1,6 +1,7 @@
 WITH placed AS (
     SELECT topic, members, unnest([50000, 500]) AS batch_size,
-        row_number() OVER (PARTITION BY topic ORDER BY msg_time, msg_partition, msg_offset) - 1 AS place
+        row_number() OVER (PARTITION BY topic ORDER BY msg_time, msg_partition, msg_offset) - 1
+            AS place
     FROM good_messages
 ), batches AS (
     SELECT topic, batch_size, place // batch_size AS batch_no, count(*) AS n_rows

@@ -21,6 +21,12 @@ def scan_suspects(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.find_scans(flows)
 
 
+def flood_victims(spark: SparkSession, folder: str) -> DataFrame:
+    """Flag services that ten or more hosts contact in a minute, beside what the labels say."""
+    flows = Tables(spark, folder).flows(*_HOSTS, "dst_port", "start", "total_bytes")
+    return traffic.find_floods(flows)
+
+
 def attack_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Group each host's attack flows into episodes that end after five quiet minutes."""
     return traffic.find_episodes(Tables(spark, folder).flows(*_HOSTS, "start", "total_bytes"))

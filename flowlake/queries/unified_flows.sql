@@ -2,7 +2,8 @@
 WITH texts AS (
     SELECT 'UNSW' AS source_dataset, _source_file, _ingest_ts, label, attack_cat,
         srcip AS src, dstip AS dst, dsport AS port,
-        CASE WHEN regexp_full_match(stime, '[0-9]{1,10}') THEN try_cast(stime AS BIGINT) END AS start,
+        CASE WHEN regexp_full_match(stime, '[0-9]{1,10}') THEN try_cast(stime AS BIGINT) END
+            AS start,
         [label, dur, sbytes, dbytes, spkts, dpkts, sttl, dttl, sloss, dloss, sload, dload] AS fields
     FROM (SELECT DISTINCT * FROM raw_unsw)
     UNION ALL
@@ -32,7 +33,8 @@ SELECT source_dataset, _source_file, _ingest_ts, start,
     if(flow_duration > 0, (fwd_pkts + bwd_pkts) / flow_duration, 0) AS flow_pkts_per_sec,
     if(flow_duration > 0, total_bytes / flow_duration, 0) AS flow_bytes_per_sec,
     if(fwd_pkts > 0, bwd_pkts / fwd_pkts, 0) AS down_up_ratio,
-    if(if(source_dataset = 'UNSW', n[1] = 0, lower(trim(label, ' ')) = 'benign'), 0, 1) AS binary_label,
+    if(if(source_dataset = 'UNSW', n[1] = 0, lower(trim(label, ' ')) = 'benign'), 0, 1)
+        AS binary_label,
     CASE WHEN source_dataset = 'UNSW' THEN coalesce(nullif(trim(attack_cat, ' '), ''), 'Normal')
         WHEN binary_label = 0 THEN 'Normal'
         ELSE trim(label, ' ') END AS attack_family,

@@ -20,9 +20,9 @@ from flowlake.sources.scratch import work_folder
 ROWS_PER_FILE = 50_000
 LINEAGE_SCHEMA = "_dataset string, _source_file string, _ingest_ts bigint"
 
-# Names the per-file folders. ``_source_file`` itself stays in the data: folder names can't carry
-# every text unchanged.
-SOURCE_FOLDER = "source_folder"
+# Names the per-file folders; with its space it equals no lake column. ``_source_file`` itself
+# stays in the data, because folder names can't carry every text unchanged.
+SOURCE_FOLDER = "source file"
 
 
 @dataclass(frozen=True)
@@ -35,6 +35,7 @@ class Lake:
         debug/<dataset>_clean      cleaned rows with all source columns
         unified                    the flows of all datasets with their nine features
         processed/unified_clean    the training set
+        logs/ingestion             rows sent per source file
         reports, models, feeds, topics, checkpoints
     """
 
@@ -98,6 +99,25 @@ class Lake:
         """The quarantine for undecodable messages."""
         return self / "quarantine" / "messages"
 
+    @property
+    def publish_log(self) -> Location:
+        """The table of the rows that were sent of each source file."""
+        return self / "logs" / "ingestion"
+
+    def list_files(self) -> DataFrame:
+        """``file_path`` from the root, ``size_bytes`` and ``replication`` of the lake's files.
+
+        Executors do the listing and read no content. Like every scan it leaves out hidden and
+        empty files. ``replication`` is the file system's default.
+        """
+        root = Location(self.spark, self.root)
+        files = self.spark.read.load(root.pattern, "binaryFile", recursiveFileLookup=True)
+        return files.select(
+            F.substr("path", F.lit(len(root.absolute().path) + 1)).alias("file_path"),
+            F.col("length").alias("size_bytes"),
+            F.lit(root.default_replication()).alias("replication"),
+        )
+
     def read_raw(self) -> RawTables:
         """The raw tables of all datasets."""
         return {dataset: read_raw_table(self.raw(dataset)) for dataset in DATASETS}
@@ -155,7 +175,7 @@ def overwrite(table: Location, rows: DataFrame) -> DataFrame:
 def _with_lake_names(table: DataFrame) -> DataFrame:
     spellings: dict[str, list[str]] = {}
     for column in table.columns:
-        spellings.setdefault(lake_name(column.strip()), []).insert(0, quoted(column))
+        spellings.setdefault(lake_name(column.strip(" ")), []).insert(0, quoted(column))
     if list(spellings) == table.columns:
         return table
     return table.selectExpr(

@@ -25,8 +25,7 @@ class Location:
     @property
     def parent(self) -> Location:
         """The folder that holds this one."""
-        absolute = self._file_system.makeQualified(self._hadoop_path)
-        return Location(self.spark, absolute.getParent().toString())
+        return Location(self.spark, self.absolute()._hadoop_path.getParent().toString())
 
     @property
     def pattern(self) -> str:
@@ -41,9 +40,17 @@ class Location:
         """Whether a file, not a folder, has this path."""
         return self._file_system.isFile(self._hadoop_path)
 
+    def absolute(self) -> Location:
+        """The same place by its full path, with the file system's scheme."""
+        return Location(self.spark, self._file_system.makeQualified(self._hadoop_path).toString())
+
     def uri(self) -> str:
-        """The full URI, as a scan reports it in ``_metadata.file_path``."""
-        return self._file_system.makeQualified(self._hadoop_path).toUri().toString()
+        """The full path in the encoded form that a scan reports as ``_metadata.file_path``."""
+        return self.absolute()._hadoop_path.toUri().toString()
+
+    def default_replication(self) -> int:
+        """How many copies the file system keeps of a new file here."""
+        return self._file_system.getDefaultReplication(self._hadoop_path)
 
     def names(self) -> list[str]:
         """The sorted names in this folder, without those that Spark's readers treat as hidden."""

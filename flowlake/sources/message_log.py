@@ -122,8 +122,9 @@ class FolderLog:
 
     def stream(self, topics: Sequence[str]) -> DataFrame:
         limit = _STORED_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        # By default a stream skips files that are a week older than the newest.
         reader = self.spark.readStream.schema(MESSAGE_SCHEMA).options(
-            recursiveFileLookup=True, maxBytesPerTrigger=limit
+            recursiveFileLookup=True, maxBytesPerTrigger=limit, maxFileAge="36500d"
         )
         pattern = self._location.pattern
         if self._location.is_file():

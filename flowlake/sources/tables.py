@@ -21,7 +21,7 @@ from flowlake.sources.scratch import materialize
 class Tables:
     """A folder with one ``<name>.parquet``, file or folder, for each table.
 
-    The root of a lake will also do for queries that read only the raw tables.
+    The root of a lake stands in for the raw tables, the message log and the publish log.
     """
 
     spark: SparkSession
@@ -35,9 +35,10 @@ class Tables:
         return self.spark.read.parquet(self._location(name).pattern)
 
     def raw_table(self, dataset: Dataset) -> DataFrame:
-        """The table ``raw_<dataset>``, or else the lake folder ``raw/<dataset>``."""
-        name, landed = f"raw_{dataset.name}", Lake(self.spark, self.folder).raw(dataset)
-        if not self._location(name).exists() and landed.parent.exists():
+        """The table ``raw_<dataset>``."""
+        name, landed = f"raw_{dataset.name}", self._lake.raw(dataset)
+        # A lake lacks the folder of a dataset of which nothing has landed yet.
+        if self._only_in_lake(name, landed.parent):
             return read_raw_table(landed)
         return self.read(name)
 
@@ -57,13 +58,27 @@ class Tables:
         """The CSV files held in ``source_manifest``, ``csv_headers`` and ``csv_lines``."""
         return CsvDrop(*map(self.read, ("source_manifest", "csv_headers", "csv_lines")))
 
+    def publish_log(self) -> DataFrame:
+        """The table ``publish_log``."""
+        return self.spark.read.parquet(self._find("publish_log", self._lake.publish_log).pattern)
+
     def message_log(self) -> FolderLog:
         """The log held in ``topic_messages``."""
-        return FolderLog(self.spark, self._location("topic_messages").path)
+        return FolderLog(self.spark, self._find("topic_messages", self._lake / "topics").path)
 
     def flow_messages(self) -> DataFrame:
         """The retained messages of the datasets' topics."""
         return spread(self.message_log().read(TOPICS))
 
+    @property
+    def _lake(self) -> Lake:
+        return Lake(self.spark, self.folder)
+
     def _location(self, name: str) -> Location:
-        return Location(self.spark, self.folder) / f"{name}.parquet"
+        return self._lake / f"{name}.parquet"
+
+    def _only_in_lake(self, name: str, in_lake: Location) -> bool:
+        return not self._location(name).exists() and in_lake.exists()
+
+    def _find(self, name: str, in_lake: Location) -> Location:
+        return in_lake if self._only_in_lake(name, in_lake) else self._location(name)

@@ -93,7 +93,7 @@ def land_batch(
 
 def _check(outlined: DataFrame) -> dict[str, BatchCheck]:
     # A null field, filled in every message, counts the rows in the same pass.
-    every_row = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit("*").alias("value")))
+    every_row = F.expr("array(struct(string(NULL) AS key, '*' AS value))")
     filled = (
         outlined.where(F.col("fault").isNull())
         .groupBy("topic", "outline")

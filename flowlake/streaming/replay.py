@@ -7,6 +7,7 @@ import time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowlake.datasets import LINE_ID
 from flowlake.operators.csv_records import check_lines, number_lines, to_messages, to_payloads
 from flowlake.operators.frames import broadcast_if_small
 from flowlake.operators.ordering import number_rows
@@ -17,7 +18,7 @@ from flowlake.streaming.runner import batch_name, running
 
 ROWS_PER_STEP = 5_000_000
 
-_STEP_COLUMNS = ("topic", "msg_key", "payload", "_dataset", "_source_file")
+_STEP_COLUMNS = ("topic", "msg_key", "payload", "_dataset", "_source_file", LINE_ID)
 
 
 def replay_drop(
@@ -27,6 +28,7 @@ def replay_drop(
     *,
     rows_per_step: int = ROWS_PER_STEP,
     pause_seconds: float = 0.0,
+    line_ids: bool = False,
 ) -> None:
     """Send the drop's accepted lines file by file, in the manifest's order.
 
@@ -49,7 +51,8 @@ def replay_drop(
     payloads = log.spark.readStream.schema(schema).parquet(
         released.pattern, recursiveFileLookup=True
     )
-    with running(to_messages(payloads).writeStream.foreachBatch(send), offsets) as query:
+    writer = to_messages(payloads, line_ids=line_ids).writeStream.foreachBatch(send)
+    with running(writer, offsets) as query:
         query.processAllAvailable()
         for step in waiting.names():
             sent.clear()

@@ -4,6 +4,9 @@ import math
 from pathlib import Path
 
 import duckdb
+from pyspark.sql import functions as F
+
+from flowlake.operators.frames import small_table
 
 
 def rows_of(frame):
@@ -17,6 +20,13 @@ def tuples_of(frame, *columns):
     return sorted((tuple(row.values()) for row in rows), key=_nulls_first)
 
 
+def evaluate(spark, function, values, data_type="string"):
+    """What the column expression ``function`` gives for each of ``values``."""
+    inputs = small_table(spark, enumerate(values), f"n int, value {data_type}").repartition(2)
+    rows = rows_of(inputs.select("n", function(F.col("value")).alias("result")))
+    return [row["result"] for row in sorted(rows, key=lambda row: row["n"])]
+
+
 def run_sql(folder, statement):
     """The rows of a DuckDB statement over the tables in ``folder``."""
     with duckdb.connect() as connection:

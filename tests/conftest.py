@@ -44,3 +44,32 @@ def sample(data_dir):
 def lake(spark, tmp_path):
     """An empty lake."""
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def configure(spark):
+    """A function that changes session settings until the end of the test."""
+    before = {}
+
+    def change(settings):
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def many_partitions(configure):
+    """Keep small shuffles apart, as large ones would be, so that groups span partitions."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
+def either_ansi_mode(request, configure):
+    configure({"spark.sql.ansi.enabled": request.param})
