@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from flowlake.datasets import TOPICS
+from flowlake.datasets import DATASETS, TOPICS, RawTables
 from flowlake.operators import audits
 from flowlake.operators.sampling import ATTACK_FRACTION, SEED
 from flowlake.plans import maintenance, preparation, publishing
@@ -31,6 +31,7 @@ _OPTIONS = {
     "--manifest": dict(required=True, help="CSV file with the columns file_path, dataset, topic"),
     "--kafka": dict(metavar="SERVERS", help="bootstrap servers; default: the lake's own log"),
     "--follow": dict(action="store_true", help="wait for more messages until idle for 60 s"),
+    "--run": dict(default="replay", help="name of the replay; a name that was used resumes it"),
     "--rows-per-step": dict(type=int, default=ROWS_PER_STEP, help="most lines sent in one step"),
     "--pause": dict(type=float, default=0.0, help="seconds between two steps"),
     "--fraction": dict(type=float, default=ATTACK_FRACTION, help="mean copies of an attack flow"),
@@ -44,19 +45,13 @@ _OPTIONS = {
 
 def publish(lake: Lake, args: Namespace) -> None:
     """Send the listed CSV files to their topics."""
-    publishing.publish_drop(_drop(lake, args), _log(lake, args), lake, line_ids=True)
+    publishing.publish_drop(_drop(lake, args), _log(lake, args), lake)
 
 
 def replay(lake: Lake, args: Namespace) -> None:
     """Send the listed CSV files one after another at a bounded pace, or resume doing so."""
-    replay_drop(
-        _drop(lake, args),
-        _log(lake, args),
-        lake.progress("replay"),
-        rows_per_step=args.rows_per_step,
-        pause_seconds=args.pause,
-        line_ids=True,
-    )
+    pace = dict(rows_per_step=args.rows_per_step, pause_seconds=args.pause)
+    replay_drop(_drop(lake, args), _log(lake, args), lake, name=args.run, **pace)
 
 
 def land(lake: Lake, args: Namespace) -> None:
@@ -66,12 +61,12 @@ def land(lake: Lake, args: Namespace) -> None:
 
 def ingest(lake: Lake, args: Namespace) -> None:
     """Publish and land."""
-    publishing.ingest_drop(_drop(lake, args), lake, _log(lake, args), line_ids=True)
+    publishing.ingest_drop(_drop(lake, args), lake, _log(lake, args))
 
 
 def prepare(lake: Lake, args: Namespace) -> None:
     """Turn the raw tables into the training set, and show its reports."""
-    prepared = preparation.prepare(lake.read_raw(), lake, args.fraction, args.seed)
+    prepared = preparation.prepare(_landed(lake), lake, args.fraction, args.seed)
     for report in prepared.reports.values():
         _show(report)
 
@@ -104,12 +99,12 @@ def backfill(lake: Lake, args: Namespace) -> None:
 
 def compact(lake: Lake, args: Namespace) -> None:
     """Rewrite the raw tables into a new lake, with one folder per source file."""
-    _show(maintenance.compact(lake.read_raw(), Lake(lake.spark, args.into)))
+    _show(maintenance.compact(_landed(lake), Lake(lake.spark, args.into)))
 
 
 def reload(lake: Lake, args: Namespace) -> None:
     """Replace the rows of the listed CSV files in a compacted lake."""
-    maintenance.reload_drop(_drop(lake, args), lake, line_ids=True)
+    maintenance.reload_drop(_drop(lake, args), lake)
 
 
 def query(lake: Lake, args: Namespace) -> None:
@@ -125,7 +120,7 @@ def query(lake: Lake, args: Namespace) -> None:
 
 _COMMANDS: dict[Callable[[Lake, Namespace], int | None], list[str]] = {
     publish: ["--manifest", "--kafka"],
-    replay: ["--manifest", "--kafka", "--rows-per-step", "--pause"],
+    replay: ["--manifest", "--kafka", "--run", "--rows-per-step", "--pause"],
     land: ["--kafka", "--follow"],
     ingest: ["--manifest", "--kafka"],
     prepare: ["--fraction", "--seed"],
@@ -166,6 +161,12 @@ def _log(lake: Lake, args: Namespace) -> MessageLog:
     return KafkaLog(lake.spark, args.kafka) if args.kafka else lake.topics.create()
 
 
+def _landed(lake: Lake) -> RawTables:
+    if not any(lake.raw(dataset).exists() for dataset in DATASETS):
+        raise SystemExit(f"{lake.root} holds no raw tables")
+    return lake.read_raw()
+
+
 def _check(report: DataFrame, failure: str) -> int:
     report = materialize(report)
     _show(report)

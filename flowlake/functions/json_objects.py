@@ -26,14 +26,27 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 Members = dict[str, str | None]
 
+# As Python objects a message takes ten times its size, so few are held at once.
+_SLICE_ROWS = 500
+_REMEMBERED_OUTLINES = 1000
+
+_TEXTS = pa.list_(pa.string())
 _FLAT_TYPES = frozenset({str, type(None)})
 _PUNCTUATION = re.compile(r"[ \t\r\n,:]*")
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
 
-def read_members(value: Column) -> Column:
-    """All members as a map. Strings are unescaped; other values keep their JSON text."""
-    return _read_objects(value, dict, pa.map_(pa.string(), pa.string()), lake_names=False)
+def read_members(value: Column, apart: Sequence[str] = ()) -> Column:
+    """Three arrays: the values of the members ``apart``; the others' ``names`` and ``values``.
+
+    Strings are unescaped; other values keep their JSON text.
+    """
+
+    def separate(members: Members) -> tuple:
+        return [members.pop(name, None) for name in apart], list(members), list(members.values())
+
+    lists = pa.struct(dict.fromkeys(["apart", "names", "values"], _TEXTS))
+    return _read_objects(value, separate, lists, lake_names=False)
 
 
 def read_values(value: Column, names: Sequence[str], *, lake_names: bool = False) -> Column:
@@ -42,7 +55,7 @@ def read_values(value: Column, names: Sequence[str], *, lake_names: bool = False
     def values(members: Members) -> list[str | None]:
         return list(map(members.get, names))
 
-    return _read_objects(value, values, pa.list_(pa.string()), lake_names)
+    return _read_objects(value, values, _TEXTS, lake_names)
 
 
 def read_values_and_digest(value: Column, names: Sequence[str], *, ignore: str) -> Column:
@@ -58,7 +71,7 @@ def read_values_and_digest(value: Column, names: Sequence[str], *, ignore: str)
         digest = hashlib.sha256(joined.encode("utf-16-le", "surrogatepass")).hexdigest()
         return [*map(members.get, names), digest]
 
-    return _read_objects(value, values, pa.list_(pa.string()), lake_names=True)
+    return _read_objects(value, values, _TEXTS, lake_names=True)
 
 
 def read_outline(value: Column, *, lake_names: bool = False) -> Column:
@@ -73,7 +86,7 @@ def read_outline(value: Column, *, lake_names: bool = False) -> Column:
         shape = (*members, *unfilled.items())
         known = last_seen.get(shape)
         if known is None:
-            if len(last_seen) > 1000:
+            if len(last_seen) > _REMEMBERED_OUTLINES:
                 last_seen.clear()
             known = last_seen[shape] = json.dumps(dict.fromkeys(members, "*") | unfilled)
         return known
@@ -91,15 +104,18 @@ def _read_objects(
 ) -> Column:
     fields = pa.struct({"fault": pa.string(), "result": result_type})
 
-    def read_json_objects(values: pa.Array) -> pa.Array:
-        reader = _ObjectReader(lake_names)
+    def read_slice(values: pa.Array) -> pa.Array:
         faults, results = [], []
-        for fault, members in map(reader.read, values.to_pylist()):
+        for fault, members in map(_ObjectReader(lake_names).read, values.to_pylist()):
             faults.append(fault)
             results.append(None if fault else extract(members))
         arrays = [pa.array(faults, pa.string()), pa.array(results, result_type)]
         return pa.StructArray.from_arrays(arrays, fields=list(fields))
 
+    def read_json_objects(values: pa.Array) -> pa.Array:
+        starts = range(0, max(len(values), 1), _SLICE_ROWS)
+        return pa.concat_arrays([read_slice(values.slice(at, _SLICE_ROWS)) for at in starts])
+
     udf = F.arrow_udf(read_json_objects, from_arrow_type(fields))
     # Without the mark, a filter on the result is pushed below it and parses every value again.
     return udf.asNondeterministic()(value)
@@ -125,7 +141,8 @@ class _ObjectReader:
             return "not_object", None
         members = self._rename(parsed) if self._lake_names else parsed
         flat = _FLAT_TYPES.issuperset(map(type, parsed.values()))
-        if flat and len(members) == len(parsed) and "\\" not in text:
+        has_surrogates = "\\" in text and ("\\ud" in text or "\\uD" in text)
+        if flat and len(members) == len(parsed) and not has_surrogates:
             return None, members
         return None, self._read_one_by_one(text)
 
@@ -137,7 +154,7 @@ class _ObjectReader:
         return dict(zip(renamed, members.values()))
 
     def _read_one_by_one(self, text: str) -> Members:
-        """Read a valid object with nested values, colliding names or escapes."""
+        """Read a valid object with nested values, colliding names or escaped surrogates."""
         members: Members = {}
         at = _PUNCTUATION.match(text, text.index("{") + 1).end()
         while text[at] != "}":

@@ -46,7 +46,7 @@ class Detector:
 
     def save(self, folder: Location) -> None:
         """Save the detector in ``folder``, in place of an earlier one."""
-        self.model.write().overwrite().save(folder.path)
+        folder.overwrite(self.model.save)
 
     @property
     def is_trained(self) -> bool:

@@ -52,7 +52,7 @@ class FamilyClassifier:
 
     def save(self, folder: Location) -> None:
         """Save the forest and its family keys in ``folder``, in place of an earlier one."""
-        self.model.write().overwrite().save(folder.path)
+        folder.overwrite(self.model.save)
 
     def predict(self, flows: DataFrame) -> DataFrame:
         """Add ``predicted_key``, which is null only if there were no attacks to learn from."""

@@ -36,9 +36,14 @@ def count_cells(flows: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
     repetitive and fills far fewer cells than it has flows: a model that learns from these counts
     uses every flow, yet its many passes never read the flows again.
     """
-    cells = flows.groupBy(*keys, *(_grid_step(name).alias(name) for name in FEATURES))
     centre = {name: F.pow(2.0, F.col(name) / _STEPS_PER_DOUBLING) for name in FEATURES}
-    return materialize(cells.agg(F.count("*").alias("n_flows"), *aggregates).withColumns(centre))
+    return materialize(
+        flows.groupBy(*keys, *(_grid_step(name).alias(name) for name in FEATURES))
+        .agg(F.count("*").alias("n_flows"), *aggregates)
+        # Cells take few bytes but much training time, so they are split by cores, not by size.
+        .repartition(flows.sparkSession.sparkContext.defaultParallelism, *FEATURES)
+        .withColumns(centre)
+    )
 
 
 def as_label(class_no: str, n_classes: int) -> Column:

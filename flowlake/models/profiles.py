@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -14,7 +15,10 @@ from pyspark.sql import functions as F
 from flowlake.datasets import FEATURES
 from flowlake.models.inputs import count_cells, log_point
 from flowlake.operators.sampling import SEED
+from flowlake.session import concurrently
 
+# One random start of k-means can end a quarter worse than another.
+_STARTS = 4
 # Clustering is done when at most this share of the flows is nearer to another cluster's mean.
 _MAX_STRAYS = 0.02
 # Keeps a feature that is constant within a profile from making every deviation infinitely odd.
@@ -54,11 +58,7 @@ class TrafficProfiles:
         cells = count_cells(points, [], array_to_vector(_per_axis("avg")).alias("features"))
         if cells.isEmpty():
             return cls({}, [])
-        # The default solver fails when there are fewer distinct points than clusters.
-        k_means = KMeans(
-            k=n_profiles, weightCol="n_flows", solver="row", maxIter=50, tol=0.03, seed=SEED
-        )
-        centres = dict(enumerate(k_means.fit(cells).clusterCenters()))
+        centres = _best_centres(cells, n_profiles)
         while True:
             clusters = points.groupBy(_nearest(centres)).agg(
                 F.count("*"), _per_axis("avg"), _per_axis("var_pop")
@@ -107,6 +107,14 @@ class TrafficProfiles:
         return flows.withColumn("point", log_point()).select(*flows.columns, score)
 
 
+def _best_centres(cells: DataFrame, n_centres: int) -> Centres:
+    # The default solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(k=n_centres, weightCol="n_flows", solver="row", maxIter=20, tol=0.05)
+    starts = [partial(k_means.copy().setSeed(SEED + n).fit, cells) for n in range(_STARTS)]
+    best = min(concurrently(cells.sparkSession, starts), key=lambda m: m.summary.trainingCost)
+    return dict(enumerate(best.clusterCenters()))
+
+
 def _per_axis(aggregate: str) -> Column:
     return F.array(*(F.expr(f"{aggregate}(point[{axis}])") for axis in range(len(FEATURES))))
 

@@ -12,6 +12,7 @@ from flowlake.functions.numbers import rate, to_measure
 from flowlake.functions.text import non_empty
 from flowlake.operators.duplicates import FLOW_KEY, distinct_rows, with_flow_key
 from flowlake.operators.frames import stack, with_text_columns
+from flowlake.operators.sampling import with_hold_out
 
 
 def binary_label(dataset: Dataset) -> Column:
@@ -87,7 +88,7 @@ def unified_flows(raw: RawTables, *columns: str) -> DataFrame:
     Repeats are dropped by fingerprint after cleaning, so the one shuffle moves 16 bytes and the
     chosen columns for each flow. Those default to ``UNIFIED_COLUMNS`` and may also be:
 
-    * ``FLOW_KEY``;
+    * ``FLOW_KEY`` and ``HELD_OUT``;
     * those of ``with_endpoints``;
     * ``has_usable_label``, false for a flow that is an attack only by default.
     """
@@ -102,4 +103,5 @@ def _describe(raw: DataFrame, dataset: Dataset, wanted: tuple[str, ...]) -> Data
     if {FLOW_KEY, *UNIFIED_COLUMNS}.issuperset(wanted):
         return flows
     usable = dataset.labels.says_normal() | dataset.labels.says_attack()
-    return with_endpoints(flows, dataset).withColumn("has_usable_label", usable.eqNullSafe(True))
+    flows = flows.withColumn("has_usable_label", usable.eqNullSafe(True))
+    return with_hold_out(with_endpoints(flows, dataset))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flowlake.datasets import RawTables, payload_columns
 from flowlake.functions.names import quoted
 from flowlake.functions.numbers import number_kind
-from flowlake.operators.frames import small_table, stack
+from flowlake.operators.frames import group_by_task, small_table, stack
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -57,12 +57,13 @@ def estimate_cardinality(raw: RawTables) -> DataFrame:
             for name in columns
         )
         return (
-            table.selectExpr(f"array({', '.join(sketches)}) AS sketches")
+            group_by_task(table)
+            .agg(F.expr(f"array({', '.join(sketches)}) AS sketches"))
             .select(F.posexplode("sketches").alias("column_no", "column"))
-            .select(
-                "column_no",
-                "column.n_values",
-                F.hll_sketch_estimate("column.sketch").alias("approx_distinct"),
+            .groupBy("column_no")
+            .agg(
+                F.sum("column.n_values").alias("n_values"),
+                F.hll_sketch_estimate(F.hll_union_agg("column.sketch")).alias("approx_distinct"),
             )
         )
 

@@ -85,7 +85,7 @@ def to_payloads(numbered: DataFrame, drop: CsvDrop) -> DataFrame:
     )
 
 
-def to_messages(payloads: DataFrame, *, line_ids: bool = False) -> DataFrame:
+def to_messages(payloads: DataFrame, *, line_ids: bool) -> DataFrame:
     """Finish ``to_payloads`` as messages whose lineage holds the present time. Works on streams.
 
     All lines of one send share that time, so equal lines give equal messages. With ``line_ids``
@@ -101,7 +101,7 @@ def to_messages(payloads: DataFrame, *, line_ids: bool = False) -> DataFrame:
     return payloads.select("topic", F.col("msg_key").cast("binary"), value.alias("msg_value"))
 
 
-def to_lake_rows(drop: CsvDrop, *, line_ids: bool = False) -> DataFrame:
+def to_lake_rows(drop: CsvDrop, *, line_ids: bool) -> DataFrame:
     """The rows that publishing and landing would give, without the detour through messages."""
     files = delivered_files(drop).withColumn("names", F.transform("names", as_lake_name))
     found = collect_columns(files.select(F.explode("names").alias("name")).distinct())

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from flowlake.datasets import FEATURES
 from flowlake.functions.numbers import binary_magnitude
 from flowlake.operators.composition import flows_per_class, flows_per_source
+from flowlake.operators.frames import group_by_task
 from flowlake.operators.ordering import with_running_totals
 
 PERCENTILES = (1, 25, 50, 75, 95, 99)
 
-# A percentile estimate is off by at most the number of flows divided by this.
-_QUANTILE_ACCURACY = 5_000
+# A KLL sketch of this size places a percentile within about 0.04% of the flows.
+_SKETCH_SIZE = 8192
 
 
 def describe_features(flows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -90,12 +91,15 @@ def estimate_quantiles(
     flows: DataFrame, keys: Sequence[str], percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
     """Percentiles per group and feature, from one mergeable sketch for each."""
-    shares = ", ".join(f"{pct / 100}D" for pct in percentiles)
-    sketches = (f"percentile_approx({f}, array({shares}), {_QUANTILE_ACCURACY})" for f in FEATURES)
+    sketches = (F.kll_sketch_agg_double(name, _SKETCH_SIZE) for name in FEATURES)
+    merged = F.kll_merge_agg_double("sketch", _SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_double(merged, F.lit([pct / 100 for pct in percentiles]))
     return (
-        flows.groupBy(*keys)
-        .agg(F.count("*").alias("n_flows"), F.array(*map(F.expr, sketches)).alias("features"))
-        .select("*", F.posexplode("features").alias("feature_no", "estimates"))
+        group_by_task(flows, *keys)
+        .agg(F.count("*").alias("n_flows"), F.array(*sketches).alias("sketches"))
+        .select(*keys, "n_flows", F.posexplode("sketches").alias("feature_no", "sketch"))
+        .groupBy(*keys, "feature_no")
+        .agg(F.sum("n_flows").alias("n_flows"), estimates.alias("estimates"))
         .select("*", F.posexplode("estimates").alias("pct_no", "estimate"))
         .withColumn("pct", F.lit(list(percentiles))[F.col("pct_no")])
         .select(*keys, _feature_name(), "pct", "n_flows", "estimate")

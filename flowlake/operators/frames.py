@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, GroupedData, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 MAX_COLUMNS = 10_000
 
+_TASK_SHARES = 500
+
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few Python rows. Sent as Arrow, it needs no Python worker to be read."""
@@ -67,6 +69,14 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if 2 * scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
+def group_by_task(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group by ``keys`` and by a share of the tasks, for sketches that are merged in two steps.
+
+    In one step, a single task would have to merge the sketches of all others.
+    """
+    return rows.withColumn("_share", F.spark_partition_id() % _TASK_SHARES).groupBy(*keys, "_share")
+
+
 def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Measure ``frame``, and mark it for a broadcast if it fits or else for a shuffled join.
 

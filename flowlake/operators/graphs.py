@@ -43,17 +43,15 @@ def hops_from_origins(edges: DataFrame) -> DataFrame:
     An origin has outgoing edges and no incoming one. Of equally near origins the lowest is named.
     """
     edges = materialize(edges.where(F.col("src") != F.col("dst")).distinct())
-    origins = (
-        edges.select("src")
-        .distinct()
-        .join(edges.select(F.col("dst").alias("src")).distinct(), "src", "left_anti")
-        .select("src", F.lit(0).cast("bigint").alias("hops"), F.col("src").alias("origin"))
+    targets = edges.select(F.col("dst").alias("src")).distinct()
+    origins = edges.select("src").distinct().join(targets, "src", "left_anti")
+    # All routes grow from the edge of length 0 by which an origin reaches itself.
+    starts = origins.selectExpr(
+        "src", "src AS dst", "0L AS length", "struct(0L AS hops, src AS origin) AS route"
     )
-    # An edge without a source stands for the empty route by which an origin reaches itself.
-    starts = origins.select(F.col("src").alias("dst"), F.struct("hops", "origin").alias("route"))
-    routed = edges.withColumn("length", F.lit(1).cast("bigint")).unionByName(starts, True)
+    routed = starts.unionByName(edges.selectExpr("*", "1L AS length"), allowMissingColumns=True)
     return (
-        _until_unchanged(routed, partial(_extend_routes, longest=edges.count()))
+        _until_unchanged(routed, partial(_extend_routes, n_edges=edges.count()))
         .where(F.col("route").isNotNull())
         .groupBy(F.col("dst").alias("host"))
         .agg(F.min("route").alias("route"))
@@ -92,7 +90,7 @@ def _link_to_lowest(links: DataFrame) -> DataFrame:
     )
 
 
-def _extend_routes(edges: DataFrame, longest: int) -> DataFrame:
+def _extend_routes(edges: DataFrame, n_edges: int) -> DataFrame:
     """One Bellman-Ford pass: give each edge the best known ``route`` to its end through it.
 
     A host with a single predecessor can be reached only through that one, so its outgoing edges
@@ -107,15 +105,11 @@ def _extend_routes(edges: DataFrame, longest: int) -> DataFrame:
     )
     extended = F.struct((best["hops"] + length).alias("hops"), best["origin"].alias("origin"))
     route = F.least("route", F.when(best.isNotNull(), extended))
-    return (
-        attach(edges, hosts.withColumnRenamed("dst", "src"), ["src"]).select(
-            F.coalesce("predecessor", "src").alias("src"),
-            "dst",
-            # In a cycle that no origin reaches, lengths would double until they overflow.
-            F.when(length > 0, F.least(length + F.zeroifnull("lead_in"), F.lit(longest + 1))).alias(
-                "length"
-            ),
-            route.alias("route"),
-            (~route.eqNullSafe(F.col("route"))).alias("changed"),
-        )
+    return attach(edges, hosts.withColumnRenamed("dst", "src"), ["src"]).select(
+        F.coalesce("predecessor", "src").alias("src"),
+        "dst",
+        # No shortest route is longer; in a cycle, lengths would double until they overflow.
+        F.least(length + F.zeroifnull("lead_in"), F.lit(n_edges + 1)).alias("length"),
+        route.alias("route"),
+        (~route.eqNullSafe(F.col("route"))).alias("changed"),
     )

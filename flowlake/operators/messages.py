@@ -42,13 +42,10 @@ def value_size() -> Column:
 
 def decode(messages: DataFrame) -> DataFrame:
     """The good messages with a ``payload`` map and lineage, whatever members they have."""
-    members = F.col("parsed.result")
-    return _good(messages, read_members(F.col("msg_value"))).select(
+    return _good(messages, read_members(F.col("msg_value"), apart=LINEAGE)).selectExpr(
         *messages.columns,
-        F.map_filter(members, lambda name, _: ~name.isin(*LINEAGE)).alias("payload"),
-        members["_dataset"].alias("_dataset"),
-        members["_source_file"].alias("_source_file"),
-        members["_ingest_ts"].try_cast("bigint").alias("_ingest_ts"),
+        "map_from_arrays(parsed.result.names, parsed.result.values) AS payload",
+        *unpack(LINEAGE, "parsed.result.apart"),
     )
 
 
@@ -75,12 +72,12 @@ def with_row_key(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select("its message.*", key.alias(FLOW_KEY))
 
 
-def unpack(columns: Sequence[str]) -> list[str]:
-    """Expressions that name the values in ``parsed.result``. Only ``_ingest_ts`` is not text."""
+def unpack(columns: Sequence[str], array: str = "parsed.result") -> list[str]:
+    """Expressions that name the values in ``array``. Only ``_ingest_ts`` is not text."""
     return [
-        f"try_cast(parsed.result[{n}] AS bigint) AS {name}"
+        f"try_cast({array}[{n}] AS bigint) AS {name}"
         if name == "_ingest_ts"
-        else f"parsed.result[{n}] AS {quoted(name)}"
+        else f"{array}[{n}] AS {quoted(name)}"
         for n, name in enumerate(columns)
     ]
 

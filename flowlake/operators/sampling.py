@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowlake.datasets import LINE_ID
 from flowlake.functions.hashing import poisson_draw, uniform_draw
 from flowlake.functions.labels import is_attack
 from flowlake.operators.duplicates import FLOW_KEY
 
 ATTACK_FRACTION = 1.5
 SEED = 42
-HOLD_OUT_EVERY = 5
+HELD_OUT = "held_out"
 
 
 def with_copies(
@@ -44,10 +45,26 @@ def rebalance(flows: DataFrame, fraction: float = ATTACK_FRACTION, seed: int = S
 
 
 def sample_rebalanced(rebalanced: DataFrame, n_rows: int, seed: int = SEED) -> DataFrame:
-    """A uniform sample of ``n_rows`` rebalanced rows, or all if there are fewer."""
-    return rebalanced.orderBy(uniform_draw(seed, FLOW_KEY, "copy_no")).limit(n_rows)
+    """A uniform sample of ``n_rows`` rebalanced rows, or all if there are fewer.
+
+    The rows with the lowest draws are taken. ``rebalanced`` is counted first, to discard the draws
+    that are surely too high; otherwise every task would send on ``n_rows`` candidates.
+    """
+    draw = uniform_draw(seed, FLOW_KEY, "copy_no")
+    n_candidates = 2 * n_rows + 100
+    return rebalanced.where(draw * rebalanced.count() < n_candidates).orderBy(draw).limit(n_rows)
+
+
+def with_hold_out(rows: DataFrame) -> DataFrame:
+    """Add ``HELD_OUT``, which is true where the send time is divisible by 5.
+
+    Rows with a line id were sent many to a millisecond, so for them a hash of that id decides.
+    """
+    line_id = F.col(LINE_ID) if LINE_ID in rows.columns else F.lit(None)
+    number = F.when(line_id.isNull(), F.col("_ingest_ts")).otherwise(F.xxhash64(line_id))
+    return rows.withColumn(HELD_OUT, (number % 5).eqNullSafe(0))
 
 
 def is_held_out() -> Column:
     """Whether a flow belongs to the fifth that models are tested on and never learn from."""
-    return (F.col("_ingest_ts") % HOLD_OUT_EVERY).eqNullSafe(0)
+    return F.col(HELD_OUT)

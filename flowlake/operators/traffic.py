@@ -15,13 +15,13 @@ from flowlake.datasets import RawTables
 from flowlake.functions.labels import is_attack
 from flowlake.functions.numbers import floor_to
 from flowlake.operators.cleaning import clean_rows, with_endpoints
-from flowlake.operators.frames import attach, stack
+from flowlake.operators.frames import attach, group_by_task, stack
 from flowlake.operators.sessions import with_session_start
 from flowlake.sources.scratch import materialize
 
 # 2**12 HyperLogLog registers give a standard error of 1.6%; small sets are counted exactly.
 _SKETCH_BITS = 12
-# A frequent-items sketch overcounts by at most this many rows in (its capacity) rows.
+# A frequent-items sketch overcounts by at most this, divided by its capacity, of all rows.
 _FREQUENT_ITEMS_ERROR = 2.7
 
 _HOST = ("source_dataset", "host")
@@ -61,23 +61,30 @@ def find_scans(flows: DataFrame, min_targets: int = 10, max_packets: int = 3) ->
     )
 
 
-def find_floods(flows: DataFrame, min_sources: int = 10) -> DataFrame:
-    """The clock minutes in which many hosts contacted the same service."""
-    return (
+def find_floods(flows: DataFrame, min_flows: int = 10, min_factor: float = 5.0) -> DataFrame:
+    """The clock minutes in which a service got ``min_factor`` times its ``usual_flows`` or more.
+
+    Those are its mean over the minutes in which the source saw any flow to a known service.
+    """
+    service = ["source_dataset", "host", "port"]
+    minutes = materialize(
         flows.dropna(subset=["start", "dst_ip", "dst_port"])
-        .groupBy(
-            "source_dataset",
-            F.col("dst_ip").alias("host"),
-            F.col("dst_port").alias("port"),
-            floor_to(F.col("start"), 60).alias("minute_start"),
-        )
+        .withColumnsRenamed({"dst_ip": "host", "dst_port": "port"})
+        .groupBy(*service, floor_to(F.col("start"), 60).alias("minute_start"))
         .agg(
-            F.count_distinct("src_ip").alias("n_sources"),
             F.count("*").alias("n_flows"),
+            F.count_distinct("src_ip").alias("n_sources"),
             F.count_if(is_attack()).alias("n_attack"),
-            F.sum("total_bytes").alias("total_bytes"),
         )
-        .where(F.col("n_sources") >= min_sources)
+    )
+    per_source = minutes.groupBy("source_dataset").agg(
+        F.count_distinct("minute_start").alias("n_minutes")
+    )
+    usual = F.sum("n_flows").over(Window.partitionBy(*service)) / F.col("n_minutes")
+    return (
+        minutes.join(F.broadcast(per_source), "source_dataset")
+        .select(*minutes.columns, usual.alias("usual_flows"))
+        .where(F.col("n_flows") >= F.greatest(F.lit(min_flows), min_factor * F.col("usual_flows")))
     )
 
 
@@ -146,11 +153,15 @@ def find_heavy_targets(raw: RawTables, share: float = 0.002, error: float = 0.00
         raise ValueError("error must be positive and below half of share")
     most = math.ceil(1 / (share - error))
     capacity = math.ceil(_FREQUENT_ITEMS_ERROR / error)
+    known = _endpoints(raw).dropna(subset=["dst_ip", "dst_port"])
+    sketch = F.expr(f"approx_top_k_accumulate(to_json(array(dst_ip, dst_port)), {capacity})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {capacity}), {most})")
     return (
-        _endpoints(raw)
-        .where(F.col("dst_ip").isNotNull() & F.col("dst_port").isNotNull())
-        .select(F.to_json(F.array("dst_ip", "dst_port")).alias("target"))
-        .selectExpr(f"approx_top_k(target, {most}, {capacity}) AS top", "count(*) AS n_total")
+        group_by_task(known)
+        .agg(sketch.alias("sketch"), F.count("*").alias("n_rows"))
+        # Ungrouped, an empty partition would yield an empty sketch, which cannot be combined.
+        .groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("n_rows").alias("n_total"))
         .select(F.inline("top"), "n_total")
         .where(F.col("count") / F.col("n_total") >= share)
         .withColumn("target", F.from_json("item", "array<string>"))

@@ -49,7 +49,7 @@ class FlowStore:
         def write(path: str) -> None:
             store = FlowStore(Location(self.folder.spark, path))
             store._payload_columns.write_text(json.dumps(columns))
-            store._flows.replace(flows.withColumn("outcome", F.lit("unchanged")), version=0)
+            store._flows.upsert(flows.withColumn("outcome", F.lit("unchanged")), version=0)
 
         if not self.folder.write_once(write):
             raise FileExistsError(self.folder.path)

@@ -6,7 +6,6 @@ lake at a time.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import replace
 from functools import partial
@@ -31,6 +30,7 @@ from flowlake.sources.lake import (
     read_raw_table,
     write_by_source_file,
 )
+from flowlake.sources.location import run_name
 from flowlake.sources.scratch import materialize
 
 # Rows are dealt to files by hash, so files are planned with room for chance.
@@ -63,12 +63,12 @@ def backfill(retained: DataFrame, lake: Lake) -> None:
         of_topic = retained.where(F.col("topic") == dataset.topic)
         offered = distinct_rows(messages.to_lake_rows(of_topic, table.columns))
         held = with_flow_key(table).select(FLOW_KEY).distinct()
-        append_once(folder, offered.join(held, FLOW_KEY, "anti").drop(FLOW_KEY), uuid.uuid4().hex)
+        append_once(folder, offered.join(held, FLOW_KEY, "anti").drop(FLOW_KEY), run_name())
 
     _for_each(DATASETS, lake, merge)
 
 
-def reload_drop(drop: CsvDrop, lake: Lake, *, line_ids: bool = False) -> None:
+def reload_drop(drop: CsvDrop, lake: Lake, *, line_ids: bool = True) -> None:
     """Replace the rows of every delivered file, in a lake with one folder per source file.
 
     The new rows are written in full before any folder is exchanged, so a file's old and new rows
@@ -81,7 +81,7 @@ def reload_drop(drop: CsvDrop, lake: Lake, *, line_ids: bool = False) -> None:
 
     def exchange(dataset: Dataset) -> None:
         table = lake.raw(dataset)
-        run = table / "_reloads" / uuid.uuid4().hex
+        run = table / "_reloads" / run_name()
         new, old = run / "new", run / "old"
         delivery = replace(drop, manifest=drop.manifest.where(F.col("topic") == dataset.topic))
         write_by_source_file(csv_records.to_lake_rows(delivery, line_ids=line_ids), new.path)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from collections import Counter
 from dataclasses import dataclass
 
@@ -21,8 +20,8 @@ from flowlake.operators.csv_records import (
 )
 from flowlake.session import concurrently
 from flowlake.sources.csv_drop import CsvDrop
-from flowlake.sources.lake import Lake
-from flowlake.sources.location import Location
+from flowlake.sources.lake import Lake, append_once
+from flowlake.sources.location import Location, run_name
 from flowlake.sources.message_log import MessageLog
 from flowlake.sources.scratch import materialize
 from flowlake.streaming.landing import land_topics
@@ -41,7 +40,7 @@ class IngestTotals:
 
 
 def publish_drop(
-    drop: CsvDrop, log: MessageLog, lake: Lake, *, line_ids: bool = False
+    drop: CsvDrop, log: MessageLog, lake: Lake, *, line_ids: bool = True
 ) -> dict[str, int]:
     """Send one keyed JSON message per accepted line, and return the rows sent per topic.
 
@@ -49,10 +48,10 @@ def publish_drop(
     enter the lake's publish log once their messages are confirmed. ``to_messages`` explains
     ``line_ids``.
     """
-    lines = number_lines(check_lines(drop))
+    lines, send_id = number_lines(check_lines(drop)), run_name()
 
     def send() -> None:
-        log.send(to_messages(to_payloads(lines, drop), line_ids=line_ids), uuid.uuid4().hex)
+        log.send(to_messages(to_payloads(lines, drop), line_ids=line_ids), send_id)
 
     *_, files = concurrently(
         log.spark,
@@ -62,25 +61,19 @@ def publish_drop(
             lambda: materialize(count_lines(lines, drop)),
         ],
     )
-    files.where(F.col("n_missing") == 0).select(
-        "dataset",
-        base_name(F.col("file_path")).alias("source_file"),
-        F.current_timestamp().alias("flushed_at"),
-        F.col("n_rows").alias("rows_sent"),
-    ).write.mode("append").parquet(lake.publish_log.path)
-    return _report(files)
+    return record_sent(files, lake, send_id)
 
 
 def quarantine_lines(checked: DataFrame, quarantine: Location) -> DataFrame:
     """Store the rejected lines, with their original bytes, in a new subfolder and return them."""
     rejected = checked.where(~is_accepted()).select(*_QUARANTINED)
-    folder = quarantine / f"run={uuid.uuid4()}"
+    folder = quarantine / f"run={run_name()}"
     rejected.hint("rebalance").write.parquet(folder.path)
     return folder.spark.read.schema(rejected.schema).parquet(folder.pattern)
 
 
 def ingest_drop(
-    drop: CsvDrop, lake: Lake, log: MessageLog | None = None, *, line_ids: bool = False
+    drop: CsvDrop, lake: Lake, log: MessageLog | None = None, *, line_ids: bool = True
 ) -> IngestTotals:
     """Publish the drop and land its messages, by default through a log in the lake's ``topics``.
 
@@ -96,7 +89,15 @@ def ingest_drop(
     return IngestTotals(sent, written)
 
 
-def _report(files: DataFrame) -> dict[str, int]:
+def record_sent(files: DataFrame, lake: Lake, send_id: str) -> dict[str, int]:
+    """Enter a finished send's ``count_lines`` in the publish log; return its rows per topic."""
+    entries = files.where(F.col("n_missing") == 0).select(
+        "dataset",
+        base_name(F.col("file_path")).alias("source_file"),
+        F.current_timestamp().alias("flushed_at"),
+        F.col("n_rows").alias("rows_sent"),
+    )
+    append_once(lake.publish_log, entries, send_id)
     per_dataset, per_topic = Counter(), Counter()
     for file in files.sortWithinPartitions("list_pos").toLocalIterator():
         per_dataset[file.dataset] += file.n_rows

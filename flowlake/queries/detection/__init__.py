@@ -13,7 +13,7 @@ from flowlake.models.families import FamilyClassifier, named_attacks
 from flowlake.models.profiles import TrafficProfiles
 from flowlake.operators.duplicates import FLOW_KEY
 from flowlake.operators.frames import small_table
-from flowlake.operators.sampling import is_held_out
+from flowlake.operators.sampling import HELD_OUT, is_held_out
 from flowlake.sources.lake import Lake
 from flowlake.sources.scratch import materialize
 from flowlake.sources.tables import Tables
@@ -21,7 +21,7 @@ from flowlake.sources.tables import Tables
 
 def train_intrusion_detector(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Train and save a detector on rebalanced flows, and score the held-out fifth with it."""
-    flows = Tables(spark, folder).stored_flows(*UNIFIED_COLUMNS, FLOW_KEY)
+    flows = Tables(spark, folder).stored_flows(*UNIFIED_COLUMNS, HELD_OUT, FLOW_KEY)
     model = Lake.at(spark, out).model("intrusion_detector")
     evaluation.train_with_hold_out(flows).save(model)
     scored = Detector.load(model).score(flows.where(is_held_out()))
@@ -41,7 +41,7 @@ def detector_family_recall(spark: SparkSession, folder: str) -> DataFrame:
 
 def detector_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Rank the features by their share in the detector's splits; the shares add up to 1."""
-    flows = Tables(spark, folder).flows(*FEATURES, "binary_label", "_ingest_ts", FLOW_KEY)
+    flows = Tables(spark, folder).flows(*FEATURES, "binary_label", HELD_OUT, FLOW_KEY)
     shares = evaluation.train_with_hold_out(flows).importances()
     ranking = sorted(shares, key=shares.get, reverse=True)
     rows = [(place, feature, shares[feature]) for place, feature in enumerate(ranking, start=1)]
@@ -50,7 +50,7 @@ def detector_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 def tune_oversampling_fraction(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validate oversampling fractions and forest depths, leaving the held-out fifth alone."""
-    flows = Tables(spark, folder).flows(*FEATURES, "binary_label", "_ingest_ts", FLOW_KEY)
+    flows = Tables(spark, folder).flows(*FEATURES, "binary_label", HELD_OUT, FLOW_KEY)
     return evaluation.cross_validate(flows.where(~is_held_out()))
 
 
@@ -62,7 +62,7 @@ def cross_source_detection(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_family_classifier(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Train and save a classifier of attack families, and name the held-out attacks with it."""
-    attacks = materialize(named_attacks(Tables(spark, folder).flows()))
+    attacks = materialize(named_attacks(Tables(spark, folder).flows(*UNIFIED_COLUMNS, HELD_OUT)))
     model = Lake.at(spark, out).model("family_classifier")
     FamilyClassifier.train(attacks.where(~is_held_out())).save(model)
     named = FamilyClassifier.load(model).predict(attacks.where(is_held_out()))
@@ -83,7 +83,7 @@ def cluster_flows(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_flow_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Learn normal traffic alone, and score the held-out fifth by how unlike it each flow is."""
-    flows = Tables(spark, folder).stored_flows()
+    flows = Tables(spark, folder).stored_flows(*UNIFIED_COLUMNS, HELD_OUT)
     normal = flows.where(~is_attack() & ~is_held_out())
     profiles = TrafficProfiles.learn(normal)
     scored = profiles.score_anomalies(flows.where(is_held_out()))
@@ -91,5 +91,5 @@ def score_flow_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _held_out_scores(spark: SparkSession, folder: str) -> DataFrame:
-    flows = Tables(spark, folder).stored_flows(*UNIFIED_COLUMNS, FLOW_KEY)
+    flows = Tables(spark, folder).stored_flows(*UNIFIED_COLUMNS, HELD_OUT, FLOW_KEY)
     return evaluation.train_with_hold_out(flows).score(flows.where(is_held_out()))

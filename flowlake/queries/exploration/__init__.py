@@ -80,8 +80,11 @@ def feature_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_correlation_sampled(spark: SparkSession, folder: str) -> DataFrame:
-    """Correlate the features over a uniform, repeatable sample of 10,000 rebalanced rows."""
-    flows = Tables(spark, folder).flows(*FEATURES, "binary_label", FLOW_KEY)
+    """Correlate the features over a uniform, repeatable sample of 10,000 rebalanced rows.
+
+    The features have heavy tails: one huge flow in or out of the sample can move a cell far.
+    """
+    flows = Tables(spark, folder).stored_flows(*FEATURES, "binary_label", FLOW_KEY)
     return correlation_matrix(sample_rebalanced(rebalance(flows), _QUICK_LOOK_ROWS), corr=1)
 
 

@@ -20,7 +20,7 @@ def publish_csv_to_topics(spark: SparkSession, folder: str, out: str | None = No
     Malformed lines are quarantined, and a missing file is skipped with a warning.
     """
     lake = Lake.at(spark, out)
-    publish_drop(Tables(spark, folder).csv_drop(), lake.topics, lake)
+    publish_drop(Tables(spark, folder).csv_drop(), lake.topics, lake, line_ids=False)
     return decode(lake.topics.read()).select(
         "topic", F.col("msg_key").cast("string"), "payload", *LINEAGE
     )
@@ -29,7 +29,7 @@ def publish_csv_to_topics(spark: SparkSession, folder: str, out: str | None = No
 def ingest_csv_to_lake(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Take the listed CSV files through the topics into the raw lake, and summarize each row."""
     lake = Lake.at(spark, out)
-    ingest_drop(Tables(spark, folder).csv_drop(), lake)
+    ingest_drop(Tables(spark, folder).csv_drop(), lake, line_ids=False)
     return summarize_rows(lake.read_raw())
 
 

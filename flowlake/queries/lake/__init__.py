@@ -66,7 +66,7 @@ def reload_source_files(spark: SparkSession, folder: str, out: str | None = None
     tables, lake = Tables(spark, folder), Lake.at(spark, out)
     raw, drop = tables.raw(), tables.csv_drop()
     copy_raw(raw, lake, by_source_file=True)
-    reload_drop(drop, lake)
+    reload_drop(drop, lake, line_ids=False)
     delivered = (
         delivered_files(drop)
         .where(F.col("topic").isin(*TOPICS))

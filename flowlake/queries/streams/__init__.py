@@ -32,7 +32,7 @@ def stream_replay_csv(spark: SparkSession, folder: str, out: str | None = None)
     """Replay the CSV files into the topics one by one, and tell which step sent each line."""
     lake = Lake.at(spark, out)
     log = lake.topics.create()
-    replay_drop(Tables(spark, folder).csv_drop(), log, lake.progress("replay"))
+    replay_drop(Tables(spark, folder).csv_drop(), log, lake, line_ids=False)
     return decode(log.read()).select(
         "topic",
         "_source_file",
@@ -79,12 +79,8 @@ def stream_score_flows(spark: SparkSession, folder: str, out: str | None = None)
     """Score arriving flows with a detector that the first run trains on the lake and saves."""
     lake = Lake.at(spark, out)
     model = lake.model("stream_detector")
-
-    def train(path: str) -> None:
-        flows = Tables(spark, folder).stored_flows(*FEATURES, "binary_label")
-        Detector.train(flows).save(Location(spark, path))
-
-    model.write_once(train)
+    if not model.exists():
+        Detector.train(Tables(spark, folder).flows(*FEATURES, "binary_label")).save(model)
     job = partial(feeds.feed_scores, Detector.load(model))
     return _drain(job, "scores", spark, folder, lake.root)
 

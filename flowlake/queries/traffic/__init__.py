@@ -22,9 +22,8 @@ def scan_suspects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flood_victims(spark: SparkSession, folder: str) -> DataFrame:
-    """Flag services that ten or more hosts contact in a minute, beside what the labels say."""
-    flows = Tables(spark, folder).flows(*_HOSTS, "dst_port", "start", "total_bytes")
-    return traffic.find_floods(flows)
+    """Flag the minutes in which a service gets far more flows than usual, beside the labels."""
+    return traffic.find_floods(Tables(spark, folder).flows(*_HOSTS, "dst_port", "start"))
 
 
 def attack_episodes(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,50 +35,39 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        full, changes = self._current_parts()
-        return self._merge(full, changes)
+        reader = self.folder.spark.read.schema(self.schema)
+        parts = [reader.parquet((self.folder / name).pattern) for name in self._current_names()]
+        if not parts:
+            return self.folder.spark.createDataFrame([], self.schema)
+        full, *changes = parts
+        if not changes:
+            return full
+        changed = stack(part.withColumn("_age", F.lit(-n)) for n, part in enumerate(changes))
+        newest_first = Window.partitionBy(*self.keys).orderBy("_age")
+        latest = changed.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        untouched = full.join(changed, list(self.keys), "left_anti")
+        return untouched.unionByName(latest.drop("_age")).select(full.columns)
 
     def next_version(self) -> int:
         """The number after that of the latest write; 0 for a new table."""
         names = self.folder.names()
         return int(names[-1].partition("-")[0]) + 1 if names else 0
 
-    def replace(self, rows: DataFrame, version: int) -> None:
-        """Make ``rows`` the whole table, unless ``version`` was written before."""
-        self._write(rows, version, _FULL)
-
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or update ``rows``, one per key, unless ``version`` was written before."""
-        full, changes = self._current_parts()
-        if full is None or len(changes) >= self.max_changes:
-            self.replace(rows if full is None else self._merge(full, [*changes, rows]), version)
-        else:
-            self._write(rows, version, _CHANGES)
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        if version >= self.next_version():
-            (self.folder / f"{version:012d}-{kind}").write_once(rows.write.parquet)
-        else:
+        if version < self.next_version():
             # A repeated micro-batch must still be computed, or its state would not be saved.
             rows.write.format("noop").mode("append").save()
+            return
+        n_parts = len(self._current_names())
+        self._write(rows, version, _CHANGES if n_parts else _FULL)
+        if n_parts > self.max_changes:
+            self._write(self.read(), version, _FULL)
 
-    def _current_parts(self) -> tuple[DataFrame | None, list[DataFrame]]:
-        reader = self.folder.spark.read.schema(self.schema)
-        changes: list[DataFrame] = []
-        for name in reversed(self.folder.names()):
-            part = reader.parquet((self.folder / name).pattern)
-            if name.endswith(_FULL):
-                return part, changes
-            changes.insert(0, part)
-        return None, changes
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        (self.folder / f"{version:012d}-{kind}").write_once(rows.write.parquet)
 
-    def _merge(self, full: DataFrame | None, changes: Sequence[DataFrame]) -> DataFrame:
-        if full is None:
-            return self.folder.spark.createDataFrame([], self.schema)
-        if not changes:
-            return full
-        changed = stack(part.withColumn("_age", F.lit(-n)) for n, part in enumerate(changes))
-        newest_first = Window.partitionBy(*self.keys).orderBy("_age")
-        latest = changed.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        untouched = full.join(changed, list(self.keys), "left_anti")
-        return untouched.unionByName(latest.drop("_age")).select(full.columns)
+    def _current_names(self) -> list[str]:
+        """The latest full subfolder and those after it."""
+        names = self.folder.names()
+        return names[max((n for n, name in enumerate(names) if name.endswith(_FULL)), default=0) :]

@@ -168,7 +168,7 @@ def append_once(
 
 def overwrite(table: Location, rows: DataFrame) -> DataFrame:
     """Store ``rows`` as the new content of a derived table, and return a scan of it."""
-    rows.write.mode("overwrite").parquet(table.path)
+    table.overwrite(rows.write.parquet)
     return table.spark.read.schema(rows.schema).parquet(table.pattern)
 
 

@@ -6,12 +6,18 @@ import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from functools import cached_property
 
-from py4j.java_gateway import JavaClass, JavaObject
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def run_name() -> str:
+    """A unique name for a folder that sorts by the time at which it was made."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:16]}"
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder, addressed as Spark's readers and writers would address it."""
@@ -95,23 +101,38 @@ class Location:
         """
         if self.exists():
             return False
-        attempt = self.parent / f"_attempt-{uuid.uuid4().hex}"
-        write(attempt.path)
-        attempt.move_to(self)
+        self._attempt(write).move_to(self)
         return True
 
+    def overwrite(self, write: Callable[[str], None]) -> None:
+        """As ``write_once``, but the new content takes the place of any that was there.
+
+        The old content stays readable until the new is complete, and is then kept under the hidden
+        sibling ``_replaced``, so that a wrong path or a bad run destroys nothing.
+        """
+        attempt = self._attempt(write)
+        if self.exists():
+            kept = self.parent / "_replaced"
+            kept.make_folder()
+            self.move_to(kept / f"{self._hadoop_path.getName()}-{run_name()}")
+        attempt.move_to(self)
+
     def new_temporary_folder(self, prefix: str) -> Location:
         """Create a fresh subfolder that is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        folder = self / f"{prefix}-{run_name()}"
         folder.make_folder()
         folder._file_system.deleteOnExit(folder._hadoop_path)
         return folder
 
+    def _attempt(self, write: Callable[[str], None]) -> Location:
+        attempt = self.parent / f"_attempt-{run_name()}"
+        write(attempt.path)
+        return attempt
+
     @cached_property
     def _hadoop_path(self) -> JavaObject:
-        gateway = self.spark.sparkContext._gateway
-        return JavaClass("org.apache.hadoop.fs.Path", gateway._gateway_client)(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self) -> JavaObject:
-        return self._hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlake.sources.location import Location
+from flowlake.sources.location import Location, run_name
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh path for the output of a job whose caller named no folder."""
-    return (_shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}").path
+    return (_shared_folder(spark) / f"{purpose}-{run_name()}").path
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlake.datasets import LINE_ID
-from flowlake.operators.csv_records import check_lines, number_lines, to_messages, to_payloads
+from flowlake.operators import csv_records
 from flowlake.operators.frames import broadcast_if_small
 from flowlake.operators.ordering import number_rows
+from flowlake.plans.publishing import quarantine_lines, record_sent
+from flowlake.session import concurrently
 from flowlake.sources.csv_drop import CsvDrop
+from flowlake.sources.lake import Lake
 from flowlake.sources.location import Location
 from flowlake.sources.message_log import MessageLog
 from flowlake.streaming.runner import batch_name, running
@@ -24,35 +27,35 @@ _STEP_COLUMNS = ("topic", "msg_key", "payload", "_dataset", "_source_file", LINE
 def replay_drop(
     drop: CsvDrop,
     log: MessageLog,
-    progress: Location,
+    lake: Lake,
     *,
+    name: str = "replay",
     rows_per_step: int = ROWS_PER_STEP,
     pause_seconds: float = 0.0,
-    line_ids: bool = False,
-) -> None:
-    """Send the drop's accepted lines file by file, in the manifest's order.
+    line_ids: bool = True,
+) -> dict[str, int]:
+    """As ``publish_drop``, but file by file in the manifest's order, and resumable.
 
-    The first run prepares the lines under ``progress`` as steps of at most ``rows_per_step`` lines
-    of one file. Steps are then moved, ``pause_seconds`` apart, into the folder that the stream
-    reads, and each goes out as one parallel micro-batch. A later run sends the steps that are left.
+    The first run of a ``name`` prepares the drop as steps of at most ``rows_per_step`` lines of
+    one file. Steps are then moved, ``pause_seconds`` apart, into the folder that the stream reads,
+    and each goes out as one parallel micro-batch. A later run of that name sends the steps that
+    are left and does not look at ``drop``, so another drop needs another name.
     """
     if rows_per_step < 1:
         raise ValueError(f"a step needs at least one row, not {rows_per_step}")
-    waiting, released, offsets = progress / "waiting", progress / "released", progress / "stream"
-    waiting.write_once(lambda path: _steps(drop, rows_per_step).write.parquet(path, None, "step"))
-    released.make_folder()
+    spark, folder = lake.spark, lake.progress(name)
+    folder.write_once(lambda path: _prepare(drop, lake, Location(spark, path), rows_per_step))
+    waiting, released, progress = folder / "waiting", folder / "released", folder / "stream"
     sent: list[int] = []
 
     def send(messages: DataFrame, batch_id: int) -> None:
-        log.send(messages, batch_name(offsets, batch_id))
+        log.send(messages, batch_name(progress, batch_id))
         sent.append(batch_id)
 
-    schema = ", ".join(f"{name} string" for name in _STEP_COLUMNS)
-    payloads = log.spark.readStream.schema(schema).parquet(
-        released.pattern, recursiveFileLookup=True
-    )
-    writer = to_messages(payloads, line_ids=line_ids).writeStream.foreachBatch(send)
-    with running(writer, offsets) as query:
+    schema = ", ".join(f"{column} string" for column in _STEP_COLUMNS)
+    payloads = spark.readStream.schema(schema).parquet(released.pattern, recursiveFileLookup=True)
+    writer = csv_records.to_messages(payloads, line_ids=line_ids).writeStream.foreachBatch(send)
+    with running(writer, progress) as query:
         query.processAllAvailable()
         for step in waiting.names():
             sent.clear()
@@ -63,14 +66,34 @@ def replay_drop(
                 if not query.isActive:
                     raise InterruptedError("the replay's stream was stopped")
             time.sleep(pause_seconds)
+    return record_sent(spark.read.parquet((folder / "totals").pattern), lake, query.id)
+
+
+def _prepare(drop: CsvDrop, lake: Lake, folder: Location, rows_per_step: int) -> None:
+    lines, files = concurrently(
+        lake.spark,
+        [
+            lambda: csv_records.number_lines(csv_records.check_lines(drop)),
+            lambda: number_rows(drop.manifest, [], ["list_pos", "file_path"], "file_no"),
+        ],
+    )
 
+    def write_steps() -> None:
+        # The names sort in sending order.
+        step = F.format_string("%012d-%012d", "file_no", F.expr(f"position DIV {rows_per_step:d}"))
+        steps = (
+            csv_records.to_payloads(lines, drop)
+            .join(broadcast_if_small(files.select("file_path", "file_no")), "file_path")
+            .select(*_STEP_COLUMNS, step.alias("step"))
+        )
+        steps.write.partitionBy("step").parquet((folder / "waiting").path)
 
-def _steps(drop: CsvDrop, rows_per_step: int) -> DataFrame:
-    """The payloads with a ``step`` name that sorts in sending order."""
-    files = number_rows(drop.manifest, [], ["list_pos", "file_path"], "file_no")
-    step = F.format_string("%012d-%012d", "file_no", F.expr(f"position DIV {rows_per_step:d}"))
-    return (
-        to_payloads(number_lines(check_lines(drop)), drop)
-        .join(broadcast_if_small(files.select("file_path", "file_no")), "file_path")
-        .select(*_STEP_COLUMNS, step.alias("step"))
+    concurrently(
+        lake.spark,
+        [
+            write_steps,
+            lambda: quarantine_lines(lines, lake.rejected_lines),
+            lambda: csv_records.count_lines(lines, drop).write.parquet((folder / "totals").path),
+        ],
     )
+    (folder / "released").make_folder()

@@ -41,9 +41,24 @@ def test_replay_land_compact_and_reload(spark, lake, manifest, tmp_path):
     tidy = Lake(spark, str(tmp_path / "tidy"))
     main(["replay", lake.root, "--manifest", manifest, "--rows-per-step", "2"])
     main(["land", lake.root])
+    assert main(["audit", lake.root]) == 0
     main(["compact", lake.root, "--into", tidy.root])
     assert tuples_of(tidy.read_raw()[UNSW], "sbytes") == [("10",), ("10",), ("99",)]
 
     Path(tmp_path, "tap.csv").write_text("sbytes\n7\n")
     main(["reload", tidy.root, "--manifest", manifest])
     assert tuples_of(tidy.read_raw()[UNSW], "sbytes") == [("7",)]
+
+
+def test_a_fifth_of_one_send_is_held_out(spark, lake, manifest, tmp_path):
+    Path(tmp_path, "tap.csv").write_text("sbytes,Label\n" + "10,0\n9000,1\n" * 500)
+    main(["ingest", lake.root, "--manifest", manifest])
+    saved = str(tmp_path / "scores")
+    main(["query", lake.root, "train_intrusion_detector", "--out", lake.root, "--save", saved])
+    assert spark.read.parquet(saved).count() == pytest.approx(200, abs=70)
+
+
+def test_a_mistyped_lake_is_refused_and_not_created(lake):
+    with pytest.raises(SystemExit, match="no raw tables"):
+        main(["prepare", lake.root])
+    assert not Path(lake.root).exists()

@@ -84,7 +84,7 @@ def test_heavy_targets_are_found_and_light_ones_are_not(spark, large):
         assert abs(estimate - n_rows) <= 0.0005 * total
 
 
-def test_sketches_hold_when_one_host_contacts_half_a_million_others(spark):
+def test_sketches_hold_when_one_host_contacts_half_a_million_others(spark, many_partitions):
     destination = F.when(F.col("id") % 500 == 0, "flooded").otherwise(F.col("id").cast("string"))
     cells = {"srcip": F.lit("scanner"), "dstip": destination, "dsport": F.lit("80")}
     raw = {UNSW: spark.range(500_000).withColumns(cells)}

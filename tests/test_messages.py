@@ -70,7 +70,8 @@ def test_members_keep_their_text_and_the_later_of_a_name_wins(spark):
 @given(st.lists(st.dictionaries(st.text(), st.none() | st.text()), min_size=1), st.booleans())
 def test_decoding_undoes_encoding(spark, objects, escaped):
     values = [json.dumps(members, ensure_ascii=escaped).encode() for members in objects]
-    assert evaluate(spark, lambda value: read_members(value)["result"], values, "binary") == objects
+    results = evaluate(spark, lambda value: read_members(value)["result"], values, "binary")
+    assert [dict(zip(result["names"], result["values"])) for result in results] == objects
 
 
 def test_colliding_lake_names_and_unreadable_send_times(spark, either_ansi_mode):

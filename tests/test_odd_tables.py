@@ -28,6 +28,7 @@ def odd_unsw_rows():
         *(unsw(**attack, stime=str(60 + n), dsport=str(n % 11), _ingest_ts=n) for n in range(61)),
         *(unsw(**attack, srcip="slow", dstip="a", stime=str(at)) for at in (0, 300, 601, 601, 900)),
         *(unsw(srcip=f"tied{n}", dsport="80", stime="5", _source_file="") for n in range(25)),
+        *(unsw(dsport="53", stime=str(3600 * hour)) for hour in range(1, 9)),
         unsw(**attack, srcip="", stime="1"),
         unsw(**attack, srcip="origin", dstip="slow"),
         unsw(**attack, srcip="self", dstip="self", stime="-"),

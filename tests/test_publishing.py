@@ -33,7 +33,7 @@ def drop_of(spark, folder, files):
 
 def test_messages_quarantine_and_totals(spark, tmp_path, lake, caplog):
     began = int(time.time() * 1000)
-    sent = publish_drop(drop_of(spark, tmp_path, FILES), lake.topics, lake)
+    sent = publish_drop(drop_of(spark, tmp_path, FILES), lake.topics, lake, line_ids=False)
 
     assert sent == {"unsw-raw": 3, "cic-raw": 1}
     assert "/unsw/gone.csv: listed but missing" in caplog.text
@@ -75,7 +75,7 @@ def test_ingestion_fails_when_sent_rows_do_not_land(spark, tmp_path, lake, monke
 def test_direct_lake_rows_equal_the_landed_ones(spark, tmp_path, lake):
     files = {"/cic/y.csv": FILES["/cic/y.csv"], "/cic/w.csv": [b"_Dataset,new", b"x, y"]}
     drop = drop_of(spark, tmp_path, files)
-    ingest_drop(drop, lake, line_ids=True)
+    ingest_drop(drop, lake)
     landed = lake.read_raw()[CIC].drop("_ingest_ts")
     assert tuples_of(landed, "b_c", "flow_id", "_dataset", "_line_id") == [
         (None, None, "cic", "/cic/w.csv:2"),
@@ -101,8 +101,8 @@ def test_real_files_are_read_in_splits_with_true_line_numbers(spark, tmp_path, l
     assert ingest_drop(drop, lake) == IngestTotals(
         sent={"unsw-raw": n_rows}, written={"unsw-raw": n_rows, "cic-raw": 0}
     )
-    sevens = lake.read_raw()[UNSW].where("n = '7'")
-    assert tuples_of(sevens, "text", "_source_file") == [("hello", small.name), ("\ufffd", big.name)]
+    sevens = lake.read_raw()[UNSW].where("n = '7'").select("text", "_source_file")
+    assert tuples_of(sevens) == [("hello", small.name), ("\ufffd", big.name)]
 
 
 @pytest.fixture(scope="module")
@@ -161,7 +161,7 @@ def test_the_sample_drop_is_replayed_in_order(spark, sample, python_published):
 
 
 def test_a_paced_replay_resumes_without_sending_twice(spark, tmp_path, lake, monkeypatch):
-    drop, progress = drop_of(spark, tmp_path, FILES), lake.progress("replay")
+    drop = drop_of(spark, tmp_path, FILES)
     send, calls = FolderLog.send, []
 
     def crash_after_second_send(log, rows, name):
@@ -172,9 +172,9 @@ def test_a_paced_replay_resumes_without_sending_twice(spark, tmp_path, lake, mon
 
     monkeypatch.setattr(FolderLog, "send", crash_after_second_send)
     with pytest.raises(Exception, match="power cut"):
-        replay_drop(drop, lake.topics, progress, rows_per_step=2)
+        replay_drop(drop, lake.topics, lake, rows_per_step=2)
     for _ in range(2):
-        replay_drop(drop, lake.topics, progress, rows_per_step=2)
+        replay_drop(drop, lake.topics, lake, rows_per_step=2)
 
     assert tuples_of(lake.topics.read(), FolderLog.send_number(), "msg_key") == [
         (0, b"unsw_0"),
@@ -183,3 +183,5 @@ def test_a_paced_replay_resumes_without_sending_twice(spark, tmp_path, lake, mon
         (2, b"cic_0"),
     ]
     assert len(calls) == 4
+    assert tuples_of(spark.read.parquet(lake.publish_log.path), "rows_sent") == [(0,), (1,), (3,)]
+    assert spark.read.parquet(lake.rejected_lines.path).count() == 3

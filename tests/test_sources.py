@@ -12,6 +12,7 @@ from flowlake.datasets import CIC, TOPICS
 from flowlake.operators.frames import small_table
 from flowlake.session import default_settings
 from flowlake.sources.keyed_table import KeyedTable
+from flowlake.sources.lake import overwrite
 from flowlake.sources.message_log import (
     MESSAGE_SCHEMA,
     KafkaLog,
@@ -42,6 +43,17 @@ def test_default_settings_yield_to_the_caller_and_leave_no_trace(spark):
     assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == ("8", None)
 
 
+def test_overwriting_keeps_the_old_table_when_it_fails_and_a_copy_when_it_succeeds(spark, lake):
+    overwrite(lake.unified, spark.range(1))
+    with pytest.raises(Exception, match="bad row"):
+        overwrite(lake.unified, spark.range(2).where("assert_true(id = 0, 'bad row') IS NULL"))
+    assert spark.read.parquet(lake.unified.path).count() == 1
+
+    assert overwrite(lake.unified, spark.range(3)).count() == 3
+    (kept,) = Path(lake.root, "_replaced").iterdir()
+    assert spark.read.parquet(str(kept)).count() == 1
+
+
 def test_raw_files_with_csv_names_and_differing_columns_are_read_together(lake):
     folder = Path(lake.raw(CIC).path)
     folder.mkdir(parents=True)
