@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from flowlake.datasets import DATASETS, TOPICS, RawTables
 from flowlake.operators import audits
+from flowlake.operators.duplicates import distinct_payloads
 from flowlake.operators.sampling import ATTACK_FRACTION, SEED
 from flowlake.plans import maintenance, preparation, publishing
 from flowlake.queries.catalog import named_queries
@@ -36,6 +37,7 @@ _OPTIONS = {
     "--pause": dict(type=float, default=0.0, help="seconds between two steps"),
     "--fraction": dict(type=float, default=ATTACK_FRACTION, help="mean copies of an attack flow"),
     "--seed": dict(type=int, default=SEED, help="seed of the oversampling"),
+    "--distinct-payloads": dict(action="store_true", help="also drop rows exported or sent again"),
     "--into": dict(required=True, help="root of the new, compacted lake"),
     "--out": dict(help="lake root for what the query stores; default: a scratch folder"),
     "--save": dict(help="new Parquet folder for the result; default: show its first rows"),
@@ -66,7 +68,10 @@ def ingest(lake: Lake, args: Namespace) -> None:
 
 def prepare(lake: Lake, args: Namespace) -> None:
     """Turn the raw tables into the training set, and show its reports."""
-    prepared = preparation.prepare(_landed(lake), lake, args.fraction, args.seed)
+    raw = _landed(lake)
+    if args.distinct_payloads:
+        raw = {d: distinct_payloads(table).drop("n_copies", "n_sends") for d, table in raw.items()}
+    prepared = preparation.prepare(raw, lake, args.fraction, args.seed)
     for report in prepared.reports.values():
         _show(report)
 
@@ -123,8 +128,8 @@ _COMMANDS: dict[Callable[[Lake, Namespace], int | None], list[str]] = {
     replay: ["--manifest", "--kafka", "--run", "--rows-per-step", "--pause"],
     land: ["--kafka", "--follow"],
     ingest: ["--manifest", "--kafka"],
-    prepare: ["--fraction", "--seed"],
-    run: ["--manifest", "--kafka", "--fraction", "--seed"],
+    prepare: ["--fraction", "--seed", "--distinct-payloads"],
+    run: ["--manifest", "--kafka", "--fraction", "--seed", "--distinct-payloads"],
     verify: [],
     audit: [],
     backfill: ["--kafka"],
@@ -153,7 +158,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _drop(lake: Lake, args: Namespace) -> CsvDrop:
     entries = csv.DictReader(Location(lake.spark, args.manifest).read_text().splitlines())
-    files = [ListedFile(*(entry[name] for name in ListedFile._fields)) for entry in entries]
+    files = [
+        ListedFile(row["file_path"], row["dataset"], row["topic"], row.get("header") or None)
+        for row in entries
+    ]
     return read_drop(lake.spark, files)
 
 

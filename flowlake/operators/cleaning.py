@@ -12,7 +12,12 @@ from flowlake.functions.numbers import rate, to_measure
 from flowlake.functions.text import non_empty
 from flowlake.operators.duplicates import FLOW_KEY, distinct_rows, with_flow_key
 from flowlake.operators.frames import stack, with_text_columns
-from flowlake.operators.sampling import with_hold_out
+from flowlake.operators.sampling import HELD_OUT, with_hold_out
+
+ENDPOINTS = ("src_ip", "dst_ip", "dst_port")
+
+# All that is known of a flow. One without a usable label is an attack only by default.
+FLOW_COLUMNS = (*UNIFIED_COLUMNS, *ENDPOINTS, "start", "has_usable_label", HELD_OUT, FLOW_KEY)
 
 
 def binary_label(dataset: Dataset) -> Column:
@@ -72,8 +77,8 @@ def with_features(cleaned: DataFrame) -> DataFrame:
 
 
 def with_endpoints(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """Add ``src_ip``, ``dst_ip``, ``dst_port`` and ``start`` (epoch seconds), null if unknown."""
-    endpoints = {"src_ip": dataset.src_ip, "dst_ip": dataset.dst_ip, "dst_port": dataset.dst_port}
+    """Add the ``ENDPOINTS`` and the ``start`` in epoch seconds, each null if unknown."""
+    endpoints = dict(zip(ENDPOINTS, (dataset.src_ip, dataset.dst_ip, dataset.dst_port)))
     return with_text_columns(raw, [*endpoints.values(), dataset.start]).withColumns(
         {
             **{name: non_empty(F.col(source)) for name, source in endpoints.items()},
@@ -82,26 +87,20 @@ def with_endpoints(raw: DataFrame, dataset: Dataset) -> DataFrame:
     )
 
 
-def unified_flows(raw: RawTables, *columns: str) -> DataFrame:
-    """One flow per distinct raw row of all datasets, with only the given ``columns``.
+def to_flows(cleaned: DataFrame, dataset: Dataset) -> DataFrame:
+    """Cleaned rows that have their key, as the ``FLOW_COLUMNS`` that all datasets share."""
+    usable = dataset.labels.says_normal() | dataset.labels.says_attack()
+    flows = with_hold_out(with_endpoints(with_features(cleaned), dataset))
+    return flows.withColumn("has_usable_label", usable.eqNullSafe(True)).select(*FLOW_COLUMNS)
 
-    Repeats are dropped by fingerprint after cleaning, so the one shuffle moves 16 bytes and the
-    chosen columns for each flow. Those default to ``UNIFIED_COLUMNS`` and may also be:
 
-    * ``FLOW_KEY`` and ``HELD_OUT``;
-    * those of ``with_endpoints``;
-    * ``has_usable_label``, false for a flow that is an attack only by default.
+def unified_flows(raw: RawTables, *columns: str) -> DataFrame:
+    """One flow per distinct raw row of all datasets, with some of the ``FLOW_COLUMNS``.
+
+    Repeats are dropped by fingerprint after cleaning, so the one shuffle moves only 16 bytes and
+    the chosen ``columns`` for each flow. Those default to ``UNIFIED_COLUMNS``.
     """
     columns = columns or UNIFIED_COLUMNS
+    flows = stack(to_flows(clean_rows(with_flow_key(raw[d]), d), d) for d in raw)
     shuffled = dict.fromkeys((FLOW_KEY, "source_dataset", *columns))
-    described = (_describe(table, dataset, columns) for dataset, table in raw.items())
-    return stack(flows.select(*shuffled) for flows in described).distinct().select(*columns)
-
-
-def _describe(raw: DataFrame, dataset: Dataset, wanted: tuple[str, ...]) -> DataFrame:
-    flows = with_features(clean_rows(with_flow_key(raw), dataset))
-    if {FLOW_KEY, *UNIFIED_COLUMNS}.issuperset(wanted):
-        return flows
-    usable = dataset.labels.says_normal() | dataset.labels.says_attack()
-    flows = flows.withColumn("has_usable_label", usable.eqNullSafe(True))
-    return with_hold_out(with_endpoints(flows, dataset))
+    return flows.select(*shuffled).distinct().select(*columns)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from flowlake.datasets import RawTables
 from flowlake.functions.labels import is_attack
 from flowlake.functions.numbers import floor_to
-from flowlake.operators.cleaning import clean_rows, with_endpoints
+from flowlake.operators.cleaning import ENDPOINTS, clean_rows, with_endpoints
 from flowlake.operators.frames import attach, group_by_task, stack
 from flowlake.operators.sessions import with_session_start
 from flowlake.sources.scratch import materialize
@@ -170,10 +170,7 @@ def find_heavy_targets(raw: RawTables, share: float = 0.002, error: float = 0.00
 
 
 def _endpoints(raw: RawTables) -> DataFrame:
-    return stack(
-        with_endpoints(table, dataset).select("src_ip", "dst_ip", "dst_port")
-        for dataset, table in raw.items()
-    )
+    return stack(with_endpoints(raw[dataset], dataset).select(*ENDPOINTS) for dataset in raw)
 
 
 def _from_known_hosts(flows: DataFrame, *also_known: str) -> DataFrame:

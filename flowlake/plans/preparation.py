@@ -11,11 +11,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from flowlake.datasets import FEATURES, UNIFIED_COLUMNS, Dataset, RawTables
-from flowlake.operators.cleaning import clean_flows, with_features
+from flowlake.datasets import FEATURES, Dataset, RawTables
+from flowlake.operators.cleaning import clean_flows, to_flows
 from flowlake.operators.composition import class_balance, source_shares, stage_counts
 from flowlake.operators.correlation import correlation_matrix
-from flowlake.operators.duplicates import FLOW_KEY
 from flowlake.operators.frames import stack, sum_side_by_side
 from flowlake.operators.sampling import ATTACK_FRACTION, SEED, rebalance, with_copies
 from flowlake.session import concurrently
@@ -45,8 +44,7 @@ def prepare(
     one stored, and the reports describe the very draw that was saved.
     """
     snapshots = concurrently(lake.spark, [partial(snapshot, raw[d], d, lake) for d in raw])
-    flows = stack(with_features(clean).select(*UNIFIED_COLUMNS, FLOW_KEY) for clean in snapshots)
-    unified = overwrite(lake.unified, flows)
+    unified = overwrite(lake.unified, stack(map(to_flows, snapshots, raw)))
     training_set = save_training_set(unified, lake.training_set, fraction, seed)
     reports = {
         "stage_rows": lambda: _stage_rows(raw, dict(zip(raw, snapshots))),

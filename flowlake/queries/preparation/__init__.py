@@ -19,6 +19,7 @@ from flowlake.datasets import (
     Dataset,
 )
 from flowlake.operators import composition
+from flowlake.operators.cleaning import FLOW_COLUMNS
 from flowlake.operators.duplicates import FLOW_KEY, count_rows, distinct_payloads
 from flowlake.operators.frames import stack, sum_side_by_side
 from flowlake.operators.sampling import rebalance, with_copies
@@ -40,9 +41,12 @@ def clean_cic_flows(spark: SparkSession, folder: str, out: str | None = None) ->
 
 
 def unify_flows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Store both sources as one table of labelled flows with the nine features."""
-    flows = Tables(spark, folder).flows(*UNIFIED_COLUMNS, FLOW_KEY)
-    return overwrite(Lake.at(spark, out).unified, flows).drop(FLOW_KEY)
+    """Store both sources as one table of labelled flows with the nine features.
+
+    Other queries on flows take that table, ``<out>/unified``, as their folder and skip cleaning.
+    """
+    flows = Tables(spark, folder).flows(*FLOW_COLUMNS)
+    return overwrite(Lake.at(spark, out).unified, flows).select(*UNIFIED_COLUMNS)
 
 
 def dedup_flow_payloads(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

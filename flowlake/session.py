@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,6 +17,8 @@ T = TypeVar("T")
 # 50 to 90 text columns passes that size and would be interpreted, several times slower.
 _WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
+_ONE_BLOCK_AT_A_TIME = threading.RLock()
+
 
 def build_session(app_name: str = "flowlake") -> SparkSession:
     """Start or join a session; the master and resources come from ``spark-submit``."""
@@ -32,12 +35,13 @@ def tune(spark: SparkSession) -> SparkSession:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those of ``settings`` that the caller has not set."""
-    applied = _set_unset(spark, settings)
-    try:
-        yield
-    finally:
-        for key in applied:
-            spark.conf.unset(key)
+    with _ONE_BLOCK_AT_A_TIME:
+        applied = _set_unset(spark, settings)
+        try:
+            yield
+        finally:
+            for key in applied:
+                spark.conf.unset(key)
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:

@@ -12,16 +12,21 @@ from pyspark.sql import functions as F
 from flowlake.operators.frames import broadcast_if_small, small_table
 from flowlake.operators.ordering import number_chunked_rows
 from flowlake.sources.location import Location
+from flowlake.sources.scratch import materialize
 
-MANIFEST_SCHEMA = "file_path string, dataset string, topic string, list_pos bigint"
+MANIFEST_SCHEMA = "file_path string, dataset string, topic string, header string, list_pos bigint"
 
 
 class ListedFile(NamedTuple):
-    """A file to publish, with the dataset that it belongs to and the topic that it goes to."""
+    """A file to publish, with the dataset that it belongs to and the topic that it goes to.
+
+    ``header`` gives the comma-separated column names of a file whose first line is already data.
+    """
 
     file_path: str
     dataset: str
     topic: str
+    header: str | None = None
 
 
 @dataclass(frozen=True)
@@ -50,9 +55,15 @@ def read_drop(spark: SparkSession, files: Sequence[ListedFile]) -> CsvDrop:
     entries = [(*file, position) for position, file in enumerate(files, start=1)]
     manifest = small_table(spark, entries, MANIFEST_SCHEMA)
     lines = _read_lines(spark, [place for place in locations.values() if place.is_file()])
-    is_header = F.col("line_no") == 1
-    headers = lines.where(is_header).select("file_path", F.col("line_bytes").alias("header_bytes"))
-    return CsvDrop(manifest, headers, lines.where(~is_header))
+    given = manifest.select("file_path", F.col("header").cast("binary").alias("given_header"))
+    lines = lines.join(broadcast_if_small(given), "file_path")
+    is_first = F.col("line_no") == 1
+    header = F.coalesce("given_header", "line_bytes").alias("header_bytes")
+    return CsvDrop(
+        manifest.drop("header"),
+        materialize(lines.where(is_first).select("file_path", header)),
+        lines.where(~is_first | F.isnotnull("given_header")).drop("given_header"),
+    )
 
 
 def _read_lines(spark: SparkSession, files: Sequence[Location]) -> DataFrame:

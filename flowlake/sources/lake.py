@@ -18,6 +18,7 @@ from flowlake.sources.message_log import FolderLog
 from flowlake.sources.scratch import work_folder
 
 ROWS_PER_FILE = 50_000
+UNIFIED_FOLDER = "unified"
 LINEAGE_SCHEMA = "_dataset string, _source_file string, _ingest_ts bigint"
 
 # Names the per-file folders; with its space it equals no lake column. ``_source_file`` itself
@@ -82,7 +83,7 @@ class Lake:
     @property
     def unified(self) -> Location:
         """The folder of the unified flows."""
-        return self / "unified"
+        return self / UNIFIED_FOLDER
 
     @property
     def training_set(self) -> Location:

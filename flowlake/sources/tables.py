@@ -6,12 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlake.datasets import DATASETS, TOPICS, Dataset, RawTables
+from flowlake.datasets import DATASETS, TOPICS, UNIFIED_COLUMNS, Dataset, RawTables
 from flowlake.operators.cleaning import unified_flows
 from flowlake.operators.frames import spread
 from flowlake.session import tune
 from flowlake.sources.csv_drop import CsvDrop
-from flowlake.sources.lake import Lake, read_raw_table
+from flowlake.sources.lake import UNIFIED_FOLDER, Lake, read_raw_table
 from flowlake.sources.location import Location
 from flowlake.sources.message_log import FolderLog
 from flowlake.sources.scratch import materialize
@@ -21,7 +21,8 @@ from flowlake.sources.scratch import materialize
 class Tables:
     """A folder with one ``<name>.parquet``, file or folder, for each table.
 
-    The root of a lake stands in for the raw tables, the message log and the publish log.
+    The root of a lake stands in for the raw tables, the message log and the publish log. Its
+    folder ``unified`` serves the queries that read only flows, as they were when it was stored.
     """
 
     spark: SparkSession
@@ -48,6 +49,9 @@ class Tables:
 
     def flows(self, *columns: str) -> DataFrame:
         """The unified flows, with the columns that ``unified_flows`` offers."""
+        if self.folder.rstrip("/").endswith(f"/{UNIFIED_FOLDER}"):
+            stored = self.spark.read.parquet(Location(self.spark, self.folder).pattern)
+            return stored.select(*(columns or UNIFIED_COLUMNS))
         return unified_flows(self.raw(), *columns)
 
     def stored_flows(self, *columns: str) -> DataFrame:

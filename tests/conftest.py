@@ -1,13 +1,16 @@
 """The session and folders that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from flowlake.queries.catalog import named_queries
 from flowlake.session import tune
 from flowlake.sources.lake import Lake
+from tests.comparing import rows_of
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +43,18 @@ def sample(data_dir):
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="module")
+def start_queries(spark):
+    """A function that starts named queries side by side and returns a future of each one's rows."""
+    queries, pool = named_queries(), ThreadPoolExecutor(4)
+
+    def run(name, folder):
+        return rows_of(queries[name](spark, folder))
+
+    yield lambda names, folder: {name: pool.submit(run, name, folder) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     """An empty lake."""

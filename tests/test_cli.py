@@ -25,9 +25,22 @@ def test_run_verify_audit_and_query(spark, lake, manifest, tmp_path):
     assert main(["verify", lake.root]) == 0
     assert main(["audit", lake.root]) == 0
 
-    saved = str(tmp_path / "classes")
-    assert main(["query", lake.root, "class_distribution", "--save", saved]) == 0
-    assert tuples_of(spark.read.parquet(saved)) == [(0, "Normal", 3), (1, "Attack", 1)]
+    for name, folder in {"from_raw": lake.root, "from_stored": lake.unified.path}.items():
+        saved = str(tmp_path / name)
+        assert main(["query", folder, "class_distribution", "--save", saved]) == 0
+        assert tuples_of(spark.read.parquet(saved)) == [(0, "Normal", 3), (1, "Attack", 1)]
+
+    main(["prepare", lake.root, "--distinct-payloads"])
+    assert spark.read.parquet(lake.unified.path).count() == 3
+
+
+def test_the_manifest_can_name_the_columns_of_a_file_without_a_header(lake, tmp_path):
+    Path(tmp_path, "bare.csv").write_text("1,0\n2,1\n")
+    manifest = tmp_path / "manifest.csv"
+    entry = f'{tmp_path}/bare.csv,unsw,unsw-raw,"dur,Label"'
+    manifest.write_text(f"file_path,dataset,topic,header\n{entry}")
+    main(["ingest", lake.root, "--manifest", str(manifest)])
+    assert tuples_of(lake.read_raw()[UNSW], "dur", "label") == [("1", "0"), ("2", "1")]
 
 
 def test_the_audit_fails_until_sent_rows_are_backfilled(lake, manifest):

@@ -2,15 +2,19 @@
 
 import pytest
 
-from flowlake.queries.catalog import named_queries
 from flowlake.queries.cross_checks import statements
-from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.comparing import assert_same_rows, run_sql
 
 STATEMENTS = statements()
 
 
+@pytest.fixture(scope="module")
+def results(start_queries, sample):
+    return start_queries(STATEMENTS, sample)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, sample, name):
+def test_query_matches_its_statement(results, sample, name):
     expected = run_sql(sample, STATEMENTS[name])
     assert expected
-    assert_same_rows(rows_of(named_queries()[name](spark, sample)), expected)
+    assert_same_rows(results[name].result(), expected)

@@ -5,7 +5,7 @@ import pytest
 from flowlake.queries.catalog import named_queries
 from flowlake.queries.cross_checks import statements
 from tests.building import START_MS, cic, csv_tables, message, unsw, write_tables
-from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.comparing import assert_same_rows, run_sql
 
 QUERIES, STATEMENTS = named_queries(), statements()
 
@@ -100,18 +100,23 @@ def odd(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def odd_results(start_queries, odd):
+    return start_queries(QUERIES, odd)
+
+
+@pytest.fixture(scope="module")
+def empty_results(start_queries, tmp_path_factory):
+    return start_queries(QUERIES, write_tables(tmp_path_factory.mktemp("empty")))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_odd_rows(spark, odd, name):
-    rows = rows_of(QUERIES[name](spark, odd))
+def test_odd_rows(odd_results, odd, name):
+    rows = odd_results[name].result()
     assert rows
     if name in STATEMENTS:
         assert_same_rows(rows, run_sql(odd, STATEMENTS[name]))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_no_rows(spark, empty, name):
-    assert len(rows_of(QUERIES[name](spark, empty))) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_no_rows(empty_results, name):
+    assert len(empty_results[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)
