@@ -37,13 +37,14 @@ def count_cells(flows: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
     uses every flow, yet its many passes never read the flows again.
     """
     centre = {name: F.pow(2.0, F.col(name) / _STEPS_PER_DOUBLING) for name in FEATURES}
-    return materialize(
+    cells = materialize(
         flows.groupBy(*keys, *(_grid_step(name).alias(name) for name in FEATURES))
         .agg(F.count("*").alias("n_flows"), *aggregates)
-        # Cells take few bytes but much training time, so they are split by cores, not by size.
-        .repartition(flows.sparkSession.sparkContext.defaultParallelism, *FEATURES)
         .withColumns(centre)
     )
+    # MLlib samples by position, so only a fixed layout makes equal flows give an equal model.
+    cores = flows.sparkSession.sparkContext.defaultParallelism
+    return cells.repartition(cores, *FEATURES).sortWithinPartitions(*FEATURES, *keys)
 
 
 def as_label(class_no: str, n_classes: int) -> Column:

@@ -50,15 +50,16 @@ def distinct_payloads(raw: DataFrame) -> DataFrame:
     return earliest.join(sends, "payload_key").select("row.*", "n_copies", "n_sends")
 
 
-def count_rows(raw: RawTables, *by: str) -> DataFrame:
-    """``n_rows`` and ``n_distinct`` for each ``dataset`` and value of ``by`` that has rows."""
+def count_copies(raw: RawTables, *by: str) -> DataFrame:
+    """The ``dataset``, the columns ``by`` and the ``n_copies`` of each distinct row."""
     keys = stack(
         with_flow_key(table).select(F.lit(dataset.name).alias("dataset"), *by, FLOW_KEY)
         for dataset, table in raw.items()
     )
-    return (
-        keys.groupBy("dataset", *by, FLOW_KEY)
-        .count()
-        .groupBy("dataset", *by)
-        .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_distinct"))
-    )
+    return keys.groupBy("dataset", *by, FLOW_KEY).agg(F.count("*").alias("n_copies"))
+
+
+def count_rows(raw: RawTables, *by: str) -> DataFrame:
+    """``n_rows`` and ``n_distinct`` for each ``dataset`` and value of ``by`` that has rows."""
+    groups = count_copies(raw, *by).groupBy("dataset", *by)
+    return groups.agg(F.sum("n_copies").alias("n_rows"), F.count("*").alias("n_distinct"))

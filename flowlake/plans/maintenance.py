@@ -10,14 +10,14 @@ from collections.abc import Callable, Iterable
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlake.datasets import DATASETS, Dataset, RawTables
 from flowlake.functions.hashing import uniform_draw
 from flowlake.functions.text import folder_name
 from flowlake.operators import csv_records, messages
-from flowlake.operators.duplicates import FLOW_KEY, count_rows, distinct_rows, with_flow_key
+from flowlake.operators.duplicates import FLOW_KEY, count_copies, distinct_rows, with_flow_key
 from flowlake.operators.frames import attach, broadcast_if_small, with_text_columns
 from flowlake.session import concurrently
 from flowlake.sources.csv_drop import CsvDrop
@@ -35,6 +35,8 @@ from flowlake.sources.scratch import materialize
 
 # Rows are dealt to files by hash, so files are planned with room for chance.
 _PLANNED_FILL = 0.9
+# With up to this many copies of each row, the rows of a data file still suit one task.
+_HARMLESS_COPIES = 20
 
 
 def copy_raw(raw: RawTables, lake: Lake, *, by_source_file: bool = False) -> None:
@@ -103,21 +105,36 @@ def compact(raw: RawTables, target: Lake, rows_per_file: int = ROWS_PER_FILE) ->
     A source file is spread over as many tasks as it needs data files. Returns the ``n_rows`` and
     ``n_distinct`` that each ``dataset`` and ``_source_file`` had in ``raw``.
     """
-    counts = materialize(count_rows(raw, "_source_file"))
+    counts = materialize(
+        count_copies(raw, "_source_file")
+        .groupBy("dataset", "_source_file")
+        .agg(
+            F.sum("n_copies").alias("n_rows"),
+            F.count("*").alias("n_distinct"),
+            F.max("n_copies").alias("most_copies"),
+        )
+    )
     n_files = F.ceil(F.col("n_distinct") / (rows_per_file * _PLANNED_FILL)).alias("_n_files")
+    same_row = Window.partitionBy(FLOW_KEY, "_source_file", "_file_no").orderBy("_ingest_ts")
 
     def rewrite(dataset: Dataset) -> None:
-        planned = counts.where(F.col("dataset") == dataset.name).select("_source_file", n_files)
-        file_no = F.floor(uniform_draw(0, FLOW_KEY) * F.col("_n_files"))
+        files = counts.where(F.col("dataset") == dataset.name)
+        # Copies meet in their data file anyway. Only a flood of them needs a shuffle of its own.
+        flooded = not files.where(F.col("most_copies") > _HARMLESS_COPIES).isEmpty()
+        keyed = distinct_rows(raw[dataset]) if flooded else with_flow_key(raw[dataset])
+        planned = broadcast_if_small(files.select("_source_file", n_files))
         rows = (
-            attach(distinct_rows(raw[dataset]), broadcast_if_small(planned), ["_source_file"])
-            .repartition("_source_file", file_no)
-            .drop(FLOW_KEY, "_n_files")
+            attach(keyed, planned, ["_source_file"])
+            .withColumn("_file_no", F.floor(uniform_draw(0, FLOW_KEY) * F.col("_n_files")))
+            .repartition("_source_file", "_file_no")
+            .withColumn("_copy_no", F.row_number().over(same_row))
+            .where(F.col("_copy_no") == 1)
+            .drop(FLOW_KEY, "_n_files", "_file_no", "_copy_no")
         )
         write_by_source_file(rows, target.raw(dataset).path, rows_per_file)
 
     _for_each(raw, target, rewrite)
-    return counts
+    return counts.drop("most_copies")
 
 
 def _for_each(datasets: Iterable[Dataset], lake: Lake, job: Callable[[Dataset], None]) -> None:

@@ -90,9 +90,10 @@ def test_reload_refuses_a_lake_whose_files_mix_sources(spark, lake, new_exports)
         reload_drop(new_exports, lake)
 
 
-def test_compaction_fills_files_and_keeps_any_name(spark, tmp_path, lake, many_partitions):
+@pytest.mark.parametrize("copies", [3, 30])
+def test_compaction_fills_files_and_keeps_any_name(spark, tmp_path, lake, many_partitions, copies):
     odd_names = ["", "007", "a=b/c", "..", "süd [1]*", "A", "a", "%41"]
-    rows = [unsw(note=str(n % 1000)) for n in range(3000)]
+    rows = [unsw(note=str(n % 1000)) for n in range(1000 * copies)]
     rows += [unsw(_source_file=name) for name in odd_names]
     raw = raw_tables(spark, rows)
 

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from flowlake.datasets import FEATURES
@@ -14,7 +15,7 @@ from flowlake.queries import detection, streams
 from flowlake.queries.cross_checks import expand, statements
 from flowlake.sources.tables import Tables
 from tests.building import raw_tables, unsw, write_tables
-from tests.comparing import rows_of, run_sql, tuples_of
+from tests.comparing import assert_same_rows, rows_of, run_sql, tuples_of
 
 
 def table_of(frame):
@@ -63,6 +64,15 @@ def test_held_out_flows_teach_the_models_nothing(spark, tmp_path):
     assert tuples_of(named, "predicted_key") == [(None,)] * 9
 
 
+@pytest.mark.parametrize("name", ["train_intrusion_detector", "score_flow_anomalies"])
+def test_scores_do_not_depend_on_the_order_of_the_rows(spark, data_dir, tmp_path, name):
+    for table in ("raw_unsw.parquet", "raw_cic.parquet"):
+        pq.write_table(pq.read_table(data_dir / "sf0.1" / table)[::-1], tmp_path / table)
+    query = getattr(detection, name)
+    as_stored, reversed_rows = query(spark, str(data_dir / "sf0.1")), query(spark, str(tmp_path))
+    assert_same_rows(rows_of(reversed_rows), rows_of(as_stored))
+
+
 def test_the_threshold_curve_counts_the_detectors_scores(spark, sample, scored):
     curve = rows_of(detection.detector_threshold_curve(spark, sample))
     assert sorted(row["threshold"] for row in curve) == [step / 20 for step in range(20)]
