@@ -42,7 +42,7 @@ class Detector:
     @classmethod
     def load(cls, folder: Location) -> Detector:
         """The detector saved in ``folder``."""
-        return cls(PipelineModel.load(folder.path))
+        return cls(PipelineModel.load(folder.pattern))
 
     def save(self, folder: Location) -> None:
         """Save the detector in ``folder``, in place of an earlier one."""

@@ -48,7 +48,7 @@ class FamilyClassifier:
     @classmethod
     def load(cls, folder: Location) -> FamilyClassifier:
         """The classifier saved in ``folder``."""
-        return cls(PipelineModel.load(folder.path))
+        return cls(PipelineModel.load(folder.pattern))
 
     def save(self, folder: Location) -> None:
         """Save the forest and its family keys in ``folder``, in place of an earlier one."""

@@ -22,8 +22,13 @@ _ONE_BLOCK_AT_A_TIME = threading.RLock()
 
 def build_session(app_name: str = "flowlake") -> SparkSession:
     """Start or join a session; the master and resources come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    return tune(builder.getOrCreate())
+    return tune(
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        # Recording where each column expression was written doubles the time to build a plan.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .getOrCreate()
+    )
 
 
 def tune(spark: SparkSession) -> SparkSession:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlake.sources.location import Location
+from flowlake.sources.scratch import splittable
 
 MESSAGE_SCHEMA = (
     "topic string, msg_partition bigint, msg_offset bigint, "
@@ -18,7 +19,7 @@ MESSAGE_SCHEMA = (
 
 # A backlog is worked off in micro-batches that grow with the cluster, not with the backlog.
 _MESSAGES_PER_CORE = 250_000
-_STORED_BYTES_PER_CORE = 32 * 2**20
+_STORED_BYTES_PER_CORE = 64 * 2**20
 
 # ``monotonically_increasing_id`` counts a task's rows in its lowest 33 bits.
 _ROW_BITS = 33
@@ -46,24 +47,27 @@ class MessageLog(Protocol):
 class KafkaLog:
     """Topics on a Kafka cluster. Needs Spark's Kafka connector; delivery is at least once.
 
-    ``options`` are passed to the connector and override the defaults.
+    ``options`` override the defaults that are passed to the data source named by ``connector``.
     """
 
     spark: SparkSession
     bootstrap_servers: str
     options: Mapping[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
 
     def read(self, topics: Sequence[str] | None = None) -> DataFrame:
-        reader = self.spark.read.format("kafka").options(**self.source_options(topics))
+        reader = self.spark.read.format(self.connector).options(**self.source_options(topics))
         return from_kafka_records(reader.load())
 
     def stream(self, topics: Sequence[str]) -> DataFrame:
         limit = _MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
         options = {"maxOffsetsPerTrigger": str(limit), **self.source_options(topics)}
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
+        reader = self.spark.readStream.format(self.connector).options(**options)
+        return from_kafka_records(reader.load())
 
     def send(self, messages: DataFrame, send_id: str) -> None:
-        to_kafka_records(messages).write.format("kafka").options(**self.sink_options()).save()
+        writer = to_kafka_records(messages).write.format(self.connector).mode("append")
+        writer.options(**self.sink_options()).save()
 
     def source_options(self, topics: Sequence[str] | None) -> dict[str, str]:
         """The connector's options for reading; a hot partition is split over several tasks."""
@@ -144,7 +148,7 @@ class FolderLog:
             "msg_value",
             F.current_timestamp().alias("msg_time"),
         )
-        (self._location / f"send-{send_id}").write_once(stored.write.parquet)
+        (self._location / f"send-{send_id}").write_once(splittable(stored).parquet)
 
     def create(self) -> FolderLog:
         """Make the log readable before anything was sent to it."""

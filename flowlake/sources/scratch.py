@@ -5,10 +5,21 @@ from __future__ import annotations
 import tempfile
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from flowlake.sources.location import Location, run_name
 
+_SMALL_PIECES = {"parquet.block.size": 4 * 2**20, "maxRecordsPerFile": 250_000}
+
+
+def splittable(frame: DataFrame) -> DataFrameWriter:
+    """A writer of Parquet files that divide evenly among the tasks that read them.
+
+    Readers are given whole row groups by their size in bytes. Repetitive rows compress so well that
+    one group of the default 128 MB can be many minutes of work.
+    """
+    return frame.write.options(**_SMALL_PIECES)
+
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh path for the output of a job whose caller named no folder."""
@@ -23,7 +34,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     table = _shared_folder(spark).new_temporary_folder("stage")
-    frame.write.mode("append").parquet(table.path)
+    splittable(frame).mode("append").parquet(table.path)
     return spark.read.schema(frame.schema).parquet(table.pattern)
 
 

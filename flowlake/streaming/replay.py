@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +18,13 @@ from flowlake.sources.csv_drop import CsvDrop
 from flowlake.sources.lake import Lake
 from flowlake.sources.location import Location
 from flowlake.sources.message_log import MessageLog
-from flowlake.streaming.runner import batch_name, running
+from flowlake.sources.scratch import splittable
+from flowlake.streaming.runner import batch_name, running, stream_id
 
 ROWS_PER_STEP = 5_000_000
 
+# Every trigger lists the stream's whole folder, so it is emptied after this many steps.
+_STEPS_PER_START = 30
 _STEP_COLUMNS = ("topic", "msg_key", "payload", "_dataset", "_source_file", LINE_ID)
 
 
@@ -45,28 +49,40 @@ def replay_drop(
         raise ValueError(f"a step needs at least one row, not {rows_per_step}")
     spark, folder = lake.spark, lake.progress(name)
     folder.write_once(lambda path: _prepare(drop, lake, Location(spark, path), rows_per_step))
-    waiting, released, progress = folder / "waiting", folder / "released", folder / "stream"
-    sent: list[int] = []
+    steps = (folder / "waiting").names()
+    for first in range(0, max(len(steps), 1), _STEPS_PER_START):
+        _send_steps(steps[first : first + _STEPS_PER_START], folder, log, pause_seconds, line_ids)
+    totals = spark.read.parquet((folder / "totals").pattern)
+    return record_sent(totals, lake, stream_id(folder / "stream"))
+
+
+def _send_steps(
+    steps: Sequence[str], folder: Location, log: MessageLog, pause_seconds: float, line_ids: bool
+) -> None:
+    """Start the stream, let it finish what a stopped run had released, and feed it ``steps``."""
+    released, progress = folder / "released", folder / "stream"
+    batches: list[int] = []
 
     def send(messages: DataFrame, batch_id: int) -> None:
         log.send(messages, batch_name(progress, batch_id))
-        sent.append(batch_id)
+        batches.append(batch_id)
 
-    schema = ", ".join(f"{column} string" for column in _STEP_COLUMNS)
-    payloads = spark.readStream.schema(schema).parquet(released.pattern, recursiveFileLookup=True)
+    reader = log.spark.readStream.schema(", ".join(f"{name} string" for name in _STEP_COLUMNS))
+    payloads = reader.parquet(released.pattern, recursiveFileLookup=True)
     writer = csv_records.to_messages(payloads, line_ids=line_ids).writeStream.foreachBatch(send)
     with running(writer, progress) as query:
         query.processAllAvailable()
-        for step in waiting.names():
-            sent.clear()
-            (waiting / step).move_to(released / step)
+        for step in steps:
+            batches.clear()
+            (folder / "waiting" / step).move_to(released / step)
             # A listing that began before the move can end the wait without having seen the step.
-            while not sent:
+            while not batches:
                 query.processAllAvailable()
                 if not query.isActive:
                     raise InterruptedError("the replay's stream was stopped")
             time.sleep(pause_seconds)
-    return record_sent(spark.read.parquet((folder / "totals").pattern), lake, query.id)
+    for step in released.names():
+        (released / step).move_to(folder / "sent" / step)
 
 
 def _prepare(drop: CsvDrop, lake: Lake, folder: Location, rows_per_step: int) -> None:
@@ -86,7 +102,7 @@ def _prepare(drop: CsvDrop, lake: Lake, folder: Location, rows_per_step: int) ->
             .join(broadcast_if_small(files.select("file_path", "file_no")), "file_path")
             .select(*_STEP_COLUMNS, step.alias("step"))
         )
-        steps.write.partitionBy("step").parquet((folder / "waiting").path)
+        splittable(steps).partitionBy("step").parquet((folder / "waiting").path)
 
     concurrently(
         lake.spark,
@@ -97,3 +113,4 @@ def _prepare(drop: CsvDrop, lake: Lake, folder: Location, rows_per_step: int) ->
         ],
     )
     (folder / "released").make_folder()
+    (folder / "sent").make_folder()

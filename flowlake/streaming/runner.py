@@ -61,10 +61,14 @@ def running(
         query.stop()
 
 
+def stream_id(progress: Location) -> str:
+    """The identity that a stream keeps across its restarts."""
+    return json.loads((progress / "metadata").read_text())["id"]
+
+
 def batch_name(progress: Location, batch_id: int) -> str:
     """A name that a micro-batch keeps when it is repeated and shares with no other stream's."""
-    stream_id = json.loads((progress / "metadata").read_text())["id"]
-    return f"{stream_id}-{batch_id:08d}"
+    return f"{stream_id(progress)}-{batch_id:08d}"
 
 
 def _await_idle(query: StreamingQuery, idle_seconds: float) -> None:

@@ -185,3 +185,10 @@ def test_a_paced_replay_resumes_without_sending_twice(spark, tmp_path, lake, mon
     assert len(calls) == 4
     assert tuples_of(spark.read.parquet(lake.publish_log.path), "rows_sent") == [(0,), (1,), (3,)]
     assert spark.read.parquet(lake.rejected_lines.path).count() == 3
+
+
+def test_a_replay_of_many_steps_keeps_their_order(spark, tmp_path, lake):
+    drop = drop_of(spark, tmp_path, {"/unsw/a.csv": [b"n", *[b"1"] * 33]})
+    assert replay_drop(drop, lake.topics, lake, rows_per_step=1) == {"unsw-raw": 33}
+    sent = tuples_of(lake.topics.read(), FolderLog.send_number(), "msg_key")
+    assert sent == [(step, b"unsw_%d" % step) for step in range(33)]

@@ -7,6 +7,12 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    WriterCommitMessage,
+)
 
 from flowlake.datasets import CIC, TOPICS
 from flowlake.operators.frames import small_table
@@ -22,6 +28,10 @@ from flowlake.sources.message_log import (
 from flowlake.sources.scratch import materialize, work_folder
 from tests.comparing import tuples_of
 
+KAFKA_RECORD = (
+    "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+)
+
 
 def test_scratch_tables_live_in_the_sessions_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
@@ -102,12 +112,40 @@ def test_kafka_options_start_at_the_earliest_and_wait_for_all_replicas(spark):
 
 
 def test_kafka_records_map_to_messages_and_back(spark):
-    records = small_table(
-        spark,
-        [(b"k", b"v", "t", 1, 2, datetime(2024, 1, 1), 0)],
-        "key binary, value binary, topic string, partition int, offset bigint, "
-        "timestamp timestamp, timestampType int",
-    )
+    records = small_table(spark, [(b"k", b"v", "t", 1, 2, datetime(2024, 1, 1))], KAFKA_RECORD)
     messages = from_kafka_records(records)
     assert messages.dtypes == small_table(spark, [], MESSAGE_SCHEMA).dtypes
     assert tuples_of(to_kafka_records(messages), "topic", "key", "value") == [("t", b"k", b"v")]
+
+
+def test_the_kafka_log_sends_and_reads_through_a_stand_in_for_the_connector(spark, tmp_path):
+    class Writer(DataSourceWriter):
+        def write(self, rows):
+            for row in rows:
+                Path(tmp_path, f"{row.topic}.{row.key.decode()}").write_bytes(row.value)
+            return WriterCommitMessage()
+
+    class Reader(DataSourceReader):
+        def __init__(self, topic):
+            self.topic = topic
+
+        def read(self, partition):
+            for file in tmp_path.glob(f"{self.topic}.*"):
+                yield file.suffix[1:].encode(), file.read_bytes(), file.stem, 0, 0, datetime.now()
+
+    class StandIn(DataSource):
+        def schema(self):
+            return KAFKA_RECORD
+
+        def reader(self, schema):
+            return Reader(self.options["subscribe"])
+
+        def writer(self, schema, overwrite):
+            return Writer()
+
+    session = spark.newSession()
+    session.dataSource.register(StandIn)
+    log = KafkaLog(session, "broker.invalid:9092", connector=StandIn.name())
+    rows = [("wanted", b"k1", b"{}"), ("other", b"k2", b"[]")]
+    log.send(small_table(session, rows, "topic string, msg_key binary, msg_value binary"), "first")
+    assert tuples_of(log.read(["wanted"]), "topic", "msg_key", "msg_value") == rows[:1]
