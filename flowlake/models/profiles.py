@@ -17,8 +17,6 @@ from flowlake.models.inputs import count_cells, log_point
 from flowlake.operators.sampling import SEED
 from flowlake.session import concurrently
 
-# One random start of k-means can end a quarter worse than another.
-_STARTS = 4
 # Clustering is done when at most this share of the flows is nearer to another cluster's mean.
 _MAX_STRAYS = 0.02
 # Keeps a feature that is constant within a profile from making every deviation infinitely odd.
@@ -48,17 +46,17 @@ class TrafficProfiles:
     profiles: Sequence[Profile]
 
     @classmethod
-    def learn(cls, flows: DataFrame, n_profiles: int = 8) -> TrafficProfiles:
+    def learn(cls, flows: DataFrame, n_profiles: int = 8, n_starts: int = 4) -> TrafficProfiles:
         """Cluster ``flows``, which is read a few times and should be stored.
 
-        The many passes of k-means run on the cells of the feature grid. Passes over the flows
-        themselves only confirm the outcome or put the last touches to it.
+        The many passes of k-means run on the cells of the feature grid, and the tightest outcome of
+        ``n_starts`` random starts is kept. Passes over the flows only confirm or finish it.
         """
         points = flows.withColumn("point", log_point())
         cells = count_cells(points, [], array_to_vector(_per_axis("avg")).alias("features"))
         if cells.isEmpty():
             return cls({}, [])
-        centres = _best_centres(cells, n_profiles)
+        centres = _best_centres(cells, n_profiles, n_starts)
         while True:
             clusters = points.groupBy(_nearest(centres)).agg(
                 F.count("*"), _per_axis("avg"), _per_axis("var_pop")
@@ -107,10 +105,10 @@ class TrafficProfiles:
         return flows.withColumn("point", log_point()).select(*flows.columns, score)
 
 
-def _best_centres(cells: DataFrame, n_centres: int) -> Centres:
+def _best_centres(cells: DataFrame, n_centres: int, n_starts: int) -> Centres:
     # The default solver fails when there are fewer distinct points than clusters.
     k_means = KMeans(k=n_centres, weightCol="n_flows", solver="row", maxIter=20, tol=0.05)
-    starts = [partial(k_means.copy().setSeed(SEED + n).fit, cells) for n in range(_STARTS)]
+    starts = [partial(k_means.copy().setSeed(SEED + n).fit, cells) for n in range(n_starts)]
     best = min(concurrently(cells.sparkSession, starts), key=lambda m: m.summary.trainingCost)
     return dict(enumerate(best.clusterCenters()))
 

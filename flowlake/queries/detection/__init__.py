@@ -85,7 +85,7 @@ def score_flow_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Learn normal traffic alone, and score the held-out fifth by how unlike it each flow is."""
     flows = Tables(spark, folder).stored_flows(*UNIFIED_COLUMNS, HELD_OUT)
     normal = flows.where(~is_attack() & ~is_held_out())
-    profiles = TrafficProfiles.learn(normal)
+    profiles = TrafficProfiles.learn(normal, n_starts=1)
     scored = profiles.score_anomalies(flows.where(is_held_out()))
     return scored.select(*FLOW_ORIGIN, *FLOW_LABELS, "anomaly_score")
 
