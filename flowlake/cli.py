@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from flowlake.datasets import DATASETS, TOPICS, RawTables
+from flowlake.models.detector import Detector
 from flowlake.operators import audits
 from flowlake.operators.duplicates import distinct_payloads
 from flowlake.operators.sampling import ATTACK_FRACTION, SEED
@@ -22,16 +23,26 @@ from flowlake.sources.lake import Lake
 from flowlake.sources.location import Location
 from flowlake.sources.message_log import KafkaLog, MessageLog
 from flowlake.sources.scratch import materialize
+from flowlake.streaming import feeds, monitors
 from flowlake.streaming.landing import land_topics
 from flowlake.streaming.replay import ROWS_PER_STEP, replay_drop
 from flowlake.streaming.runner import IDLE_SECONDS
 
 _SHOWN_ROWS = 100
 
+_FEEDS = {
+    "topic_totals": monitors.track_topic_totals,
+    "attack_rate": monitors.track_attack_rate,
+    "arrivals": monitors.track_loads,
+    "dead_letters": feeds.feed_dead_letters,
+    "distinct_messages": feeds.feed_distinct_messages,
+    "unified_flows": feeds.feed_unified_flows,
+}
+
 _OPTIONS = {
     "--manifest": dict(required=True, help="CSV file with the columns file_path, dataset, topic"),
     "--kafka": dict(metavar="SERVERS", help="bootstrap servers; default: the lake's own log"),
-    "--follow": dict(action="store_true", help="wait for more messages until idle for 60 s"),
+    "--follow": dict(action="store_const", const=IDLE_SECONDS, help="go on until idle for 60 s"),
     "--run": dict(default="replay", help="name of the replay; a name that was used resumes it"),
     "--rows-per-step": dict(type=int, default=ROWS_PER_STEP, help="most lines sent in one step"),
     "--pause": dict(type=float, default=0.0, help="seconds between two steps"),
@@ -41,6 +52,8 @@ _OPTIONS = {
     "--into": dict(required=True, help="root of the new, compacted lake"),
     "--out": dict(help="lake root for what the query stores; default: a scratch folder"),
     "--save": dict(help="new Parquet folder for the result; default: show its first rows"),
+    "--model": dict(default="intrusion_detector", help="its name under the lake's models"),
+    "feed": dict(choices=_FEEDS, metavar="feed", help="one of: %(choices)s"),
     "name": dict(choices=named_queries(), metavar="name", help="one of: %(choices)s"),
 }
 
@@ -58,7 +71,21 @@ def replay(lake: Lake, args: Namespace) -> None:
 
 def land(lake: Lake, args: Namespace) -> None:
     """Write the topics' new messages to the raw tables."""
-    land_topics(_log(lake, args), lake, idle_seconds=IDLE_SECONDS if args.follow else None)
+    land_topics(_log(lake, args), lake, idle_seconds=args.follow)
+
+
+def stream(lake: Lake, args: Namespace) -> None:
+    """Bring one of the lake's feeds up to date with the topics, and show it."""
+    table, progress = lake.feed(args.feed), lake.progress(args.feed)
+    _show(_FEEDS[args.feed](_log(lake, args), table, progress, args.follow))
+
+
+def score(lake: Lake, args: Namespace) -> None:
+    """Score the topics' new messages with a saved detector, and show the alerts."""
+    detector, name = Detector.load(lake.model(args.model)), f"scores_of_{args.model}"
+    table, progress = lake.feed(name), lake.progress(name)
+    scores = feeds.feed_scores(detector, _log(lake, args), table, progress, args.follow)
+    _show(scores.where("alert"))
 
 
 def ingest(lake: Lake, args: Namespace) -> None:
@@ -127,6 +154,8 @@ _COMMANDS: dict[Callable[[Lake, Namespace], int | None], list[str]] = {
     publish: ["--manifest", "--kafka"],
     replay: ["--manifest", "--kafka", "--run", "--rows-per-step", "--pause"],
     land: ["--kafka", "--follow"],
+    stream: ["feed", "--kafka", "--follow"],
+    score: ["--model", "--kafka", "--follow"],
     ingest: ["--manifest", "--kafka"],
     prepare: ["--fraction", "--seed", "--distinct-payloads"],
     run: ["--manifest", "--kafka", "--fraction", "--seed", "--distinct-payloads"],

@@ -33,20 +33,29 @@ def build_session(app_name: str = "flowlake") -> SparkSession:
 
 def tune(spark: SparkSession) -> SparkSession:
     """Suit the session to wide rows. Results don't change, and the caller's own settings win."""
-    _set_unset(spark, _WIDE_ROW_SETTINGS)
+    for key, value in _unset_only(spark, _WIDE_ROW_SETTINGS).items():
+        spark.conf.set(key, value)
     return spark
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those of ``settings`` that the caller has not set."""
+def temporary_settings(
+    spark: SparkSession, defaults: Mapping[str, str], overrides: Mapping[str, str]
+) -> Iterator[None]:
+    """For the length of a block, apply ``overrides`` and those ``defaults`` that nobody has set."""
     with _ONE_BLOCK_AT_A_TIME:
-        applied = _set_unset(spark, settings)
+        settings = {**_unset_only(spark, defaults), **overrides}
+        before = {key: spark.conf.get(key, None) for key in settings}
         try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
             yield
         finally:
-            for key in applied:
-                spark.conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
@@ -57,8 +66,5 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once:
         return [job.result() for job in running]
 
 
-def _set_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    return unset
+def _unset_only(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

@@ -70,7 +70,7 @@ class Location:
         """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._hadoop_path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes()).decode("utf-8-sig")
         finally:
             stream.close()
 

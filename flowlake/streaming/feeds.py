@@ -5,8 +5,6 @@ Each function returns the table as the run left it; ``run_stream`` says when a r
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,7 +26,7 @@ from flowlake.operators.messages import (
 )
 from flowlake.sources.location import Location
 from flowlake.sources.message_log import MessageLog
-from flowlake.streaming.runner import LARGE_STATE, run_stream
+from flowlake.streaming.runner import State, require_progress_of, run_stream
 
 _CLEANING_INPUTS = sorted({name for dataset in DATASETS for name in dataset.cleaning_inputs})
 
@@ -45,7 +43,7 @@ def feed_distinct_messages(
 ) -> DataFrame:
     """Store one whole message, with its lineage, per topic and distinct good value."""
     messages = _first_copies(with_lineage(log.stream(TOPICS)), "topic", "msg_value")
-    return _append(messages, table, progress, idle_seconds, LARGE_STATE)
+    return _append(messages, table, progress, idle_seconds, State.LARGE)
 
 
 def feed_unified_flows(
@@ -62,7 +60,7 @@ def feed_unified_flows(
         .selectExpr("topic", *unpack([*columns, "digest"]))
     )
     flows = with_features(clean_by_topic(_first_copies(rows, "topic", "digest", "_ingest_ts")))
-    return _append(flows.select(*UNIFIED_COLUMNS), table, progress, idle_seconds, LARGE_STATE)
+    return _append(flows.select(*UNIFIED_COLUMNS), table, progress, idle_seconds, State.LARGE)
 
 
 def feed_scores(
@@ -104,8 +102,9 @@ def _append(
     table: Location,
     progress: Location,
     idle_seconds: float | None,
-    settings: Mapping[str, str] | None = None,
+    state: State = State.NONE,
 ) -> DataFrame:
+    require_progress_of(table, progress)
     writer = rows.writeStream.format("parquet").option("path", table.path)
-    run_stream(writer, progress, idle_seconds, settings)
+    run_stream(writer, progress, idle_seconds, state)
     return table.spark.read.schema(rows.schema).parquet(table.path)

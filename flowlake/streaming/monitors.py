@@ -20,7 +20,7 @@ from flowlake.operators.sessions import merge_spans
 from flowlake.sources.keyed_table import KeyedTable
 from flowlake.sources.location import Location
 from flowlake.sources.message_log import MessageLog
-from flowlake.streaming.runner import IDLE_SECONDS, run_stream
+from flowlake.streaming.runner import IDLE_SECONDS, State, require_progress_of, run_stream
 
 LATE_AFTER_MS = 60_000
 
@@ -103,7 +103,8 @@ def _keep_current(
     progress: Location,
     idle_seconds: float | None,
 ) -> DataFrame:
+    require_progress_of(folder, progress)
     table = KeyedTable(folder, keys, aggregate.schema)
     writer = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
-    run_stream(writer, progress, idle_seconds)
+    run_stream(writer, progress, idle_seconds, State.SMALL)
     return table.read()

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
+from enum import Enum, auto
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from flowlake.session import default_settings
+from flowlake.session import temporary_settings
 from flowlake.sources.location import Location
 
 IDLE_SECONDS = 60.0
 
-# For state with one entry per message, which must not live on the executors' heaps.
-LARGE_STATE = {
+_POLL_SECONDS = 0.1
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -23,14 +25,24 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_POLL_SECONDS = 0.1
+
+class State(Enum):
+    """How much a stream remembers. Each shuffle partition is a store that every batch must save.
+
+    ``SMALL`` state, such as a few figures per minute, gets four stores however large the cluster
+    is. ``LARGE`` state, with an entry per message, is kept off the executors' heaps.
+    """
+
+    NONE = auto()
+    SMALL = auto()
+    LARGE = auto()
 
 
 def run_stream(
     writer: DataStreamWriter,
     progress: Location,
     idle_seconds: float | None = None,
-    settings: Mapping[str, str] | None = None,
+    state: State = State.NONE,
 ) -> None:
     """Run a stream from where it last stopped. A failed batch raises and is repeated next time.
 
@@ -38,22 +50,23 @@ def run_stream(
     With it, the run follows a live feed until nothing has arrived for that long.
     """
     if idle_seconds is None:
-        with running(writer.trigger(availableNow=True), progress, settings) as query:
+        with running(writer.trigger(availableNow=True), progress, state) as query:
             query.awaitTermination()
     else:
-        with running(writer, progress, settings) as query:
+        with running(writer, progress, state) as query:
             _await_idle(query, idle_seconds)
 
 
 @contextmanager
 def running(
-    writer: DataStreamWriter, progress: Location, settings: Mapping[str, str] | None = None
+    writer: DataStreamWriter, progress: Location, state: State = State.NONE
 ) -> Iterator[StreamingQuery]:
-    """Keep a stream running for the length of a block, with ``settings`` for it alone."""
+    """Keep a stream running for the length of a block."""
     spark = progress.spark
-    # Each shuffle partition of a stream is a state store, and is never coalesced away.
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, {**one_per_core, **(settings or {})}):
+    defaults = {_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
+    defaults |= _STATE_ON_DISK if state is State.LARGE else {}
+    # A stream copies the session's settings when it starts.
+    with temporary_settings(spark, defaults, {_PARTITIONS: "4"} if state is State.SMALL else {}):
         query = writer.option("checkpointLocation", progress.path).start()
     try:
         yield query
@@ -61,6 +74,12 @@ def running(
         query.stop()
 
 
+def require_progress_of(table: Location, progress: Location) -> None:
+    """Refuse to start anew on a table that a stream wrote: its first batches would be skipped."""
+    if table.names() and not progress.exists():
+        raise FileNotFoundError(f"{table.path} has rows, but no progress is at {progress.path}")
+
+
 def stream_id(progress: Location) -> str:
     """The identity that a stream keeps across its restarts."""
     return json.loads((progress / "metadata").read_text())["id"]
@@ -72,12 +91,12 @@ def batch_name(progress: Location, batch_id: int) -> str:
 
 
 def _await_idle(query: StreamingQuery, idle_seconds: float) -> None:
-    last_batch, last_busy = None, time.monotonic()
+    last_offset, last_busy = None, time.monotonic()
     while query.isActive and time.monotonic() - last_busy <= idle_seconds:
         time.sleep(_POLL_SECONDS)
         report = query.lastProgress
-        batch = None if report is None else report.batchId
-        if batch is None or batch != last_batch or query.status["isDataAvailable"]:
-            last_batch, last_busy = batch, time.monotonic()
+        offset = report and report.sources[0].endOffset
+        if report is None or offset != last_offset or query.status["isDataAvailable"]:
+            last_offset, last_busy = offset, time.monotonic()
     # Finishes a batch that began just now, and raises the error of a stream that failed.
     query.processAllAvailable()

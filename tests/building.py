@@ -1,4 +1,4 @@
-"""Small input tables. Every host, flow and damaged byte in the tests is made up for them."""
+"""Small input tables and failures. Every host, flow and damaged byte is made up for the tests."""
 
 import json
 from datetime import datetime, timedelta, timezone
@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from flowlake.datasets import CIC, UNSW
+from flowlake.sources.location import Location
 
 START = datetime(2024, 1, 1, tzinfo=timezone.utc)
 START_MS = int(START.timestamp() * 1000)
@@ -107,3 +108,17 @@ def deliver(log, *messages):
     file = Path(log.create().path, f"arrival-{next(_offsets)}.parquet")
     pq.write_table(arrow_table("topic_messages", messages), file)
     return log
+
+
+def fail_move(monkeypatch, number, within):
+    """Make the ``number``-th move to a path that contains ``within`` fail."""
+    move, moves = Location.move_to, []
+
+    def fail_once(source, target):
+        if within in target.path:
+            moves.append(target)
+            if len(moves) == number:
+                raise OSError("power cut")
+        move(source, target)
+
+    monkeypatch.setattr(Location, "move_to", fail_once)

@@ -63,13 +63,24 @@ def test_replay_land_compact_and_reload(spark, lake, manifest, tmp_path):
     assert tuples_of(tidy.read_raw()[UNSW], "sbytes") == [("7",)]
 
 
-def test_a_fifth_of_one_send_is_held_out(spark, lake, manifest, tmp_path):
+def test_a_fifth_of_one_send_is_held_out_and_all_is_scored(spark, lake, manifest, tmp_path):
     Path(tmp_path, "tap.csv").write_text("sbytes,Label\n" + "10,0\n9000,1\n" * 500)
     main(["ingest", lake.root, "--manifest", manifest])
     saved = str(tmp_path / "scores")
     main(["query", lake.root, "train_intrusion_detector", "--out", lake.root, "--save", saved])
     assert spark.read.parquet(saved).count() == pytest.approx(200, abs=70)
 
+    main(["score", lake.root])
+    scores = spark.read.parquet(lake.feed("scores_of_intrusion_detector").path)
+    assert tuples_of(scores.where("alert"), "binary_label") == [(1,)] * 500
+
+
+def test_a_feed_follows_what_was_published(spark, lake, manifest):
+    main(["publish", lake.root, "--manifest", manifest])
+    main(["stream", lake.root, "unified_flows"])
+    flows = spark.read.parquet(lake.feed("unified_flows").path)
+    assert tuples_of(flows, "fwd_bytes") == [(0,), (10,), (10,), (99,)]
+
 
 def test_a_mistyped_lake_is_refused_and_not_created(lake):
     with pytest.raises(SystemExit, match="no raw tables"):

@@ -1,4 +1,4 @@
-"""Splitting CSV lines, compared with Python's reader."""
+"""Splitting CSV lines, compared with Python's reader. The broken lines are made up for it."""
 
 import csv
 from itertools import product

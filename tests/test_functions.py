@@ -1,4 +1,4 @@
-"""Numbers, times, text, fingerprints and draws."""
+"""Numbers, times, text, fingerprints and draws. The damaged values are made up for the tests."""
 
 import math
 import sys

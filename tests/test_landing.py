@@ -8,9 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from flowlake.datasets import CIC, UNSW
-from flowlake.sources.location import Location
 from flowlake.streaming.landing import land_topics
-from tests.building import cic, deliver, message, unsw
+from tests.building import cic, deliver, fail_move, message, unsw
 from tests.comparing import rows_of, tuples_of
 
 
@@ -76,16 +75,7 @@ def test_mostly_null_batches_are_flagged_but_written(lake, caplog, n_absent, war
 
 @pytest.mark.parametrize("failing_move", [1, 2, 4])
 def test_a_crash_in_mid_batch_neither_loses_nor_repeats_rows(lake, monkeypatch, failing_move):
-    move, moves = Location.move_to, []
-
-    def fail_once(source, target):
-        if "/raw/" in target.path:
-            moves.append(target)
-            if len(moves) == failing_move:
-                raise OSError("power cut")
-        move(source, target)
-
-    monkeypatch.setattr(Location, "move_to", fail_once)
+    fail_move(monkeypatch, failing_move, "/raw/")
     deliver(lake.topics, *numbered(range(20)))
     with pytest.raises(StreamingQueryException, match="power cut"):
         land_topics(lake.topics, lake, rows_per_file=2)

@@ -12,9 +12,17 @@ from flowlake.plans.maintenance import backfill, compact, copy_raw, reload_drop
 from flowlake.queries.cross_checks import expand
 from flowlake.queries.lake import compact_lake_by_source_file
 from flowlake.sources.lake import Lake
-from flowlake.sources.location import Location
 from flowlake.sources.tables import Tables
-from tests.building import arrow_table, cic, csv_tables, message, raw_tables, unsw, write_tables
+from tests.building import (
+    arrow_table,
+    cic,
+    csv_tables,
+    fail_move,
+    message,
+    raw_tables,
+    unsw,
+    write_tables,
+)
 from tests.comparing import assert_same_rows, rows_of, run_sql, tuples_of
 
 
@@ -22,20 +30,6 @@ def messages_of(spark, *rows):
     return spark.createDataFrame(arrow_table("topic_messages", map(message, rows)))
 
 
-def fail_move(monkeypatch, number, within):
-    """Make the ``number``-th move to a path that contains ``within`` fail."""
-    move, moves = Location.move_to, []
-
-    def fail_once(source, target):
-        if within in target.path:
-            moves.append(target)
-            if len(moves) == number:
-                raise OSError("power cut")
-        move(source, target)
-
-    monkeypatch.setattr(Location, "move_to", fail_once)
-
-
 def test_backfill_adds_each_missing_row_once_and_widens_the_table(spark, lake, monkeypatch):
     copy_raw(raw_tables(spark, [unsw(), unsw()]), lake)
     new, wide = unsw(note="new"), {**unsw(), "VLAN Tag": "7"}

@@ -16,7 +16,7 @@ from pyspark.sql.datasource import (
 
 from flowlake.datasets import CIC, TOPICS
 from flowlake.operators.frames import small_table
-from flowlake.session import default_settings
+from flowlake.session import temporary_settings
 from flowlake.sources.keyed_table import KeyedTable
 from flowlake.sources.lake import overwrite
 from flowlake.sources.message_log import (
@@ -46,10 +46,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         work_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
 
 
-def test_default_settings_yield_to_the_caller_and_leave_no_trace(spark):
+def test_temporary_settings_leave_no_trace_and_only_defaults_yield(spark):
     chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
-    with default_settings(spark, {chosen: "3", unset: "3"}):
+    with temporary_settings(spark, defaults={chosen: "3", unset: "3"}, overrides={}):
         assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "3")
+    with temporary_settings(spark, defaults={}, overrides={chosen: "3"}):
+        assert spark.conf.get(chosen) == "3"
     assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == ("8", None)
 
 

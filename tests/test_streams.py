@@ -33,6 +33,19 @@ def test_totals_survive_a_crash_after_they_were_stored(lake, monkeypatch):
     assert tuples_of(totals) == [("cic-raw", 2, 1, 3), ("unsw-raw", 2, 1, 2)]
 
 
+@pytest.mark.parametrize("job", [monitors.track_topic_totals, feeds.feed_dead_letters])
+def test_a_table_is_not_continued_without_its_progress(lake, job):
+    run(job, lake, message(None))
+    with pytest.raises(FileNotFoundError, match="no progress"):
+        job(lake.topics, lake.feed("test"), lake.progress("elsewhere"))
+
+
+def test_a_monitor_keeps_few_state_stores_on_a_large_cluster(lake, configure):
+    configure({"spark.sql.shuffle.partitions": "500"})
+    run(monitors.track_topic_totals, lake, message(None))
+    assert len(list(Path(lake.progress("test").path).glob("state/0/[0-9]*"))) == 4
+
+
 def test_a_late_row_updates_its_own_minute(lake):
     job = monitors.track_attack_rate
     on_time = message(unsw(_ingest_ts=START_MS), at=60)
