@@ -93,23 +93,30 @@ def _link_to_lowest(links: DataFrame) -> DataFrame:
 def _extend_routes(edges: DataFrame, n_edges: int) -> DataFrame:
     """One Bellman-Ford pass: give each edge the best known ``route`` to its end through it.
 
-    A host with a single predecessor can be reached only through that one, so its outgoing edges
-    are made to start there, with their lengths added up.
+    If a shortest route can have come to an edge in only one way, the edge is made to start where
+    that way starts, with the lengths added up. That holds where its source has a single
+    predecessor, not counting the edge's own end.
     """
-    length, best = F.col("length"), F.col("best")
-    single_predecessor = F.min("src") == F.max("src")
+    way_in = F.struct("src", "length")
     hosts = edges.groupBy("dst").agg(
         F.min("route").alias("best"),
-        F.when(single_predecessor, F.min("src")).alias("predecessor"),
-        F.when(single_predecessor, F.min(length)).alias("lead_in"),
+        F.min(way_in).alias("first"),
+        F.max(way_in).alias("last"),
+        (F.count("*") == 2).alias("two_ways"),
+    )
+    length, best, first, last = map(F.col, ("length", "best", "first", "last"))
+    only_way = (
+        F.when(first["src"] == last["src"], first)
+        .when(F.col("two_ways") & (last["src"] == F.col("dst")), first)
+        .when(F.col("two_ways") & (first["src"] == F.col("dst")), last)
     )
     extended = F.struct((best["hops"] + length).alias("hops"), best["origin"].alias("origin"))
     route = F.least("route", F.when(best.isNotNull(), extended))
     return attach(edges, hosts.withColumnRenamed("dst", "src"), ["src"]).select(
-        F.coalesce("predecessor", "src").alias("src"),
+        F.coalesce(only_way["src"], F.col("src")).alias("src"),
         "dst",
         # No shortest route is longer; in a cycle, lengths would double until they overflow.
-        F.least(length + F.zeroifnull("lead_in"), F.lit(n_edges + 1)).alias("length"),
+        F.least(length + F.zeroifnull(only_way["length"]), F.lit(n_edges + 1)).alias("length"),
         route.alias("route"),
         (~route.eqNullSafe(F.col("route"))).alias("changed"),
     )

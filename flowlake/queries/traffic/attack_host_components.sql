@@ -1,11 +1,17 @@
+-- Every host keeps taking the lowest name that a neighbour holds.
 WITH RECURSIVE links AS (
     SELECT DISTINCT unnest([host, destination]) AS a, unnest([destination, host]) AS b
     FROM unified_flows
     WHERE binary_label = 1 AND host IS NOT NULL AND destination IS NOT NULL
-), reached(host, start) AS (
-    SELECT a, a FROM links GROUP BY a HAVING a <= min(b)
-    UNION
-    SELECT b, start FROM reached JOIN links ON a = host
+), named(host, component) USING KEY (host) AS (
+    SELECT DISTINCT a, a FROM links
+    UNION ALL
+    SELECT b, min(offer.component)
+    FROM named offer
+    JOIN links ON a = offer.host
+    JOIN recurring.named held ON b = held.host
+    WHERE offer.component < held.component
+    GROUP BY b
 )
 SELECT host, component, count(*) OVER (PARTITION BY component) AS n_hosts
-FROM (SELECT host, min(start) AS component FROM reached GROUP BY host)
+FROM named

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -13,6 +14,7 @@ from flowlake.functions.json_objects import lake_name
 from flowlake.functions.names import quoted
 from flowlake.functions.text import folder_name
 from flowlake.operators.frames import small_table
+from flowlake.session import concurrently
 from flowlake.sources.location import Location
 from flowlake.sources.message_log import FolderLog
 from flowlake.sources.scratch import work_folder
@@ -25,6 +27,9 @@ LINEAGE_SCHEMA = "_dataset string, _source_file string, _ingest_ts bigint"
 # stays in the data, because folder names can't carry every text unchanged.
 SOURCE_FOLDER = "source file"
 
+# A large cluster writes tens of thousands of files in one load, and each move waits for the network.
+_MOVES_PER_THREAD = 100
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -163,8 +168,13 @@ def append_once(
     load = table / "_loads" / load_id
     load.write_once(writer.partitionBy(SOURCE_FOLDER).parquet)
     files = load / f"{SOURCE_FOLDER}=all"
-    for name in files.names():
-        (files / name).move_to(table / name)
+    names = files.names()
+
+    def move(first: int) -> None:
+        for name in names[first : first + _MOVES_PER_THREAD]:
+            (files / name).move_to(table / name)
+
+    concurrently(table.spark, [partial(move, n) for n in range(0, len(names), _MOVES_PER_THREAD)])
 
 
 def overwrite(table: Location, rows: DataFrame) -> DataFrame:

@@ -19,9 +19,24 @@ def shuffled_chain(length):
     return list(pairwise(f"c{n}" for n in random.Random(0).sample(range(length), length)))
 
 
+def many_small_tangles():
+    chance = random.Random(0)
+    return [
+        (f"{graph}-{chance.randrange(8)}", f"{graph}-{chance.randrange(8)}")
+        for graph in range(1500)
+        for _ in range(chance.randrange(6, 15))
+    ]
+
+
+def with_replies(edges):
+    return edges + [(dst, src) for src, dst in edges]
+
+
 GRAPHS = {
     "sparse": tangle(2),
     "dense": tangle(4),
+    "many_small": many_small_tangles(),
+    "long_chain_with_replies": with_replies(shuffled_chain(700)) + [("origin", "c7")],
     "loops_and_cycles": [tuple(pair) for pair in "aa bb bc cd de ec ef xy yz zx zw".split()],
     "ties_by_code_point": [("\U0001f600", "m"), ("\uff5e", "m"), ("m", "n"), ("m", "n")],
     "hub": [("hub", f"s{n}") for n in range(300)] + [("s7", "s8"), ("a", "s9")],

@@ -18,7 +18,7 @@ from flowlake.datasets import CIC, TOPICS
 from flowlake.operators.frames import small_table
 from flowlake.session import temporary_settings
 from flowlake.sources.keyed_table import KeyedTable
-from flowlake.sources.lake import overwrite
+from flowlake.sources.lake import append_once, overwrite
 from flowlake.sources.message_log import (
     MESSAGE_SCHEMA,
     KafkaLog,
@@ -66,6 +66,12 @@ def test_overwriting_keeps_the_old_table_when_it_fails_and_a_copy_when_it_succee
     assert spark.read.parquet(str(kept)).count() == 1
 
 
+def test_a_load_of_many_files_is_appended_whole_and_once(spark, lake):
+    for _ in range(2):
+        append_once(lake.raw(CIC), spark.range(250), "load", rows_per_file=1)
+    assert tuples_of(spark.read.parquet(lake.raw(CIC).path)) == [(n,) for n in range(250)]
+
+
 def test_raw_files_with_csv_names_and_differing_columns_are_read_together(lake):
     folder = Path(lake.raw(CIC).path)
     folder.mkdir(parents=True)
