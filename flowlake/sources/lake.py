@@ -27,7 +27,7 @@ LINEAGE_SCHEMA = "_dataset string, _source_file string, _ingest_ts bigint"
 # stays in the data, because folder names can't carry every text unchanged.
 SOURCE_FOLDER = "source file"
 
-# A large cluster writes tens of thousands of files in one load, and each move waits for the network.
+# A large cluster writes tens of thousands of files in one load, and each move is a remote call.
 _MOVES_PER_THREAD = 100
 
 
