@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Row, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,7 @@ BROADCAST_LIMIT_BYTES = 32 * 2**20
 MAX_COLUMNS = 10_000
 
 _TASK_SHARES = 500
+_SALTS = 4096
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -82,9 +83,7 @@ def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
 
     Spark's own estimate rests on compressed sizes, which say little about repetitive text.
     """
-    row_bytes = F.octet_length(F.to_json(F.struct("*")))
-    size = frame.select(F.sum(row_bytes)).first()[0] or 0
-    return frame.hint("broadcast" if size <= limit_bytes else "merge")
+    return frame.hint("broadcast" if _measured_bytes(frame) <= limit_bytes else "merge")
 
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -96,3 +95,32 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFram
     aliases = {key: f"_summary_{key}" for key in keys}
     same_key = reduce(operator.and_, (F.col(k).eqNullSafe(F.col(a)) for k, a in aliases.items()))
     return rows.join(summary.withColumnsRenamed(aliases), same_key, "left").drop(*aliases.values())
+
+
+def attach_salted(rows: DataFrame, summary: DataFrame, key: str, salt: Column | str) -> DataFrame:
+    """Left-join ``summary``, which has few rows per ``key``, without sending a key to one task.
+
+    The rows of a key are dealt out by ``salt``, any value that differs among them. A summary row
+    is copied only to the shares that its key really occupies, so ordinary keys cost little.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(salt), F.lit(_SALTS)))
+    shares = salted.groupBy(key).agg(F.collect_set("_salt").alias("_salt"))
+    copies = summary.join(shares, key).withColumn("_salt", F.explode("_salt"))
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    salt: Column | str,
+    limit_bytes: int = BROADCAST_LIMIT_BYTES,
+) -> DataFrame:
+    """As ``attach_salted``, but a ``table`` that is measured to be small is broadcast instead."""
+    if _measured_bytes(table) <= limit_bytes:
+        return rows.join(F.broadcast(table), key, "left")
+    return attach_salted(rows, table, key, salt)
+
+
+def _measured_bytes(frame: DataFrame) -> int:
+    return frame.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

@@ -12,12 +12,21 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlake.operators.frames import attach
-from flowlake.sources.scratch import materialize
+from flowlake.operators.frames import attach, attach_salted
+from flowlake.sources.scratch import ScratchTable, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each host with the lowest host of its component, and the component's size.
+    """Each host with the lowest host of its component, and the component's size."""
+    members = lowest_reachable(edges)
+    sizes = members.groupBy("component").agg(F.count("*").alias("n_hosts"))
+    return attach_salted(members, sizes, "component", "node").select(
+        F.col("node").alias("host"), "component", "n_hosts"
+    )
+
+
+def lowest_reachable(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with the lowest node of its ``component``.
 
     Direction is ignored. This is the alternation of large-star and small-star steps from Kiveris
     et al., "Connected Components in MapReduce and Beyond" (2014).
@@ -27,14 +36,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     is_loop = F.col("high") == F.col("low")
     stars = _until_unchanged(links.where(~is_loop), _link_to_lowest)
-    members = (
+    return (
         stars.unionByName(links.where(is_loop))
-        .select(F.explode(F.array("high", "low")).alias("host"), "low")
-        .groupBy("host")
+        .select(F.explode(F.array("high", "low")).alias("node"), "low")
+        .groupBy("node")
         .agg(F.min("low").alias("component"))
     )
-    sizes = members.groupBy("component").agg(F.count("*").alias("n_hosts"))
-    return attach(members, sizes, ["component"])
 
 
 def hops_from_origins(edges: DataFrame) -> DataFrame:
@@ -60,11 +67,11 @@ def hops_from_origins(edges: DataFrame) -> DataFrame:
 
 
 def _until_unchanged(edges: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    while True:
-        stepped = materialize(step(edges))
-        edges = stepped.drop("changed")
-        if stepped.where("changed").isEmpty():
-            return edges
+    table = ScratchTable(step(edges))
+    while not table.rows.where("changed").isEmpty():
+        previous, table = table, ScratchTable(step(table.rows.drop("changed")))
+        previous.drop()
+    return table.rows.drop("changed")
 
 
 def _link_to_lowest(links: DataFrame) -> DataFrame:
@@ -74,12 +81,12 @@ def _link_to_lowest(links: DataFrame) -> DataFrame:
         return among.groupBy(high.alias(key)).agg(F.min(low).alias("lowest"))
 
     # Large star: a link's lower end moves on to that host's own lowest neighbour.
-    lowered = attach(links, lowest_neighbours(links, "low"), ["low"]).select(
+    lowered = attach_salted(links, lowest_neighbours(links, "low"), "low", high).select(
         high, F.coalesce(lowest, low).alias("low"), lowest.isNotNull().alias("changed")
     )
     # Small star: a host keeps only its lowest neighbour, and links the others to that one.
     return (
-        attach(lowered, lowest_neighbours(lowered, "high"), ["high"])
+        attach_salted(lowered, lowest_neighbours(lowered, "high"), "high", low)
         .select(
             F.when(low == lowest, high).otherwise(low).alias("high"),
             lowest.alias("low"),

@@ -117,13 +117,6 @@ class Location:
             self.move_to(kept / f"{self._hadoop_path.getName()}-{run_name()}")
         attempt.move_to(self)
 
-    def new_temporary_folder(self, prefix: str) -> Location:
-        """Create a fresh subfolder that is removed when the application ends."""
-        folder = self / f"{prefix}-{run_name()}"
-        folder.make_folder()
-        folder._file_system.deleteOnExit(folder._hadoop_path)
-        return folder
-
     def _attempt(self, write: Callable[[str], None]) -> Location:
         attempt = self.parent / f"_attempt-{run_name()}"
         write(attempt.path)
@@ -136,3 +129,18 @@ class Location:
     @cached_property
     def _file_system(self) -> JavaObject:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class TemporaryFolder:
+    """A fresh subfolder of ``parent`` that is removed on request or when the application ends."""
+
+    def __init__(self, parent: Location, prefix: str) -> None:
+        self.location = parent / f"{prefix}-{run_name()}"
+        self.location.make_folder()
+        self._file_system, self._made = self.location._file_system, self.location._hadoop_path
+        self._file_system.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Remove the folder that this object made, with all that was put into it."""
+        self._file_system.delete(self._made, True)
+        self._file_system.cancelDeleteOnExit(self._made)

@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from flowlake.sources.location import Location, run_name
+from flowlake.sources.location import Location, TemporaryFolder, run_name
 
 _SMALL_PIECES = {"parquet.block.size": 4 * 2**20, "maxRecordsPerFile": 250_000}
 
@@ -26,16 +26,27 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return (_shared_folder(spark) / f"{purpose}-{run_name()}").path
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into a Parquet table that lasts until the application ends.
+class ScratchTable:
+    """``frame``, computed once into a Parquet table of its own and offered as ``rows``.
 
     Unlike a cache it survives the loss of executors. Unlike ``checkpoint()`` it is computed only
     once, and later steps read just the columns that they use.
     """
-    spark = frame.sparkSession
-    table = _shared_folder(spark).new_temporary_folder("stage")
-    splittable(frame).mode("append").parquet(table.path)
-    return spark.read.schema(frame.schema).parquet(table.pattern)
+
+    def __init__(self, frame: DataFrame) -> None:
+        spark = frame.sparkSession
+        self._folder = TemporaryFolder(_shared_folder(spark), "stage")
+        splittable(frame).mode("append").parquet(self._folder.location.path)
+        self.rows = spark.read.schema(frame.schema).parquet(self._folder.location.pattern)
+
+    def drop(self) -> None:
+        """Free the table's space now, instead of when the application ends."""
+        self._folder.remove()
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """The rows of a ``ScratchTable`` that lasts until the application ends."""
+    return ScratchTable(frame).rows
 
 
 def _shared_folder(spark: SparkSession) -> Location:
@@ -46,5 +57,5 @@ def _shared_folder(spark: SparkSession) -> Location:
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     local = Location(spark, f"file:{Path(tempfile.gettempdir()).as_posix()}")
-    context.setCheckpointDir(local.new_temporary_folder("flowlake").path)
+    context.setCheckpointDir(TemporaryFolder(local, "flowlake").location.path)
     return Location(spark, context.getCheckpointDir())
