@@ -138,7 +138,7 @@ def _spellings(counts: DataFrame, terms: set[str]) -> DataFrame:
 def _weigh(
     spellings: DataFrame, seeds: Sequence[str], base_rate: float, min_surprise: float
 ) -> dict[str, list[float]]:
-    """The accepted terms, each with how far its spellings beat ``base_rate``, by their edits."""
+    """The accepted terms, with the lead of toxic over clean uses of their spellings, by edits."""
     toxic, clean = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
     radius = F.explode(F.sequence("edits", F.lit(len(_EXPECTED_PRECISION) - 1))).alias("radius")
     proven = (
@@ -147,16 +147,18 @@ def _weigh(
         .agg(toxic, clean)
         .where(_is_precise() & (_surprise(base_rate) >= min_surprise))
     )
-    by_edits = spellings.groupBy("term", "edits").agg(toxic, clean).collect()
+    terms = sorted({*seeds, *(row.term for row in proven.collect())})
+    # A neighbour that is a term itself says nothing about how safe the misspellings are.
+    own = spellings.where((F.col("edits") == 0) | ~F.col("word").isin(terms))
+    by_edits = own.groupBy("term", "edits").agg(toxic, clean).collect()
     seen = {(row.term, row.edits): (row.toxic, row.clean) for row in by_edits}
 
     def weight(term: str, edits: int) -> float:
         n_toxic, n_clean = seen.get((term, edits), (0, 0))
         expected = _EXPECTED_IN * _EXPECTED_PRECISION[edits]
         precision = (n_toxic + expected) / (n_toxic + n_clean + _EXPECTED_IN)
-        return max(precision - base_rate, 0) / (1 - base_rate)
+        return max(2 * precision - 1, 0.0)
 
-    terms = sorted({*seeds, *(row.term for row in proven.collect())})
     return {term: [weight(term, edits) for edits in range(max_edits(term) + 1)] for term in terms}
 
 
