@@ -15,7 +15,9 @@ from flowlake.models.detector import Detector
 from flowlake.operators import audits
 from flowlake.operators.duplicates import distinct_payloads
 from flowlake.operators.sampling import ATTACK_FRACTION, SEED
-from flowlake.plans import maintenance, preparation, publishing
+from flowlake.plans import maintenance, preparation
+from flowlake.plans.file_checks import check_stored_files
+from flowlake.plans.publishing import Publishing, ingest_drop, publish_drop
 from flowlake.queries.catalog import named_queries
 from flowlake.session import build_session
 from flowlake.sources.csv_drop import CsvDrop, ListedFile, read_drop
@@ -43,7 +45,10 @@ _OPTIONS = {
     "--manifest": dict(required=True, help="CSV file with the columns file_path, dataset, topic"),
     "--kafka": dict(metavar="SERVERS", help="bootstrap servers; default: the lake's own log"),
     "--follow": dict(action="store_const", const=IDLE_SECONDS, help="go on until idle for 60 s"),
-    "--run": dict(default="replay", help="name of the replay; a name that was used resumes it"),
+    "--multiline": dict(action="store_true", help="let quoted fields hold line breaks"),
+    "--run": dict(help="names the progress; use a new name to send the same files again"),
+    "--files-per-send": dict(type=int, default=Publishing.files_per_send, help="most at once"),
+    "--expect": dict(required=True, nargs="+", metavar="DATASET=ROWS", help="rows to find"),
     "--rows-per-step": dict(type=int, default=ROWS_PER_STEP, help="most lines sent in one step"),
     "--pause": dict(type=float, default=0.0, help="seconds between two steps"),
     "--fraction": dict(type=float, default=ATTACK_FRACTION, help="mean copies of an attack flow"),
@@ -59,14 +64,14 @@ _OPTIONS = {
 
 
 def publish(lake: Lake, args: Namespace) -> None:
-    """Send the listed CSV files to their topics."""
-    publishing.publish_drop(_drop(lake, args), _log(lake, args), lake)
+    """Send the listed CSV files to their topics, unless an earlier run did."""
+    publish_drop(_drop(lake, args), _log(lake, args), lake, _publishing(args))
 
 
 def replay(lake: Lake, args: Namespace) -> None:
     """Send the listed CSV files one after another at a bounded pace, or resume doing so."""
     pace = dict(rows_per_step=args.rows_per_step, pause_seconds=args.pause)
-    replay_drop(_drop(lake, args), _log(lake, args), lake, name=args.run, **pace)
+    replay_drop(_drop(lake, args), _log(lake, args), lake, name=args.run or "replay", **pace)
 
 
 def land(lake: Lake, args: Namespace) -> None:
@@ -89,8 +94,8 @@ def score(lake: Lake, args: Namespace) -> None:
 
 
 def ingest(lake: Lake, args: Namespace) -> None:
-    """Publish and land."""
-    publishing.ingest_drop(_drop(lake, args), lake, _log(lake, args))
+    """Publish and land, or resume doing so."""
+    ingest_drop(_drop(lake, args), lake, _log(lake, args), _publishing(args))
 
 
 def prepare(lake: Lake, args: Namespace) -> None:
@@ -117,11 +122,16 @@ def verify(lake: Lake, args: Namespace) -> int:
 
 def audit(lake: Lake, args: Namespace) -> int:
     """Show the lake's size and compare its rows with those sent; fail if they differ."""
-    raw, files = lake.read_raw(), lake.list_files()
-    sent = lake.spark.read.parquet(lake.publish_log.pattern)
+    raw, files, sent = lake.read_raw(), lake.list_files(), lake.read_publish_log()
     _show(audits.folder_usage(files).where("size(split(folder, '/')) <= 3").orderBy("folder"))
     _show(audits.reconcile_files(raw, sent).where("status != 'complete'"))
-    return _check(audits.audit_datasets(raw, files, sent, raw_folder="/raw"), "NOT ok")
+    return _check(audits.audit_datasets(raw, files, sent, "/raw", any_depth=True), "NOT ok")
+
+
+def check(lake: Lake, args: Namespace) -> int:
+    """Open every raw file; fail if one is unreadable or the rows are not those expected."""
+    expected = {name: int(rows) for name, rows in (entry.split("=") for entry in args.expect)}
+    return _check(check_stored_files(lake, expected), "n_unreadable > 0 OR NOT rows_ok")
 
 
 def backfill(lake: Lake, args: Namespace) -> None:
@@ -135,7 +145,7 @@ def compact(lake: Lake, args: Namespace) -> None:
 
 
 def reload(lake: Lake, args: Namespace) -> None:
-    """Replace the rows of the listed CSV files in a compacted lake."""
+    """Replace the rows of the listed CSV files."""
     maintenance.reload_drop(_drop(lake, args), lake)
 
 
@@ -150,20 +160,25 @@ def query(lake: Lake, args: Namespace) -> None:
         _show(result)
 
 
+_READING = ["--manifest", "--multiline"]
+_PUBLISHING = [*_READING, "--kafka", "--run", "--files-per-send"]
+_PREPARING = ["--fraction", "--seed", "--distinct-payloads"]
+
 _COMMANDS: dict[Callable[[Lake, Namespace], int | None], list[str]] = {
-    publish: ["--manifest", "--kafka"],
-    replay: ["--manifest", "--kafka", "--run", "--rows-per-step", "--pause"],
+    publish: _PUBLISHING,
+    replay: [*_READING, "--kafka", "--run", "--rows-per-step", "--pause"],
     land: ["--kafka", "--follow"],
     stream: ["feed", "--kafka", "--follow"],
     score: ["--model", "--kafka", "--follow"],
-    ingest: ["--manifest", "--kafka"],
-    prepare: ["--fraction", "--seed", "--distinct-payloads"],
-    run: ["--manifest", "--kafka", "--fraction", "--seed", "--distinct-payloads"],
+    ingest: _PUBLISHING,
+    prepare: _PREPARING,
+    run: [*_PUBLISHING, *_PREPARING],
     verify: [],
     audit: [],
+    check: ["--expect"],
     backfill: ["--kafka"],
     compact: ["--into"],
-    reload: ["--manifest"],
+    reload: _READING,
     query: ["name", "--out", "--save"],
 }
 
@@ -191,7 +206,11 @@ def _drop(lake: Lake, args: Namespace) -> CsvDrop:
         ListedFile(row["file_path"], row["dataset"], row["topic"], row.get("header") or None)
         for row in entries
     ]
-    return read_drop(lake.spark, files)
+    return read_drop(lake.spark, files, multiline=args.multiline)
+
+
+def _publishing(args: Namespace) -> Publishing:
+    return Publishing(args.run or Publishing.name, args.files_per_send)
 
 
 def _log(lake: Lake, args: Namespace) -> MessageLog:

@@ -12,11 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 
 from flowlake.functions.labels import CodedLabels, LabelRule, NamedLabels
+from flowlake.functions.numbers import to_flag, to_integer, to_number
 from flowlake.functions.times import seconds_from_digits, seconds_from_utc_text
 
 LINEAGE = ("_dataset", "_source_file", "_ingest_ts")
-# Optional further lineage: the path and number of the line that a row came from.
-LINE_ID = "_line_id"
+# Further lineage: the path and number of the line that a row came from, null if its sender did not
+# say. It travels beside a message's value, and no member's lake name has a space.
+LINE_ID = "line id"
 
 # The shared measures, and the features in the order of the feature vector.
 MEASURES = ("flow_duration", "fwd_bytes", "bwd_bytes", "fwd_pkts", "bwd_pkts")
@@ -41,6 +43,7 @@ class Dataset:
         labels: How class and family are read.
         src_ip, dst_ip, dst_port, start: The raw columns of a flow's endpoints and start time.
         read_start: Turns the raw start time into epoch seconds.
+        documented_types: For each raw column that has one, what reads its text as that type.
     """
 
     name: str
@@ -54,6 +57,7 @@ class Dataset:
     dst_port: str
     start: str
     read_start: Callable[[Column], Column]
+    documented_types: Mapping[str, Callable[[Column], Column]]
 
     @property
     def key_fields(self) -> dict[str, str]:
@@ -86,6 +90,11 @@ UNSW = Dataset(
     dst_port="dsport",
     start="stime",
     read_start=seconds_from_digits,
+    documented_types={
+        **dict.fromkeys(("sport", "dsport", "sbytes", "dbytes", "sttl", "dttl"), to_integer),
+        "dur": to_number,
+        "label": to_flag,
+    },
 )
 
 CIC = Dataset(
@@ -106,6 +115,10 @@ CIC = Dataset(
     dst_port="destination_port",
     start="start_time",
     read_start=seconds_from_utc_text,
+    documented_types=dict.fromkeys(
+        ("source_port", "destination_port", "protocol", "flow_duration", "total_fwd_packets"),
+        to_integer,
+    ),
 )
 
 DATASETS = (UNSW, CIC)

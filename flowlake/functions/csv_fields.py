@@ -28,6 +28,16 @@ def count_fields(line: Column) -> Column:
     )
 
 
+def rejection_reason(n_fields: Column, expected: Column) -> Column:
+    """Why a record with that result of ``count_fields`` is malformed; null if it is not."""
+    return (
+        F.when(n_fields == expected, None)
+        .when(n_fields < expected, "too_few_fields")
+        .when(n_fields > expected, "too_many_fields")
+        .otherwise("unclosed_quote")
+    )
+
+
 def split_fields(line: Column) -> Column:
     """The fields of ``line`` with their quoting removed."""
     delimited = F.concat(F.lit(","), line)

@@ -13,15 +13,17 @@ from flowlake.functions.names import quoted
 _MANTISSA_BITS = 53
 
 
-def fingerprint(columns: Iterable[str]) -> Column:
+def fingerprint(columns: Iterable[str], **stand_ins: str) -> Column:
     """Sixteen bytes that stand for a row's values in the named text and integer columns.
 
     Shuffling this in place of some 80 columns is what makes comparing whole rows cheap. It is
     SHA-256 cut to 128 bits: the chance of any collision among 10**12 rows is below 10**-14.
     Nulls equal each other and differ from empty text; the order of ``columns`` doesn't matter.
+    ``stand_ins`` are SQL expressions to use in place of the columns of those names.
     """
+    cells = (stand_ins.get(name) or quoted(name) for name in sorted(columns))
     # Bytes FF and FE never occur in UTF-8, so no value can imitate the separator or a null.
-    values = [f"coalesce(string({quoted(name)}), string(X'FE'))" for name in sorted(columns)]
+    values = [f"coalesce(string({cell}), string(X'FE'))" for cell in cells]
     joined = ", ".join(["string(X'FF')", *values])
     return F.expr(f"unhex(left(sha2(concat_ws({joined}), 256), 32))")
 

@@ -32,7 +32,9 @@ _REMEMBERED_OUTLINES = 1000
 
 _TEXTS = pa.list_(pa.string())
 _FLAT_TYPES = frozenset({str, type(None)})
+_BLANKS = re.compile(r"[ \t\r\n]*")
 _PUNCTUATION = re.compile(r"[ \t\r\n,:]*")
+_CLOSERS = {"{": "}", "[": "]"}
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
 
@@ -74,24 +76,47 @@ def read_values_and_digest(value: Column, names: Sequence[str], *, ignore: str)
     return _read_objects(value, values, _TEXTS, lake_names=True)
 
 
-def read_outline(value: Column, *, lake_names: bool = False) -> Column:
-    """The object as JSON text with ``*`` for every value that is neither null nor empty.
+def read_outline(value: Column) -> Column:
+    """The object's outline: a text that ``outline_fields`` reads as its names and their states.
 
     Millions of messages share a few outlines, so fields can be counted per outline.
     """
-    last_seen: dict[tuple, str] = {}
+    outlines = _Outlines()
+    return _read_objects(value, lambda members: outlines.of(members)[1], pa.string(), False)
 
-    def outline(members: Members) -> str:
-        unfilled = {name: text for name, text in members.items() if not text}
-        shape = (*members, *unfilled.items())
-        known = last_seen.get(shape)
-        if known is None:
-            if len(last_seen) > _REMEMBERED_OUTLINES:
-                last_seen.clear()
-            known = last_seen[shape] = json.dumps(dict.fromkeys(members, "*") | unfilled)
-        return known
 
-    return _read_objects(value, outline, pa.string(), lake_names)
+def read_lake_row(value: Column) -> Column:
+    """All ``values`` of the object, with the ``outline`` that gives their lake names and its id.
+
+    To keep the result small, ``outline`` is null where an earlier row of the task has it.
+    """
+    outlines = _Outlines()
+
+    def row(members: Members) -> tuple:
+        outline_id, outline, is_new = outlines.of(members)
+        return outline_id, outline if is_new else None, list(members.values())
+
+    parts = pa.struct({"outline_id": pa.binary(), "outline": pa.string(), "values": _TEXTS})
+    return _read_objects(value, row, parts, lake_names=True)
+
+
+def outline_fields(outline: Column) -> Column:
+    """An outline as an array of each ``field`` with whether it ``is_null`` or ``is_empty``."""
+
+    def field(entry: Column) -> Column:
+        name = F.replace(F.substr(entry, F.lit(2)), F.lit("%2C"), F.lit(","))
+        return F.struct(
+            F.replace(name, F.lit("%25"), F.lit("%")).alias("field"),
+            entry.startswith("n").alias("is_null"),
+            entry.startswith("e").alias("is_empty"),
+        )
+
+    return F.transform(F.array_remove(F.split(outline, ","), ""), field)
+
+
+def name_array(names: Sequence[str]) -> Column:
+    """``names`` as a literal array, sent to Spark in one piece however many they are."""
+    return outline_fields(F.lit(_write_outline(dict.fromkeys(names))))["field"]
 
 
 def lake_name(name: str) -> str:
@@ -121,6 +146,31 @@ def _read_objects(
     return udf.asNondeterministic()(value)
 
 
+def _write_outline(members: Members) -> str:
+    marks = {None: "n", "": "e"}
+    return ",".join(
+        marks.get(text, "*") + name.replace("%", "%25").replace(",", "%2C")
+        for name, text in members.items()
+    )
+
+
+class _Outlines:
+    def __init__(self) -> None:
+        self._seen: dict[tuple, tuple[bytes, str, bool]] = {}
+
+    def of(self, members: Members) -> tuple[bytes, str, bool]:
+        """The id and the text of an outline, and whether it is new to this task."""
+        shape = (*members, *(member for member in members.items() if not member[1]))
+        if known := self._seen.get(shape):
+            return known
+        if len(self._seen) > _REMEMBERED_OUTLINES:
+            self._seen.clear()
+        outline = _write_outline(members)
+        outline_id = hashlib.sha256(outline.encode()).digest()[:16]
+        self._seen[shape] = outline_id, outline, False
+        return outline_id, outline, True
+
+
 class _ObjectReader:
     def __init__(self, lake_names: bool) -> None:
         self._json = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_refuse)
@@ -135,8 +185,10 @@ class _ObjectReader:
             parsed = self._json.decode(text)
         except UnicodeDecodeError:
             return "bad_utf8", None
-        except (ValueError, RecursionError):
+        except ValueError:
             return "bad_json", None
+        except RecursionError:
+            return self._read_deeply_nested(text)
         if not isinstance(parsed, dict):
             return "not_object", None
         members = self._rename(parsed) if self._lake_names else parsed
@@ -146,6 +198,16 @@ class _ObjectReader:
             return None, members
         return None, self._read_one_by_one(text)
 
+    def _read_deeply_nested(self, text: str) -> tuple[str | None, Members | None]:
+        try:
+            if _skip_blanks(text, self._end_of_value(text, 0)) < len(text):
+                return "bad_json", None
+        except ValueError:
+            return "bad_json", None
+        if not text.startswith("{", _skip_blanks(text, 0)):
+            return "not_object", None
+        return None, self._read_one_by_one(text)
+
     def _rename(self, members: Members) -> Members:
         names = tuple(members)
         renamed = self._renamed.get(names)
@@ -160,13 +222,47 @@ class _ObjectReader:
         while text[at] != "}":
             name, at = self._json.raw_decode(text, at)
             start = _PUNCTUATION.match(text, at).end()
-            value, end = self._json.raw_decode(text, start)
-            if value is not None:
-                value = _encodable(value) if isinstance(value, str) else text[start:end]
+            end = self._end_of_value(text, start)
+            value = text[start:end]
+            if value[0] in '"n':
+                value = self._json.decode(value)
+            value = value and _encodable(value)
             members[_encodable(lake_name(name) if self._lake_names else name)] = value
             at = _PUNCTUATION.match(text, end).end()
         return members
 
+    def _end_of_value(self, text: str, at: int) -> int:
+        """Check the value that starts at ``at`` without recursion, however deeply it is nested."""
+        closers: list[str] = []
+        while True:
+            if closers and closers[-1] == "}":
+                _, at = self._json.raw_decode(text, _after('"', text, at) - 1)
+                at = _after(":", text, at)
+            at = _skip_blanks(text, at)
+            if closer := _CLOSERS.get(text[at : at + 1]):
+                closers.append(closer)
+                at += 1
+                if not text.startswith(closer, _skip_blanks(text, at)):
+                    continue
+            else:
+                _, at = self._json.raw_decode(text, at)
+            while closers and text.startswith(closers[-1], _skip_blanks(text, at)):
+                at = _after(closers.pop(), text, at)
+            if not closers:
+                return at
+            at = _after(",", text, at)
+
+
+def _skip_blanks(text: str, at: int) -> int:
+    return _BLANKS.match(text, at).end()
+
+
+def _after(mark: str, text: str, at: int) -> int:
+    at = _skip_blanks(text, at)
+    if not text.startswith(mark, at):
+        raise ValueError(f"expected {mark} at {at}")
+    return at + 1
+
 
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 _DECIMAL = r"\A\s*+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 _LARGEST = sys.float_info.max
 
+# Multiplying by a power of two changes no digit of a value.
+SCALES = (2.0**600, 1.0, 2.0**-600)
+
 
 def to_number(text: Column) -> Column:
     """``text`` as a double; null unless it is a decimal number that a double can hold."""
@@ -18,6 +21,16 @@ def to_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL) & (F.abs(number) <= _LARGEST), number)
 
 
+def to_integer(text: Column) -> Column:
+    """``text`` as a bigint; null unless it is up to 18 digits, perhaps with a sign or ``.0``."""
+    return F.regexp_extract(text, r"\A\s*+([+-]?\d{1,18})(?:\.0)?\s*+\z", 1).try_cast("bigint")
+
+
+def to_flag(text: Column) -> Column:
+    """As ``to_integer``, but null unless it is 0 or 1."""
+    return F.when(to_integer(text).isin(0, 1), to_integer(text))
+
+
 def to_measure(text: Column) -> Column:
     """``text`` as a double, with 0 for null, blank, unreadable, NaN and infinite values."""
     # Adding zero turns -0.0 into 0.0.
@@ -59,6 +72,12 @@ def log_scale(value: Column) -> Column:
     return F.log1p(F.least(F.greatest(value, F.lit(0.0)), F.lit(_LARGEST)))
 
 
+def safe_scale(magnitude: Column) -> Column:
+    """Which of the ``SCALES`` lets values up to ``magnitude`` be squared and summed."""
+    up, same, down = SCALES
+    return F.when(magnitude > 2.0**300, down).when(magnitude < 2.0**-300, up).otherwise(same)
+
+
 def binary_magnitude(value: Column) -> Column:
     """The ``b`` for which ``2**b <= value < 2**(b + 1)``; null unless positive and finite."""
     # The logarithm is inexact next to a power of two, so the nearest power is compared exactly.

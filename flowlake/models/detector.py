@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flowlake.datasets import FEATURES
 from flowlake.models.forest import Forest
-from flowlake.models.inputs import as_label, count_cells, grid_vector
+from flowlake.models.inputs import as_label, count_cells, feature_vector
 from flowlake.sources.location import Location
 
 logger = logging.getLogger(__name__)
@@ -29,7 +29,7 @@ class Detector:
     @classmethod
     def train(cls, flows: DataFrame, forest: Forest = Forest()) -> Detector:
         """Learn ``binary_label`` from all ``flows``, which are read once."""
-        return cls.train_on_cells(count_cells(flows, ["binary_label"]), forest)
+        return cls.train_on_cells(count_cells(flows, ["binary_label"], grid=forest.grid), forest)
 
     @classmethod
     def train_on_cells(cls, cells: DataFrame, forest: Forest) -> Detector:
@@ -57,7 +57,7 @@ class Detector:
         """Add ``score``, which rises with the chance of an attack. Works on streams too."""
         if not self.is_trained:
             return flows.withColumn("score", F.lit(0.0))
-        scored = self.model.transform(flows.select("*", grid_vector()))
+        scored = self.model.transform(flows.select("*", feature_vector()))
         return scored.select(*flows.columns, vector_to_array("probability")[1].alias("score"))
 
     def importances(self) -> dict[str, float]:

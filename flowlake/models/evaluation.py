@@ -9,14 +9,16 @@ from itertools import chain, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlake.datasets import CIC, FEATURES, UNSW, Dataset
-from flowlake.functions.hashing import uniform_draw
+from flowlake.datasets import CIC, FEATURES, UNSW, Dataset, RawTables, payload_columns
+from flowlake.functions.hashing import fingerprint, uniform_draw
 from flowlake.functions.labels import family_key, is_attack
 from flowlake.models.detector import ALERT_THRESHOLD, Detector
 from flowlake.models.forest import Forest
 from flowlake.models.inputs import count_cells
-from flowlake.operators.frames import small_table, stack
-from flowlake.operators.sampling import SEED, is_held_out, rebalance, with_copies
+from flowlake.operators.cleaning import binary_label
+from flowlake.operators.duplicates import FLOW_KEY, first_send, flow_key
+from flowlake.operators.frames import small_table, stack, with_text_columns
+from flowlake.operators.sampling import SEED, is_held_out, rebalance, with_copies, with_hold_out
 from flowlake.session import concurrently
 
 FRACTIONS = (1.0, 1.5, 3.0)
@@ -28,6 +30,39 @@ def train_with_hold_out(flows: DataFrame) -> Detector:
     return Detector.train(rebalance(flows.where(~is_held_out())))
 
 
+def count_leaked(raw: RawTables) -> DataFrame:
+    """Per source and class: the held-out flows, and those that share a training flow's payload.
+
+    Only fingerprints are shuffled, and the copies of a payload are combined before each shuffle.
+    """
+
+    def keys(dataset: Dataset) -> DataFrame:
+        rows = with_text_columns(raw[dataset], dataset.labels.columns)
+        return rows.select(
+            F.lit(dataset.tag).alias("source_dataset"),
+            binary_label(dataset).alias("binary_label"),
+            fingerprint(payload_columns(rows)).alias("payload"),
+            flow_key(rows.columns),
+            "_ingest_ts",
+        )
+
+    group = ["source_dataset", "binary_label"]
+    n_leaked = F.sum(F.when(F.col("is_learnt"), F.col("n_held_out")).otherwise(0))
+    copies = stack(map(keys, raw)).groupBy(*group, "payload", FLOW_KEY)
+    return (
+        with_hold_out(copies.agg(first_send()))
+        .groupBy(*group, "payload")
+        .agg(
+            F.count_if(is_held_out()).alias("n_held_out"),
+            F.bool_or(~is_held_out()).alias("is_learnt"),
+        )
+        .where(F.col("n_held_out") > 0)
+        .groupBy(*group)
+        .agg(F.sum("n_held_out").alias("n_held_out"), n_leaked.alias("n_leaked"))
+        .withColumn("leaked_share", F.col("n_leaked") / F.col("n_held_out"))
+    )
+
+
 def is_alert() -> Column:
     """Whether a scored flow is reported as an attack."""
     return F.col("score") >= ALERT_THRESHOLD

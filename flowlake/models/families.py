@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 
 from flowlake.functions.labels import NORMAL, family_key, is_attack
 from flowlake.models.forest import Forest
-from flowlake.models.inputs import as_label, count_cells, grid_vector
+from flowlake.models.inputs import as_label, count_cells, feature_vector
 from flowlake.sources.location import Location
 
-MAX_FAMILIES = 10_000
-
 
 def named_attacks(flows: DataFrame) -> DataFrame:
     """The attack flows that have a family, with its ``family_key``."""
@@ -30,17 +28,22 @@ class FamilyClassifier:
     model: PipelineModel
 
     @classmethod
-    def train(cls, attacks: DataFrame, forest: Forest = Forest()) -> FamilyClassifier:
-        """Learn ``family_key`` from all ``attacks``, which are read once."""
-        cells = count_cells(attacks, ["family_key"])
-        keys = cells.select("family_key").distinct().orderBy("family_key")
-        families = [row.family_key for row in keys.take(MAX_FAMILIES + 1)]
-        if len(families) > MAX_FAMILIES:
-            raise ValueError(f"more than {MAX_FAMILIES} families: the labels are not family names")
+    def train(
+        cls, attacks: DataFrame, forest: Forest = Forest(), n_families: int = 256
+    ) -> FamilyClassifier:
+        """Learn ``family_key`` from ``attacks``, which are read once.
+
+        The fit uses the flows of the ``n_families`` commonest keys, by default one for each leaf of
+        a tree. Junk labels, which grow with the data, cannot swell the model that way.
+        """
+        cells = count_cells(attacks, ["family_key"], grid=forest.grid)
+        sizes = cells.groupBy("family_key").agg(F.sum("n_flows").alias("n_flows"))
+        commonest = sizes.orderBy(F.desc("n_flows"), "family_key").take(n_families)
+        families = sorted(row.family_key for row in commonest)
         if not families:
             return cls(PipelineModel([]))
         family_no = F.array_position(F.lit(families), F.col("family_key")) - 1
-        numbered = cells.withColumn("family_no", family_no)
+        numbered = cells.withColumn("family_no", family_no).where(F.col("family_no") >= 0)
         trees = forest.fit(numbered, as_label("family_no", len(families)))
         naming = IndexToString(inputCol="prediction", outputCol="predicted_key", labels=families)
         return cls(PipelineModel([trees, naming]))
@@ -58,5 +61,5 @@ class FamilyClassifier:
         """Add ``predicted_key``, which is null only if there were no attacks to learn from."""
         if not self.model.stages:
             return flows.withColumn("predicted_key", F.lit(None).cast("string"))
-        named = self.model.transform(flows.select("*", grid_vector()))
+        named = self.model.transform(flows.select("*", feature_vector()))
         return named.select(*flows.columns, "predicted_key")

@@ -7,16 +7,17 @@ from dataclasses import dataclass
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import Column, DataFrame
 
-from flowlake.models.inputs import grid_vector
+from flowlake.models.inputs import feature_vector
 from flowlake.operators.sampling import SEED
 
 
 @dataclass(frozen=True)
 class Forest:
-    """The size of a random forest."""
+    """The size of a random forest, and the ``grid`` of ``count_cells`` if it is to use one."""
 
     n_trees: int = 20
     max_depth: int = 8
+    grid: int | None = None
 
     def fit(self, cells: DataFrame, label: Column) -> RandomForestClassificationModel:
         """Learn ``label`` from the result of ``count_cells``, each cell weighted by ``n_flows``."""
@@ -29,4 +30,4 @@ class Forest:
             bootstrap=False,
             seed=SEED,
         )
-        return forest.fit(cells.select(grid_vector(), label, "n_flows"))
+        return forest.fit(cells.select(feature_vector(), label, "n_flows"))

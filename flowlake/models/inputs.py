@@ -12,11 +12,9 @@ from flowlake.datasets import FEATURES
 from flowlake.functions.numbers import log_scale
 from flowlake.sources.scratch import materialize
 
-# The feature grid is about as fine as the bins into which a forest sorts its input anyway.
-_STEPS_PER_DOUBLING = 2
-# Zero and negative values share the lowest step, whose value is 0; the highest is still finite.
-_LOWEST_STEP = -1100 * _STEPS_PER_DOUBLING
-_HIGHEST_STEP = 1023 * _STEPS_PER_DOUBLING
+# MLlib takes the mean of neighbouring values for a threshold, which must stay finite.
+_LARGEST = 1e300
+_MIN_TASKS, _CELLS_PER_TASK = 8, 1_000_000
 
 
 def log_point() -> Column:
@@ -24,27 +22,27 @@ def log_point() -> Column:
     return F.array(*(log_scale(F.col(name)) for name in FEATURES))
 
 
-def grid_vector() -> Column:
-    """The cell of the logarithmic feature grid that holds a flow, as MLlib's ``features``."""
-    return array_to_vector(F.array(*map(_grid_step, FEATURES))).alias("features")
+def feature_vector() -> Column:
+    """The nine features as MLlib's ``features``."""
+    finite = (F.expr(f"greatest(least({name}, {_LARGEST}D), -{_LARGEST}D)") for name in FEATURES)
+    return array_to_vector(F.array(*finite)).alias("features")
 
 
-def count_cells(flows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Store the ``n_flows`` of each grid cell and value of ``keys``, and further ``aggregates``.
+def count_cells(
+    flows: DataFrame, keys: Sequence[str], *aggregates: Column, grid: int | None = None
+) -> DataFrame:
+    """Store the ``n_flows`` of each cell and value of ``keys``, and further ``aggregates``.
 
-    A cell's row has the features of its centre, so it can be scored like a flow. Traffic is
-    repetitive and fills far fewer cells than it has flows: a model that learns from these counts
-    uses every flow, yet its many passes never read the flows again.
+    A cell holds the flows with equal features, so a model that learns from these counts loses
+    nothing. With ``grid``, positive features are first rounded to so many steps per doubling, and
+    the others to 0. That bounds the cells however many flows there are, at the cost of detail.
     """
-    centre = {name: F.pow(2.0, F.col(name) / _STEPS_PER_DOUBLING) for name in FEATURES}
-    cells = materialize(
-        flows.groupBy(*keys, *(_grid_step(name).alias(name) for name in FEATURES))
-        .agg(F.count("*").alias("n_flows"), *aggregates)
-        .withColumns(centre)
-    )
+    features = [_rounded(name, grid) if grid else name for name in FEATURES]
+    counts = flows.groupBy(*keys, *features).agg(F.count("*").alias("n_flows"), *aggregates)
+    cells = materialize(counts)
     # MLlib samples by position, so only a fixed layout makes equal flows give an equal model.
-    cores = flows.sparkSession.sparkContext.defaultParallelism
-    return cells.repartition(cores, *FEATURES).sortWithinPartitions(*FEATURES, *keys)
+    n_tasks = max(cells.count() // _CELLS_PER_TASK, _MIN_TASKS)
+    return cells.repartition(n_tasks, *FEATURES).sortWithinPartitions(*FEATURES, *keys)
 
 
 def as_label(class_no: str, n_classes: int) -> Column:
@@ -53,6 +51,6 @@ def as_label(class_no: str, n_classes: int) -> Column:
     return F.col(class_no).cast("double").alias("label", metadata=classes)
 
 
-def _grid_step(name: str) -> Column:
-    step = f"coalesce(rint(log2({name}) * {_STEPS_PER_DOUBLING}), {_LOWEST_STEP})"
-    return F.expr(f"least({step}, {_HIGHEST_STEP})")
+def _rounded(name: str, steps_per_doubling: int) -> Column:
+    step = F.rint(F.log2(name) * steps_per_doubling)
+    return F.zeroifnull(F.pow(2.0, step / steps_per_doubling)).alias(name)

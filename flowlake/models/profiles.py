@@ -46,14 +46,17 @@ class TrafficProfiles:
     profiles: Sequence[Profile]
 
     @classmethod
-    def learn(cls, flows: DataFrame, n_profiles: int = 8, n_starts: int = 4) -> TrafficProfiles:
+    def learn(
+        cls, flows: DataFrame, n_profiles: int = 8, n_starts: int = 4, grid: int | None = None
+    ) -> TrafficProfiles:
         """Cluster ``flows``, which is read a few times and should be stored.
 
-        The many passes of k-means run on the cells of the feature grid, and the tightest outcome of
-        ``n_starts`` random starts is kept. Passes over the flows only confirm or finish it.
+        The many passes of k-means run on ``count_cells``, and the tightest outcome of ``n_starts``
+        random starts is kept. Passes over the flows only confirm or finish it.
         """
         points = flows.withColumn("point", log_point())
-        cells = count_cells(points, [], array_to_vector(_per_axis("avg")).alias("features"))
+        mean_point = array_to_vector(_per_axis("avg")).alias("features")
+        cells = count_cells(points, [], mean_point, grid=grid)
         if cells.isEmpty():
             return cls({}, [])
         centres = _best_centres(cells, n_profiles, n_starts)

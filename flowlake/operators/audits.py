@@ -9,31 +9,41 @@ from pyspark.sql import functions as F
 
 from flowlake.datasets import DATASETS, LINEAGE, Dataset, RawTables, payload_columns
 from flowlake.functions.names import quoted
-from flowlake.functions.text import parent_folder
+from flowlake.functions.text import base_name, parent_folder
 from flowlake.operators.duplicates import FLOW_KEY, count_rows, with_flow_key
 from flowlake.operators.frames import small_table, stack, sum_side_by_side, with_text_columns
-from flowlake.operators.messages import with_row_key
+from flowlake.operators.messages import with_lineage, with_row_key
 from flowlake.operators.ordering import find_gaps
 
-RAW_FOLDER = "/data/raw"
+LISTED_ROOT = "/data"
+RAW_FOLDER = f"{LISTED_ROOT}/raw"
 TOLERANCE_PCT = 1
 
 
 def audit_datasets(
-    raw: RawTables, listing: DataFrame, publish_log: DataFrame, raw_folder: str = RAW_FOLDER
+    raw: RawTables,
+    listing: DataFrame,
+    publish_log: DataFrame,
+    raw_folder: str = RAW_FOLDER,
+    *,
+    any_depth: bool = False,
 ) -> DataFrame:
-    """Per dataset: its files, rows and distinct rows, and whether those are the rows sent."""
+    """Per dataset: its files, rows and distinct rows, and whether those are the rows sent.
+
+    Files count if they lie directly in the dataset's folder, or with ``any_depth`` below it.
+    """
+    subfolders = "(?:.*/)?" if any_depth else ""
     names = [dataset.name for dataset in raw]
     datasets = small_table(listing.sparkSession, zip(names), "dataset string")
     files = listing.select(
-        _match_raw_file(raw_folder, r"[^/]*\.parquet[^/]*", 1).alias("dataset"),
+        _match_raw_file(raw_folder, rf"{subfolders}[^/]*\.parquet[^/]*", 1).alias("dataset"),
         F.lit(1).alias("n_files"),
     )
     sent = publish_log.select("dataset", F.col("rows_sent").alias("expected_rows"))
     return (
         sum_side_by_side(["dataset"], datasets, files, count_rows(raw), sent)
         .where(F.col("dataset").isin(names))
-        .withColumn("ok", _is_near(F.col("n_distinct"), F.col("expected_rows")))
+        .withColumn("ok", is_near(F.col("n_distinct"), F.col("expected_rows")))
     )
 
 
@@ -43,7 +53,7 @@ def reconcile_files(raw: RawTables, publish_log: DataFrame) -> DataFrame:
     landed = count_rows(raw, "_source_file").toDF(*file, "rows_landed", "rows_distinct")
     distinct, sent = F.col("rows_distinct"), F.col("rows_sent")
     status = (
-        F.when(_is_near(distinct, sent), "complete")
+        F.when(is_near(distinct, sent), "complete")
         .when(distinct < sent, "short")
         .otherwise("surplus")
     )
@@ -51,6 +61,36 @@ def reconcile_files(raw: RawTables, publish_log: DataFrame) -> DataFrame:
     return totals.withColumn("status", status)
 
 
+def trace_files(
+    manifest: DataFrame, publish_log: DataFrame, messages: DataFrame, raw: RawTables
+) -> DataFrame:
+    """Follow each listed file: its rows in the publish log, in its topic, in the lake, as flows."""
+    file = ["topic", "_source_file"]
+    listed = manifest.select("topic", base_name(F.col("file_path")).alias("_source_file"))
+    logged = publish_log.select("topic", "source_file", "rows_sent").toDF(*file, "rows_logged")
+    landed = [
+        count_rows({dataset: table}, "_source_file")
+        .select(F.lit(dataset.topic), "_source_file", "n_rows", "n_distinct")
+        .toDF(*file, "rows_landed", "n_flows")
+        for dataset, table in raw.items()
+    ]
+    times = {"first_ingest_ts": F.min("_ingest_ts"), "last_ingest_ts": F.max("_ingest_ts")}
+    sent = (
+        with_lineage(messages)
+        .groupBy(*file)
+        .agg(F.count("*").alias("rows_sent"), *(time.alias(name) for name, time in times.items()))
+    )
+    counts = ["rows_logged", "rows_sent", "rows_landed", "n_flows"]
+    return (
+        listed.where(F.col("topic").isin(*(dataset.topic for dataset in raw)))
+        .distinct()
+        .join(sum_side_by_side(file, logged, *landed), file, "left")
+        .join(sent, file, "left")
+        .select(*file, *counts, *times)
+        .fillna(0, counts)
+    )
+
+
 def folder_usage(listing: DataFrame) -> DataFrame:
     """Files, bytes and replicated bytes in and below every folder of a listing."""
     figures = ("n_files", "size_bytes", "replicated_bytes")
@@ -133,12 +173,13 @@ def summarize_rows(raw: RawTables) -> DataFrame:
     return stack(map(summarize, raw))
 
 
+def is_near(found: Column, expected: Column) -> Column:
+    """Whether a count is within ``TOLERANCE_PCT`` of the expected one."""
+    return 100 * F.abs(found - expected).cast("decimal(20)") <= TOLERANCE_PCT * expected
+
+
 def _match_raw_file(raw_folder: str, file_name: str, group: int) -> Column:
     """A group of the path of a file directly in a raw table's folder; group 1 is the dataset."""
     datasets = "|".join(dataset.name for dataset in DATASETS)
     pattern = rf"\A{re.escape(raw_folder)}/({datasets})/{file_name}\z"
     return F.regexp_extract("file_path", pattern, group)
-
-
-def _is_near(found: Column, expected: Column) -> Column:
-    return 100 * F.abs(found - expected).cast("decimal(20)") <= TOLERANCE_PCT * expected

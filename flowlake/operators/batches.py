@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlake.functions.hashing import fingerprint
+from flowlake.functions.json_objects import outline_fields
 from flowlake.operators.frames import attach
-from flowlake.operators.messages import MESSAGE_ID, outline_fields, with_fault, with_outline
+from flowlake.operators.messages import MESSAGE_ID, with_fault, with_outline
 from flowlake.operators.ordering import number_rows
-from flowlake.sources.lake import ROWS_PER_FILE
+from flowlake.sources.load_table import ROWS_PER_FILE
 from flowlake.sources.scratch import materialize
 
 MAX_NULL_PCT = 50
@@ -47,16 +48,21 @@ def check_batches(messages: DataFrame, batch_sizes: Sequence[int]) -> DataFrame:
         .count()
     )
     outlines = good.select("outline_id", "outline").distinct()
-    value, count = F.col("value"), F.col("count")
+    return null_rates(attach(outlines_per_batch, outlines, ["outline_id"]), batch)
+
+
+def null_rates(outlines: DataFrame, batch: Sequence[str]) -> DataFrame:
+    """Check each ``batch``, given the ``count`` of its messages that have each ``outline``."""
+    count, fields = F.col("count"), F.posexplode_outer(outline_fields(F.col("outline")))
+    is_null, is_empty = F.col("member.is_null"), F.col("member.is_empty")
     columns = (
-        attach(outlines_per_batch, outlines, ["outline_id"])
-        .select(*batch, count, F.posexplode_outer(outline_fields()).alias("at", "field", "value"))
-        .groupBy(*batch, "field")
+        outlines.select(*batch, count, fields.alias("at", "member"))
+        .groupBy(*batch, "member.field")
         .agg(
             # Each message is counted under its first field, or under null if it has none.
             F.sum(F.when(F.col("at") > 0, 0).otherwise(count)).alias("n_rows"),
-            F.sum(F.when(value.isNotNull(), count).otherwise(0)).alias("n_not_null"),
-            F.sum(F.when(value != "", count).otherwise(0)).alias("n_not_blank"),
+            F.sum(F.when(~is_null, count).otherwise(0)).alias("n_not_null"),
+            F.sum(F.when(~is_null & ~is_empty, count).otherwise(0)).alias("n_not_blank"),
         )
     )
 

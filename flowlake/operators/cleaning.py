@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flowlake.datasets import DATASETS, FLOW_LABELS, MEASURES, UNIFIED_COLUMNS, Dataset, RawTables
 from flowlake.functions.numbers import rate, to_measure
 from flowlake.functions.text import non_empty
-from flowlake.operators.duplicates import FLOW_KEY, distinct_rows, with_flow_key
+from flowlake.operators.duplicates import FLOW_KEY, distinct_rows, first_send, with_flow_key
 from flowlake.operators.frames import stack, with_text_columns
 from flowlake.operators.sampling import HELD_OUT, with_hold_out
 
@@ -102,5 +102,6 @@ def unified_flows(raw: RawTables, *columns: str) -> DataFrame:
     """
     columns = columns or UNIFIED_COLUMNS
     flows = stack(to_flows(clean_rows(with_flow_key(raw[d]), d), d) for d in raw)
-    shuffled = dict.fromkeys((FLOW_KEY, "source_dataset", *columns))
-    return flows.select(*shuffled).distinct().select(*columns)
+    shared = dict.fromkeys((FLOW_KEY, "source_dataset", *columns))
+    copies = flows.groupBy(*(name for name in shared if name not in ("_ingest_ts", HELD_OUT)))
+    return with_hold_out(copies.agg(first_send())).select(*columns)

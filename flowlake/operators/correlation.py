@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowlake.datasets import FEATURES
 from flowlake.functions.labels import is_attack
+from flowlake.functions.numbers import safe_scale
 
 
 def correlation_matrix(flows: DataFrame, **attack_weights: float) -> DataFrame:
@@ -21,7 +22,7 @@ def correlation_matrix(flows: DataFrame, **attack_weights: float) -> DataFrame:
     # A row without moments keeps all pairs in the result when there are no flows.
     placeholder = flows.sparkSession.range(1, numPartitions=1).select()
     pairs = (
-        _moments_per_class(flows)
+        _scaled_moments(flows)
         .unionByName(placeholder, allowMissingColumns=True)
         .select("*", F.posexplode(names).alias("a", "feature_a"))
         .select("*", F.posexplode(names).alias("b", "feature_b"))
@@ -41,6 +42,19 @@ def correlation_matrix(flows: DataFrame, **attack_weights: float) -> DataFrame:
     )
 
 
+def _scaled_moments(flows: DataFrame) -> DataFrame:
+    """The moments per class. Only features too large or small to square cost a second pass."""
+    moments = flows.sparkSession.createDataFrame(_moments_per_class(flows).toArrow()).coalesce(1)
+
+    def magnitude(feature: int) -> Column:
+        largest = F.max(F.greatest(F.col("highest")[feature], -F.col("lowest")[feature]))
+        return F.nullifzero(largest)
+
+    scales = moments.select(*(safe_scale(magnitude(n)) for n in range(len(FEATURES)))).first()
+    scaled = {name: F.col(name) * scale for name, scale in zip(FEATURES, scales) if scale != 1}
+    return _moments_per_class(flows.withColumns(scaled)) if scaled else moments
+
+
 def _moments_per_class(flows: DataFrame) -> DataFrame:
     """One row per class, with arrays that have an entry for each feature."""
     # A row of the matrix per group keeps the aggregate small enough to be compiled.

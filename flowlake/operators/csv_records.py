@@ -1,8 +1,8 @@
 """Checking the lines of a CSV drop and turning them into messages, lake rows and reports.
 
-Each line is one record. Empty lines are skipped; a line is rejected if it ends inside quotes or
-has another number of fields than its header. Names and values are stripped of white space, and
-of equal names the later wins.
+Each line is one record, unless the drop is ``multiline``. Empty lines are skipped; a record is
+rejected if it ends inside quotes or has another number of fields than its header. Names and values
+are stripped of white space, and of equal names the later wins.
 """
 
 from __future__ import annotations
@@ -15,14 +15,17 @@ from flowlake.functions.csv_fields import (
     count_fields,
     header_names,
     may_be_padded,
+    rejection_reason,
     split_fields,
     stripped_fields,
 )
+from flowlake.functions.json_objects import name_array
 from flowlake.functions.names import as_lake_name, quoted
 from flowlake.functions.text import base_name, decode_utf8, strip
-from flowlake.operators.frames import broadcast_if_small, collect_columns, spread
-from flowlake.operators.ordering import number_rows
-from flowlake.sources.csv_drop import CsvDrop
+from flowlake.operators.frames import broadcast_if_small, spread
+from flowlake.operators.multiline import check_multiline_records
+from flowlake.operators.ordering import number_by_blocks, number_scanned_rows
+from flowlake.sources.csv_drop import SPLIT, CsvDrop
 
 
 def delivered_files(drop: CsvDrop) -> DataFrame:
@@ -35,26 +38,26 @@ def delivered_files(drop: CsvDrop) -> DataFrame:
 
 
 def check_lines(drop: CsvDrop) -> DataFrame:
-    """The non-empty lines of the delivered files, each with a ``reason`` if it is rejected."""
+    """The records of the delivered files, each with a ``reason`` if it is rejected."""
     widths = delivered_files(drop).select("file_path", F.size("names").alias("expected_fields"))
-    found, expected = F.col("n_fields"), F.col("expected_fields")
-    reason = (
-        F.when(found == expected, None)
-        .when(found < expected, "too_few_fields")
-        .when(found > expected, "too_many_fields")
-        .otherwise("unclosed_quote")
-    )
+    # Lines that are in order must stay so; their files came from a list that the caller held.
+    widths = F.broadcast(widths) if SPLIT in drop.lines.columns else broadcast_if_small(widths)
+    lines = drop.lines.join(widths, "file_path")
+    if drop.multiline:
+        return check_multiline_records(lines.drop(SPLIT))
     return (
-        drop.lines.where(F.length("line_bytes") > 0)
-        .join(broadcast_if_small(widths), "file_path")
+        lines.where(F.length("line_bytes") > 0)
         .withColumn("n_fields", count_fields(line_text()))
-        .withColumn("reason", reason)
+        .withColumn("reason", rejection_reason(F.col("n_fields"), F.col("expected_fields")))
     )
 
 
 def number_lines(checked: DataFrame) -> DataFrame:
-    """Add ``position``: for an accepted line, its place from 0 among its file's accepted lines."""
-    return number_rows(checked, ["file_path", "reason"], ["line_no"], "position")
+    """The accepted records, each with its ``position`` from 0 among those of its file."""
+    accepted = checked.where(is_accepted())
+    if SPLIT in accepted.columns:
+        return number_scanned_rows(accepted, "file_path", SPLIT, "position")
+    return number_by_blocks(accepted, "file_path", "line_no", "position")
 
 
 def is_accepted() -> Column:
@@ -67,54 +70,57 @@ def line_text() -> Column:
     return decode_utf8(F.col("line_bytes"))
 
 
-def to_payloads(numbered: DataFrame, drop: CsvDrop) -> DataFrame:
-    """Each accepted line with its topic, ``msg_key`` and its fields as the JSON ``payload``."""
+def with_payload(checked: DataFrame, drop: CsvDrop) -> DataFrame:
+    """Add each record's manifest entry and, if it is accepted, its fields as a ``payload`` map."""
     layouts = delivered_files(drop).withColumn("kept", _last_of_each_name(F.col("names")))
     layouts = layouts.withColumn("names", _elements_at("names", "kept"))
     has_repeated_names = F.size("kept") < F.size("fields")
     values = F.when(has_repeated_names, _elements_at("fields", "kept")).otherwise(F.col("fields"))
-    return _accepted_fields(numbered, layouts).select(
+    payload = F.when(is_accepted(), F.map_from_arrays("names", values))
+    return _with_fields(checked, layouts).withColumn("payload", payload)
+
+
+def to_payloads(numbered: DataFrame, drop: CsvDrop) -> DataFrame:
+    """Each numbered line with its topic, ``msg_key`` and its fields as the JSON ``payload``."""
+    return with_payload(numbered, drop).select(
         "file_path",
         "position",
         "topic",
         F.concat_ws("_", "dataset", "position").alias("msg_key"),
-        F.to_json(F.map_from_arrays("names", values)).alias("payload"),
+        F.to_json("payload").alias("payload"),
         F.col("dataset").alias("_dataset"),
         "_source_file",
         LINE_ID,
     )
 
 
-def to_messages(payloads: DataFrame, *, line_ids: bool) -> DataFrame:
-    """Finish ``to_payloads`` as messages whose lineage holds the present time. Works on streams.
+def to_messages(payloads: DataFrame) -> DataFrame:
+    """Finish ``to_payloads`` as messages, each with the time at which it is made. Works on streams.
 
-    All lines of one send share that time, so equal lines give equal messages. With ``line_ids``
-    each message also gets the member ``LINE_ID``, which tells a repeated line from a redelivery.
+    Equal lines can share a millisecond, so the line id is what tells them from a redelivery.
     """
     lineage = [F.col("_dataset"), F.col("_source_file"), _now().alias("_ingest_ts")]
-    if line_ids:
-        lineage.append(F.col(LINE_ID))
     # The two objects are spliced because a map cannot hold a number beside its text values.
     opening = F.expr("left(binary(payload), octet_length(payload) - 1)")
     closing = F.substr(F.to_json(F.struct(*lineage)).cast("binary"), F.lit(2))
     value = F.concat(opening, F.lit(b","), closing)
-    return payloads.select("topic", F.col("msg_key").cast("binary"), value.alias("msg_value"))
+    key, line_id = F.col("msg_key").cast("binary"), F.col(LINE_ID).alias("msg_line_id")
+    return payloads.select("topic", key, value.alias("msg_value"), line_id)
 
 
-def to_lake_rows(drop: CsvDrop, *, line_ids: bool) -> DataFrame:
+def to_lake_rows(drop: CsvDrop) -> DataFrame:
     """The rows that publishing and landing would give, without the detour through messages."""
     files = delivered_files(drop).withColumn("names", F.transform("names", as_lake_name))
-    found = collect_columns(files.select(F.explode("names").alias("name")).distinct())
-    lineage = [*LINEAGE, LINE_ID] if line_ids else LINEAGE
+    found = files.select(F.explode("names").alias("name")).distinct().collect()
+    lineage = [*LINEAGE, LINE_ID]
     columns = sorted({row.name for row in found}.difference(lineage))
     # Counted from the end, the first match is the latest of colliding names; 0 means absent.
     from_end = F.transform(
-        F.lit(columns).cast("array<string>"),
-        lambda name: F.array_position(F.reverse("names"), name).cast("int"),
+        name_array(columns), lambda name: F.array_position(F.reverse("names"), name).cast("int")
     )
     layouts = files.select("file_path", "dataset", "_source_file", from_end.alias("from_end"))
     return (
-        _accepted_fields(check_lines(drop), layouts)
+        _with_fields(check_lines(drop).where(is_accepted()), layouts)
         .withColumns({"_dataset": F.col("dataset"), "_ingest_ts": _now()})
         .selectExpr(
             *(
@@ -141,7 +147,7 @@ def count_lines(checked: DataFrame, drop: CsvDrop) -> DataFrame:
 
 def profile_columns(drop: CsvDrop) -> DataFrame:
     """Per delivered file and column: how many values are padded, empty or damaged, and how long."""
-    lines = check_lines(CsvDrop(drop.manifest, drop.headers, spread(drop.lines)))
+    lines = check_lines(CsvDrop.from_tables(drop.manifest, drop.headers, spread(drop.lines)))
     raw, value = F.col("raw"), F.col("value")
     counts = (
         lines.where(is_accepted())
@@ -171,10 +177,10 @@ def profile_columns(drop: CsvDrop) -> DataFrame:
     )
 
 
-def _accepted_fields(checked: DataFrame, layouts: DataFrame) -> DataFrame:
+def _with_fields(checked: DataFrame, layouts: DataFrame) -> DataFrame:
     return (
-        checked.where(is_accepted())
-        .withColumns({"text": line_text(), LINE_ID: F.concat_ws(":", "file_path", "line_no")})
+        checked.withColumn("text", line_text())
+        .withColumn(LINE_ID, F.concat_ws(":", "file_path", "line_no"))
         .join(broadcast_if_small(layouts), "file_path")
         .withColumn("fields", stripped_fields(F.col("text")))
     )
@@ -193,4 +199,5 @@ def _elements_at(array: str, positions: str) -> Column:
 
 
 def _now() -> Column:
-    return F.unix_millis(F.current_timestamp())
+    """The executor's clock, read for each row. ``current_timestamp`` is fixed for a whole query."""
+    return F.reflect(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("bigint")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlake.datasets import FEATURES
-from flowlake.functions.numbers import binary_magnitude
+from flowlake.functions.numbers import SCALES, binary_magnitude, safe_scale
 from flowlake.operators.composition import flows_per_class, flows_per_source
 from flowlake.operators.frames import group_by_task
 from flowlake.operators.ordering import with_running_totals
@@ -26,10 +26,18 @@ _SKETCH_SIZE = 8192
 def describe_features(flows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Zeros, range, mean, sample standard deviation and exact median per group and feature."""
     value, n, n_flows = F.col("value"), F.col("n"), F.col("n_total")
-    counts = _count_values(flows, keys, F.count("*").alias("n")).withColumn("sum", value * n)
-    ranked = with_running_totals(counts, [*keys, "feature_no"], "value", ["n", "sum"])
-    squares = F.sum(n * F.pow(value - F.col("sum_total") / n_flows, 2))
-    squares = F.when(F.min(value) == F.max(value), 0.0).otherwise(squares)
+    # Sums are kept at three scales, since the one that suits a group is known only at the end.
+    sums = {f"sum_{number}": value * scale * n for number, scale in enumerate(SCALES)}
+    counts = _count_values(flows, keys, F.count("*").alias("n")).withColumns(sums)
+    ranked = with_running_totals(counts, [*keys, "feature_no"], "value", ["n", *sums])
+
+    def moments_at(total: str, scale: float) -> Column:
+        squares = F.sum(n * F.pow(value * scale - F.col(f"{total}_total") / n_flows, 2))
+        squares = F.when(F.min(value) == F.max(value), 0.0).otherwise(squares)
+        mean, std = F.sum(total) / F.sum(n), F.sqrt(F.try_divide(squares, F.sum(n) - 1))
+        return F.when(safe_scale(F.max(F.abs(value))) == scale, F.array(mean / scale, std / scale))
+
+    moments = F.coalesce(*map(moments_at, sums, SCALES))
     lower_middle = F.min(F.when(2 * F.col("n_so_far") >= n_flows, value))
     upper_middle = F.min(F.when(2 * F.col("n_so_far") > n_flows, value))
     return _per_feature(
@@ -39,8 +47,8 @@ def describe_features(flows: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.sum(F.when(value == 0, n).otherwise(0)).alias("n_zero"),
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
-        (F.sum("sum") / F.sum(n)).alias("mean_value"),
-        F.sqrt(F.try_divide(squares, F.sum(n) - 1)).alias("std_value"),
+        moments[0].alias("mean_value"),
+        moments[1].alias("std_value"),
         (lower_middle / 2 + upper_middle / 2).alias("median_value"),
     )
 

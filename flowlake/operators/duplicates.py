@@ -5,20 +5,38 @@ Copies are combined before every shuffle, so one row may be repeated any number
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlake.datasets import LINEAGE, RawTables, payload_columns
+from flowlake.datasets import LINE_ID, LINEAGE, RawTables, payload_columns
 from flowlake.functions.hashing import fingerprint
+from flowlake.functions.names import quoted
 from flowlake.operators.frames import stack
 
 # No raw column identifies a flow, so the fingerprint of its whole raw row does.
 FLOW_KEY = "_flow_key"
 
 
+def flow_key(columns: Sequence[str]) -> Column:
+    """The ``FLOW_KEY``, which two raw rows share only if they are equal in all ``columns``.
+
+    The send time of a row with a line id is left out: a send that was repeated after a failure
+    stamps the same line anew, and must not make it a second flow.
+    """
+    send_time = f"if({quoted(LINE_ID)} IS NULL, _ingest_ts, NULL)" if LINE_ID in columns else ""
+    return fingerprint(columns, _ingest_ts=send_time).alias(FLOW_KEY)
+
+
+def first_send() -> Column:
+    """The aggregate that gives a flow the earliest send time of its copies."""
+    return F.min("_ingest_ts").alias("_ingest_ts")
+
+
 def with_flow_key(raw: DataFrame) -> DataFrame:
-    """Add ``FLOW_KEY``, which two raw rows share only if they are equal in all columns."""
-    return raw.withColumn(FLOW_KEY, fingerprint(raw.columns))
+    """Add the ``flow_key`` of all columns."""
+    return raw.withColumn(FLOW_KEY, flow_key(raw.columns))
 
 
 def distinct_rows(raw: DataFrame) -> DataFrame:
@@ -27,9 +45,9 @@ def distinct_rows(raw: DataFrame) -> DataFrame:
     The row travels as one block beside its key, instead of being hashed column by column.
     """
     return (
-        raw.select(fingerprint(raw.columns).alias(FLOW_KEY), F.struct("*").alias("row"))
+        raw.select(flow_key(raw.columns), F.struct("*").alias("row"))
         .groupBy(FLOW_KEY)
-        .agg(F.first("row").alias("row"))
+        .agg(F.min_by("row", F.zeroifnull("row._ingest_ts")).alias("row"))
         .select("row.*", FLOW_KEY)
     )
 
@@ -39,8 +57,9 @@ def distinct_payloads(raw: DataFrame) -> DataFrame:
 
     ``n_copies`` counts the rows that had the payload and ``n_sends`` their distinct lineages.
     """
+    lineage = [name for name in (*LINEAGE, LINE_ID) if name in raw.columns]
     keyed = raw.select(
-        fingerprint(payload_columns(raw)).alias("payload_key"), F.struct("*").alias("row"), *LINEAGE
+        fingerprint(payload_columns(raw)).alias("payload_key"), F.struct("*").alias("row"), *lineage
     )
     earliest = keyed.groupBy("payload_key").agg(
         F.min_by("row", F.struct("_ingest_ts", "_source_file", "_dataset")).alias("row"),

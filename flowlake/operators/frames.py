@@ -7,13 +7,12 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Row, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
-MAX_COLUMNS = 10_000
 
 _TASK_SHARES = 500
 _SALTS = 4096
@@ -48,18 +47,6 @@ def with_text_columns(frame: DataFrame, names: Iterable[str]) -> DataFrame:
     return frame.withColumns(absent) if absent else frame
 
 
-def collect_columns(found: DataFrame) -> list[Row]:
-    """Fetch a frame with one row per column found in the data, to build a schema from.
-
-    Raises ``ValueError`` if there are more than any table could hold, as when a faulty sender
-    puts values where names belong.
-    """
-    rows = found.orderBy(*found.columns).limit(MAX_COLUMNS + 1).collect()
-    if len(rows) > MAX_COLUMNS:
-        raise ValueError(f"the input names more than {MAX_COLUMNS} columns")
-    return rows
-
-
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan of very few splits out to all cores, ahead of costly work on each row.
 

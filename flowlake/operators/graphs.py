@@ -1,20 +1,24 @@
 """Exact components and shortest paths of a host graph, given as edges from ``src`` to ``dst``.
 
-Both algorithms shorten chains as they go, so a chain of n hosts takes about log n passes. No pass
-adds edges, none gathers a host's neighbours, and each is stored in the shared checkpoint folder.
+Both algorithms shorten chains, so a chain of n hosts takes about log n passes. No pass adds edges,
+a hub's edges never meet in one task, and each pass is stored in the shared checkpoint folder until
+it is no longer needed.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlake.operators.frames import attach, attach_salted
+from flowlake.operators.frames import attach_salted, look_up, stack
 from flowlake.sources.scratch import ScratchTable, materialize
 
+_PASSES_PER_FOLD = 8
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each host with the lowest host of its component, and the component's size."""
@@ -35,7 +39,7 @@ def lowest_reachable(edges: DataFrame) -> DataFrame:
         edges.selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low").distinct()
     )
     is_loop = F.col("high") == F.col("low")
-    stars = _until_unchanged(links.where(~is_loop), _link_to_lowest)
+    stars = _until_unchanged(links.where(~is_loop), _link_to_lowest).rows.drop("changed")
     return (
         stars.unionByName(links.where(is_loop))
         .select(F.explode(F.array("high", "low")).alias("node"), "low")
@@ -48,30 +52,69 @@ def hops_from_origins(edges: DataFrame) -> DataFrame:
     """Each origin and each host that one reaches, with the fewest ``hops`` from any ``origin``.
 
     An origin has outgoing edges and no incoming one. Of equally near origins the lowest is named.
+    Chains are first shortened into longer *roads*. After that, a pass follows only the roads from
+    hosts whose route has just changed, and writes only the routes that it improves.
     """
-    edges = materialize(edges.where(F.col("src") != F.col("dst")).distinct())
-    targets = edges.select(F.col("dst").alias("src")).distinct()
-    origins = edges.select("src").distinct().join(targets, "src", "left_anti")
-    # All routes grow from the edge of length 0 by which an origin reaches itself.
-    starts = origins.selectExpr(
-        "src", "src AS dst", "0L AS length", "struct(0L AS hops, src AS origin) AS route"
-    )
-    routed = starts.unionByName(edges.selectExpr("*", "1L AS length"), allowMissingColumns=True)
+    links = ScratchTable(edges.where(F.col("src") != F.col("dst")).distinct())
+    sources, targets = (links.rows.select(end).toDF("host").distinct() for end in ("src", "dst"))
+    no_way = F.expr("struct(0L AS hops, host AS origin)")
+    found = [ScratchTable(sources.join(targets, "host", "left_anti").withColumn("route", no_way))]
+    n_links, hops = links.rows.count(), links.rows.selectExpr("*", "1L AS length")
+    roads = _until_unchanged(hops, partial(_skip_relays, longest=n_links), n_links.bit_length())
+    links.drop()
+    while not found[-1].rows.isEmpty():
+        if len(found) > _PASSES_PER_FOLD:
+            found, roads = _fold(found, roads)
+        known = stack(table.rows for table in found)
+        found.append(ScratchTable(_improvements(offer_routes(roads.rows, found[-1].rows), known)))
+    roads.drop()
+    routes = _best_routes(stack(table.rows for table in found))
+    return routes.select("host", F.col("route.hops").cast("int").alias("hops"), "route.origin")
+
+
+def offer_routes(roads: DataFrame, changed: DataFrame) -> DataFrame:
+    """The ``route`` to the ``host`` at the end of each road that leaves a ``changed`` host."""
     return (
-        _until_unchanged(routed, partial(_extend_routes, n_edges=edges.count()))
-        .where(F.col("route").isNotNull())
-        .groupBy(F.col("dst").alias("host"))
-        .agg(F.min("route").alias("route"))
-        .select("host", F.col("route.hops").cast("int").alias("hops"), "route.origin")
+        look_up(roads, changed.withColumnRenamed("host", "src"), "src", "dst")
+        .where(F.isnotnull("route"))
+        .selectExpr("dst AS host", "struct(route.hops + length AS hops, route.origin) AS route")
     )
 
 
-def _until_unchanged(edges: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    table = ScratchTable(step(edges))
-    while not table.rows.where("changed").isEmpty():
+def _improvements(offers: DataFrame, known: DataFrame) -> DataFrame:
+    """One Bellman-Ford pass: the best offer to each host, if it beats all ``known`` routes."""
+    as_good = (F.col("host") == F.col("known_host")) & (F.col("known_route") <= F.col("route"))
+    return _best_routes(offers).join(known.toDF("known_host", "known_route"), as_good, "left_anti")
+
+
+def _fold(
+    found: list[ScratchTable], roads: ScratchTable
+) -> tuple[list[ScratchTable], ScratchTable]:
+    """Merge all passes but the last, and drop the roads into hosts that are settled for good."""
+    *earlier, last = found
+    merged = ScratchTable(_best_routes(stack(table.rows for table in earlier)))
+    (fewest_hops,) = last.rows.select(F.min("route.hops")).first()
+    settled = merged.rows.where(F.col("route.hops") <= fewest_hops).withColumnRenamed("host", "dst")
+    marked = look_up(roads.rows, settled, "dst", "src")
+    open_roads = ScratchTable(marked.where(F.isnull("route")).drop("route"))
+    for table in (*earlier, roads):
+        table.drop()
+    return [merged, last], open_roads
+
+
+def _best_routes(routes: DataFrame) -> DataFrame:
+    return routes.groupBy("host").agg(F.min("route").alias("route"))
+
+
+def _until_unchanged(
+    edges: DataFrame, step: Callable[[DataFrame], DataFrame], enough_passes: float = math.inf
+) -> ScratchTable:
+    table, n_passes = ScratchTable(step(edges)), 1
+    while n_passes < enough_passes and not table.rows.where("changed").isEmpty():
         previous, table = table, ScratchTable(step(table.rows.drop("changed")))
         previous.drop()
-    return table.rows.drop("changed")
+        n_passes += 1
+    return table
 
 
 def _link_to_lowest(links: DataFrame) -> DataFrame:
@@ -97,33 +140,31 @@ def _link_to_lowest(links: DataFrame) -> DataFrame:
     )
 
 
-def _extend_routes(edges: DataFrame, n_edges: int) -> DataFrame:
-    """One Bellman-Ford pass: give each edge the best known ``route`` to its end through it.
+def _skip_relays(roads: DataFrame, longest: int) -> DataFrame:
+    """Let a road start further back if a shortest route can have come to it in only one way.
 
-    If a shortest route can have come to an edge in only one way, the edge is made to start where
-    that way starts, with the lengths added up. That holds where its source has a single
-    predecessor, not counting the edge's own end.
+    That holds where its source has a single predecessor, not counting the road's own end. Loops and
+    roads of more than ``longest`` hops, which arise in cycles, lie on no shortest route.
     """
     way_in = F.struct("src", "length")
-    hosts = edges.groupBy("dst").agg(
-        F.min("route").alias("best"),
+    hosts = roads.groupBy("dst").agg(
         F.min(way_in).alias("first"),
         F.max(way_in).alias("last"),
         (F.count("*") == 2).alias("two_ways"),
     )
-    length, best, first, last = map(F.col, ("length", "best", "first", "last"))
+    first, last = F.col("first"), F.col("last")
     only_way = (
         F.when(first["src"] == last["src"], first)
         .when(F.col("two_ways") & (last["src"] == F.col("dst")), first)
         .when(F.col("two_ways") & (first["src"] == F.col("dst")), last)
     )
-    extended = F.struct((best["hops"] + length).alias("hops"), best["origin"].alias("origin"))
-    route = F.least("route", F.when(best.isNotNull(), extended))
-    return attach(edges, hosts.withColumnRenamed("dst", "src"), ["src"]).select(
-        F.coalesce(only_way["src"], F.col("src")).alias("src"),
-        "dst",
-        # No shortest route is longer; in a cycle, lengths would double until they overflow.
-        F.least(length + F.zeroifnull(only_way["length"]), F.lit(n_edges + 1)).alias("length"),
-        route.alias("route"),
-        (~route.eqNullSafe(F.col("route"))).alias("changed"),
+    return (
+        attach_salted(roads, hosts.withColumnRenamed("dst", "src"), "src", "dst")
+        .select(
+            F.coalesce(only_way["src"], F.col("src")).alias("src"),
+            "dst",
+            (F.col("length") + F.zeroifnull(only_way["length"])).alias("length"),
+            only_way.isNotNull().alias("changed"),
+        )
+        .where((F.col("src") != F.col("dst")) & (F.col("length") <= longest))
     )

@@ -5,18 +5,16 @@ The functions that do not aggregate also work on streams.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlake.datasets import DATASETS, LINEAGE
-from flowlake.functions.hashing import fingerprint
-from flowlake.functions.json_objects import read_members, read_outline, read_values
+from flowlake.datasets import DATASETS, LINE_ID, LINEAGE
+from flowlake.functions.json_objects import outline_fields, read_members, read_outline, read_values
 from flowlake.functions.names import quoted
-from flowlake.operators.duplicates import FLOW_KEY
-from flowlake.operators.frames import attach, collect_columns
+from flowlake.operators.duplicates import FLOW_KEY, flow_key
+from flowlake.operators.frames import attach, with_text_columns
 from flowlake.operators.ordering import find_gaps
 from flowlake.sources.scratch import materialize
 
@@ -45,7 +43,7 @@ def decode(messages: DataFrame) -> DataFrame:
     return _good(messages, read_members(F.col("msg_value"), apart=LINEAGE)).selectExpr(
         *messages.columns,
         "map_from_arrays(parsed.result.names, parsed.result.values) AS payload",
-        *unpack(LINEAGE, "parsed.result.apart"),
+        *unpack(LINEAGE, "parsed.result.apart[{}]"),
     )
 
 
@@ -67,34 +65,34 @@ def with_row_key(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each message's place, and the ``FLOW_KEY`` of its row of ``columns``; null for a bad one."""
     parsed = read_values(F.col("msg_value"), columns, lake_names=True)
     message = f"struct({', '.join(MESSAGE_ID)}, parsed.fault) AS `its message`"
-    key = F.when(F.col("its message.fault").isNull(), fingerprint(columns))
-    rows = messages.withColumn("parsed", parsed).selectExpr(message, *unpack(columns))
-    return rows.select("its message.*", key.alias(FLOW_KEY))
+    key = F.when(F.col("its message.fault").isNull(), flow_key(columns))
+    return (
+        with_text_columns(messages, ["msg_line_id"])
+        .withColumn("parsed", parsed)
+        .selectExpr(message, *unpack(columns))
+        .select("its message.*", key.alias(FLOW_KEY))
+    )
+
 
+def unpack(columns: Sequence[str], member: str = "parsed.result[{}]") -> list[str]:
+    """Expressions for lake ``columns``, given the SQL for the ``member`` at a column's position.
 
-def unpack(columns: Sequence[str], array: str = "parsed.result") -> list[str]:
-    """Expressions that name the values in ``array``. Only ``_ingest_ts`` is not text."""
+    Only ``_ingest_ts`` is not text, and only the line id is not a member.
+    """
+    special = {"_ingest_ts": f"try_cast({member} AS bigint)", LINE_ID: "msg_line_id"}
     return [
-        f"try_cast({array}[{n}] AS bigint) AS {name}"
-        if name == "_ingest_ts"
-        else f"{array}[{n}] AS {quoted(name)}"
-        for n, name in enumerate(columns)
+        f"{special.get(name, member).format(position)} AS {quoted(name)}"
+        for position, name in enumerate(columns)
     ]
 
 
-def with_outline(messages: DataFrame, *, lake_names: bool = False) -> DataFrame:
+def with_outline(messages: DataFrame) -> DataFrame:
     """Add ``fault`` and, for good messages, the ``outline`` of their fields."""
-    parsed = read_outline(F.col("msg_value"), lake_names=lake_names)
-    return messages.withColumn("parsed", parsed).selectExpr(
+    return messages.withColumn("parsed", read_outline(F.col("msg_value"))).selectExpr(
         *messages.columns, "parsed.fault", "parsed.result AS outline"
     )
 
 
-def outline_fields() -> Column:
-    """An ``outline`` as a map from each field to null, empty text or ``*``."""
-    return F.from_json("outline", "map<string,string>")
-
-
 def field_counts(outlined: DataFrame) -> DataFrame:
     """Per topic and field: in how many good messages it is present, null, empty and absent."""
     outlines = materialize(
@@ -107,12 +105,12 @@ def field_counts(outlined: DataFrame) -> DataFrame:
         )
     )
     fields = (
-        outlines.select("*", F.explode(outline_fields()).alias("field", "value"))
+        outlines.select("*", F.inline(outline_fields(F.col("outline"))))
         .groupBy("topic", "field")
         .agg(
             F.sum("n").alias("n_present"),
-            F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("n_null"),
-            F.sum(F.when(F.col("value") == "", F.col("n")).otherwise(0)).alias("n_empty"),
+            F.sum(F.when(F.col("is_null"), F.col("n")).otherwise(0)).alias("n_null"),
+            F.sum(F.when(F.col("is_empty"), F.col("n")).otherwise(0)).alias("n_empty"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
         )
@@ -130,16 +128,6 @@ def field_counts(outlined: DataFrame) -> DataFrame:
     )
 
 
-def discover_columns(messages: DataFrame) -> dict[str, list[str]]:
-    """The lake columns that the good messages of each topic name."""
-    outlines = with_outline(messages, lake_names=True).select("topic", "outline").distinct()
-    names = outlines.select("topic", F.explode(F.map_keys(outline_fields()))).distinct()
-    columns = defaultdict(list)
-    for topic, name in collect_columns(names):
-        columns[topic].append(name)
-    return dict(columns)
-
-
 def key_gaps(messages: DataFrame) -> DataFrame:
     """Per topic and source file, the runs of positions that no good message's key names."""
     prefixes = "|".join(dataset.name for dataset in DATASETS)

@@ -12,34 +12,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowlake.functions.numbers import floor_to
 from flowlake.operators.frames import attach, broadcast_if_small
 from flowlake.sources.scratch import materialize
 
-_RANGE = "_range"
+BLOCK_ROWS = 10_000
+
+_RANGE, _SERIAL = "_range", "_serial"
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add column ``name``: each row's position from 0 in its group, by ``order``."""
     ranges = _cut_into_ranges(rows, [*keys, *order]).sortWithinPartitions(*keys, *order)
-    return number_chunked_rows(ranges, keys, _RANGE, name)
+    stored = materialize(ranges.withColumn(_SERIAL, F.monotonically_increasing_id()))
+    chunks = broadcast_if_small(_count_chunks(stored, keys, _RANGE))
+    return _number(stored, chunks, [*keys, _RANGE], name).drop(_RANGE)
 
 
-def number_chunked_rows(rows: DataFrame, keys: Sequence[str], chunk: str, name: str) -> DataFrame:
-    """Number rows that need no sorting, and replace column ``chunk`` by that number.
+def number_scanned_rows(scan: DataFrame, key: str, split: str, name: str) -> DataFrame:
+    """Number the rows of each file ``key`` as they are read, without moving or storing them.
 
-    The rows of one group and chunk must follow each other, in order, within one partition.
+    One scan counts each ``split``, and these counts are broadcast. A later scan that divides the
+    files differently fails.
     """
-    stored = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
-    chunks = stored.groupBy(*keys, chunk).agg(
-        F.count("*").alias("size"), F.min("_serial").alias("first_serial")
-    )
-    rows_before = F.sum("size").over(Window.partitionBy(*keys).orderBy(chunk)) - F.col("size")
-    shifts = chunks.select(*keys, chunk, (rows_before - F.col("first_serial")).alias("_shift"))
-    return (
-        attach(stored, broadcast_if_small(shifts), [*keys, chunk])
-        .withColumn(name, F.col("_serial") + F.col("_shift"))
-        .drop("_serial", "_shift", chunk)
-    )
+    serial = scan.withColumn(_SERIAL, F.monotonically_increasing_id())
+    return _number(serial, F.broadcast(_count_chunks(serial, [key], split)), [key, split], name)
+
+
+def number_by_blocks(rows: DataFrame, key: str, order: str, name: str) -> DataFrame:
+    """Number each group by a unique integer ``order``, in one shuffle and without a stored copy."""
+    blocks = rows.withColumn(_RANGE, floor_to(F.col(order), BLOCK_ROWS))
+    in_block = F.row_number().over(Window.partitionBy(key, _RANGE).orderBy(order))
+    chunks = broadcast_if_small(_count_chunks(blocks.withColumn(_SERIAL, F.lit(1)), [key], _RANGE))
+    return _number(blocks.withColumn(_SERIAL, in_block), chunks, [key, _RANGE], name).drop(_RANGE)
 
 
 def with_running_totals(
@@ -95,6 +100,24 @@ def find_gaps(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
     )
 
 
+def _count_chunks(rows: DataFrame, keys: Sequence[str], chunk: str) -> DataFrame:
+    """Each chunk's size, its first serial number, and how many rows of its group precede it."""
+    size, first = F.count("*").alias("_size"), F.min(_SERIAL).alias("_first")
+    before = F.sum("_size").over(Window.partitionBy(*keys).orderBy(chunk)) - F.col("_size")
+    return materialize(rows.groupBy(*keys, chunk).agg(size, first).withColumn("_before", before))
+
+
+def _number(rows: DataFrame, chunks: DataFrame, chunk: Sequence[str], name: str) -> DataFrame:
+    """Turn serial numbers that are consecutive within each chunk into positions in a group."""
+    in_chunk = F.col(_SERIAL) - F.col("_first")
+    position = F.when(in_chunk.between(0, F.col("_size") - 1), F.col("_before") + in_chunk)
+    return (
+        attach(rows, chunks, chunk)
+        .withColumn(name, position.otherwise(F.raise_error("the rows changed between two scans")))
+        .drop(_SERIAL, "_size", "_first", "_before")
+    )
+
+
 def _cut_into_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """The borders are sampled anew by every scan, so store the result before using it twice."""
     return rows.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id())

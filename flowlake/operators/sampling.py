@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlake.datasets import LINE_ID
 from flowlake.functions.hashing import poisson_draw, uniform_draw
 from flowlake.functions.labels import is_attack
 from flowlake.operators.duplicates import FLOW_KEY
@@ -56,13 +55,8 @@ def sample_rebalanced(rebalanced: DataFrame, n_rows: int, seed: int = SEED) -> D
 
 
 def with_hold_out(rows: DataFrame) -> DataFrame:
-    """Add ``HELD_OUT``, which is true where the send time is divisible by 5.
-
-    Rows with a line id were sent many to a millisecond, so for them a hash of that id decides.
-    """
-    line_id = F.col(LINE_ID) if LINE_ID in rows.columns else F.lit(None)
-    number = F.when(line_id.isNull(), F.col("_ingest_ts")).otherwise(F.xxhash64(line_id))
-    return rows.withColumn(HELD_OUT, (number % 5).eqNullSafe(0))
+    """Add ``HELD_OUT``, which is true where the send time is divisible by 5."""
+    return rows.withColumn(HELD_OUT, (F.col("_ingest_ts") % 5).eqNullSafe(0))
 
 
 def is_held_out() -> Column:

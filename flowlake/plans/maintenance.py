@@ -7,29 +7,21 @@ lake at a time.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlake.datasets import DATASETS, Dataset, RawTables
+from flowlake.datasets import DATASETS, Dataset, RawTables, payload_columns
 from flowlake.functions.hashing import uniform_draw
-from flowlake.functions.text import folder_name
-from flowlake.operators import csv_records, messages
+from flowlake.operators.csv_records import delivered_files, to_lake_rows
 from flowlake.operators.duplicates import FLOW_KEY, count_copies, distinct_rows, with_flow_key
 from flowlake.operators.frames import attach, broadcast_if_small, with_text_columns
+from flowlake.operators.parsed_messages import parse_once
 from flowlake.session import concurrently
 from flowlake.sources.csv_drop import CsvDrop
-from flowlake.sources.lake import (
-    ROWS_PER_FILE,
-    SOURCE_FOLDER,
-    Lake,
-    append_once,
-    raw_writer,
-    read_raw_table,
-    write_by_source_file,
-)
+from flowlake.sources.lake import Lake, read_raw_table
+from flowlake.sources.load_table import ROWS_PER_FILE, LoadTable
 from flowlake.sources.location import run_name
 from flowlake.sources.scratch import materialize
 
@@ -43,10 +35,11 @@ def copy_raw(raw: RawTables, lake: Lake, *, by_source_file: bool = False) -> Non
     """Store ``raw``, repeats included, as the raw tables of a new lake."""
 
     def copy(dataset: Dataset) -> None:
+        table = LoadTable(lake.raw(dataset))
         if by_source_file:
-            write_by_source_file(raw[dataset], lake.raw(dataset).path)
+            table.create_by_source(raw[dataset])
         else:
-            raw_writer(raw[dataset]).parquet(lake.raw(dataset).path)
+            table.append_once("copy", [raw[dataset]])
 
     _for_each(raw, lake, copy)
 
@@ -57,44 +50,29 @@ def backfill(retained: DataFrame, lake: Lake) -> None:
     Rows are compared in all columns, those that the messages newly bring included. Of the lake
     only fingerprints are shuffled.
     """
-    named = messages.discover_columns(retained)
 
     def merge(dataset: Dataset) -> None:
         folder = lake.raw(dataset)
-        table = with_text_columns(read_raw_table(folder), named.get(dataset.topic, []))
-        of_topic = retained.where(F.col("topic") == dataset.topic)
-        offered = distinct_rows(messages.to_lake_rows(of_topic, table.columns))
-        held = with_flow_key(table).select(FLOW_KEY).distinct()
-        append_once(folder, offered.join(held, FLOW_KEY, "anti").drop(FLOW_KEY), run_name())
+        table = read_raw_table(folder)
+        payload = sorted({*payload_columns(table), *names[dataset.topic]})
+        rows = parsed.lake_rows(dataset.topic, payload)
+        held = with_flow_key(with_text_columns(table, rows.columns)).select(FLOW_KEY).distinct()
+        missing = distinct_rows(rows).join(held, FLOW_KEY, "anti").drop(FLOW_KEY)
+        LoadTable(folder).append_once(run_name(), [missing])
 
-    _for_each(DATASETS, lake, merge)
+    with parse_once(retained) as parsed:
+        names = parsed.count_names()
+        _for_each([dataset for dataset in DATASETS if dataset.topic in names], lake, merge)
 
 
-def reload_drop(drop: CsvDrop, lake: Lake, *, line_ids: bool = True) -> None:
-    """Replace the rows of every delivered file, in a lake with one folder per source file.
-
-    The new rows are written in full before any folder is exchanged, so a file's old and new rows
-    are never in the table together. Other folders are not even read. The old rows remain under
-    the table's hidden ``_reloads``, from where a mistaken reload can be undone.
-    """
-    for dataset in DATASETS:
-        if not all(name.startswith(f"{SOURCE_FOLDER}=") for name in lake.raw(dataset).names()):
-            raise ValueError(f"{lake.raw(dataset).path} is not filed by source file; compact it")
+def reload_drop(drop: CsvDrop, lake: Lake) -> None:
+    """Replace the rows of every delivered file, as ``LoadTable.replace_sources`` describes."""
 
     def exchange(dataset: Dataset) -> None:
-        table = lake.raw(dataset)
-        run = table / "_reloads" / run_name()
-        new, old = run / "new", run / "old"
-        delivery = replace(drop, manifest=drop.manifest.where(F.col("topic") == dataset.topic))
-        write_by_source_file(csv_records.to_lake_rows(delivery, line_ids=line_ids), new.path)
-        old.make_folder()
-        files = csv_records.delivered_files(delivery).select(folder_name(F.col("_source_file")))
-        for (file,) in files.distinct().toLocalIterator():
-            folder = f"{SOURCE_FOLDER}={file}"
-            if (table / folder).exists():
-                (table / folder).move_to(old / folder)
-            if (new / folder).exists():
-                (new / folder).move_to(table / folder)
+        listed = drop.manifest.where(F.col("topic") == dataset.topic)
+        delivery = drop.only([path for (path,) in listed.select("file_path").collect()])
+        table = LoadTable(lake.raw(dataset))
+        table.replace_sources(delivered_files(delivery), to_lake_rows(delivery))
 
     _for_each(DATASETS, lake, exchange)
 
@@ -131,7 +109,7 @@ def compact(raw: RawTables, target: Lake, rows_per_file: int = ROWS_PER_FILE) ->
             .where(F.col("_copy_no") == 1)
             .drop(FLOW_KEY, "_n_files", "_file_no", "_copy_no")
         )
-        write_by_source_file(rows, target.raw(dataset).path, rows_per_file)
+        LoadTable(target.raw(dataset), rows_per_file).create_by_source(rows)
 
     _for_each(raw, target, rewrite)
     return counts.drop("most_copies")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections import Counter
 from dataclasses import dataclass
@@ -20,7 +21,8 @@ from flowlake.operators.csv_records import (
 )
 from flowlake.session import concurrently
 from flowlake.sources.csv_drop import CsvDrop
-from flowlake.sources.lake import Lake, append_once
+from flowlake.sources.lake import Lake
+from flowlake.sources.load_table import LoadTable
 from flowlake.sources.location import Location, run_name
 from flowlake.sources.message_log import MessageLog
 from flowlake.sources.scratch import materialize
@@ -28,9 +30,26 @@ from flowlake.streaming.landing import land_topics
 
 logger = logging.getLogger(__name__)
 
+ROWS_PER_ENTRY = 10_000
+
 _QUARANTINED = ("file_path", "line_no", "reason", "n_fields", "expected_fields", "line_bytes")
 
 
+@dataclass(frozen=True)
+class Publishing:
+    """How a drop is worked off.
+
+    Attributes:
+        name: Names the progress. Under one name a path is sent once; another name sends it again.
+        files_per_send: How many files go out together, and so how much a failure can cost.
+        max_files: Stop after this many entries of the manifest, and leave the rest for a later run.
+    """
+
+    name: str = "publishing"
+    files_per_send: int = 100
+    max_files: int | None = None
+
+
 @dataclass(frozen=True)
 class IngestTotals:
     """Rows per topic that an ingestion sent, and that it wrote to the lake."""
@@ -40,49 +59,57 @@ class IngestTotals:
 
 
 def publish_drop(
-    drop: CsvDrop, log: MessageLog, lake: Lake, *, line_ids: bool = True
+    drop: CsvDrop, log: MessageLog, lake: Lake, how: Publishing = Publishing()
 ) -> dict[str, int]:
-    """Send one keyed JSON message per accepted line, and return the rows sent per topic.
+    """Send one keyed JSON message per accepted line that no earlier run has sent.
 
-    Rejected lines go to the lake's quarantine, and a missing file only causes a warning. Rows
-    enter the lake's publish log once their messages are confirmed. ``to_messages`` explains
-    ``line_ids``.
+    Files go out in the manifest's order. Each send is noted in the lake before it begins, and
+    enters the publish log once it is confirmed. One that was noted but not logged is repeated under
+    its id first. Rejected lines are quarantined, and a missing file only causes a warning.
+    Returns the rows per topic of the sends that this run began.
     """
-    lines, send_id = number_lines(check_lines(drop)), run_name()
-
-    def send() -> None:
-        log.send(to_messages(to_payloads(lines, drop), line_ids=line_ids), send_id)
-
-    *_, files = concurrently(
-        log.spark,
-        [
-            send,
-            lambda: quarantine_lines(lines, lake.rejected_lines),
-            lambda: materialize(count_lines(lines, drop)),
-        ],
-    )
-    return record_sent(files, lake, send_id)
+    journal, publish_log = lake.progress(how.name), LoadTable(lake.publish_log)
+    begun = {send_id: json.loads((journal / send_id).read_text()) for send_id in journal.names()}
+    for send_id, paths in begun.items():
+        if not publish_log.has_load(send_id):
+            _send(drop.only(paths), log, lake, send_id)
+
+    listed = sorted(drop.manifest.select("list_pos", "file_path").collect())[: how.max_files]
+    done = {path for paths in begun.values() for path in paths}
+    waiting = [path for _, path in listed if path not in done]
+    sent = Counter()
+    for first in range(0, len(waiting), how.files_per_send):
+        part, send_id = drop.only(waiting[first : first + how.files_per_send]), run_name()
+        if present := [path for (path,) in part.headers.select("file_path").collect()]:
+            (journal / send_id).publish_text(json.dumps(present))
+            sent.update(_send(part, log, lake, send_id))
+        else:
+            logger.warning("%s: listed but missing", ", ".join(part.paths))
+    return dict(sent)
 
 
-def quarantine_lines(checked: DataFrame, quarantine: Location) -> DataFrame:
-    """Store the rejected lines, with their original bytes, in a new subfolder and return them."""
+def quarantine_lines(checked: DataFrame, quarantine: Location, run: str | None = None) -> DataFrame:
+    """Store the rejected lines with their original bytes, once per ``run``, and return them."""
     rejected = checked.where(~is_accepted()).select(*_QUARANTINED)
-    folder = quarantine / f"run={run_name()}"
-    rejected.hint("rebalance").write.parquet(folder.path)
+    folder = quarantine / f"run={run or run_name()}"
+    folder.write_once(rejected.hint("rebalance").write.parquet)
     return folder.spark.read.schema(rejected.schema).parquet(folder.pattern)
 
 
 def ingest_drop(
-    drop: CsvDrop, lake: Lake, log: MessageLog | None = None, *, line_ids: bool = True
+    drop: CsvDrop, lake: Lake, log: MessageLog | None = None, how: Publishing = Publishing()
 ) -> IngestTotals:
     """Publish the drop and land its messages, by default through a log in the lake's ``topics``.
 
+    After a stop at any point, the same call does what is left, so that each line is one flow and is
+    logged once. A run with ``max_files`` stops before the landing.
+
     Raises ``RuntimeError`` if fewer rows land than were sent. More can, when the log redelivers
     messages or held some from before.
     """
-    log = log or lake.topics
-    sent = publish_drop(drop, log, lake, line_ids=line_ids)
-    written = land_topics(log, lake)
+    log = log or lake.topics.create()
+    sent = publish_drop(drop, log, lake, how)
+    written = land_topics(log, lake) if how.max_files is None else {}
     for topic, n_written in written.items():
         if n_written < sent.get(topic, 0):
             raise RuntimeError(f"{topic}: sent {sent[topic]} rows but landed only {n_written}")
@@ -91,13 +118,17 @@ def ingest_drop(
 
 def record_sent(files: DataFrame, lake: Lake, send_id: str) -> dict[str, int]:
     """Enter a finished send's ``count_lines`` in the publish log; return its rows per topic."""
+    n_rows, most = F.col("n_rows"), F.lit(ROWS_PER_ENTRY)
+    logged_before = F.sequence(F.lit(0), F.greatest(n_rows - 1, F.lit(0)), most)
+    amounts = F.transform(logged_before, lambda logged: F.least(n_rows - logged, most))
     entries = files.where(F.col("n_missing") == 0).select(
         "dataset",
+        "topic",
         base_name(F.col("file_path")).alias("source_file"),
         F.current_timestamp().alias("flushed_at"),
-        F.col("n_rows").alias("rows_sent"),
+        F.explode(amounts).alias("rows_sent"),
     )
-    append_once(lake.publish_log, entries, send_id)
+    LoadTable(lake.publish_log).append_once(send_id, [entries])
     per_dataset, per_topic = Counter(), Counter()
     for file in files.sortWithinPartitions("list_pos").toLocalIterator():
         per_dataset[file.dataset] += file.n_rows
@@ -106,6 +137,19 @@ def record_sent(files: DataFrame, lake: Lake, send_id: str) -> dict[str, int]:
             logger.warning("%s: listed but missing", file.file_path)
         else:
             logger.info("%s: %d sent, %d rejected", file.file_path, file.n_rows, file.n_rejected)
-    for dataset, n_rows in per_dataset.items():
-        logger.info("dataset %s: %d rows sent", dataset, n_rows)
+    for dataset, n_sent in per_dataset.items():
+        logger.info("dataset %s: %d rows sent", dataset, n_sent)
     return dict(per_topic)
+
+
+def _send(drop: CsvDrop, log: MessageLog, lake: Lake, send_id: str) -> dict[str, int]:
+    checked = check_lines(drop)
+    *_, files = concurrently(
+        log.spark,
+        [
+            lambda: log.send(to_messages(to_payloads(number_lines(checked), drop)), send_id),
+            lambda: quarantine_lines(checked, lake.rejected_lines, send_id),
+            lambda: materialize(count_lines(checked, drop)),
+        ],
+    )
+    return record_sent(files, lake, send_id)

@@ -54,6 +54,11 @@ def tune_oversampling_fraction(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.cross_validate(flows.where(~is_held_out()))
 
 
+def holdout_leakage(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the held-out flows whose payload a training flow has too, which flatter any model."""
+    return evaluation.count_leaked(Tables(spark, folder).raw())
+
+
 def cross_source_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Score each source with a detector that saw only the other, to test how well it transfers."""
     scored = evaluation.score_across_sources(Tables(spark, folder).stored_flows())
@@ -85,8 +90,7 @@ def score_flow_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Learn normal traffic alone, and score the held-out fifth by how unlike it each flow is."""
     flows = Tables(spark, folder).stored_flows(*UNIFIED_COLUMNS, HELD_OUT)
     normal = flows.where(~is_attack() & ~is_held_out())
-    profiles = TrafficProfiles.learn(normal, n_starts=1)
-    scored = profiles.score_anomalies(flows.where(is_held_out()))
+    scored = TrafficProfiles.learn(normal).score_anomalies(flows.where(is_held_out()))
     return scored.select(*FLOW_ORIGIN, *FLOW_LABELS, "anomaly_score")
 
 

@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlake.datasets import LINEAGE
-from flowlake.operators.audits import summarize_rows
-from flowlake.operators.csv_records import check_lines, count_lines, line_text, profile_columns
+from flowlake.datasets import LINEAGE, TOPICS
+from flowlake.operators.audits import summarize_rows, trace_files
+from flowlake.operators.csv_records import (
+    check_lines,
+    count_lines,
+    line_text,
+    profile_columns,
+    with_payload,
+)
+from flowlake.operators.frames import stack
 from flowlake.operators.messages import decode
-from flowlake.plans.publishing import ingest_drop, publish_drop, quarantine_lines
+from flowlake.plans.publishing import Publishing, ingest_drop, publish_drop, quarantine_lines
 from flowlake.sources.lake import Lake
+from flowlake.sources.scratch import materialize
 from flowlake.sources.tables import Tables
 
 
@@ -20,7 +30,7 @@ def publish_csv_to_topics(spark: SparkSession, folder: str, out: str | None = No
     Malformed lines are quarantined, and a missing file is skipped with a warning.
     """
     lake = Lake.at(spark, out)
-    publish_drop(Tables(spark, folder).csv_drop(), lake.topics, lake, line_ids=False)
+    publish_drop(Tables(spark, folder).csv_drop(), lake.topics.create(), lake)
     return decode(lake.topics.read()).select(
         "topic", F.col("msg_key").cast("string"), "payload", *LINEAGE
     )
@@ -29,10 +39,22 @@ def publish_csv_to_topics(spark: SparkSession, folder: str, out: str | None = No
 def ingest_csv_to_lake(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Take the listed CSV files through the topics into the raw lake, and summarize each row."""
     lake = Lake.at(spark, out)
-    ingest_drop(Tables(spark, folder).csv_drop(), lake, line_ids=False)
+    ingest_drop(Tables(spark, folder).csv_drop(), lake)
     return summarize_rows(lake.read_raw())
 
 
+def ingest_resume_after_stop(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Rehearse a restart: ingest up to half of the files, then twice all, and count after each."""
+    drop, lake = Tables(spark, folder).csv_drop(), Lake.at(spark, out)
+    half, reports = drop.manifest.count() // 2, []
+    for run_no, max_files in enumerate((half, None, None), start=1):
+        ingest_drop(drop, lake, how=Publishing(max_files=max_files))
+        stations = lake.read_publish_log(), lake.topics.read(TOPICS), lake.read_raw()
+        counts = trace_files(drop.manifest, *stations)
+        reports.append(materialize(counts.select(F.lit(run_no).alias("run_no"), "*")))
+    return stack(reports)
+
+
 def ingest_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Count the rows, rejected lines and missing files of a drop, without sending anything.
 
@@ -56,3 +78,12 @@ def csv_rejected_lines(spark: SparkSession, folder: str, out: str | None = None)
     checked = check_lines(Tables(spark, folder).csv_drop())
     rejected = quarantine_lines(checked, Lake.at(spark, out).rejected_lines)
     return rejected.withColumn("line_text", line_text()).drop("line_bytes")
+
+
+def csv_multiline_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Reassemble records whose quoted fields hold line breaks, and tell which lines each spans."""
+    drop = replace(Tables(spark, folder).csv_drop(), multiline=True)
+    records = check_lines(drop).where(F.col("line_no") == F.col("first_line_no"))
+    status = F.coalesce("reason", F.lit("accepted")).alias("status")
+    place = ["file_path", "first_line_no", "last_line_no"]
+    return with_payload(records, drop).select(*place, status, "payload")

@@ -21,7 +21,8 @@ _FILE = ["dataset", "_source_file"]
 def audit_raw_lake(spark: SparkSession, folder: str) -> DataFrame:
     """Check after a load that each dataset's distinct rows are within 1% of the rows sent."""
     tables = Tables(spark, folder)
-    return audits.audit_datasets(tables.raw(), tables.read("lake_listing"), tables.publish_log())
+    files, sent = tables.listing(), tables.publish_log()
+    return audits.audit_datasets(tables.raw(), files, sent, any_depth=tables.is_lake())
 
 
 def reconcile_sent_landed(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,12 +33,12 @@ def reconcile_sent_landed(spark: SparkSession, folder: str) -> DataFrame:
 
 def lake_storage_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Total the files, bytes and replicated bytes under every folder of the lake."""
-    return audits.folder_usage(Tables(spark, folder).read("lake_listing"))
+    return audits.folder_usage(Tables(spark, folder).listing())
 
 
 def missing_lake_files(spark: SparkSession, folder: str) -> DataFrame:
     """Find the runs of numbered raw files that failed uploads left out."""
-    return audits.missing_parts(Tables(spark, folder).read("lake_listing"))
+    return audits.missing_parts(Tables(spark, folder).listing())
 
 
 def partition_backlog(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +67,7 @@ def reload_source_files(spark: SparkSession, folder: str, out: str | None = None
     tables, lake = Tables(spark, folder), Lake.at(spark, out)
     raw, drop = tables.raw(), tables.csv_drop()
     copy_raw(raw, lake, by_source_file=True)
-    reload_drop(drop, lake, line_ids=False)
+    reload_drop(drop, lake)
     delivered = (
         delivered_files(drop)
         .where(F.col("topic").isin(*TOPICS))

@@ -25,6 +25,7 @@ from flowlake.operators.frames import stack, sum_side_by_side
 from flowlake.operators.sampling import rebalance, with_copies
 from flowlake.plans import preparation
 from flowlake.plans.publishing import ingest_drop
+from flowlake.plans.typed_tables import BAD_COLUMNS, store_typed
 from flowlake.session import concurrently
 from flowlake.sources.lake import Lake, overwrite
 from flowlake.sources.tables import Tables
@@ -40,6 +41,26 @@ def clean_cic_flows(spark: SparkSession, folder: str, out: str | None = None) ->
     return _clean(CIC, spark, folder, out)
 
 
+def enforce_documented_types(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Store the raw rows with their documented types, and quarantine those that don't fit them."""
+    tables, lake = Tables(spark, folder), Lake.at(spark, out)
+
+    def receipts(dataset: Dataset) -> DataFrame:
+        typed, misfits = store_typed(tables.raw_table(dataset), dataset, lake)
+        origin = [F.lit(dataset.name).alias("dataset"), "_source_file", "_ingest_ts"]
+        return typed.select(
+            *origin,
+            F.array().cast("array<string>").alias("bad_columns"),
+            F.col(dataset.dst_port).alias("dst_port"),
+            F.col(dataset.key_fields["duration"]).cast("double").alias("duration"),
+        ).unionByName(
+            misfits.select(*origin, F.col(BAD_COLUMNS).alias("bad_columns")),
+            allowMissingColumns=True,
+        )
+
+    return stack(concurrently(spark, [partial(receipts, dataset) for dataset in DATASETS]))
+
+
 def unify_flows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Store both sources as one table of labelled flows with the nine features.
 

@@ -32,7 +32,7 @@ def stream_replay_csv(spark: SparkSession, folder: str, out: str | None = None)
     """Replay the CSV files into the topics one by one, and tell which step sent each line."""
     lake = Lake.at(spark, out)
     log = lake.topics.create()
-    replay_drop(Tables(spark, folder).csv_drop(), log, lake, line_ids=False)
+    replay_drop(Tables(spark, folder).csv_drop(), log, lake)
     return decode(log.read()).select(
         "topic",
         "_source_file",

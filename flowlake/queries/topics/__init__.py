@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowlake.datasets import LINEAGE
 from flowlake.operators.batches import check_batches, cut_batches
 from flowlake.operators.messages import MESSAGE_ID, decode, field_counts, key_gaps, with_outline
-from flowlake.sources.lake import ROWS_PER_FILE
+from flowlake.sources.load_table import ROWS_PER_FILE
 from flowlake.sources.tables import Tables
 
 # Small batches show a short burst of bad rows that a full-size batch averages away.

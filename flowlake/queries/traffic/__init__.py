@@ -4,7 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowlake.datasets import FLOW_ORIGIN, UNIFIED_COLUMNS
 from flowlake.operators import graphs, traffic
+from flowlake.operators.beacons import find_beacons
+from flowlake.operators.duplicates import FLOW_KEY
+from flowlake.operators.host_context import COUNTS, with_last_minute
+from flowlake.sources.lake import Lake, overwrite
 from flowlake.sources.tables import Tables
 
 _HOSTS = ("source_dataset", "binary_label", "src_ip", "dst_ip")
@@ -26,6 +31,20 @@ def flood_victims(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.find_floods(Tables(spark, folder).flows(*_HOSTS, "dst_port", "start"))
 
 
+def flow_context_features(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Store each flow with how many flows and peers its two hosts had in the last minute."""
+    columns = [*UNIFIED_COLUMNS, "src_ip", "dst_ip", "start", FLOW_KEY]
+    flows = Tables(spark, folder).stored_flows(*columns)
+    enriched = with_last_minute(flows).withColumnRenamed("start", "flow_start")
+    stored = overwrite(Lake.at(spark, out) / "flow_context", enriched)
+    return stored.select(*FLOW_ORIGIN, "binary_label", "src_ip", "dst_ip", "flow_start", *COUNTS)
+
+
+def beaconing_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Find hosts that call another at nearly constant intervals, as command and control does."""
+    return find_beacons(Tables(spark, folder).read("edge_flows"))
+
+
 def attack_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Group each host's attack flows into episodes that end after five quiet minutes."""
     return traffic.find_episodes(Tables(spark, folder).flows(*_HOSTS, "start", "total_bytes"))

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterable, Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -17,8 +16,6 @@ T = TypeVar("T")
 # 50 to 90 text columns passes that size and would be interpreted, several times slower.
 _WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
-_ONE_BLOCK_AT_A_TIME = threading.RLock()
-
 
 def build_session(app_name: str = "flowlake") -> SparkSession:
     """Start or join a session; the master and resources come from ``spark-submit``."""
@@ -38,24 +35,23 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
-@contextmanager
-def temporary_settings(
-    spark: SparkSession, defaults: Mapping[str, str], overrides: Mapping[str, str]
-) -> Iterator[None]:
-    """For the length of a block, apply ``overrides`` and those ``defaults`` that nobody has set."""
-    with _ONE_BLOCK_AT_A_TIME:
-        settings = {**_unset_only(spark, defaults), **overrides}
-        before = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
+def in_own_session(
+    frame: DataFrame, defaults: Mapping[str, str], overrides: Mapping[str, str]
+) -> DataFrame:
+    """``frame`` in a copy of its session, with ``overrides`` and those ``defaults`` nobody has set.
+
+    The caller's session is not touched, so jobs in other threads never see these settings.
+    """
+    spark = frame.sparkSession
+    own, view = spark.newSession(), f"handover_{uuid.uuid4().hex}"
+    inherited = dict(spark.conf.getAll.items() - own.conf.getAll.items())
+    for key, value in {**inherited, **_unset_only(spark, defaults), **overrides}.items():
+        own.conf.set(key, value)
+    frame.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:

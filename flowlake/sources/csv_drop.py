@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlake.operators.frames import broadcast_if_small, small_table
-from flowlake.operators.ordering import number_chunked_rows
+from flowlake.operators.frames import small_table
+from flowlake.operators.ordering import number_scanned_rows
 from flowlake.sources.location import Location
 from flowlake.sources.scratch import materialize
 
 MANIFEST_SCHEMA = "file_path string, dataset string, topic string, header string, list_pos bigint"
+# Where the part of a file begins that one task reads from start to end.
+SPLIT = "split"
 
 
 class ListedFile(NamedTuple):
@@ -35,52 +38,91 @@ class CsvDrop:
 
     Attributes:
         manifest: ``file_path`` (unique), ``dataset``, ``topic`` and ``list_pos``.
-        headers: ``file_path`` (unique) and ``header_bytes``, the file's first line.
-        lines: ``file_path``, ``line_no`` and ``line_bytes`` of all other lines.
+        open_files: Gives the headers and the other lines of some paths, or of all for ``None``.
+        multiline: Whether a quoted field may go on in the next line.
+        paths: The only files to open, if not all.
     """
 
     manifest: DataFrame
-    headers: DataFrame
-    lines: DataFrame
+    open_files: Callable[[Sequence[str] | None], tuple[DataFrame, DataFrame]]
+    multiline: bool = False
+    paths: Sequence[str] | None = None
 
+    @classmethod
+    def from_tables(cls, manifest: DataFrame, headers: DataFrame, lines: DataFrame) -> CsvDrop:
+        """A drop whose files have already been taken apart into ``headers`` and ``lines``."""
 
-def read_drop(spark: SparkSession, files: Sequence[ListedFile]) -> CsvDrop:
-    """Read the listed files in one scan, which splits large files over many tasks.
+        def open_files(paths: Sequence[str] | None) -> tuple[DataFrame, DataFrame]:
+            chosen = F.lit(True) if paths is None else F.col("file_path").isin(*paths)
+            return headers.where(chosen), lines.where(chosen)
+
+        return cls(manifest, open_files)
+
+    @property
+    def headers(self) -> DataFrame:
+        """``file_path`` (unique) and ``header_bytes``, the file's first line."""
+        return self._content[0]
+
+    @property
+    def lines(self) -> DataFrame:
+        """``file_path``, ``line_no`` and ``line_bytes``; with ``SPLIT`` if they are in order."""
+        return self._content[1]
+
+    def only(self, paths: Sequence[str]) -> CsvDrop:
+        """The part of the drop with these files. No other file is read for it."""
+        listed = self.manifest.where(F.col("file_path").isin(*paths))
+        return replace(self, manifest=listed, paths=paths)
+
+    @cached_property
+    def _content(self) -> tuple[DataFrame, DataFrame]:
+        return self.open_files(self.paths)
+
+
+def read_drop(
+    spark: SparkSession, files: Sequence[ListedFile], *, multiline: bool = False
+) -> CsvDrop:
+    """The listed files, read in place by scans that split large files over many tasks.
 
     Lines keep their bytes and their true line numbers. A file without any line counts as missing.
     """
-    locations = {file.file_path: Location(spark, file.file_path) for file in files}
-    if len(locations) < len(files):
+    if len({file.file_path for file in files}) < len(files):
         raise ValueError("the manifest lists a file twice")
     entries = [(*file, position) for position, file in enumerate(files, start=1)]
-    manifest = small_table(spark, entries, MANIFEST_SCHEMA)
-    lines = _read_lines(spark, [place for place in locations.values() if place.is_file()])
-    given = manifest.select("file_path", F.col("header").cast("binary").alias("given_header"))
-    lines = lines.join(broadcast_if_small(given), "file_path")
-    is_first = F.col("line_no") == 1
-    header = F.coalesce("given_header", "line_bytes").alias("header_bytes")
-    return CsvDrop(
-        manifest.drop("header"),
-        materialize(lines.where(is_first).select("file_path", header)),
-        lines.where(~is_first | F.isnotnull("given_header")).drop("given_header"),
-    )
-
-
-def _read_lines(spark: SparkSession, files: Sequence[Location]) -> DataFrame:
-    if not files:
-        return small_table(spark, [], "file_path string, line_no bigint, line_bytes binary")
-    splits = spark.read.text([file.pattern for file in files]).select(
+    manifest = small_table(spark, entries, MANIFEST_SCHEMA).drop("header")
+
+    def open_files(paths: Sequence[str] | None) -> tuple[DataFrame, DataFrame]:
+        lines = _read_lines(spark, [f for f in files if paths is None or f.file_path in paths])
+        is_first = F.col("line_no") == 1
+        header = F.coalesce(F.col("header").cast("binary"), "line_bytes").alias("header_bytes")
+        return (
+            materialize(lines.where(is_first).select("file_path", header)),
+            lines.where(~is_first | F.isnotnull("header")).drop("header"),
+        )
+
+    return CsvDrop(manifest, open_files, multiline)
+
+
+def _read_lines(spark: SparkSession, files: Sequence[ListedFile]) -> DataFrame:
+    places = {file: Location(spark, file.file_path) for file in files}
+    places = {file: place for file, place in places.items() if place.is_file()}
+    if not places:
+        return small_table(
+            spark, [], "file_path string, header string, line_no bigint, line_bytes binary"
+        )
+    splits = spark.read.text([place.pattern for place in places.values()]).select(
         _plain_uri(F.col("_metadata.file_path")).alias("uri"),
-        F.col("_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_block_start").alias(SPLIT),
         F.col("value").cast("binary").alias("line_bytes"),
     )
-    paths = small_table(
-        spark, [(file.uri(), file.path) for file in files], "uri string, file_path string"
+    listed = small_table(
+        spark,
+        [(place.uri(), file.file_path, file.header) for file, place in places.items()],
+        "uri string, file_path string, header string",
     ).withColumn("uri", _plain_uri(F.col("uri")))
     return (
-        number_chunked_rows(splits, ["uri"], "split", "position")
-        .join(broadcast_if_small(paths), "uri")
-        .select("file_path", (F.col("position") + 1).alias("line_no"), "line_bytes")
+        number_scanned_rows(splits, "uri", SPLIT, "position")
+        .join(F.broadcast(listed), "uri")
+        .selectExpr("file_path", "header", "position + 1 AS line_no", "line_bytes", SPLIT)
     )
 
 

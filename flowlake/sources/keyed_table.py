@@ -21,7 +21,8 @@ class KeyedTable:
 
     A subfolder appears as a whole and is never altered, so an interrupted write leaves the
     earlier table readable and a repeated one does nothing. Subfolders before the latest full one
-    are no longer read. Keys must not be null.
+    are no longer read. Those before the one before it move to the hidden ``_folded``, so that
+    listing the table takes no longer after a million writes. Keys must not be null.
 
     Attributes:
         max_changes: How many subfolders of changes a reader may have to merge. The next upsert
@@ -59,10 +60,19 @@ class KeyedTable:
             # A repeated micro-batch must still be computed, or its state would not be saved.
             rows.write.format("noop").mode("append").save()
             return
-        n_parts = len(self._current_names())
-        self._write(rows, version, _CHANGES if n_parts else _FULL)
-        if n_parts > self.max_changes:
+        current = self._current_names()
+        self._write(rows, version, _CHANGES if current else _FULL)
+        if len(current) > self.max_changes:
             self._write(self.read(), version, _FULL)
+            self._put_aside(before=current[0])
+
+    def _put_aside(self, before: str) -> None:
+        """The subfolders that were just folded stay, since a reader may still be using them."""
+        folded = self.folder / "_folded" / before
+        for name in self.folder.names():
+            if name < before:
+                folded.make_folder()
+                (self.folder / name).move_to(folded / name)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         (self.folder / f"{version:012d}-{kind}").write_once(rows.write.parquet)

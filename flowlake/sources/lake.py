@@ -1,34 +1,23 @@
-"""The lake: its folders, and reading and writing its raw tables."""
+"""The lake's folders and the tables in them."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlake.datasets import DATASETS, Dataset, RawTables
-from flowlake.functions.json_objects import lake_name
-from flowlake.functions.names import quoted
-from flowlake.functions.text import folder_name
-from flowlake.operators.frames import small_table
-from flowlake.session import concurrently
+from flowlake.sources.load_table import LoadTable
 from flowlake.sources.location import Location
 from flowlake.sources.message_log import FolderLog
 from flowlake.sources.scratch import work_folder
 
-ROWS_PER_FILE = 50_000
 UNIFIED_FOLDER = "unified"
 LINEAGE_SCHEMA = "_dataset string, _source_file string, _ingest_ts bigint"
-
-# Names the per-file folders; with its space it equals no lake column. ``_source_file`` itself
-# stays in the data, because folder names can't carry every text unchanged.
-SOURCE_FOLDER = "source file"
-
-# A large cluster writes tens of thousands of files in one load, and each move is a remote call.
-_MOVES_PER_THREAD = 100
+PUBLISH_LOG_SCHEMA = (
+    "dataset string, topic string, source_file string, flushed_at timestamp, rows_sent bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -38,8 +27,10 @@ class Lake:
         raw/<dataset>              text rows as they were landed, with lineage
         quarantine/csv_lines       malformed CSV lines
         quarantine/messages        undecodable messages
+        quarantine/types           raw rows that don't fit the documented types
         debug/<dataset>_clean      cleaned rows with all source columns
         unified                    the flows of all datasets with their nine features
+        processed/<dataset>        raw rows with the documented types
         processed/unified_clean    the training set
         logs/ingestion             rows sent per source file
         reports, models, feeds, topics, checkpoints
@@ -128,67 +119,17 @@ class Lake:
         """The raw tables of all datasets."""
         return {dataset: read_raw_table(self.raw(dataset)) for dataset in DATASETS}
 
+    def read_publish_log(self) -> DataFrame:
+        """The rows that were confirmed as sent, in entries per source file."""
+        return LoadTable(self.publish_log).read(PUBLISH_LOG_SCHEMA)
 
-def read_raw_table(folder: Location) -> DataFrame:
-    """The rows in and below ``folder``, with the columns of all its files; empty if it has none.
-
-    Columns that another tool wrote under CSV names, like `` Flow Duration``, get lake names.
-    """
-    reader = folder.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
-    try:
-        if folder.exists():
-            return _with_lake_names(reader.parquet(folder.pattern))
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-    return small_table(folder.spark, [], LINEAGE_SCHEMA)
-
-
-def raw_writer(rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrameWriter:
-    """A writer of Snappy Parquet files with at most ``rows_per_file`` rows each."""
-    return rows.write.options(compression="snappy", maxRecordsPerFile=rows_per_file)
-
-
-def write_by_source_file(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write a new raw table in which each ``_source_file`` has a folder of its own."""
-    filed = rows.withColumn(SOURCE_FOLDER, folder_name(F.col("_source_file")))
-    raw_writer(filed, rows_per_file).partitionBy(SOURCE_FOLDER).parquet(path)
 
-
-def append_once(
-    table: Location, rows: DataFrame, load_id: str, rows_per_file: int = ROWS_PER_FILE
-) -> None:
-    """Add ``rows`` to ``table`` as new files, exactly once for each ``load_id``.
-
-    The files are completed under the hidden ``_loads/<load_id>`` and then moved into the table.
-    That folder stays as a receipt: a repeated call only moves the files that are still in it.
-    """
-    # Unlike a plain write, a partitioned one leaves no file for a task without rows.
-    writer = raw_writer(rows.withColumn(SOURCE_FOLDER, F.lit("all")), rows_per_file)
-    load = table / "_loads" / load_id
-    load.write_once(writer.partitionBy(SOURCE_FOLDER).parquet)
-    files = load / f"{SOURCE_FOLDER}=all"
-    names = files.names()
-
-    def move(first: int) -> None:
-        for name in names[first : first + _MOVES_PER_THREAD]:
-            (files / name).move_to(table / name)
-
-    concurrently(table.spark, [partial(move, n) for n in range(0, len(names), _MOVES_PER_THREAD)])
+def read_raw_table(folder: Location) -> DataFrame:
+    """The raw table in ``folder``. Before anything has landed it has only the lineage columns."""
+    return LoadTable(folder).read(LINEAGE_SCHEMA)
 
 
 def overwrite(table: Location, rows: DataFrame) -> DataFrame:
     """Store ``rows`` as the new content of a derived table, and return a scan of it."""
     table.overwrite(rows.write.parquet)
     return table.spark.read.schema(rows.schema).parquet(table.pattern)
-
-
-def _with_lake_names(table: DataFrame) -> DataFrame:
-    spellings: dict[str, list[str]] = {}
-    for column in table.columns:
-        spellings.setdefault(lake_name(column.strip(" ")), []).insert(0, quoted(column))
-    if list(spellings) == table.columns:
-        return table
-    return table.selectExpr(
-        *(f"coalesce({', '.join(found)}) AS {quoted(name)}" for name, found in spellings.items())
-    )

@@ -33,6 +33,11 @@ class Location:
         """The folder that holds this one."""
         return Location(self.spark, self.absolute()._hadoop_path.getParent().toString())
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._hadoop_path.getName()
+
     @property
     def pattern(self) -> str:
         """The path for a reader, which would take brackets and stars in it for wildcards."""
@@ -54,6 +59,10 @@ class Location:
         """The full path in the encoded form that a scan reports as ``_metadata.file_path``."""
         return self.absolute()._hadoop_path.toUri().toString()
 
+    def arrow_uri(self) -> str:
+        """The full path as PyArrow's file systems spell it."""
+        return re.sub(r"\As3a:", "s3:", self.uri())
+
     def default_replication(self) -> int:
         """How many copies the file system keeps of a new file here."""
         return self._file_system.getDefaultReplication(self._hadoop_path)
@@ -82,6 +91,10 @@ class Location:
         finally:
             stream.close()
 
+    def publish_text(self, text: str) -> None:
+        """As ``write_text``, but the file appears only when it is complete."""
+        self._attempt(lambda path: Location(self.spark, path).write_text(text)).move_to(self)
+
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._hadoop_path)
@@ -114,7 +127,7 @@ class Location:
         if self.exists():
             kept = self.parent / "_replaced"
             kept.make_folder()
-            self.move_to(kept / f"{self._hadoop_path.getName()}-{run_name()}")
+            self.move_to(kept / f"{self.name}-{run_name()}")
         attempt.move_to(self)
 
     def _attempt(self, write: Callable[[str], None]) -> Location:
@@ -140,6 +153,12 @@ class TemporaryFolder:
         self._file_system, self._made = self.location._file_system, self.location._hadoop_path
         self._file_system.deleteOnExit(self._made)
 
+    def __enter__(self) -> Location:
+        return self.location
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()
+
     def remove(self) -> None:
         """Remove the folder that this object made, with all that was put into it."""
         self._file_system.delete(self._made, True)

@@ -9,13 +9,17 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlake.functions.text import decode_utf8
+from flowlake.operators.frames import with_text_columns
 from flowlake.sources.location import Location
 from flowlake.sources.scratch import splittable
 
 MESSAGE_SCHEMA = (
     "topic string, msg_partition bigint, msg_offset bigint, "
-    "msg_key binary, msg_value binary, msg_time timestamp"
+    "msg_key binary, msg_value binary, msg_time timestamp, msg_line_id string"
 )
+# The Kafka header that carries ``msg_line_id``: the file and line that a message was made from.
+LINE_HEADER = "line-id"
 
 # A backlog is worked off in micro-batches that grow with the cluster, not with the backlog.
 _MESSAGES_PER_CORE = 250_000
@@ -37,9 +41,9 @@ class MessageLog(Protocol):
         """The messages of ``topics`` as a stream that starts at the earliest."""
 
     def send(self, messages: DataFrame, send_id: str) -> None:
-        """Write rows of ``topic``, ``msg_key`` and ``msg_value``; return once all are confirmed.
+        """Write rows of ``topic``, ``msg_key``, ``msg_value`` and perhaps ``msg_line_id``.
 
-        ``send_id`` lets a log that is able to recognise a repeated send skip it.
+        Returns once all are confirmed. A log that is able to skips a ``send_id`` that it has.
         """
 
 
@@ -76,6 +80,7 @@ class KafkaLog:
             "kafka.bootstrap.servers": self.bootstrap_servers,
             **chosen,
             "startingOffsets": "earliest",
+            "includeHeaders": "true",
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             **self.options,
         }
@@ -93,6 +98,7 @@ class KafkaLog:
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """The Kafka connector's rows as messages."""
+    line_ids = F.filter("headers", lambda header: header["key"] == LINE_HEADER)
     return records.select(
         "topic",
         F.col("partition").cast("bigint").alias("msg_partition"),
@@ -100,12 +106,16 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
         F.col("timestamp").alias("msg_time"),
+        decode_utf8(F.get(line_ids, 0)["value"]).alias("msg_line_id"),
     )
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages as the rows that the Kafka connector writes."""
-    return messages.selectExpr("topic", "msg_key AS key", "msg_value AS value")
+    header = f"struct('{LINE_HEADER}' AS key, binary(msg_line_id) AS value)"
+    return with_text_columns(messages, ["msg_line_id"]).selectExpr(
+        "topic", "msg_key AS key", "msg_value AS value", f"array({header}) AS headers"
+    )
 
 
 @dataclass(frozen=True)
@@ -140,13 +150,14 @@ class FolderLog:
     def send(self, messages: DataFrame, send_id: str) -> None:
         first_offset = len(self._location.names()) << _ROW_BITS
         row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
-        stored = messages.select(
+        stored = with_text_columns(messages, ["msg_line_id"]).select(
             "topic",
             F.spark_partition_id().cast("bigint").alias("msg_partition"),
             (row_in_task + first_offset).alias("msg_offset"),
             "msg_key",
             "msg_value",
             F.current_timestamp().alias("msg_time"),
+            "msg_line_id",
         )
         (self._location / f"send-{send_id}").write_once(splittable(stored).parquet)
 

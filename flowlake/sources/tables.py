@@ -5,11 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowlake.datasets import DATASETS, TOPICS, UNIFIED_COLUMNS, Dataset, RawTables
+from flowlake.operators.audits import LISTED_ROOT
 from flowlake.operators.cleaning import unified_flows
 from flowlake.operators.frames import spread
-from flowlake.session import tune
 from flowlake.sources.csv_drop import CsvDrop
 from flowlake.sources.lake import UNIFIED_FOLDER, Lake, read_raw_table
 from flowlake.sources.location import Location
@@ -21,16 +22,13 @@ from flowlake.sources.scratch import materialize
 class Tables:
     """A folder with one ``<name>.parquet``, file or folder, for each table.
 
-    The root of a lake stands in for the raw tables, the message log and the publish log. Its
-    folder ``unified`` serves the queries that read only flows, as they were when it was stored.
+    The root of a lake stands in for the raw tables, both logs and the file listing. Its folder
+    ``unified`` serves the queries that read only flows, as they were when it was stored.
     """
 
     spark: SparkSession
     folder: str
 
-    def __post_init__(self) -> None:
-        tune(self.spark)
-
     def read(self, name: str) -> DataFrame:
         """The table called ``name``."""
         return self.spark.read.parquet(self._location(name).pattern)
@@ -60,11 +58,24 @@ class Tables:
 
     def csv_drop(self) -> CsvDrop:
         """The CSV files held in ``source_manifest``, ``csv_headers`` and ``csv_lines``."""
-        return CsvDrop(*map(self.read, ("source_manifest", "csv_headers", "csv_lines")))
+        return CsvDrop.from_tables(*map(self.read, ("source_manifest", "csv_headers", "csv_lines")))
 
     def publish_log(self) -> DataFrame:
         """The table ``publish_log``."""
-        return self.spark.read.parquet(self._find("publish_log", self._lake.publish_log).pattern)
+        if self._only_in_lake("publish_log", self._lake.publish_log):
+            return self._lake.read_publish_log()
+        return self.read("publish_log")
+
+    def listing(self) -> DataFrame:
+        """The table ``lake_listing``. The files of a lake are listed as if it were at ``/data``."""
+        if not self.is_lake():
+            return self.read("lake_listing")
+        files = self._lake.list_files()
+        return files.withColumn("file_path", F.concat(F.lit(LISTED_ROOT), "file_path"))
+
+    def is_lake(self) -> bool:
+        """Whether the folder is the root of a lake, without a listing of its own."""
+        return self._only_in_lake("lake_listing", self._lake / "raw")
 
     def message_log(self) -> FolderLog:
         """The log held in ``topic_messages``."""

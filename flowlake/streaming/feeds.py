@@ -11,11 +11,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlake.datasets import DATASETS, TOPICS, UNIFIED_COLUMNS
+from flowlake.datasets import DATASETS, LINE_ID, TOPICS, UNIFIED_COLUMNS
 from flowlake.functions.hashing import fingerprint
 from flowlake.functions.json_objects import read_values_and_digest
 from flowlake.models.detector import ALERT_THRESHOLD, Detector
 from flowlake.operators.cleaning import clean_by_topic, with_features
+from flowlake.operators.duplicates import FLOW_KEY, flow_key
 from flowlake.operators.messages import (
     MESSAGE_ID,
     dead_letters,
@@ -26,7 +27,7 @@ from flowlake.operators.messages import (
 )
 from flowlake.sources.location import Location
 from flowlake.sources.message_log import MessageLog
-from flowlake.streaming.runner import State, require_progress_of, run_stream
+from flowlake.streaming.runner import State, require_progress_of, run_stream, stream_writer
 
 _CLEANING_INPUTS = sorted({name for dataset in DATASETS for name in dataset.cleaning_inputs})
 
@@ -41,8 +42,8 @@ def feed_dead_letters(
 def feed_distinct_messages(
     log: MessageLog, table: Location, progress: Location, idle_seconds: float | None = None
 ) -> DataFrame:
-    """Store one whole message, with its lineage, per topic and distinct good value."""
-    messages = _first_copies(with_lineage(log.stream(TOPICS)), "topic", "msg_value")
+    """Store one whole message, with its lineage, per topic, distinct good value and line."""
+    messages = _first_copies(with_lineage(log.stream(TOPICS)), "topic", "msg_value", "msg_line_id")
     return _append(messages, table, progress, idle_seconds, State.LARGE)
 
 
@@ -55,11 +56,12 @@ def feed_unified_flows(
     parsed = read_values_and_digest(F.col("msg_value"), columns, ignore="_ingest_ts")
     rows = (
         log.stream(TOPICS)
-        .select("topic", parsed.alias("parsed"))
+        .select("topic", "msg_line_id", parsed.alias("parsed"))
         .where(F.col("parsed.fault").isNull())
-        .selectExpr("topic", *unpack([*columns, "digest"]))
+        .selectExpr("topic", *unpack([*columns, "digest", LINE_ID]))
+        .select("*", flow_key(["topic", "digest", "_ingest_ts", LINE_ID]))
     )
-    flows = with_features(clean_by_topic(_first_copies(rows, "topic", "digest", "_ingest_ts")))
+    flows = with_features(clean_by_topic(_first_copies(rows, FLOW_KEY)))
     return _append(flows.select(*UNIFIED_COLUMNS), table, progress, idle_seconds, State.LARGE)
 
 
@@ -105,6 +107,6 @@ def _append(
     state: State = State.NONE,
 ) -> DataFrame:
     require_progress_of(table, progress)
-    writer = rows.writeStream.format("parquet").option("path", table.path)
-    run_stream(writer, progress, idle_seconds, state)
+    writer = stream_writer(rows, state).format("parquet").option("path", table.path)
+    run_stream(writer, progress, idle_seconds)
     return table.spark.read.schema(rows.schema).parquet(table.path)

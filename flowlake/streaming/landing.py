@@ -4,45 +4,25 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from flowlake.datasets import DATASETS, LINEAGE, Dataset
-from flowlake.operators.batches import MAX_NULL_PCT
-from flowlake.operators.frames import collect_columns, spread
-from flowlake.operators.messages import dead_letters, outline_fields, to_lake_rows, with_outline
+from flowlake.datasets import DATASETS, Dataset
+from flowlake.operators.frames import spread
+from flowlake.operators.messages import dead_letters
+from flowlake.operators.parsed_messages import ParsedMessages, parse_once
 from flowlake.session import concurrently
-from flowlake.sources.lake import ROWS_PER_FILE, Lake, append_once
+from flowlake.sources.lake import Lake
+from flowlake.sources.load_table import ROWS_PER_FILE, LoadTable
 from flowlake.sources.location import Location
 from flowlake.sources.message_log import MessageLog
-from flowlake.streaming.runner import batch_name, run_stream
+from flowlake.streaming.runner import batch_name, run_stream, stream_writer
 
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class BatchCheck:
-    """One topic's good messages in a batch: how many, and how many fill each column."""
-
-    n_rows: int
-    n_filled: Mapping[str, int]
-
-    @property
-    def columns(self) -> list[str]:
-        """The batch's payload columns, then the lineage."""
-        return [*sorted(self.n_filled.keys() - set(LINEAGE)), *LINEAGE]
-
-    @property
-    def max_null_pct(self) -> float:
-        """The share of nulls in the worst column."""
-        fewest = min(self.n_filled.values(), default=self.n_rows)
-        return 100 * (self.n_rows - fewest) / self.n_rows
-
-
 def land_topics(
     log: MessageLog,
     lake: Lake,
@@ -54,9 +34,10 @@ def land_topics(
 ) -> dict[str, int]:
     """Append each good message to its dataset's raw table, and return the rows written per topic.
 
-    Undecodable messages are quarantined. Messages count as consumed only once their files are in
-    place, and a batch that is repeated after a crash adds no row twice. ``run_stream`` says when
-    the run ends.
+    Undecodable messages are quarantined. Each run of 50,000 offsets of a partition is checked
+    for mostly null columns, so a large batch cannot average a bad stretch away. Messages
+    count as consumed only once their files are in place, and a batch that is repeated after a crash
+    adds no row twice. ``run_stream`` says when the run ends.
     """
     progress = progress or lake.progress("landing")
     written = Counter({dataset.topic: 0 for dataset in datasets})
@@ -65,7 +46,7 @@ def land_topics(
         load_id = batch_name(progress, batch_id)
         written.update(land_batch(batch, lake, load_id, rows_per_file, datasets))
 
-    run_stream(log.stream(list(written)).writeStream.foreachBatch(land), progress, idle_seconds)
+    run_stream(stream_writer(log.stream(list(written))).foreachBatch(land), progress, idle_seconds)
     for topic, n_rows in written.items():
         logger.info("%s: %d rows written", topic, n_rows)
     return dict(written)
@@ -75,45 +56,28 @@ def land_batch(
     batch: DataFrame, lake: Lake, load_id: str, rows_per_file: int, datasets: Sequence[Dataset]
 ) -> dict[str, int]:
     """Check one batch of messages and write it; return its good messages per topic."""
-    messages = with_outline(spread(batch), lake_names=True).persist()
-    try:
-        checks = _check(messages)
-        tables = {lake.dead_letters: dead_letters(messages)}
-        for dataset in datasets:
-            if check := checks.get(dataset.topic):
-                _report(dataset.topic, check)
-                of_topic = messages.where(F.col("topic") == dataset.topic)
-                tables[lake.raw(dataset)] = to_lake_rows(of_topic, check.columns)
-        append = partial(append_once, load_id=load_id, rows_per_file=rows_per_file)
-        concurrently(lake.spark, [partial(append, table, rows) for table, rows in tables.items()])
-    finally:
-        messages.unpersist()
-    return {topic: check.n_rows for topic, check in checks.items()}
-
-
-def _check(outlined: DataFrame) -> dict[str, BatchCheck]:
-    # A null field, filled in every message, counts the rows in the same pass.
-    every_row = F.expr("array(struct(string(NULL) AS key, '*' AS value))")
-    filled = (
-        outlined.where(F.col("fault").isNull())
-        .groupBy("topic", "outline")
-        .count()
-        .select("topic", "count", F.inline(F.concat(every_row, F.map_entries(outline_fields()))))
-        .groupBy("topic", "key")
-        .agg(F.sum(F.when(F.col("value").isNull(), 0).otherwise(F.col("count"))).alias("n_filled"))
-    )
-    per_topic: dict[str, dict] = {}
-    for topic, column, n_filled in collect_columns(filled):
-        per_topic.setdefault(topic, {})[column] = n_filled
-    return {topic: BatchCheck(counts.pop(None), counts) for topic, counts in per_topic.items()}
-
-
-def _report(topic: str, check: BatchCheck) -> None:
-    logger.log(
-        logging.WARNING if check.max_null_pct > MAX_NULL_PCT else logging.INFO,
-        "%s: batch of %d rows and %d columns; its worst column is %.1f%% null",
-        topic,
-        check.n_rows,
-        len(check.n_filled),
-        check.max_null_pct,
-    )
+    with parse_once(spread(batch)) as parsed:
+        names = parsed.count_names()
+        tables = {lake.dead_letters: [dead_letters(parsed.messages)]} | {
+            lake.raw(dataset): parsed.lake_parts(dataset.topic, names[dataset.topic])
+            for dataset in datasets
+            if dataset.topic in names
+        }
+        appends = [
+            partial(LoadTable(table, rows_per_file).append_once, load_id, parts)
+            for table, parts in tables.items()
+        ]
+        return concurrently(lake.spark, [partial(_check, parsed), *appends])[0]
+
+
+def _check(parsed: ParsedMessages) -> Counter[str]:
+    n_good = Counter()
+    for run in parsed.check_runs().collect():
+        n_good[run.topic] += run.n_rows
+        logger.log(
+            logging.DEBUG if run.ok else logging.WARNING,
+            "%(topic)s, partition %(msg_partition)d from offset %(first_offset)d: %(n_rows)d rows "
+            "and %(n_cols)d columns; the worst column is %(max_null_pct).1f%% null",
+            run.asDict(),
+        )
+    return n_good

@@ -20,7 +20,13 @@ from flowlake.operators.sessions import merge_spans
 from flowlake.sources.keyed_table import KeyedTable
 from flowlake.sources.location import Location
 from flowlake.sources.message_log import MessageLog
-from flowlake.streaming.runner import IDLE_SECONDS, State, require_progress_of, run_stream
+from flowlake.streaming.runner import (
+    IDLE_SECONDS,
+    State,
+    require_progress_of,
+    run_stream,
+    stream_writer,
+)
 
 LATE_AFTER_MS = 60_000
 
@@ -105,6 +111,6 @@ def _keep_current(
 ) -> DataFrame:
     require_progress_of(folder, progress)
     table = KeyedTable(folder, keys, aggregate.schema)
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
-    run_stream(writer, progress, idle_seconds, State.SMALL)
+    writer = stream_writer(aggregate, State.SMALL).outputMode("update").foreachBatch(table.upsert)
+    run_stream(writer, progress, idle_seconds)
     return table.read()

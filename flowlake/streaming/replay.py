@@ -19,7 +19,7 @@ from flowlake.sources.lake import Lake
 from flowlake.sources.location import Location
 from flowlake.sources.message_log import MessageLog
 from flowlake.sources.scratch import splittable
-from flowlake.streaming.runner import batch_name, running, stream_id
+from flowlake.streaming.runner import batch_name, running, stream_id, stream_writer
 
 ROWS_PER_STEP = 5_000_000
 
@@ -36,9 +36,8 @@ def replay_drop(
     name: str = "replay",
     rows_per_step: int = ROWS_PER_STEP,
     pause_seconds: float = 0.0,
-    line_ids: bool = True,
 ) -> dict[str, int]:
-    """As ``publish_drop``, but file by file in the manifest's order, and resumable.
+    """As ``publish_drop``, but as a stream: file by file in the manifest's order, at a set pace.
 
     The first run of a ``name`` prepares the drop as steps of at most ``rows_per_step`` lines of
     one file. Steps are then moved, ``pause_seconds`` apart, into the folder that the stream reads,
@@ -51,13 +50,13 @@ def replay_drop(
     folder.write_once(lambda path: _prepare(drop, lake, Location(spark, path), rows_per_step))
     steps = (folder / "waiting").names()
     for first in range(0, max(len(steps), 1), _STEPS_PER_START):
-        _send_steps(steps[first : first + _STEPS_PER_START], folder, log, pause_seconds, line_ids)
+        _send_steps(steps[first : first + _STEPS_PER_START], folder, log, pause_seconds)
     totals = spark.read.parquet((folder / "totals").pattern)
     return record_sent(totals, lake, stream_id(folder / "stream"))
 
 
 def _send_steps(
-    steps: Sequence[str], folder: Location, log: MessageLog, pause_seconds: float, line_ids: bool
+    steps: Sequence[str], folder: Location, log: MessageLog, pause_seconds: float
 ) -> None:
     """Start the stream, let it finish what a stopped run had released, and feed it ``steps``."""
     released, progress = folder / "released", folder / "stream"
@@ -69,7 +68,7 @@ def _send_steps(
 
     reader = log.spark.readStream.schema(", ".join(f"{name} string" for name in _STEP_COLUMNS))
     payloads = reader.parquet(released.pattern, recursiveFileLookup=True)
-    writer = csv_records.to_messages(payloads, line_ids=line_ids).writeStream.foreachBatch(send)
+    writer = stream_writer(csv_records.to_messages(payloads)).foreachBatch(send)
     with running(writer, progress) as query:
         query.processAllAvailable()
         for step in steps:
@@ -86,10 +85,11 @@ def _send_steps(
 
 
 def _prepare(drop: CsvDrop, lake: Lake, folder: Location, rows_per_step: int) -> None:
+    checked = csv_records.check_lines(drop)
     lines, files = concurrently(
         lake.spark,
         [
-            lambda: csv_records.number_lines(csv_records.check_lines(drop)),
+            lambda: csv_records.number_lines(checked),
             lambda: number_rows(drop.manifest, [], ["list_pos", "file_path"], "file_no"),
         ],
     )
@@ -108,8 +108,8 @@ def _prepare(drop: CsvDrop, lake: Lake, folder: Location, rows_per_step: int) ->
         lake.spark,
         [
             write_steps,
-            lambda: quarantine_lines(lines, lake.rejected_lines),
-            lambda: csv_records.count_lines(lines, drop).write.parquet((folder / "totals").path),
+            lambda: quarantine_lines(checked, lake.rejected_lines),
+            lambda: csv_records.count_lines(checked, drop).write.parquet((folder / "totals").path),
         ],
     )
     (folder / "released").make_folder()

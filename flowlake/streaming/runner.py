@@ -8,9 +8,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from enum import Enum, auto
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from flowlake.session import temporary_settings
+from flowlake.session import in_own_session
 from flowlake.sources.location import Location
 
 IDLE_SECONDS = 60.0
@@ -38,11 +39,16 @@ class State(Enum):
     LARGE = auto()
 
 
+def stream_writer(rows: DataFrame, state: State = State.NONE) -> DataStreamWriter:
+    """The writer of a stream that runs in a session of its own, set up for its ``state``."""
+    defaults = {_PARTITIONS: str(rows.sparkSession.sparkContext.defaultParallelism)}
+    defaults |= _STATE_ON_DISK if state is State.LARGE else {}
+    overrides = {_PARTITIONS: "4"} if state is State.SMALL else {}
+    return in_own_session(rows, defaults, overrides).writeStream
+
+
 def run_stream(
-    writer: DataStreamWriter,
-    progress: Location,
-    idle_seconds: float | None = None,
-    state: State = State.NONE,
+    writer: DataStreamWriter, progress: Location, idle_seconds: float | None = None
 ) -> None:
     """Run a stream from where it last stopped. A failed batch raises and is repeated next time.
 
@@ -50,24 +56,17 @@ def run_stream(
     With it, the run follows a live feed until nothing has arrived for that long.
     """
     if idle_seconds is None:
-        with running(writer.trigger(availableNow=True), progress, state) as query:
+        with running(writer.trigger(availableNow=True), progress) as query:
             query.awaitTermination()
     else:
-        with running(writer, progress, state) as query:
+        with running(writer, progress) as query:
             _await_idle(query, idle_seconds)
 
 
 @contextmanager
-def running(
-    writer: DataStreamWriter, progress: Location, state: State = State.NONE
-) -> Iterator[StreamingQuery]:
+def running(writer: DataStreamWriter, progress: Location) -> Iterator[StreamingQuery]:
     """Keep a stream running for the length of a block."""
-    spark = progress.spark
-    defaults = {_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
-    defaults |= _STATE_ON_DISK if state is State.LARGE else {}
-    # A stream copies the session's settings when it starts.
-    with temporary_settings(spark, defaults, {_PARTITIONS: "4"} if state is State.SMALL else {}):
-        query = writer.option("checkpointLocation", progress.path).start()
+    query = writer.option("checkpointLocation", progress.path).start()
     try:
         yield query
     finally:

@@ -2,7 +2,7 @@
 
 import json
 from datetime import datetime, timedelta, timezone
-from itertools import count
+from itertools import accumulate, count
 from pathlib import Path
 
 import pyarrow as pa
@@ -20,8 +20,8 @@ _offsets = count(1000)
 
 def _raw_schema(dataset):
     endpoints = [dataset.src_ip, dataset.dst_ip, dataset.dst_port, dataset.start]
-    names = [*endpoints, *dataset.cleaning_inputs, "note", "_dataset", "_source_file"]
-    return {**dict.fromkeys(names, _TEXT), "_ingest_ts": _LONG}
+    payload = [*endpoints, *dataset.cleaning_inputs, *dataset.documented_types, "note"]
+    return {**dict.fromkeys([*payload, "_dataset", "_source_file"], _TEXT), "_ingest_ts": _LONG}
 
 
 SCHEMAS = {
@@ -40,6 +40,7 @@ SCHEMAS = {
     ),
     "publish_log": dict(dataset=_TEXT, source_file=_TEXT, rows_sent=_LONG),
     "lake_listing": dict(file_path=_TEXT, size_bytes=_LONG, replication=pa.int32()),
+    "edge_flows": dict(src_ip=_TEXT, dst_ip=_TEXT, started_at=_TIME),
 }
 
 
@@ -69,6 +70,12 @@ def message(value, topic="unsw-raw", *, at=0.0, key=None, partition=0):
     )
 
 
+def contacts(src_ip, dst_ip, gaps, first=0.0):
+    """Edge flows between two hosts, from ``first`` seconds after ``START`` and ``gaps`` apart."""
+    times = (START + timedelta(seconds=at) for at in accumulate(gaps, initial=first))
+    return [dict(src_ip=src_ip, dst_ip=dst_ip, started_at=time) for time in times]
+
+
 def csv_tables(files):
     """The three tables of a drop, from paths ``/<dataset>/...`` and their lines or ``None``."""
     manifest, headers, lines = [], [], []

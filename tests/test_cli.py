@@ -6,6 +6,7 @@ import pytest
 
 from flowlake.cli import main
 from flowlake.datasets import UNSW
+from flowlake.queries.lake import audit_raw_lake
 from flowlake.sources.lake import Lake
 from tests.comparing import tuples_of
 
@@ -24,6 +25,11 @@ def test_run_verify_audit_and_query(spark, lake, manifest, tmp_path):
     assert main(["run", lake.root, "--manifest", manifest]) == 0
     assert main(["verify", lake.root]) == 0
     assert main(["audit", lake.root]) == 0
+    assert main(["check", lake.root, "--expect", "unsw=3", "cic=1"]) == 0
+    assert main(["check", lake.root, "--expect", "unsw=4"]) == 1
+    assert tuples_of(audit_raw_lake(spark, lake.root).where("dataset = 'cic'")) == [
+        ("cic", 1, 1, 1, 1, True)
+    ]
 
     for name, folder in {"from_raw": lake.root, "from_stored": lake.unified.path}.items():
         saved = str(tmp_path / name)
@@ -63,12 +69,14 @@ def test_replay_land_compact_and_reload(spark, lake, manifest, tmp_path):
     assert tuples_of(tidy.read_raw()[UNSW], "sbytes") == [("7",)]
 
 
-def test_a_fifth_of_one_send_is_held_out_and_all_is_scored(spark, lake, manifest, tmp_path):
+def test_part_of_one_send_is_held_out_and_all_is_scored(spark, lake, manifest, tmp_path):
     Path(tmp_path, "tap.csv").write_text("sbytes,Label\n" + "10,0\n9000,1\n" * 500)
     main(["ingest", lake.root, "--manifest", manifest])
     saved = str(tmp_path / "scores")
     main(["query", lake.root, "train_intrusion_detector", "--out", lake.root, "--save", saved])
-    assert spark.read.parquet(saved).count() == pytest.approx(200, abs=70)
+    held_out = lake.read_raw()[UNSW].where("_ingest_ts % 5 = 0")
+    assert 0 < held_out.count() < 1000
+    assert tuples_of(spark.read.parquet(saved), "_ingest_ts") == tuples_of(held_out, "_ingest_ts")
 
     main(["score", lake.root])
     scores = spark.read.parquet(lake.feed("scores_of_intrusion_detector").path)

@@ -1,14 +1,20 @@
 """Components and hops, compared with plain graph searches."""
 
 import random
+from collections import namedtuple
 from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from flowlake.operators import graphs
 from flowlake.operators.frames import small_table
+from flowlake.sources.scratch import ScratchTable
 from tests.comparing import tuples_of
 
+Stored = namedtuple("Stored", "columns n_rows n_alive")
+
 
 def tangle(seed):
     chance = random.Random(seed)
@@ -65,14 +71,18 @@ def searched_hops(edges):
 
 @pytest.fixture
 def stored_tables(monkeypatch):
-    """The tables that an algorithm stores, about one for each pass."""
-    stored, materialize = [], graphs.materialize
-
-    def record(frame):
-        stored.append(materialize(frame))
-        return stored[-1]
-
-    monkeypatch.setattr(graphs, "materialize", record)
+    """The tables that an algorithm stores, about one for each pass, with how many were alive."""
+    stored, alive = [], set()
+    store, drop = ScratchTable.__init__, ScratchTable.drop
+
+    def record(table, frame):
+        store(table, frame)
+        alive.add(table)
+        n_rows = sum(pq.read_metadata(file).num_rows for file in table.rows.inputFiles())
+        stored.append(Stored(frame.columns, n_rows, len(alive)))
+
+    monkeypatch.setattr(ScratchTable, "__init__", record)
+    monkeypatch.setattr(ScratchTable, "drop", lambda table: (drop(table), alive.remove(table)))
     return stored
 
 
@@ -88,3 +98,30 @@ def test_hops(spark, stored_tables, edges):
     found = graphs.hops_from_origins(small_table(spark, edges, "src string, dst string"))
     assert tuples_of(found) == searched_hops(edges)
     assert len(stored_tables) < 20
+
+
+def test_a_ladder_stores_only_changes_and_frees_its_tables(spark, stored_tables):
+    edges = [(f"{a}{rung}", f"{b}{rung + 1}") for rung in range(20) for a in "lr" for b in "lr"]
+    found = graphs.hops_from_origins(small_table(spark, edges, "src string, dst string"))
+    assert tuples_of(found) == searched_hops(edges)
+
+    routes = [table.n_rows for table in stored_tables if "route" in table.columns]
+    roads = [table.n_rows for table in stored_tables if "length" in table.columns]
+    assert routes.count(2) == 21 and len(routes) <= 24
+    assert roads == sorted(set(roads), reverse=True) and len(roads) <= 3
+    assert max(table.n_alive for table in stored_tables) <= 12
+
+
+def test_a_hubs_edges_are_followed_in_several_tasks(spark, configure, many_partitions, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    offer, per_task = graphs.offer_routes, []
+
+    def record(roads, changed):
+        offers = offer(roads, changed)
+        per_task.extend(n for _, n in offers.groupBy(F.spark_partition_id()).count().collect())
+        return offers
+
+    monkeypatch.setattr(graphs, "offer_routes", record)
+    edges = spark.range(4000).selectExpr("'hub' AS src", "string(id) AS dst")
+    assert graphs.hops_from_origins(edges).count() == 4001
+    assert sum(per_task) == 4000 and max(per_task) <= 2000

@@ -8,13 +8,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from flowlake.datasets import CIC, UNSW
+from flowlake.functions import json_objects
+from flowlake.operators.audits import summarize_rows
 from flowlake.streaming.landing import land_topics
 from tests.building import cic, deliver, fail_move, message, unsw
 from tests.comparing import rows_of, tuples_of
 
 
 def data_files(folder):
-    return set(Path(folder.path).glob("*.parquet"))
+    return set(Path(folder.path).rglob("*.parquet"))
 
 
 def numbered(numbers):
@@ -60,6 +62,7 @@ def test_a_later_run_adds_only_new_messages_and_their_new_columns(lake):
 
 def test_members_may_have_any_name(lake):
     names = ["topic", "fault", "parsed", "outline", "row", "by-source-file", "a.b", "`", "\tx", ""]
+    names += ["values", "places", "msg_line_id", "_line_id", "a,b", "%2c", "{}"]
     land_topics(deliver(lake.topics, message({name: name + "!" for name in names})), lake)
     (row,) = rows_of(lake.read_raw()[UNSW])
     assert [row[name] for name in names] == [name + "!" for name in names]
@@ -76,11 +79,11 @@ def test_mostly_null_batches_are_flagged_but_written(lake, caplog, n_absent, war
 @pytest.mark.parametrize("failing_move", [1, 2, 4])
 def test_a_crash_in_mid_batch_neither_loses_nor_repeats_rows(lake, monkeypatch, failing_move):
     fail_move(monkeypatch, failing_move, "/raw/")
-    deliver(lake.topics, *numbered(range(20)))
+    deliver(lake.topics, *numbered(range(20)), message(cic(), "cic-raw"))
     with pytest.raises(StreamingQueryException, match="power cut"):
         land_topics(lake.topics, lake, rows_per_file=2)
     land_topics(lake.topics, lake, rows_per_file=2)
-    assert landed_numbers(lake) == list(range(20))
+    assert landed_numbers(lake) == list(range(20)) and lake.read_raw()[CIC].count() == 1
 
 
 def test_two_streams_can_share_a_lake(lake):
@@ -98,3 +101,45 @@ def test_a_live_run_takes_late_arrivals_and_stops_when_idle(lake):
 
 def test_a_live_run_stops_when_nothing_ever_arrives(lake):
     assert land_topics(lake.topics.create(), lake, idle_seconds=0.5)["unsw-raw"] == 0
+
+
+def test_huge_messages_land_whole_and_do_not_widen_the_others(spark, lake):
+    wide, long_name = {f"m{n}": str(n) for n in range(10_001)}, "n" * 60_000
+    nested = "[" * 20_000 + "]" * 20_000
+    odd = [wide, {"a": "long", long_name: "x"}, b'{"a": "deep", "b": %s}' % nested.encode()]
+    deliver(lake.topics, *map(message, [{"a": "1"}, *odd, {"a": "2"}, b"{"]))
+
+    assert land_topics(lake.topics, lake)["unsw-raw"] == 5
+    assert spark.read.parquet(lake.dead_letters.path).count() == 1
+    files = map(pq.ParquetFile, data_files(lake.raw(UNSW)))
+    stored = [row for file in files for row in file.read().to_pylist()]
+    filled = [{name: value for name, value in row.items() if value} for row in stored]
+    assert len(filled) == 5 and all(row in filled for row in [*odd[:2], {"a": "deep", "b": nested}])
+    assert all(len(row) == 5 for row in stored if row.get("a") in ("1", "2"))
+    assert tuples_of(lake.read_raw()[UNSW].where("m0 = '0'"), "a", "m10000") == [(None, "10000")]
+
+
+def test_one_bad_run_in_a_larger_batch_is_flagged(lake, caplog):
+    values = [b'{"a": "1"}'] * 100_000 + [b'{"a": null}'] * 50_000
+    deliver(lake.topics, *({**message(v), "msg_offset": at} for at, v in enumerate(values)))
+    land_topics(lake.topics, lake)
+    (warning,) = (record for record in caplog.records if record.levelname == "WARNING")
+    assert "from offset 100000: 50000 rows" in warning.message and "100.0% null" in warning.message
+
+
+def test_each_message_is_parsed_once(spark, lake, monkeypatch):
+    n_parsed, read = spark.sparkContext.accumulator(0), json_objects._ObjectReader.read
+
+    def count_and_read(reader, value):
+        n_parsed.add(1)
+        return read(reader, value)
+
+    monkeypatch.setattr(json_objects._ObjectReader, "read", count_and_read)
+    deliver(lake.topics, *numbered(range(30)), message(cic(), "cic-raw"), message(b"?"))
+    land_topics(lake.topics, lake)
+    assert n_parsed.value == 32
+
+
+def test_no_member_passes_for_the_line_id(lake):
+    land_topics(deliver(lake.topics, message({"_line_id": "1", "line id": "2", "a": ""})), lake)
+    assert tuples_of(summarize_rows(lake.read_raw()), "n_values") == [(3,)]

@@ -7,16 +7,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from flowlake.datasets import UNSW
+from flowlake.plans.file_checks import check_stored_files
 from flowlake.plans.flow_store import FlowStore
 from flowlake.plans.maintenance import backfill, compact, copy_raw, reload_drop
 from flowlake.queries.cross_checks import expand
 from flowlake.queries.lake import compact_lake_by_source_file
 from flowlake.sources.lake import Lake
 from flowlake.sources.tables import Tables
+from flowlake.streaming.landing import land_topics
 from tests.building import (
     arrow_table,
     cic,
     csv_tables,
+    deliver,
     fail_move,
     message,
     raw_tables,
@@ -56,11 +59,15 @@ def new_exports(spark, tmp_path):
     return Tables(spark, write_tables(tmp_path / "tables", **csv_tables(files))).csv_drop()
 
 
-@pytest.mark.parametrize("failing_move", [1, 2, 3])
-def test_reload_replaces_whole_files_only(spark, lake, new_exports, monkeypatch, failing_move):
+@pytest.mark.parametrize(
+    ("by_source_file", "failing_move"), [(True, 1), (True, 2), (True, 3), (True, 4), (False, 3)]
+)
+def test_reload_replaces_whole_files_only(
+    spark, lake, new_exports, monkeypatch, by_source_file, failing_move
+):
     names = ["again.csv", "emptied.csv", "missing.csv", "other.csv", "other.csv"]
     old = raw_tables(spark, [unsw(note="old", _source_file=name) for name in names])
-    copy_raw(old, lake, by_source_file=True)
+    copy_raw(old, lake, by_source_file=by_source_file)
     fail_move(monkeypatch, failing_move, "/raw/unsw")
 
     with pytest.raises(OSError):
@@ -78,11 +85,24 @@ def test_reload_replaces_whole_files_only(spark, lake, new_exports, monkeypatch,
     ]
 
 
-def test_reload_refuses_a_lake_whose_files_mix_sources(spark, lake, new_exports):
-    copy_raw(raw_tables(spark, [unsw(_source_file="again.csv")]), lake)
-    with pytest.raises(ValueError, match="compact"):
+def test_landing_and_reloading_take_turns_without_compaction(spark, tmp_path, new_exports):
+    lake = Lake(spark, str(tmp_path / "a lake [100%]"))
+    land_topics(deliver(lake.topics, message(unsw(note="apart"))), lake)
+    untouched = set(lake.read_raw()[UNSW].inputFiles())
+    for turn in ("1", "2"):
+        mixed = [unsw(note=turn, _source_file=name) for name in ["again.csv", "k.csv"] * 20]
+        land_topics(deliver(lake.topics, *map(message, mixed)), lake)
         reload_drop(new_exports, lake)
 
+    table = lake.read_raw()[UNSW]
+    assert untouched < set(table.inputFiles())
+    assert tuples_of(table.groupBy("_source_file", "note").count()) == [
+        ("again.csv", "new", 2),
+        ("k.csv", "1", 20),
+        ("k.csv", "2", 20),
+        ("u.csv", "apart", 1),
+    ]
+
 
 @pytest.mark.parametrize("copies", [3, 30])
 def test_compaction_fills_files_and_keeps_any_name(spark, tmp_path, lake, many_partitions, copies):
@@ -148,3 +168,23 @@ def test_upserts_are_repeatable_and_an_interrupted_one_changes_nothing(spark, la
             (4, None, None, "inserted"),
             (5, 1, 1, "inserted"),
         ]
+
+
+def test_stored_files_are_checked_against_given_counts(spark, lake, caplog):
+    copy_raw(raw_tables(spark, [unsw()] * 99), lake)
+    folder = Path(lake.raw(UNSW).path)
+    sound = next(folder.rglob("*.parquet")).read_bytes()
+    # Damaged uploads, made up for the test. The last has a sound footer after ruined pages.
+    damaged = {"_hidden/empty.parquet": b"", "cut.parquet": sound[:-9], "notes.txt": b""}
+    damaged["pages.parquet"] = sound[:4] + bytes(200) + sound[204:]
+    (folder / "_hidden").mkdir()
+    for name, content in damaged.items():
+        (folder / name).write_bytes(content)
+    before = sorted(Path(lake.root).rglob("*"))
+
+    report = check_stored_files(lake, {"unsw": 100, "cic": 1})
+
+    n_files = len(list(folder.rglob("*.parquet")))
+    assert tuples_of(report) == [("cic", 0, 0, 0, 1, False), ("unsw", n_files, 3, 99, 100, True)]
+    assert all((name in caplog.text) == name.endswith(".parquet") for name in damaged)
+    assert sorted(Path(lake.root).rglob("*")) == before

@@ -29,6 +29,11 @@ FAULTS = {
     b'{"a": "\\x"}': "bad_json",
     b"\xef\xbb\xbf{}": "bad_json",
     b"[" * 200_000: "bad_json",
+    b'{"a": ' + b"[" * 20_000 + b"1,]" + b"]" * 19_999 + b"}": "bad_json",
+    b'{"a":' * 20_000 + b"{1:2}" + b"}" * 20_000: "bad_json",
+    b'{"a":' * 20_000 + b"0" + b"}" * 20_001: "bad_json",
+    b'{"a": [' * 20_000 + b'{ }, [ ], "]", null' + b" ] }" * 20_000: None,
+    b"[" * 20_000 + b"]" * 20_000: "not_object",
     b"[{}]": "not_object",
     b"null": "not_object",
     b'"{}"': "not_object",
@@ -108,3 +113,10 @@ def test_a_batch_is_ok_up_to_half_nulls(spark):
         (1, 4, 1, 75.0, 75.0, False),
         (2, 1, 0, 0.0, 0.0, True),
     ]
+
+
+def test_fields_are_counted_whatever_their_names(spark):
+    names = ["", "%2C", "a,b", "n" * 60_000]
+    log = log_of(spark, message(dict.fromkeys(names, "1")))
+    found = tuples_of(messages.field_counts(messages.with_outline(log)), "field")
+    assert found == list(zip(names)) and tuples_of(check_batches(log, [4]), "n_cols") == [(4,)]

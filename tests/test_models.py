@@ -1,5 +1,6 @@
 """The models' quality on flows that they did not learn from."""
 
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from flowlake.datasets import FEATURES
-from flowlake.models.inputs import count_cells, grid_vector
+from flowlake.models.inputs import count_cells
 from flowlake.models.profiles import TrafficProfiles
 from flowlake.operators.cleaning import unified_flows
 from flowlake.queries import detection, streams
@@ -166,10 +167,31 @@ def test_clusters_are_tight_and_distances_are_to_their_means(spark, sample, flow
     assert (rows.distance**2).sum() <= 0.25 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
-def test_a_cells_centre_lies_in_the_cell_of_its_flows(spark):
-    sizes = ["-1", "0", "1e-300", "1", "1.1", "3", "1e308"]
-    flows = unified_flows(raw_tables(spark, [unsw(sbytes=size, dbytes=size) for size in sizes]))
-    cells = count_cells(flows, []).select(grid_vector(), "n_flows").collect()
-    of_cells = [tuple(vector) for vector, n_flows in cells for _ in range(n_flows)]
-    of_flows = [tuple(vector) for (vector,) in flows.select(grid_vector()).collect()]
-    assert len(cells) == 5 and sorted(of_cells) == sorted(of_flows)
+def test_cells_keep_exact_features_unless_a_grid_is_asked_for(spark):
+    sizes = [-1, 0, 1e-300, 1, 1.1, 3, 3]
+    rows = [unsw(sbytes=str(size), dbytes="0", note=str(n)) for n, size in enumerate(sizes)]
+    flows = unified_flows(raw_tables(spark, rows))
+    assert tuples_of(count_cells(flows, []), "fwd_bytes", "n_flows") == list(Counter(sizes).items())
+    coarse = tuples_of(count_cells(flows, [], grid=1), "fwd_bytes", "n_flows")
+    assert coarse == [(0, 2), (2.0**-997, 1), (1, 2), (4, 2)]
+
+
+def test_the_one_decisive_feature_ranks_first(spark, tmp_path):
+    rows = [
+        unsw(dur="0", spkts="0", dpkts=str(100 + n % 2), sbytes=str(n // 2), label=str(n % 2))
+        for n in range(400)
+    ]
+    ranking = detection.detector_feature_importance(spark, write_tables(tmp_path, raw_unsw=rows))
+    place, feature, importance = tuples_of(ranking)[0]
+    assert (place, feature) == (1, "bwd_pkts") and importance > 0.5
+
+
+def test_families_are_named_among_any_number_of_junk_labels(spark, tmp_path):
+    junk = [unsw(label="1", attack_cat=f"junk{n}") for n in range(10_001)]
+    real = [
+        unsw(label="1", attack_cat=family, sbytes=size, spkts=size, _ingest_ts=sent)
+        for family, size in (("DoS", "9000"), ("Worms", "7"))
+        for sent in range(1, 6)
+    ]
+    named = detection.train_family_classifier(spark, write_tables(tmp_path, raw_unsw=junk + real))
+    assert tuples_of(named, "family_key", "predicted_key") == [("dos", "dos"), ("worms", "worms")]

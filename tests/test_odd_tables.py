@@ -4,15 +4,15 @@ import pytest
 
 from flowlake.queries.catalog import named_queries
 from flowlake.queries.cross_checks import statements
-from tests.building import START_MS, cic, csv_tables, message, unsw, write_tables
+from tests.building import START_MS, cic, contacts, csv_tables, message, unsw, write_tables
 from tests.comparing import assert_same_rows, run_sql
 
 QUERIES, STATEMENTS = named_queries(), statements()
 
 ROWS_WITHOUT_INPUT = {
-    "approx_column_cardinality": 29,
+    "approx_column_cardinality": 32,
     "audit_raw_lake": 2,
-    "column_quality_profile": 29,
+    "column_quality_profile": 32,
     "detector_feature_importance": 9,
     "feature_correlation": 81,
     "feature_correlation_sampled": 81,
@@ -96,6 +96,11 @@ def odd(tmp_path_factory):
             dict(dataset="other", source_file="o.csv", rows_sent=0),
         ],
         lake_listing=[dict(file_path=path, size_bytes=2**40, replication=3) for path in ODD_PATHS],
+        edge_flows=[
+            *contacts("a", "b", [60] * 12, first=-START_MS / 1000 - 300.5),
+            *(row for host in (None, "", "a") for row in contacts("a", host, [60] * 12)),
+            dict(src_ip="a", dst_ip="b"),
+        ],
     )
 
 

@@ -2,16 +2,22 @@
 
 import csv
 import json
+import re
 import time
 from pathlib import Path
 
 import pytest
 
-from flowlake.datasets import CIC, UNSW
-from flowlake.operators.csv_records import to_lake_rows
-from flowlake.plans.publishing import IngestTotals, ingest_drop, publish_drop
+from flowlake.datasets import CIC, LINE_ID, UNSW
+from flowlake.operators.cleaning import unified_flows
+from flowlake.operators.csv_records import check_lines, number_lines, to_lake_rows, to_payloads
+from flowlake.operators.duplicates import distinct_payloads
+from flowlake.plans import publishing
+from flowlake.plans.maintenance import reload_drop
+from flowlake.plans.publishing import IngestTotals, Publishing, ingest_drop, publish_drop
 from flowlake.queries import ingestion, streams
 from flowlake.queries.cross_checks import expand
+from flowlake.queries.lake import reconcile_sent_landed
 from flowlake.sources.csv_drop import ListedFile, read_drop
 from flowlake.sources.message_log import FolderLog
 from flowlake.sources.tables import Tables
@@ -33,7 +39,7 @@ def drop_of(spark, folder, files):
 
 def test_messages_quarantine_and_totals(spark, tmp_path, lake, caplog):
     began = int(time.time() * 1000)
-    sent = publish_drop(drop_of(spark, tmp_path, FILES), lake.topics, lake, line_ids=False)
+    sent = publish_drop(drop_of(spark, tmp_path, FILES), lake.topics, lake)
 
     assert sent == {"unsw-raw": 3, "cic-raw": 1}
     assert "/unsw/gone.csv: listed but missing" in caplog.text
@@ -77,11 +83,11 @@ def test_direct_lake_rows_equal_the_landed_ones(spark, tmp_path, lake):
     drop = drop_of(spark, tmp_path, files)
     ingest_drop(drop, lake)
     landed = lake.read_raw()[CIC].drop("_ingest_ts")
-    assert tuples_of(landed, "b_c", "flow_id", "_dataset", "_line_id") == [
+    assert tuples_of(landed, "b_c", "flow_id", "_dataset", LINE_ID) == [
         (None, None, "cic", "/cic/w.csv:2"),
         ("2", "", "cic", "/cic/y.csv:2"),
     ]
-    direct = rows_of(to_lake_rows(drop, line_ids=True).drop("_ingest_ts"))
+    direct = rows_of(to_lake_rows(drop).drop("_ingest_ts"))
     assert len(direct) == 2 and all(row in direct for row in rows_of(landed))
 
 
@@ -192,3 +198,81 @@ def test_a_replay_of_many_steps_keeps_their_order(spark, tmp_path, lake):
     assert replay_drop(drop, lake.topics, lake, rows_per_step=1) == {"unsw-raw": 33}
     sent = tuples_of(lake.topics.read(), FolderLog.send_number(), "msg_key")
     assert sent == [(step, b"unsw_%d" % step) for step in range(33)]
+
+
+def test_an_ingested_lake_has_one_flow_per_line_each_with_its_own_send_time(spark, sample, lake):
+    n_lines = ingestion.ingest_csv_to_lake(spark, sample, lake.root).count()
+    flows = tuples_of(unified_flows(lake.read_raw(), "_ingest_ts", "held_out"))
+    assert len(flows) == n_lines and any(held_out for _, held_out in flows)
+    assert all(held_out == (sent % 5 == 0) for sent, held_out in flows)
+    assert set(tuples_of(reconcile_sent_landed(spark, lake.root), "status")) == {("complete",)}
+    assert distinct_payloads(lake.read_raw()[UNSW]).where("n_copies != n_sends").isEmpty()
+
+    reload_drop(Tables(spark, sample).csv_drop(), lake)
+    assert unified_flows(lake.read_raw()).count() == n_lines
+
+
+@pytest.mark.parametrize(
+    ("owner", "step", "failing_call", "logged"),
+    [
+        (FolderLog, "send", 2, 3),
+        (publishing, "record_sent", 2, 3),
+        (publishing, "land_topics", 1, 4),
+    ],
+)
+def test_a_stopped_ingestion_resumes_with_each_line_once(
+    spark, tmp_path, lake, monkeypatch, owner, step, failing_call, logged
+):
+    drop, how = drop_of(spark, tmp_path, FILES), Publishing(files_per_send=2)
+    real, calls = getattr(owner, step), []
+
+    def fail_once(*arguments):
+        calls.append(arguments)
+        if len(calls) == failing_call:
+            raise OSError("power cut")
+        return real(*arguments)
+
+    monkeypatch.setattr(owner, step, fail_once)
+    with pytest.raises(OSError, match="power cut"):
+        ingest_drop(drop, lake, how=how)
+    assert sum(n for (n,) in tuples_of(lake.read_publish_log(), "rows_sent")) == logged
+
+    ingest_drop(drop, lake, how=how)
+    assert tuples_of(lake.read_publish_log(), "rows_sent") == [(0,), (1,), (3,)]
+    assert [table.count() for table in lake.read_raw().values()] == [3, 1]
+    assert spark.read.parquet(lake.rejected_lines.path).count() == 3
+
+
+def test_lines_that_a_log_got_twice_stay_one_flow_with_their_first_time(spark, tmp_path, lake):
+    drop = drop_of(spark, tmp_path, FILES)
+    ingest_drop(drop, lake)
+    once = tuples_of(unified_flows(lake.read_raw()))
+    ingest_drop(drop, lake, how=Publishing(name="again"))
+    assert lake.read_raw()[UNSW].count() == 6
+    assert len(once) == 4 and tuples_of(unified_flows(lake.read_raw())) == once
+
+
+def test_a_rehearsed_restart_counts_each_file_at_every_station(spark, tmp_path, lake):
+    files = {**FILES, "/unsw/z.csv": [b"n", *[b"1"] * 20_001]}
+    folder = write_tables(tmp_path / "tables", **csv_tables(files))
+    report = ingestion.ingest_resume_after_stop(spark, folder, lake.root).drop("topic")
+    rows = {row[:2]: row[2:] for row in tuples_of(report)}
+
+    assert len(rows) == 12 and rows[1, "y.csv"] == rows[3, "gone.csv"] == (0, 0, 0, 0, None, None)
+    assert rows[1, "z.csv"][:4] == (20_001, 20_001, 0, 0) and rows[2, "y.csv"][:4] == (1, 1, 1, 1)
+    assert rows[2, "z.csv"] == rows[3, "z.csv"] == (*[20_001] * 4, *rows[1, "z.csv"][4:])
+    entries = lake.read_publish_log().where("source_file = 'z.csv'")
+    assert tuples_of(entries, "rows_sent") == [(1,), (10_000,), (10_000,)]
+
+
+def test_real_files_are_numbered_without_a_shuffle_or_a_copy(spark, tmp_path, capsys):
+    Path(tmp_path, "a.csv").write_text("a,b\n1,2\nshort\n\n3,4\n")
+    drop = read_drop(spark, [ListedFile(str(tmp_path / "a.csv"), "unsw", "unsw-raw")])
+    payloads = to_payloads(number_lines(check_lines(drop)), drop)
+    payloads.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan text") == 1 and not re.search(r"\bExchange", plan)
+    assert tuples_of(payloads, "position", "payload") == [
+        (0, '{"a":"1","b":"2"}'),
+        (1, '{"a":"3","b":"4"}'),
+    ]

@@ -9,6 +9,7 @@ from flowlake.operators import frames
 from flowlake.operators.traffic import attack_links
 from flowlake.queries import topics, traffic
 from flowlake.sources.tables import Tables
+from tests.comparing import tuples_of
 
 
 @pytest.fixture
@@ -67,6 +68,13 @@ def test_attaching_a_summary_splits_a_hot_key(spark, configure, plan_of):
     assert "skew=true" in plan_of(attached)
 
 
-def test_an_unbounded_set_of_column_names_is_refused(spark):
-    with pytest.raises(ValueError, match="columns"):
-        frames.collect_columns(spark.range(frames.MAX_COLUMNS + 1))
+@pytest.mark.parametrize("limit_bytes", [0, 10**6], ids=["salted", "broadcast"])
+def test_a_look_up_spreads_a_hot_key_over_tasks(spark, configure, many_partitions, limit_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(0, 9000, 1, 8).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
+    found = frames.look_up(rows, rows.groupBy("key").count(), "key", "id", limit_bytes)
+    tasks = found.select("count", F.spark_partition_id().alias("task")).groupBy("count", "task")
+    sizes = tuples_of(tasks.agg(F.count("*").alias("n_rows")))
+    assert sum(n for count, _, n in sizes if count == 1) == 6000
+    hot = [n for count, _, n in sizes if count == 3000]
+    assert sum(hot) == 3000 and max(hot) < 600

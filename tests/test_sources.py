@@ -1,5 +1,6 @@
 """Scratch space, the lake's readers, keyed tables and message logs."""
 
+import pickle
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,14 +12,17 @@ from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
     DataSourceWriter,
+    SimpleDataSourceStreamReader,
     WriterCommitMessage,
 )
 
-from flowlake.datasets import CIC, TOPICS
+from flowlake.datasets import CIC, LINE_ID, TOPICS
 from flowlake.operators.frames import small_table
-from flowlake.session import temporary_settings
+from flowlake.session import in_own_session
 from flowlake.sources.keyed_table import KeyedTable
-from flowlake.sources.lake import append_once, overwrite
+from flowlake.sources.lake import overwrite
+from flowlake.sources.load_table import LoadTable
+from flowlake.sources.location import Location
 from flowlake.sources.message_log import (
     MESSAGE_SCHEMA,
     KafkaLog,
@@ -26,10 +30,12 @@ from flowlake.sources.message_log import (
     to_kafka_records,
 )
 from flowlake.sources.scratch import materialize, work_folder
+from flowlake.streaming.landing import land_topics
 from tests.comparing import tuples_of
 
 KAFKA_RECORD = (
-    "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
+    "headers array<struct<key: string, value: binary>>"
 )
 
 
@@ -46,13 +52,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         work_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
 
 
-def test_temporary_settings_leave_no_trace_and_only_defaults_yield(spark):
+def test_settings_of_an_own_session_leave_no_trace_and_only_defaults_yield(spark, configure):
     chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
-    with temporary_settings(spark, defaults={chosen: "3", unset: "3"}, overrides={}):
-        assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "3")
-    with temporary_settings(spark, defaults={}, overrides={chosen: "3"}):
-        assert spark.conf.get(chosen) == "3"
-    assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == ("8", None)
+    configure({chosen: "5"})
+    own = in_own_session(spark.range(2), defaults={chosen: "3", unset: "3"}, overrides={})
+    assert [own.sparkSession.conf.get(key) for key in (chosen, unset)] == ["5", "3"]
+    own = in_own_session(spark.range(2), defaults={}, overrides={chosen: "3"})
+    assert own.sparkSession.conf.get(chosen) == "3" and own.count() == 2
+    assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == ("5", None)
 
 
 def test_overwriting_keeps_the_old_table_when_it_fails_and_a_copy_when_it_succeeds(spark, lake):
@@ -66,10 +73,23 @@ def test_overwriting_keeps_the_old_table_when_it_fails_and_a_copy_when_it_succee
     assert spark.read.parquet(str(kept)).count() == 1
 
 
-def test_a_load_of_many_files_is_appended_whole_and_once(spark, lake):
+def test_a_load_of_many_files_is_appended_once_by_one_rename(spark, lake, monkeypatch):
+    table, move, moves = LoadTable(lake.raw(CIC), rows_per_file=1), Location.move_to, []
+    table.append_once("first", [spark.range(1)])
+    monkeypatch.setattr(Location, "move_to", lambda *places: moves.append(move(*places)))
     for _ in range(2):
-        append_once(lake.raw(CIC), spark.range(250), "load", rows_per_file=1)
-    assert tuples_of(spark.read.parquet(lake.raw(CIC).path)) == [(n,) for n in range(250)]
+        table.append_once("load", [spark.range(1, 250)])
+    assert len(moves) == 1 and len(table.folder.names()) == 2
+    assert tuples_of(spark.read.parquet(table.folder.path), "id") == [(n,) for n in range(250)]
+
+
+def test_a_table_knows_its_columns_without_opening_its_files(spark, lake):
+    table = LoadTable(lake.raw(CIC))
+    spark.sql("SELECT 'x' AS from_elsewhere").write.parquet(table.folder.path)
+    table.append_once("load", [spark.sql("SELECT 'y' AS a"), spark.sql("SELECT 1L AS b")])
+    for file in Path(table.folder.path).rglob("*.parquet"):
+        file.write_bytes(b"made unreadable for the test")
+    assert table.read().dtypes == [("from_elsewhere", "string"), ("a", "string"), ("b", "bigint")]
 
 
 def test_raw_files_with_csv_names_and_differing_columns_are_read_together(lake):
@@ -103,6 +123,14 @@ def test_a_keyed_table_behaves_like_a_dict_and_folds_its_changes(spark, lake):
     }
 
 
+def test_a_keyed_tables_listing_does_not_grow_with_its_writes(spark, lake):
+    table = KeyedTable(lake / "table", ["id"], "id bigint", max_changes=1)
+    for version in range(10):
+        table.upsert(spark.range(version, version + 1), version)
+        assert len(table.folder.names()) <= 5
+    assert table.read().count() == 10
+
+
 def test_a_folder_log_gives_rising_unique_offsets_and_skips_a_repeated_send(spark, lake):
     rows = spark.range(50).selectExpr("'t' AS topic", "X'00' AS msg_key", "X'01' AS msg_value")
     for send_id in ("b", "a", "b"):
@@ -120,26 +148,50 @@ def test_kafka_options_start_at_the_earliest_and_wait_for_all_replicas(spark):
 
 
 def test_kafka_records_map_to_messages_and_back(spark):
-    records = small_table(spark, [(b"k", b"v", "t", 1, 2, datetime(2024, 1, 1))], KAFKA_RECORD)
+    records = small_table(spark, [(b"k", b"v", "t", 1, 2, datetime(2024, 1, 1), [])], KAFKA_RECORD)
     messages = from_kafka_records(records)
     assert messages.dtypes == small_table(spark, [], MESSAGE_SCHEMA).dtypes
     assert tuples_of(to_kafka_records(messages), "topic", "key", "value") == [("t", b"k", b"v")]
 
 
-def test_the_kafka_log_sends_and_reads_through_a_stand_in_for_the_connector(spark, tmp_path):
+@pytest.fixture
+def kafka(spark, tmp_path):
+    """A Kafka log whose connector is a stand-in that keeps each record in a file, in key order."""
+
+    def records(topics):
+        stored = (pickle.loads(file.read_bytes()) for file in sorted(tmp_path.glob("*.record")))
+        return [
+            (key, value, topic, 0, offset, datetime.now(), headers)
+            for offset, (topic, key, value, headers) in enumerate(stored)
+            if topic in topics.split(",")
+        ]
+
     class Writer(DataSourceWriter):
         def write(self, rows):
             for row in rows:
-                Path(tmp_path, f"{row.topic}.{row.key.decode()}").write_bytes(row.value)
+                Path(tmp_path, f"{row.key.decode()}.record").write_bytes(pickle.dumps(tuple(row)))
             return WriterCommitMessage()
 
     class Reader(DataSourceReader):
-        def __init__(self, topic):
-            self.topic = topic
+        def __init__(self, topics):
+            self.topics = topics
 
         def read(self, partition):
-            for file in tmp_path.glob(f"{self.topic}.*"):
-                yield file.suffix[1:].encode(), file.read_bytes(), file.stem, 0, 0, datetime.now()
+            yield from records(self.topics)
+
+    class StreamReader(SimpleDataSourceStreamReader):
+        def __init__(self, topics):
+            self.topics = topics
+
+        def initialOffset(self):
+            return {"next": 0}
+
+        def read(self, start):
+            end = {"next": len(records(self.topics))}
+            return self.readBetweenOffsets(start, end), end
+
+        def readBetweenOffsets(self, start, end):
+            return iter(records(self.topics)[start["next"] : end["next"]])
 
     class StandIn(DataSource):
         def schema(self):
@@ -148,12 +200,30 @@ def test_the_kafka_log_sends_and_reads_through_a_stand_in_for_the_connector(spar
         def reader(self, schema):
             return Reader(self.options["subscribe"])
 
+        def simpleStreamReader(self, schema):
+            return StreamReader(self.options["subscribe"])
+
         def writer(self, schema, overwrite):
             return Writer()
 
-    session = spark.newSession()
-    session.dataSource.register(StandIn)
-    log = KafkaLog(session, "broker.invalid:9092", connector=StandIn.name())
-    rows = [("wanted", b"k1", b"{}"), ("other", b"k2", b"[]")]
-    log.send(small_table(session, rows, "topic string, msg_key binary, msg_value binary"), "first")
-    assert tuples_of(log.read(["wanted"]), "topic", "msg_key", "msg_value") == rows[:1]
+    spark.dataSource.register(StandIn)
+    return KafkaLog(spark, "broker.invalid:9092", connector=StandIn.name())
+
+
+def send(log, *rows):
+    schema = "topic string, msg_key binary, msg_value binary, msg_line_id string"
+    log.send(small_table(log.spark, rows, schema), "unused")
+
+
+def test_the_kafka_log_sends_and_reads_through_a_stand_in_for_the_connector(kafka):
+    rows = [("wanted", b"k1", b"{}", "a.csv:2"), ("other", b"k2", b"[]", None)]
+    send(kafka, *rows)
+    read = kafka.read(["wanted"])
+    assert tuples_of(read, "topic", "msg_key", "msg_value", "msg_line_id") == rows[:1]
+
+
+def test_a_kafka_stream_is_landed_and_resumed(kafka, lake):
+    for number in ("1", "2"):
+        send(kafka, ("cic-raw", number.encode(), b'{"a": %s}' % number.encode(), f"f:{number}"))
+        assert land_topics(kafka, lake) == {"unsw-raw": 0, "cic-raw": 1}
+    assert tuples_of(lake.read_raw()[CIC], "a", LINE_ID) == [("1", "f:1"), ("2", "f:2")]
