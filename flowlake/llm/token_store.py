@@ -48,9 +48,8 @@ class TokenStore:
         ids come first; rows with equal ids are all stored, in an order fixed by their texts. Other
         columns are ignored, and an empty corpus gives an empty manifest.
         """
-        files = self._location / "files"
-        files.make_folder()
-        encoder, files_uri = per_worker(self.spark, Encoder, vocabulary), files.uri()
+        self._files.make_folder()
+        encoder, files_uri = per_worker(self.spark, Encoder, vocabulary), self._files.arrow_uri()
         order = ["doc_id", F.xxhash64("text")]
         written = (
             docs.select(F.col("doc_id").cast("long"), "text")
@@ -62,15 +61,15 @@ class TokenStore:
             )
         )
         manifest = with_global_offsets(materialize(written))
-        (self._location / "manifest").overwrite(manifest.write.parquet)
+        self._manifest.overwrite(manifest.write.parquet)
 
     def manifest(self) -> DataFrame:
         """One row per ``file``: ``n_bytes``, ``n_docs``, ``n_tokens`` and its ``first_token``."""
-        return self.spark.read.parquet((self._location / "manifest").pattern)
+        return self.spark.read.parquet(self._manifest.pattern)
 
     def documents(self) -> DataFrame:
         """Per document, from the files: ``doc_id``, ``start``, ``n_tokens`` and 32-bit ``ids``."""
-        manifest, files_uri = self.manifest(), (self._location / "files").uri()
+        manifest, files_uri = self.manifest(), self._files.arrow_uri()
         n_files, n_tokens = manifest.select(F.count("*"), F.zeroifnull(F.sum("n_tokens"))).first()
         n_tasks = max(n_tokens // FILE_TOKENS, self.spark.sparkContext.defaultParallelism)
         return manifest.repartitionByRange(max(min(n_tasks, n_files), 1), "first_token").mapInArrow(
@@ -85,7 +84,7 @@ class TokenStore:
             return F.call_function("div", position, F.lit(FILE_TOKENS))
 
         position, first = F.col("position"), F.col("first_token")
-        last, files_uri = first + F.col("n_tokens") - 1, (self._location / "files").uri()
+        last, files_uri = first + F.col("n_tokens") - 1, self._files.arrow_uri()
         spanned = F.explode(F.sequence(stretch(first), stretch(last)))
         return (
             positions.select(position.cast("long"), stretch(position).alias("stretch"))
@@ -97,14 +96,18 @@ class TokenStore:
         )
 
     @property
-    def _location(self) -> Location:
-        return Location(self.spark, self.folder)
+    def _files(self) -> Location:
+        return Location(self.spark, self.folder) / "files"
+
+    @property
+    def _manifest(self) -> Location:
+        return Location(self.spark, self.folder) / "manifest"
 
 
 def _write_files(
     batches: Iterable[pa.RecordBatch], encoder: Encoder, files_uri: str, file_tokens: int
 ) -> Iterator[pa.RecordBatch]:
-    file_system, folder = _connect(files_uri)
+    file_system, folder = FileSystem.from_uri(files_uri)
     part, total = TaskContext.get().partitionId(), 0
     for number, content in enumerate(_fill_files(batches, encoder, file_tokens)):
         doc_ids, doc_tokens, ids = zip(*content)
@@ -171,12 +174,8 @@ def _open_in_turn(
     batches: Iterable[pa.RecordBatch], files_uri: str
 ) -> Iterator[tuple[TokenFile, list[dict]]]:
     """Each run of rows that name the same ``file``, with that file open."""
-    file_system, folder = _connect(files_uri)
+    file_system, folder = FileSystem.from_uri(files_uri)
     for batch in batches:
         for name, rows in groupby(batch.to_pylist(), itemgetter("file")):
             with file_system.open_input_file(f"{folder}/{name}") as source:
                 yield TokenFile(source), list(rows)
-
-
-def _connect(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
