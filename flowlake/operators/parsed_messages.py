@@ -72,8 +72,9 @@ class ParsedMessages:
         share = F.pmod(F.hash(F.array_min(rare)), F.lit(math.ceil(len(counts) / FILE_COLUMNS)))
         part = F.when(F.size(rare) > 0, share).otherwise(-1)
         of_topic = self.runs.where(F.col("topic") == topic).join(self.outlines, "outline_id")
+        parted = of_topic.withColumn("part", part).select("part", F.explode_outer(names))
         columns = defaultdict(set)
-        for number, name in of_topic.select(part, F.explode_outer(names)).distinct().collect():
+        for number, name in parted.distinct().collect():
             columns[number].update({name} & counts.keys())
         for number, payload in sorted(columns.items()):
             yield self._rows(topic, sorted(payload), self.outlines.where(part == number))
