@@ -9,7 +9,7 @@ moves.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from difflib import SequenceMatcher
 from itertools import pairwise
 from typing import NamedTuple
@@ -42,7 +42,8 @@ _DECISIVE = _NEGATIONS | frozenset(
 )
 # A word or a version number, but not the number of a list item.
 _TOKEN = re.compile(r"(?m)^[^\w\n]*\d[.)] |(\d+(?:\.\d+)*|[^\W\d_]+)")
-_WINNERS = 6
+# Sizes are whole bytes and vary by a few, so templates close behind the last winner win too.
+_WINNERS, _TIE_BYTES = 3, 4
 _MIN_REDUCTION = 0.4
 _FINDINGS = (
     "array<struct<license: string, start: int, end: int, reduction: double, confirmed: boolean,"
@@ -94,34 +95,26 @@ class _Finding(NamedTuple):
 class _Wording:
     """A template's words, and a compressor that has them as its raw dictionary."""
 
-    def __init__(self, template: Template, plain: zstandard.ZstdCompressor) -> None:
+    def __init__(self, template: Template) -> None:
         self.license = template.license
         self.words = [_normal(token) for token in _tokens(template.text, 0, len(template.text))]
-        content = " ".join(self.words).encode()
-        dictionary = zstandard.ZstdCompressionDict(_padded(content), zstandard.DICT_TYPE_RAWCONTENT)
-        self._compress = zstandard.ZstdCompressor(dict_data=dictionary).compress
-        self._own_saving = max(len(plain.compress(_padded(content))) - self.size(content), 1)
-
-    def size(self, content: bytes) -> int:
-        return len(self._compress(_padded(content)))
-
-    def reduction(self, content: bytes, plain_size: int) -> float:
-        return (plain_size - self.size(content)) / self._own_saving
+        content = _content(self.words)
+        self.compress = _compressor(content)
+        self.own_saving = max(len(_compressor(b"")(content)) - len(self.compress(content)), 1)
 
 
 class _Scanner:
     def __init__(self, templates: Sequence[Template], cues: str, max_edit_share: float) -> None:
         self._cues, self._max_edit_share = re.compile(cues), max_edit_share
-        self._plain = zstandard.ZstdCompressor()
-        self._wordings = [_Wording(template, self._plain) for template in templates]
-        # Margins leave room for comment marks, indentation and edits.
-        self._stride = 2 * max((len(text) for _, text in templates), default=1)
+        self._wordings, self._compress = list(map(_Wording, templates)), _compressor(b"")
+        # Margins leave room for edits, comment marks and indentation.
+        self._stride = 2 * max((len(wording.words) for wording in self._wordings), default=1)
         self._reach = 2 * max((self._longest_without_cue(text) for _, text in templates), default=0)
 
     def __call__(self, texts: pa.StringArray) -> list[list[_Finding]]:
         findings: list[list[_Finding]] = [[] for _ in range(len(texts))]
         for position, text in matching(texts, self._cues.pattern):
-            found = [f for block in self._blocks(text) for f in self._read(_tokens(text, *block))]
+            found = [f for block in self._blocks(text) for f in self._read(block)]
             taken = bytearray(len(text))
             for finding in sorted(found, key=_Finding.rank):
                 if not any(taken[finding.start : finding.end]):
@@ -135,16 +128,16 @@ class _Scanner:
         cues = [cue.start() for cue in self._cues.finditer(text)]
         return max(cues[0], len(text) - cues[-1], *((b - a) // 2 for a, b in pairwise(cues)))
 
-    def _blocks(self, text: str) -> Iterator[tuple[int, int]]:
+    def _blocks(self, text: str) -> Iterator[list[re.Match]]:
         """The stretches around cues. Long ones overlap so that each template fits one whole."""
         stretches: list[list[int]] = []
         for cue in self._cues.finditer(text):
             if not stretches or cue.start() - self._reach > stretches[-1][1]:
                 stretches.append([max(cue.start() - self._reach, 0), 0])
             stretches[-1][1] = cue.start() + self._reach
-        for begin, end in stretches:
-            for start in range(begin, max(end - self._stride, begin + 1), self._stride):
-                yield start, min(start + 2 * self._stride, end)
+        for tokens in (_tokens(text, *stretch) for stretch in stretches):
+            for start in range(0, max(len(tokens) - self._stride, 1), self._stride):
+                yield tokens[start : start + 2 * self._stride]
 
     def _read(self, block: list[re.Match]) -> Iterator[_Finding]:
         """The best finding of a block, then those of what lies before and after it."""
@@ -159,11 +152,14 @@ class _Scanner:
                 unread.append([token for token in tokens if token.start() >= best.end])
 
     def _winners(self, words: list[str]) -> list[tuple[float, _Wording]]:
-        content = " ".join(words).encode()
-        plain_size = len(self._plain.compress(_padded(content)))
-        ranked = [(wording.reduction(content, plain_size), wording) for wording in self._wordings]
-        ranked.sort(key=lambda entry: -entry[0])
-        return [entry for entry in ranked[:_WINNERS] if entry[0] >= _MIN_REDUCTION]
+        """The templates that save the most bytes, each with its reduction."""
+        content = _content(words)
+        plain_size = len(self._compress(content))
+        saved = {wording: plain_size - len(wording.compress(content)) for wording in self._wordings}
+        ranked = [w for w in saved if saved[w] >= _MIN_REDUCTION * w.own_saving]
+        ranked.sort(key=saved.get, reverse=True)
+        least = min(map(saved.get, ranked[:_WINNERS]), default=0) - _TIE_BYTES
+        return [(saved[w] / w.own_saving, w) for w in ranked if saved[w] >= least]
 
     def _compare(
         self, reduction: float, wording: _Wording, tokens: list[re.Match], words: list[str]
@@ -193,6 +189,16 @@ def _normal(token: re.Match) -> str:
     return _EQUIVALENTS.get(word, word)
 
 
-def _padded(content: bytes) -> bytes:
-    """Zstandard looks for no match in the last bytes of a text or of a dictionary."""
-    return b" " + content + b" " + bytes(range(8))
+def _content(words: list[str]) -> bytes:
+    """With some filler, since zstandard looks for no match in the last bytes of its input."""
+    return " ".join(["", *words, ""]).encode() + bytes(range(16))
+
+
+def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
+    """Searches thoroughly, since a hasty one steps over a short notice amid unrelated text."""
+    return zstandard.ZstdCompressor(
+        dict_data=zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT),
+        compression_params=zstandard.ZstdCompressionParameters(
+            window_log=15, hash_log=12, chain_log=12, min_match=6, strategy=zstandard.STRATEGY_LAZY2
+        ),
+    ).compress

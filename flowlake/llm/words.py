@@ -90,5 +90,6 @@ def closest_passage(pattern: np.ndarray, symbols: np.ndarray) -> Passage:
         row += unit
         np.minimum(row[1:], aligned, out=row[1:])
         row = np.minimum.accumulate(row - insertions) + insertions
-    end = int(row.argmin())
+    # Of equally close ends the last is taken, so that a changed last word is part of the passage.
+    end = int(np.flatnonzero(row == row.min())[-1])
     return Passage(*divmod(int(row[end]), unit), end)
