@@ -27,7 +27,7 @@ class Bootstrapping:
 
     A pattern's confidence for a kind is the summed confidence of its distinct values of that kind,
     over the number of all its distinct values plus ``doubt``. From ``min_confidence`` on, it passes
-    its confidence, times ``decay``, to its other values. That is repeated until no value is added,
+    its confidence, times ``decay``, to its other values. That is repeated until nothing changes,
     at most ``passes`` times, since every pass leads further from what the seeds mean.
     """
 
@@ -97,7 +97,7 @@ def bootstrap(edges: DataFrame, seeds: DataFrame, settings: Bootstrapping) -> Da
             .select("value", "kind", (F.col("confidence") * settings.decay).alias("confidence"))
         )
         before, known = known, ScratchTable(_best_kinds(known.rows.unionByName(vouched)))
-        is_settled = known.rows.count() == before.rows.count()
+        is_settled = _total_confidence(known.rows) - _total_confidence(before.rows) < 0.01
         before.drop()
         trusted.drop()
         if is_settled:
@@ -105,6 +105,10 @@ def bootstrap(edges: DataFrame, seeds: DataFrame, settings: Bootstrapping) -> Da
     return known.rows
 
 
+def _total_confidence(known: DataFrame) -> float:
+    return known.select(F.sum("confidence")).first()[0] or 0.0
+
+
 def _best_kinds(claims: DataFrame) -> DataFrame:
     best = F.max(F.struct("confidence", "kind")).alias("best")
     return claims.groupBy("value").agg(best).select("value", "best.kind", "best.confidence")
