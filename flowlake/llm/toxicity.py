@@ -88,10 +88,12 @@ class ToxicityModel:
         tried = typical.orderBy(_surprise(base_rate).desc(), "word").limit(max_terms).collect()
         spellings = materialize(_spellings(counts, {*seeds, *(row.word for row in tried)}))
 
+        terms = sorted({*seeds, *_proven_terms(spellings, base_rate, math.log1p(n_recurring))})
+        spellings = spellings.where(F.col("term").isin(terms))
         is_harmless = (F.col("edits") > 0) & (F.col("clean") > 1) & ~_is_precise()
         harmless = spellings.where(is_harmless).select("word", "clean").distinct()
         commonest = harmless.orderBy(F.desc("clean"), "word").limit(max_harmless).collect()
-        weights = _weigh(spellings.where(~is_harmless), seeds, base_rate, math.log1p(n_recurring))
+        weights = _weigh(spellings.where(~is_harmless), terms)
         model = cls(weights, frozenset(row.word for row in commonest))
         fitted = _UNFITTED.refitted(model._with_hits(examples, "label"), [_evidence()])
         return replace(model, calibration=fitted)
@@ -135,23 +137,19 @@ def _spellings(counts: DataFrame, terms: set[str]) -> DataFrame:
     return counts.withColumn("close", close("word")).select(*counts.columns, F.inline("close"))
 
 
-def _weigh(
-    spellings: DataFrame, seeds: Sequence[str], base_rate: float, min_surprise: float
-) -> dict[str, list[float]]:
-    """The accepted terms, with the lead of toxic over clean uses of their spellings, by edits."""
-    toxic, clean = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
-    radius = F.explode(F.sequence("edits", F.lit(len(_EXPECTED_PRECISION) - 1))).alias("radius")
-    proven = (
-        spellings.select("*", radius)
-        .groupBy("term", "radius")
-        .agg(toxic, clean)
-        .where(_is_precise() & (_surprise(base_rate) >= min_surprise))
-    )
-    terms = sorted({*seeds, *(row.term for row in proven.collect())})
+def _proven_terms(spellings: DataFrame, base_rate: float, min_surprise: float) -> set[str]:
+    """The terms whose spellings up to some number of edits are, all together, typical of abuse."""
+    radius = F.explode(F.sequence("edits", F.lit(len(_EXPECTED_PRECISION) - 1)))
+    within = _add_up(spellings.withColumn("edits", radius))
+    proven = within.where(_is_precise() & (_surprise(base_rate) >= min_surprise))
+    return {row.term for row in proven.collect()}
+
+
+def _weigh(spellings: DataFrame, terms: list[str]) -> dict[str, list[float]]:
+    """For each term and number of edits, the lead of toxic over clean uses of such spellings."""
     # A neighbour that is a term itself says nothing about how safe the misspellings are.
     own = spellings.where((F.col("edits") == 0) | ~F.col("word").isin(terms))
-    by_edits = own.groupBy("term", "edits").agg(toxic, clean).collect()
-    seen = {(row.term, row.edits): (row.toxic, row.clean) for row in by_edits}
+    seen = {(row.term, row.edits): (row.toxic, row.clean) for row in _add_up(own).collect()}
 
     def weight(term: str, edits: int) -> float:
         n_toxic, n_clean = seen.get((term, edits), (0, 0))
@@ -162,6 +160,11 @@ def _weigh(
     return {term: [weight(term, edits) for edits in range(max_edits(term) + 1)] for term in terms}
 
 
+def _add_up(spellings: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("toxic", "clean"))
+    return spellings.groupBy("term", "edits").agg(*sums)
+
+
 def _is_precise() -> Column:
     return F.col("toxic") >= _MIN_PRECISION * (F.col("toxic") + F.col("clean"))
 
