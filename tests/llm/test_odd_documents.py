@@ -13,8 +13,8 @@ from flowlake.operators.frames import small_table
 from tests.llm.texts import DOCUMENTS, prose
 
 # Names that the operators use for columns of their own, and some that need quoting.
-CLASHING = """doc id kept clean_text fingerprint leaks spans score label hits ids n_tokens part start
-    text_key spread path value word n_kept _salt a.b `""".split()
+CLASHING = """doc id kept clean_text fingerprint leaks spans score label hits ids n_tokens part
+    start text_key spread path value word n_kept _salt a.b `""".split()
 
 ITEM = "Which made-up river flows through the made-up town?"
 NOTABLE = f"{prose(1)}\nYou idiot, write to a@example.com, token=q8Zk2LmP0vXw. {ITEM}"

@@ -47,7 +47,7 @@ def test_each_rule_removes_its_lines_and_nothing_else(spark):
     failing = {
         "navigation": ["Home | News | About us.", "» Read more"],
         "boilerplate": ["This site uses cookies.", "© 2020. All Rights Reserved."],
-        "punctuation": ["no end in sight", "Buy### now$$$ here.", "THIS LINE IS NOTHING BUT NOISE."],
+        "punctuation": ["no end at all", "Buy### now$$$ here.", "THIS LINE IS NOTHING BUT NOISE."],
     }
     passing = ['He said "no."', "", "Why?", " ", "这是一句话。", "A sentence ends here. Mostly", ""]
     body = "\n".join([prose(1, 200), *passing, prose(2, 20)])
