@@ -127,7 +127,7 @@ def to_lake_rows(drop: CsvDrop) -> DataFrame:
                 f"get(fields, size(fields) - from_end[{n}]) AS {quoted(name)}"
                 for n, name in enumerate(columns)
             ),
-            *lineage,
+            *map(quoted, lineage),
         )
     )
 

@@ -7,9 +7,9 @@ it is no longer needed.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +39,8 @@ def lowest_reachable(edges: DataFrame) -> DataFrame:
         edges.selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low").distinct()
     )
     is_loop = F.col("high") == F.col("low")
-    stars = _until_unchanged(links.where(~is_loop), _link_to_lowest).rows.drop("changed")
+    passes = _passes(links.where(~is_loop), _link_to_lowest)
+    stars = next(table.rows.drop("changed") for table, n_changed in passes if not n_changed)
     return (
         stars.unionByName(links.where(is_loop))
         .select(F.explode(F.array("high", "low")).alias("node"), "low")
@@ -59,8 +60,7 @@ def hops_from_origins(edges: DataFrame) -> DataFrame:
     sources, targets = (links.rows.select(end).toDF("host").distinct() for end in ("src", "dst"))
     no_way = F.expr("struct(0L AS hops, host AS origin)")
     found = [ScratchTable(sources.join(targets, "host", "left_anti").withColumn("route", no_way))]
-    n_links, hops = links.rows.count(), links.rows.selectExpr("*", "1L AS length")
-    roads = _until_unchanged(hops, partial(_skip_relays, longest=n_links), n_links.bit_length())
+    roads = _shorten_chains(links.rows)
     links.drop()
     while not found[-1].rows.isEmpty():
         if len(found) > _PASSES_PER_FOLD:
@@ -106,15 +106,26 @@ def _best_routes(routes: DataFrame) -> DataFrame:
     return routes.groupBy("host").agg(F.min("route").alias("route"))
 
 
-def _until_unchanged(
-    edges: DataFrame, step: Callable[[DataFrame], DataFrame], enough_passes: float = math.inf
-) -> ScratchTable:
-    table, n_passes = ScratchTable(step(edges)), 1
-    while n_passes < enough_passes and not table.rows.where("changed").isEmpty():
+def _passes(
+    edges: DataFrame, step: Callable[[DataFrame], DataFrame]
+) -> Iterator[tuple[ScratchTable, int]]:
+    """Each result of repeating ``step``, with its number of ``changed`` edges. One is kept."""
+    table = ScratchTable(step(edges))
+    while True:
+        yield table, table.rows.where("changed").count()
         previous, table = table, ScratchTable(step(table.rows.drop("changed")))
         previous.drop()
-        n_passes += 1
-    return table
+
+
+def _shorten_chains(links: DataFrame) -> ScratchTable:
+    """Every pass finishes some roads of a chain. Those of a cycle change on, to no purpose."""
+    n_links, before = links.count(), 0
+    passes = _passes(links.selectExpr("*", "1L AS length"), partial(_skip_relays, longest=n_links))
+    for roads, n_changed in islice(passes, max(n_links.bit_length(), 1)):
+        if n_changed in (0, before):
+            break
+        before = n_changed
+    return roads
 
 
 def _link_to_lowest(links: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def _send_steps(
         log.send(messages, batch_name(progress, batch_id))
         batches.append(batch_id)
 
-    reader = log.spark.readStream.schema(", ".join(f"{name} string" for name in _STEP_COLUMNS))
+    reader = log.spark.readStream.schema(", ".join(f"`{name}` string" for name in _STEP_COLUMNS))
     payloads = reader.parquet(released.pattern, recursiveFileLookup=True)
     writer = stream_writer(csv_records.to_messages(payloads)).foreachBatch(send)
     with running(writer, progress) as query:

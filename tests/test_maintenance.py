@@ -60,7 +60,7 @@ def new_exports(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("by_source_file", "failing_move"), [(True, 1), (True, 2), (True, 3), (True, 4), (False, 3)]
+    ("by_source_file", "failing_move"), [(True, 2), (True, 4), (True, 5), (False, 4)]
 )
 def test_reload_replaces_whole_files_only(
     spark, lake, new_exports, monkeypatch, by_source_file, failing_move
@@ -68,7 +68,7 @@ def test_reload_replaces_whole_files_only(
     names = ["again.csv", "emptied.csv", "missing.csv", "other.csv", "other.csv"]
     old = raw_tables(spark, [unsw(note="old", _source_file=name) for name in names])
     copy_raw(old, lake, by_source_file=by_source_file)
-    fail_move(monkeypatch, failing_move, "/raw/unsw")
+    fail_move(monkeypatch, failing_move, "/unsw/")
 
     with pytest.raises(OSError):
         reload_drop(new_exports, lake)
@@ -114,7 +114,7 @@ def test_compaction_fills_files_and_keeps_any_name(spark, tmp_path, lake, many_p
     compact(raw, lake, rows_per_file=300)
 
     assert tuples_of(lake.read_raw()[UNSW]) == tuples_of(raw[UNSW].distinct())
-    folders = [path for path in Path(lake.raw(UNSW).path).iterdir() if path.is_dir()]
+    folders = [Path(lake.raw(UNSW).path, name) for name in lake.raw(UNSW).names()]
     assert len(folders) == len(odd_names) + 1
     for folder in folders:
         sizes = [pq.read_metadata(file).num_rows for file in folder.glob("*.parquet")]
