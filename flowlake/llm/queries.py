@@ -28,7 +28,7 @@ SHINGLE_WORDS, MAX_DIFFERING_BITS = 3, 2
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The table ``documents``."""
+    """The table ``documents``, dealt out to all cores if it has only a few splits."""
     return spread(Tables(spark, folder).read("documents"))
 
 
@@ -74,7 +74,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Tell which documents survive line-first cleaning, with the counts behind each verdict."""
-    return judge_documents(read_documents(spark, folder)).drop("clean_text")
+    return judge_documents(Tables(spark, folder).read("documents")).drop("clean_text")
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
