@@ -44,8 +44,8 @@ def test_the_sample_is_grouped_as_by_all_pairs(spark, sample, sample_texts):
 
 
 def test_a_slowly_drifting_text_is_linked_in_chains(spark):
-    whole = words(0, 1300)
-    texts = [" ".join(whole[at : at + 1000]) for at in random.Random(0).sample(range(300), 300)]
+    whole, starts = words(0, 1500), [*range(150), *range(350, 500)]
+    texts = [" ".join(whole[at : at + 1000]) for at in random.Random(0).sample(starts, 300)]
     _, prints, groups = zip(*grouped_by_all_pairs(dict(enumerate(texts))))
     assert 1 < len(set(groups)) < len(set(prints)) / 5
     assert tuple(row.component_id for row in by_id(simhash_groups(corpus(spark, texts)))) == groups
