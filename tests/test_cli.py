@@ -70,17 +70,17 @@ def test_replay_land_compact_and_reload(spark, lake, manifest, tmp_path):
 
 
 def test_part_of_one_send_is_held_out_and_all_is_scored(spark, lake, manifest, tmp_path):
-    Path(tmp_path, "tap.csv").write_text("sbytes,Label\n" + "10,0\n9000,1\n" * 500)
+    Path(tmp_path, "tap.csv").write_text("sbytes,Label\n" + "10,0\n9000,1\n" * 10_000)
     main(["ingest", lake.root, "--manifest", manifest])
     saved = str(tmp_path / "scores")
     main(["query", lake.root, "train_intrusion_detector", "--out", lake.root, "--save", saved])
     held_out = lake.read_raw()[UNSW].where("_ingest_ts % 5 = 0")
-    assert 0 < held_out.count() < 1000
+    assert 0 < held_out.count() < 20_000
     assert tuples_of(spark.read.parquet(saved), "_ingest_ts") == tuples_of(held_out, "_ingest_ts")
 
     main(["score", lake.root])
     scores = spark.read.parquet(lake.feed("scores_of_intrusion_detector").path)
-    assert tuples_of(scores.where("alert"), "binary_label") == [(1,)] * 500
+    assert tuples_of(scores.where("alert"), "binary_label") == [(1,)] * 10_000
 
 
 def test_a_feed_follows_what_was_published(spark, lake, manifest):
