@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from dataclasses import dataclass
 from itertools import islice
 
@@ -20,7 +21,9 @@ TOKEN_ID = np.dtype("<u4")
 _REMEMBERED_WORDS = 690_000
 _LONGEST_REMEMBERED = 40
 _TEXTS_PER_CALL = 256
-_PROBE = "It's a  probe ,\n of 12 'small' Wörter\t <and>   spaces. "
+_IS_STOP = np.isin(np.arange(256), list(b".,"))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_PROBE = "It's a  probe ,\n of 12 'small' Wörter\t <and>   spaces...\nTwo,lines.\n\nEnd. "
 
 
 @dataclass(frozen=True)
@@ -40,8 +43,9 @@ def load_vocabulary(spark: SparkSession, path: str, end_id: int) -> Vocabulary:
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens.
 
-    A tokenizer that never merges across the space before a word is asked only once for each
-    distinct word, which is several times faster. Others fail a probe and are given whole texts.
+    Most tokenizers never merge across the space before a word, the full stop or comma after it, or
+    a lone line break. They are asked only once for each distinct word, which is several times
+    faster. Others fail a probe and are given whole texts.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
@@ -57,11 +61,11 @@ class Encoder:
         unsafe = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3, *(text.encode()[0] for text in special)]
         self._starts_word = ~np.isin(np.arange(256), unsafe)
         probe = pa.array([" ".join([*special, _PROBE])])
-        self._splits_at_spaces = np.array_equal(self._by_words(probe)[0], self._whole(probe)[0])
+        self._takes_words = np.array_equal(self._by_words(probe)[0], self._whole(probe)[0])
 
     def __call__(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, each followed by the end id, and the borders between them."""
-        ids, borders = self._by_words(texts) if self._splits_at_spaces else self._whole(texts)
+        ids, borders = self._by_words(texts) if self._takes_words else self._whole(texts)
         return np.insert(ids, borders[1:], self._end_id), borders + np.arange(len(borders))
 
     def _whole(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,16 +73,21 @@ class Encoder:
 
     def _by_words(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         content, text_borders = bytes_and_offsets(texts)
-        spaces = np.flatnonzero(content[:-1] == ord(" "))
-        is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[spaces[self._starts_word[content[spaces + 1]]]] = True
-        is_cut[text_borders] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(content, text_borders)
         words = binary_array(content, cuts).dictionary_encode()
         encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         ids, word_borders = _ids_and_borders(pa.array(encoded, pa.binary()).take(words.indices))
         return ids, word_borders[np.searchsorted(cuts, text_borders)]
 
+    def _cuts(self, content: np.ndarray, text_borders: np.ndarray) -> np.ndarray:
+        marks = np.flatnonzero(content[1:-1] <= ord(".")) + 1
+        before, mark, after = content[marks - 1], content[marks], content[marks + 1]
+        is_cut, word_follows = np.zeros(len(content) + 1, bool), self._starts_word[after]
+        is_cut[marks] = (mark == ord(" ")) & word_follows | _IS_STOP[mark] & _IS_LETTER[before]
+        is_cut[marks[(mark == ord("\n")) & _IS_STOP[before] & word_follows] + 1] = True
+        is_cut[text_borders] = True
+        return np.flatnonzero(is_cut)
+
     def _look_up(self, words: list[bytes]) -> list[bytes]:
         found = list(map(self._known.get, words))
         new = [at for at, ids in enumerate(found) if ids is None]
