@@ -19,8 +19,9 @@ TOKEN_ID = np.dtype("<u4")
 
 # About 100 MB in each worker.
 _REMEMBERED_WORDS = 690_000
-_LONGEST_REMEMBERED = 40
-_TEXTS_PER_CALL = 256
+_LONGEST_WORD = 40
+_WORDS_PER_CALL = 64
+_SEPARATOR = " ~"
 _IS_STOP = np.isin(np.arange(256), list(b".,"))
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _PROBE = "It's a  probe ,\n of 12 'small' Wörter\t <and>   spaces...\nTwo,lines.\n\nEnd. "
@@ -60,6 +61,7 @@ class Encoder:
         # No cut is made before the first bytes of white space in UTF-8, or of special tokens.
         unsafe = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3, *(text.encode()[0] for text in special)]
         self._starts_word = ~np.isin(np.arange(256), unsafe)
+        (self._separator,) = self._encode([_SEPARATOR])
         probe = pa.array([" ".join([*special, _PROBE])])
         self._takes_words = np.array_equal(self._by_words(probe)[0], self._whole(probe)[0])
 
@@ -94,20 +96,26 @@ class Encoder:
         if len(self._known) + len(new) > _REMEMBERED_WORDS:
             # Common words turn up early, so the older ones are those worth keeping.
             self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS * 2 // 3))
-        for at, ids in zip(new, self._encode([words[at].decode() for at in new])):
-            found[at] = ids
-            if len(words[at]) <= _LONGEST_REMEMBERED:
-                self._known[words[at]] = ids
+        spaced = [at for at in new if words[at].startswith(b" ")]
+        bare = [at for at in new if not words[at].startswith(b" ")]
+        for places, encode in ((spaced, self._encode_together), (bare, self._encode)):
+            for first in range(0, len(places), _WORDS_PER_CALL):
+                some = places[first : first + _WORDS_PER_CALL]
+                for at, ids in zip(some, encode([words[at].decode() for at in some])):
+                    found[at] = ids
+        self._known.update((words[at], found[at]) for at in new if len(words[at]) <= _LONGEST_WORD)
         return found
 
+    def _encode_together(self, words: list[str]) -> list[bytes]:
+        """Encode words that begin with a space as one text, which costs less than one each."""
+        (joined,) = self._encode([_SEPARATOR.join(words)])
+        encoded = joined.split(self._separator) if self._separator else []
+        is_unambiguous = len(encoded) == len(words) and not any(len(ids) % 4 for ids in encoded)
+        return encoded if is_unambiguous else self._encode(words)
+
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [
-            np.array(encoding.ids, TOKEN_ID).tobytes()
-            for at in range(0, len(texts), _TEXTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[at : at + _TEXTS_PER_CALL], add_special_tokens=False
-            )
-        ]
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
 
 
 def _ids_and_borders(encoded: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:

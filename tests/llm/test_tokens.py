@@ -21,7 +21,7 @@ from flowlake.llm.tokenizing import Encoder
 from tests.llm.texts import by_id, corpus, prose
 
 PIECES = [*" \n\t\xa0　 \x85\x1c", " ", "a", "'s", "Σ", "é", "1", "<|endoftext|>"]
-PIECES += [".", ",", "b.", ".\n", "\u0301"]
+PIECES += [".", ",", "b.", ".\n", "\u0301", " ~", "~"]
 
 
 def whole_ids(vocabulary, texts):
