@@ -1,34 +1,38 @@
 """Finding benchmark items in documents, even where some of their words were edited.
 
 Item-sized windows of each text are embedded and hashed by ``cgk``. A window that shares a key with
-an item makes that item a candidate, and the exact edit distance decides. The benchmark goes to the
-documents in blocks of bounded size, so texts are never shuffled and no group of copies is hot.
+an item makes that item a candidate there, and the exact edit distance decides. The benchmark goes
+to the documents in blocks of bounded size, so no window is shuffled and no group of copies is hot.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowlake.functions.hashing import fingerprint
 from flowlake.llm.cgk import CgkHasher
 from flowlake.llm.expressions import DOC, unwrap, wrap
-from flowlake.llm.words import Words, WordSplitter, closest_passage
+from flowlake.llm.words import Passage, Words, WordSplitter, closest_passage
 from flowlake.llm.workers import runs, text_function
-from flowlake.sources.scratch import ScratchTable
+from flowlake.operators.frames import look_up, stack
+from flowlake.sources.scratch import materialize
 
 _LEAKS = "array<struct<item_id: long, edits: int, item_words: int, start: int, end: int>>"
 # Each item is hashed at the largest of these sizes that it fills; a longer one in equal parts.
 _WINDOW_SIZES = (1, 2, 3, 4, 5, 6, 8, 10, 12, 15, 19, 24, 30, 38, 48, 60)
 _LONGEST_PART = 74
 _BLOCK_SHARES = 2**16
+# Where a candidate lies is noted to this many words, so neighbouring windows make one entry.
+_CELL_WORDS = 256
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -66,32 +70,47 @@ def find_leaks(
     null and empty items leak nowhere. Repeated documents and null ids are searched like any other,
     a repeated item counts once, and other columns are ignored.
     """
-    searched = _with_leaks(wrap(docs.select("doc_id", "text")), benchmark, search)
-    return searched.select(f"{DOC}.doc_id", F.sort_array("leaks").alias("leaks"))
+    searched = _with_leaks(docs.select("doc_id", "text"), benchmark, search)
+    return searched.select(f"{DOC}.doc_id", F.sort_array(F.array_distinct("leaks")).alias("leaks"))
 
 
 def drop_leaked(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with all their columns."""
-    return unwrap(_with_leaks(wrap(docs), benchmark, search).where(F.size("leaks") == 0))
+    return unwrap(_with_leaks(docs, benchmark, search).where(F.size("leaks") == 0))
 
 
-def _with_leaks(wrapped: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    """Scan once per block. Storing the rows in between keeps one block at a time in memory."""
-    searched, stored = wrapped.withColumn("leaks", F.array().cast(_LEAKS)), None
-    for number, items in enumerate(_blocks(benchmark, search.block_bytes)):
-        if number:
-            previous, stored = stored, ScratchTable(searched)
-            searched = stored.rows
-            if previous:
-                previous.drop()
-        leaks = text_function(wrapped.sparkSession, _LEAKS, _Scanner, _Index(items, search))
-        searched = searched.withColumn("leaks", F.concat("leaks", leaks(f"{DOC}.text")))
-    return searched
+def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
+    """Each wrapped document with its ``leaks``, from one scan per block.
+
+    The earlier scans store only what they found, by text, and the last one picks that up. So one
+    block at a time is in memory, and the corpus is never copied.
+    """
+
+    def leaks_of(block: DataFrame) -> Column:
+        items = sorted(map(tuple, block.collect()), key=lambda item: item[1])
+        scan = text_function(docs.sparkSession, _LEAKS, _Scanner, _Index(items, search))
+        return scan(f"{DOC}.text")
+
+    blocks = _blocks(benchmark, search.block_bytes)
+    if not blocks:
+        return wrap(docs, F.array().cast(_LEAKS).alias("leaks"))
+    *earlier, last = blocks
+    if not earlier:
+        return wrap(docs).withColumn("leaks", leaks_of(last))
+    keyed = wrap(docs, fingerprint(["text"]).alias("text_key"))
+    findings = stack(
+        materialize(keyed.select("text_key", F.explode(leaks_of(block)).alias("leak")).distinct())
+        for block in earlier
+    )
+    by_text = materialize(findings.groupBy("text_key").agg(F.collect_list("leak").alias("leaks")))
+    marked = look_up(keyed, by_text, "text_key", f"{DOC}.doc_id")
+    leaks = F.concat(F.coalesce("leaks", F.array()), leaks_of(last))
+    return marked.select(DOC, leaks.alias("leaks"))
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[int, str]]]:
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     """The distinct items in blocks, put together from hashed shares of measured size."""
     items = (
         benchmark.select(F.col("item_id").cast("long"), "text")
@@ -100,9 +119,10 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[int,
         .withColumn("share", F.pmod(F.xxhash64("item_id", "text"), F.lit(_BLOCK_SHARES)))
     )
     shares = sorted(items.groupBy("share").agg(F.sum(F.octet_length("text"))).collect())
-    for start, stop in runs(np.array([size for _, size in shares], np.int64), block_bytes):
-        block = items.where(F.col("share").between(shares[start][0], shares[stop - 1][0]))
-        yield sorted(map(tuple, block.drop("share").collect()), key=lambda item: item[1])
+    return [
+        items.where(F.col("share").between(shares[start][0], shares[stop - 1][0])).drop("share")
+        for start, stop in runs(np.array([size for _, size in shares], np.int64), block_bytes)
+    ]
 
 
 class _KeyFilter:
@@ -129,14 +149,14 @@ class _Table:
         self._items = np.array([item for item, _ in parts], np.int32)[order // keys.shape[1]]
         self._filter = _KeyFilter(self._keys)
 
-    def candidates(self, windows: np.ndarray, texts: np.ndarray) -> set[tuple[int, int]]:
-        """Pairs of one of ``texts`` and an item that shares a key with that text's window."""
+    def candidates(self, windows: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start of a window and the number of an item, for each key that the two share."""
         keys = self.hasher.keys(windows)
         rows, columns = np.nonzero(self._filter.passes(keys))
         high = self._keys.searchsorted(keys[rows, columns], "right")
         counts = high - self._keys.searchsorted(keys[rows, columns], "left")
         entries = np.repeat(high - np.cumsum(counts), counts) + np.arange(counts.sum())
-        return set(zip(np.repeat(texts[rows], counts).tolist(), self._items[entries].tolist()))
+        return np.repeat(starts[rows], counts), self._items[entries]
 
 
 class _Index:
@@ -171,16 +191,18 @@ class _Scanner:
     def __call__(self, texts: pa.StringArray) -> list[list[tuple]]:
         words = self.index.split(texts.to_pylist())
         symbols, leaks = self.index.symbols(words), [[] for _ in range(len(texts))]
-        for text, number in self._candidates(words, symbols):
-            item, (first, stop) = self.index.items[number], words.borders[text : text + 2]
-            edits, start, end = closest_passage(item, symbols[first:stop])
-            if edits <= self.index.search.max_edits(len(item)):
-                span = words.starts[first + start], words.ends[first + end - 1]
+        for (text, number), cells in self._candidates(words, symbols).items():
+            item = self.index.items[number]
+            allowed = self.index.search.max_edits(len(item))
+            stretches = _stretches(cells, len(item) + allowed, *words.borders[text : text + 2])
+            edits, start, end = _closest_within(item, symbols, stretches)
+            if edits <= allowed:
+                span = words.starts[start], words.ends[end - 1]
                 leaks[text].append((self.index.item_ids[number], edits, len(item), *span))
         return leaks
 
-    def _candidates(self, words: Words, symbols: np.ndarray) -> set[tuple[int, int]]:
-        """Hash the window at every word, but for those that cannot be close to any item.
+    def _candidates(self, words: Words, symbols: np.ndarray) -> dict[tuple[int, int], set[int]]:
+        """For each text and item, the cells in which a window shares a key with the item.
 
         An edit spoils two pairs of neighbouring words at most, so a window with too few pairs
         that occur in the benchmark is skipped without loss.
@@ -188,26 +210,48 @@ class _Scanner:
         is_known = np.zeros(len(symbols) + max(_WINDOW_SIZES), bool)
         is_known[: len(symbols[1:])] = self.index.word_pairs.passes(_pair_keys(symbols))
         known_before = np.cumulative_sum(is_known, dtype=np.int32, include_initial=True)
-        found = set()
+        found = defaultdict(set)
         for table in self.index.tables:
             size, at_once = table.hasher.size, 8 * table.hasher.windows_at_once
             n_known = known_before[size - 1 :][: len(symbols)] - known_before[: len(symbols)]
             hopeful = np.flatnonzero(n_known >= size - 1 - 2 * table.edits)
             for at in range(0, len(hopeful), at_once):
-                starts = hopeful[at : at + at_once]
-                found |= table.candidates(*_windows(words, symbols, starts, size))
+                windows = _windows(words, symbols, hopeful[at : at + at_once], size)
+                starts, items = table.candidates(*windows)
+                hits = words.text_of(starts), items, starts // _CELL_WORDS
+                for text, item, cell in set(zip(*(column.tolist() for column in hits))):
+                    found[text, item].add(cell)
         return found
 
 
+def _stretches(cells: set[int], reach: int, first: int, stop: int) -> list[tuple[int, int]]:
+    """The words from ``first`` up to ``stop`` within ``reach`` of ``cells``, as disjoint ranges."""
+    stretches = []
+    for cell in sorted(cells):
+        start = max(cell * _CELL_WORDS - reach, first)
+        if stretches and start <= stretches[-1][1]:
+            start, _ = stretches.pop()
+        stretches.append((start, min((cell + 1) * _CELL_WORDS + reach, stop)))
+    return stretches
+
+
+def _closest_within(
+    item: np.ndarray, symbols: np.ndarray, stretches: Iterable[tuple[int, int]]
+) -> Passage:
+    """Verify only around the hits, or a long text would be read once for each item in it."""
+    found = ((at, closest_passage(item, symbols[at:stop])) for at, stop in stretches)
+    return min(Passage(edits, at + start, at + end) for at, (edits, start, end) in found)
+
+
 def _windows(
     words: Words, symbols: np.ndarray, starts: np.ndarray, size: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The windows at ``starts`` and their texts. One that repeats the one before is left out."""
+    """The windows at ``starts``, and their starts. One that repeats the one before is left out."""
     texts = words.text_of(starts)
     last_words = words.borders[texts + 1, None] - 1
     windows = symbols[np.minimum(starts[:, None] + np.arange(size), last_words)]
     is_new = np.append(True, (texts[1:] != texts[:-1]) | (windows[1:] != windows[:-1]).any(axis=1))
-    return windows[is_new], texts[is_new]
+    return windows[is_new], starts[is_new]
 
 
 def _pair_keys(symbols: np.ndarray) -> np.ndarray:

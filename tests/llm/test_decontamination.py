@@ -1,15 +1,17 @@
 """Finding edited benchmark items, against the textbook edit distance."""
 
 import random
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from flowlake.llm import queries
+from flowlake.llm import decontamination, queries
 from flowlake.llm.cgk import CgkHasher
-from flowlake.llm.decontamination import LeakSearch, find_leaks
+from flowlake.llm.decontamination import LeakSearch, drop_leaked, find_leaks
 from flowlake.llm.words import closest_passage
 from flowlake.operators.frames import small_table
 from tests.llm.texts import by_id, corpus, edit_distance, words
@@ -76,6 +78,35 @@ def test_case_and_punctuation_hide_nothing_in_any_block(spark):
     ]
 
 
+def test_a_text_full_of_items_is_verified_only_around_each(monkeypatch):
+    items = [" ".join(words(f"item {n}", 20 + n % 70)) for n in range(300)]
+    text, verified = " ".join(items), []
+
+    def counted(pattern, symbols):
+        verified.append(len(symbols))
+        return closest_passage(pattern, symbols)
+
+    monkeypatch.setattr(decontamination, "closest_passage", counted)
+    index = decontamination._Index(list(enumerate(items)), LeakSearch())
+    _, leaks = decontamination._Scanner(index)(pa.array(["no item", text]))
+    spans = [(item_id, edits, text[start:end]) for item_id, edits, _, start, end in sorted(leaks)]
+    assert spans == [(item_id, 0, item) for item_id, item in enumerate(items)]
+    assert max(verified) < len(text.split()) / 10
+
+
+def test_many_blocks_store_no_texts_and_keep_the_clean_rows(spark):
+    items = [" ".join(words(f"item {n}", 12)) for n in range(3)]
+    rows = [(None, items[0]), (None, "clean"), (1, None), (1, items[1]), (2, items[2])] * 2
+    docs = small_table(spark, rows, "doc_id long, text string").selectExpr("*", "7 AS leaks")
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.rglob("*.parquet"))
+    kept = drop_leaked(docs, benchmark(spark, items), LeakSearch(block_bytes=1)).collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, None, 7)] * 2 + [(None, "clean", 7)] * 2
+    stored = set(scratch.rglob("*.parquet")) - before
+    columns = {name for file in stored for name in pq.read_schema(file).names}
+    assert columns == {"text_key", "leak", "leaks"}
+
+
 def test_the_sample_leaks_exactly_the_items_that_it_holds(spark, sample, sample_texts):
     items = pq.read_table(f"{sample}/benchmark.parquet").to_pylist()
     held = {
