@@ -11,10 +11,11 @@ from flowlake.llm.decontamination import find_leaks
 from flowlake.llm.examples import is_held_out
 from flowlake.llm.identifiers import KINDS
 from flowlake.llm.licenses import scan_licenses
-from flowlake.llm.packing import pack_documents
+from flowlake.llm.packing import assemble_sequences, pack_documents
 from flowlake.llm.personal_data import find_personal_data
 from flowlake.llm.quality_classifier import CompressionClassifier
 from flowlake.llm.quality_rules import judge_documents
+from flowlake.llm.secret_scan import SecretFilter, scan_secrets
 from flowlake.llm.simhash import simhash_groups
 from flowlake.llm.token_store import TokenStore
 from flowlake.llm.tokenizing import Vocabulary, load_vocabulary
@@ -60,6 +61,15 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     return describe_pieces(pack_documents(docs, vocabulary, SEQUENCE_TOKENS))
 
 
+def packed_sequences(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack all documents, and give each sequence its padded ids and its documents' boundaries."""
+    vocabulary = packing_vocabulary(spark, tokenizer_dir)
+    pieces = pack_documents(read_documents(spark, folder), vocabulary, SEQUENCE_TOKENS)
+    return assemble_sequences(pieces, SEQUENCE_TOKENS, pad_id=vocabulary.end_id)
+
+
 def describe_pieces(pieces: DataFrame, *others: str) -> DataFrame:
     """The boundary records of packed pieces, with a checksum of their ids and any ``others``."""
     place = ["doc_tokens", "sequence_id", "offset"]
@@ -103,6 +113,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.inline("leaks"))
 
 
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn from the table ``reviewed_findings``, and judge each candidate; sources are paths."""
+    tables = Tables(spark, folder)
+    secret_filter = SecretFilter.fit(tables.read("reviewed_findings"))
+    return scan_secrets(tables.read("documents"), secret_filter, F.col("source"))
+
+
 def stored_tokens(
     spark: SparkSession, folder: str, out: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:

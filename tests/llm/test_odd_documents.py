@@ -16,6 +16,7 @@ from tests.llm.texts import DOCUMENTS, prose
 CLASHING = """doc id kept clean_text fingerprint leaks spans score label hits ids n_tokens part
     start text_key spread path value word n_kept _salt a.b `""".split()
 
+# The benchmark item, the insult, the address and the token are made up for the test.
 ITEM = "Which made-up river flows through the made-up town?"
 NOTABLE = f"{prose(1)}\nYou idiot, write to a@example.com, token=q8Zk2LmP0vXw. {ITEM}"
 NOTABLE += "\nReleased under the MIT License."
