@@ -52,8 +52,48 @@ def find_beacons(
     )
 
 
+def find_beacon_episodes(
+    flows: DataFrame, min_contacts: int = 10, min_gap_seconds: int = 10, jitter_pct: int = 20
+) -> DataFrame:
+    """The stretches in which a directed pair keeps a beat, whatever it does before and after.
+
+    An episode is a longest run of consecutive gaps of ``min_gap_seconds`` or more, in which two
+    neighbours differ by at most ``jitter_pct`` of the longer. A timer that pauses or changes its
+    period has several. Shorter gaps are left out before a pair's gaps meet in one task, so their
+    number is bounded by the time span and not by the traffic.
+    """
+    in_order = Window.partitionBy(*_PAIR).orderBy("begin")
+    gap, gap_before = F.col("gap"), F.lag("gap").over(in_order)
+    is_alike = 100 * F.abs(gap - gap_before) <= jitter_pct * F.greatest(gap, gap_before)
+    continues = is_alike & (F.col("begin") == F.lag("end").over(in_order))
+    return (
+        _gaps(flows)
+        .where(gap >= min_gap_seconds)
+        .withColumn("opens", F.when(continues, None).otherwise(F.col("begin")))
+        .withColumn("first_contact", F.max("opens").over(in_order))
+        .groupBy(*_PAIR, "first_contact")
+        .agg(
+            F.max("end").alias("last_contact"),
+            (F.count("*") + 1).alias("n_contacts"),
+            F.avg(gap).alias("mean_gap"),
+            F.min(gap).alias("min_gap"),
+            F.max(gap).alias("max_gap"),
+        )
+        .where(F.col("n_contacts") >= min_contacts)
+    )
+
+
 def _count_gaps(flows: DataFrame) -> DataFrame:
     """Per pair and ``gap``: how often it occurs, when it ``first`` begins and ``last`` ends."""
+    return (
+        _gaps(flows)
+        .groupBy(*_PAIR, "gap")
+        .agg(F.count("*").alias("n"), F.min("begin").alias("first"), F.max("end").alias("last"))
+    )
+
+
+def _gaps(flows: DataFrame) -> DataFrame:
+    """Each ``gap`` between two consecutive contacts of a pair, with its ``begin`` and ``end``."""
     source, target, second = F.col("src_ip"), F.col("dst_ip"), F.col("second")
     days = materialize(
         flows.withColumn("second", F.unix_seconds("started_at"))
@@ -71,6 +111,5 @@ def _count_gaps(flows: DataFrame) -> DataFrame:
     return (
         within_days.unionByName(between_days)
         .where(F.isnotnull("begin"))
-        .groupBy(*_PAIR, (F.col("end") - F.col("begin")).alias("gap"))
-        .agg(F.count("*").alias("n"), F.min("begin").alias("first"), F.max("end").alias("last"))
+        .withColumn("gap", F.col("end") - F.col("begin"))
     )

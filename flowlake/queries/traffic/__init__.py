@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowlake.datasets import FLOW_ORIGIN, UNIFIED_COLUMNS
 from flowlake.operators import graphs, traffic
-from flowlake.operators.beacons import find_beacons
+from flowlake.operators.beacons import find_beacon_episodes, find_beacons
 from flowlake.operators.duplicates import FLOW_KEY
 from flowlake.operators.host_context import COUNTS, with_last_minute
 from flowlake.sources.lake import Lake, overwrite
@@ -45,6 +45,11 @@ def beaconing_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return find_beacons(Tables(spark, folder).read("edge_flows"))
 
 
+def beacon_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Find each stretch of steady check-ins, to catch timers that pause or change their period."""
+    return find_beacon_episodes(Tables(spark, folder).read("edge_flows"))
+
+
 def attack_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Group each host's attack flows into episodes that end after five quiet minutes."""
     return traffic.find_episodes(Tables(spark, folder).flows(*_HOSTS, "start", "total_bytes"))

@@ -84,6 +84,32 @@ def test_the_last_minute_reaches_back_59_seconds(report):
     ]
 
 
+def test_a_beacon_episode_ends_where_the_beat_changes_by_over_a_fifth(report):
+    gaps = {
+        "pauses": [60] * 9 + [90_000] + [60] * 9,
+        "slows": [80] * 9 + [101] * 9,
+        "wavers": [80, 100] * 5,
+        "too few": [60] * 8,
+        "too fast": [9] * 20,
+        "fast": [10] * 9,
+        "interrupted": [60] * 5 + [1] + [60] * 5,
+    }
+    edge_flows = [row for host, own in gaps.items() for row in contacts(host, "b", own) * 2]
+    origin = int(START.timestamp())
+    episodes = [
+        (host, first - origin, last - origin, *rest)
+        for host, _, first, last, *rest in report("beacon_episodes", edge_flows=edge_flows)
+    ]
+    assert episodes == [
+        ("fast", 0, 90, 10, 10.0, 10, 10),
+        ("pauses", 0, 540, 10, 60.0, 60, 60),
+        ("pauses", 90_540, 91_080, 10, 60.0, 60, 60),
+        ("slows", 0, 720, 10, 80.0, 80, 80),
+        ("slows", 720, 1629, 10, 101.0, 101, 101),
+        ("wavers", 0, 900, 11, 90.0, 80, 100),
+    ]
+
+
 def test_a_beacon_needs_ten_contacts_ten_seconds_and_three_regular_quarters(report):
     pairs = {
         "ten": [10] * 9 + [0.5],
