@@ -12,7 +12,8 @@ from flowlake.llm.workers import matching
 
 KINDS = ("email", "ip", "card", "phone")
 MENTIONS = (
-    "array<struct<kind: string, start: int, end: int, value: string, patterns: array<string>>>"
+    "array<struct<kind: string, start: int, end: int, by_format: boolean, value: string,"
+    " patterns: array<string>>>"
 )
 
 _MAILBOX_CHARACTERS = frozenset(f"{string.ascii_letters}{string.digits}._%+-")
@@ -21,6 +22,11 @@ _MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# A card number that shows its own ends, even with other numbers beside it.
+_COMPACT_CARD = re.compile(
+    r"(?<![\w.+-])(?:[0-9]{13,19}|[0-9]{4}(?:-[0-9]{4}){3})(?![\w-]|\.[0-9])"
+)
+_BLANK = "\n"
 
 _CANDIDATE = re.compile(
     r"""(?<![\w.+@-])(?:
@@ -51,21 +57,34 @@ class MentionReader:
                 begin = text.rfind("\n", 0, rest.start()) + 1
                 line = text[begin : rest.end()]
                 mentions[position] += [
-                    (kind, begin + a, begin + b, line[a:b].lower(), _patterns(line, a, b))
-                    for kind, a, b in _spans(line)
+                    (kind, begin + a, begin + b, plain, line[a:b].lower(), _patterns(line, a, b))
+                    for kind, a, b, plain in _spans(line)
                 ]
         return mentions
 
 
-def _spans(line: str) -> Iterator[tuple[str | None, int, int]]:
-    taken = bytearray(len(line))
-    for kind, start, end in _formatted(line):
-        taken[start:end] = b"\1" * (end - start)
-        yield kind, start, end
+def _spans(line: str) -> Iterator[tuple[str | None, int, int, bool]]:
+    """The matches of the formats, then those that a neighbour hid, then values of no known kind.
+
+    Numbers that stand side by side fuse into one match, which fails its check. So whatever is found
+    is blanked out, and the rest is searched again.
+    """
+    rest = line
+    for search, by_format in ((_formatted, True), (_compact_cards, False), (_formatted, False)):
+        if found := list(search(rest)):
+            yield from ((*span, by_format) for span in found)
+            rest = _blanked(rest, found)
     for match in _CANDIDATE.finditer(line):
         is_distinctive = not match["code"] or len(_digits(match)) >= _MIN_CODE_DIGITS
-        if is_distinctive and not any(taken[match.start() : match.end()]):
-            yield None, *match.span()
+        if is_distinctive and _BLANK not in rest[match.start() : match.end()]:
+            yield None, *match.span(), False
+
+
+def _blanked(line: str, spans: list[tuple[str, int, int]]) -> str:
+    characters = list(line)
+    for _, start, end in spans:
+        characters[start:end] = _BLANK * (end - start)
+    return "".join(characters)
 
 
 def _formatted(line: str) -> Iterator[tuple[str, int, int]]:
@@ -90,6 +109,12 @@ def _formatted(line: str) -> Iterator[tuple[str, int, int]]:
             yield "phone", *match.span()
 
 
+def _compact_cards(line: str) -> Iterator[tuple[str, int, int]]:
+    for match in _COMPACT_CARD.finditer(line):
+        if _passes_luhn(_digits(match)):
+            yield "card", *match.span()
+
+
 def _patterns(line: str, start: int, end: int) -> list[str]:
     """The last word before a value, alone and with the word before it or the word after."""
     before = _CONTEXT_WORD.findall(line, max(start - _CONTEXT_CHARACTERS, 0), start)[-2:]

@@ -43,8 +43,9 @@ def find_personal_data(
     """Per row: ``doc_id`` and its ``spans``, ordered by start and then by kind.
 
     A span has a ``kind``, ``start`` and ``end`` in code points, a ``confidence``, and whether it
-    was matched ``by_format``. ``seeds`` (``value``, ``kind``) may add known identifiers of any
-    kind. A value that was discovered anywhere is marked everywhere.
+    was matched ``by_format`` as the text stands, rather than told apart from a number beside it or
+    discovered. ``seeds`` (``value``, ``kind``) may add known identifiers of any kind. A value that
+    was discovered anywhere is marked everywhere.
 
     Null and empty texts have no spans. Repeated rows and null ids get their spans like any other,
     but copies add no weight to a pattern. Of two kinds that tie, the later by name is taken.
@@ -135,7 +136,7 @@ def _with_spans(
         F.array_position(F.lit(list(KINDS)), kind).alias("rank"),
         "end",
         kind.alias("kind"),
-        F.isnotnull("kind").alias("by_format"),
+        "by_format",
         "confidence",
     )
     ordered = F.transform(F.sort_array(F.collect_list(span)), lambda s: s.dropFields("rank"))

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from itertools import product
 
 import pyarrow as pa
 
@@ -44,7 +45,7 @@ def test_formats_match_as_their_plain_patterns_do():
     chance = random.Random(0)
     pieces = [*"a_@.. -+(\né0", "12", "255.", "256.", "1.1.", "4111 ", "x@y.z", "+1 555", "0000"]
     texts = ["".join(chance.choices(pieces, k=40)) for _ in range(3000)]
-    found = [[m[:3] for m in mentions if m[0]] for mentions in MentionReader()(pa.array(texts))]
+    found = [[m[:3] for m in mentions if m[3]] for mentions in MentionReader()(pa.array(texts))]
     assert list(map(sorted, found)) == [sorted(plain_spans(text)) for text in texts]
     assert {kind for spans in found for kind, _, _ in spans} == set(FORMATS)
 
@@ -54,12 +55,22 @@ def test_long_runs_of_one_character_take_no_quadratic_time():
     assert len(MentionReader()(pa.array(texts))) == 5
 
 
-def test_the_sample_has_the_plain_spans(spark, sample, sample_texts):
+def test_the_sample_has_the_plain_spans_and_those_hidden_by_neighbours(spark, sample, sample_texts):
+    def listed(spans):
+        return ",".join(":".join(map(str, span)) for span in sorted(spans, key=lambda s: s[1]))
+
     for row in by_id(queries.personal_data_spans(spark, sample)):
-        spans = plain_spans(sample_texts[row.doc_id])
-        listed = ",".join(":".join(map(str, span)) for span in spans)
+        text = sample_texts[row.doc_id]
+        spans = plain_spans(text)
+        hidden = [
+            (match.lastgroup, *match.span())
+            for match in re.finditer(r"(?P<card>\b\d{16}\b)|(?P<phone>\+1 \(\d+\) \d+-\d+)", text)
+            if FORMATS[match.lastgroup][1](match[0])
+            and not any(start < match.end() and match.start() < end for _, start, end in spans)
+        ]
         counts = [sum(span[0] == kind for span in spans) for kind in FORMATS]
-        assert row[1:7] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+        digest = hashlib.sha256(listed(spans).encode()).hexdigest()
+        assert row[1:] == (*counts, digest, listed(spans + hidden), len(hidden))
 
 
 def test_contexts_discover_new_formats_step_by_step(spark):
@@ -88,3 +99,31 @@ def test_given_seeds_teach_a_new_kind_and_overlaps_are_redacted_together(spark):
         "\U0001f600 passport no. [PASSPORT], [EMAIL]",
         "at [PHONE] now",
     ]
+
+
+def test_identifiers_that_stand_side_by_side_are_all_redacted(spark):
+    values = {
+        "PHONE": "+1 (569) 555-6633",
+        "CARD": "4111111111111111",
+        "IP": "192.0.2.198",
+        "EMAIL": "ann.42@example.com",
+    }
+    orders = list(product(values, repeat=2))
+    texts = [f"see {values[first]} {values[second]} now" for first, second in orders]
+    assert [row.text for row in by_id(redact_personal_data(corpus(spark, texts)))] == [
+        f"see [{first}] [{second}] now" for first, second in orders
+    ]
+
+
+def test_only_numbers_that_pass_their_check_are_told_apart_from_a_neighbour(spark):
+    texts = [
+        "+1 (569) 555-6633 4111-1111-1111-1111",
+        "4111111111111112 4111111111111113",
+        "123456.4111111111111111 2020 2021",
+    ]
+    found = by_id(find_personal_data(corpus(spark, texts)))
+    assert [[(s.kind, s.start, s.end, s.by_format) for s in row.spans] for row in found] == [
+        [("phone", 0, 17, False), ("card", 18, 37, False)],
+        [],
+        [],
+    ]
