@@ -1,14 +1,15 @@
 """Licence scanning by conditional compression.
 
 A block of text shrinks much more with the template that it was copied from as a zstandard
-dictionary. That ranks the templates, but cannot tell "version 2" from "version 3", so the winners
-are confirmed word by word. The job is one scan: the templates go to the texts, and nothing else
-moves.
+dictionary. That ranks the templates, but cannot tell "version 2" from "version 3" and may overlook
+a short notice, so it only sets the order in which they are compared word by word. The job is one
+scan: the templates go to the texts, and nothing else moves.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from difflib import SequenceMatcher
 from itertools import pairwise
@@ -42,9 +43,6 @@ _DECISIVE = _NEGATIONS | frozenset(
 )
 # A word or a version number, but not the number of a list item.
 _TOKEN = re.compile(r"(?m)^[^\w\n]*\d[.)] |(\d+(?:\.\d+)*|[^\W\d_]+)")
-# Sizes are whole bytes and vary by a few, so templates close behind the last winner win too.
-_WINNERS, _TIE_BYTES = 3, 4
-_MIN_REDUCTION = 0.4
 _FINDINGS = (
     "array<struct<license: string, start: int, end: int, reduction: double, confirmed: boolean,"
     " n_matched: int, missing: array<string>, added: array<string>>>"
@@ -87,9 +85,11 @@ class _Finding(NamedTuple):
     missing: list[str]
     added: list[str]
 
+    def lead(self) -> int:
+        return self.n_matched - len(self.missing) - len(self.added)
+
     def rank(self) -> tuple:
-        lead = self.n_matched - len(self.missing) - len(self.added)
-        return -lead, not self.confirmed, self.license, self.start
+        return -self.lead(), not self.confirmed, self.license, self.start
 
 
 class _Wording:
@@ -98,10 +98,15 @@ class _Wording:
     def __init__(self, template: Template) -> None:
         self.license = template.license
         self.words = [_normal(token) for token in _tokens(template.text, 0, len(template.text))]
-        content = _content(self.words)
+        self._counts, content = Counter(self.words), _content(self.words)
         self.compress = _compressor(content)
         self.own_saving = max(len(_compressor(b"")(content)) - len(self.compress(content)), 1)
 
+    def n_absent(self, counts: Counter[str]) -> int:
+        """How many of its words every passage lacks in a block with these word ``counts``."""
+        shared = self._counts.keys() & counts.keys()
+        return len(self.words) - sum(min(self._counts[word], counts[word]) for word in shared)
+
 
 class _Scanner:
     def __init__(self, templates: Sequence[Template], cues: str, max_edit_share: float) -> None:
@@ -144,22 +149,36 @@ class _Scanner:
         unread = [block]
         while unread:
             tokens = unread.pop()
-            words = list(map(_normal, tokens))
-            compared = (self._compare(*winner, tokens, words) for winner in self._winners(words))
-            if best := min(filter(None, compared), key=_Finding.rank, default=None):
+            if best := self._best(tokens):
                 yield best
                 unread.append([token for token in tokens if token.end() <= best.start])
                 unread.append([token for token in tokens if token.start() >= best.end])
 
-    def _winners(self, words: list[str]) -> list[tuple[float, _Wording]]:
-        """The templates that save the most bytes, each with its reduction."""
-        content = _content(words)
+    def _best(self, tokens: list[re.Match]) -> _Finding | None:
+        """The finding that ranks first among those of all templates."""
+        words, best = list(map(_normal, tokens)), None
+        for saved, n_absent, wording in self._candidates(words):
+            # An absent word is both unmatched and missing, so it takes two from the lead.
+            if best and len(wording.words) - 2 * n_absent < best.lead():
+                continue
+            if found := self._compare(saved / wording.own_saving, wording, tokens, words):
+                best = min(best or found, found, key=_Finding.rank)
+        return best
+
+    def _candidates(self, words: list[str]) -> list[tuple[int, int, _Wording]]:
+        """The templates with their bytes saved and words absent, those that save most first.
+
+        Each absent word costs an edit, so a template with too many is skipped without loss.
+        """
+        counts, content = Counter(words), _content(words)
         plain_size = len(self._compress(content))
-        saved = {wording: plain_size - len(wording.compress(content)) for wording in self._wordings}
-        ranked = [w for w in saved if saved[w] >= _MIN_REDUCTION * w.own_saving]
-        ranked.sort(key=saved.get, reverse=True)
-        least = min(map(saved.get, ranked[:_WINNERS]), default=0) - _TIE_BYTES
-        return [(saved[w] / w.own_saving, w) for w in ranked if saved[w] >= least]
+        candidates = [
+            (plain_size - len(wording.compress(content)), n_absent, wording)
+            for wording in self._wordings
+            if (n_absent := wording.n_absent(counts)) <= self._max_edit_share * len(wording.words)
+            and n_absent < len(wording.words)
+        ]
+        return sorted(candidates, key=lambda candidate: -candidate[0])
 
     def _compare(
         self, reduction: float, wording: _Wording, tokens: list[re.Match], words: list[str]

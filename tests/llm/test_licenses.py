@@ -38,6 +38,22 @@ def test_wording_differences_decide_what_is_confirmed(spark):
     assert [row.licenses for row in rows] == [["Apache-2.0"], ["MIT"], [], [], []]
 
 
+def test_a_notice_is_found_beside_a_near_miss_of_many_longer_templates(spark):
+    header = """Copyright (c) 2015 Acme. All rights reserved.
+    This program is free software; you can redistribute it and/or modify it under the terms of the
+    GNU General Public License version 2 as published by the Free Software Foundation."""
+    (row,) = scan_licenses(corpus(spark, [header])).collect()
+    assert row.licenses == ["GPL-2.0", "LicenseRef-All-Rights-Reserved"]
+
+
+def test_a_verbatim_notice_is_found_however_few_bytes_its_template_saves(spark):
+    # The broken sentence around the notice is made up for the test.
+    text = "multiple times in the same. All rights reserved. match statement, the interpreter may"
+    (row,) = scan_licenses(corpus(spark, [text])).collect()
+    assert row.licenses == ["LicenseRef-All-Rights-Reserved"]
+    assert row.findings[0].reduction < 0.4
+
+
 def test_spans_count_code_points_and_talk_of_licences_is_no_grant(spark):
     notice = "\U0001f600 é. All rights reserved. " + "A driving licence needs permission. " * 300
     (row,) = scan_licenses(corpus(spark, [notice * 2])).collect()
