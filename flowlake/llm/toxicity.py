@@ -7,6 +7,7 @@ import re
 from bisect import bisect_right
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -66,16 +67,18 @@ class ToxicityModel:
         labels: DataFrame,
         seeds: Sequence[str] = INSULTS,
         max_examples: int = 50_000,
-        max_terms: int = 1_000,
+        block_terms: int = 1_000,
         max_harmless: int = 100_000,
     ) -> ToxicityModel:
         """Learn from at most ``max_examples`` of ``labels`` (``doc_id``, ``label``: 1 is toxic).
 
-        The ``max_terms`` words most typical of toxic examples are tried beside the ``seeds``. One
-        becomes a term if chance cannot explain it and its misspellings. Up to ``max_harmless``
+        Every word typical of toxic examples is tried, ``block_terms`` at a time. One joins the
+        ``seeds`` as a term if chance cannot explain it and its misspellings. Up to ``max_harmless``
         look-alikes that recur in clean examples are words in their own right, not misspellings.
         Without toxic and clean examples, the model is that of the seeds.
         """
+        if block_terms < 1:
+            raise ValueError(f"block_terms must be positive, not {block_terms}")
         examples = labelled_examples(docs, labels, max_examples)
         counts = materialize(_count_words(examples))
         n_toxic, n_clean, n_recurring = counts.selectExpr(
@@ -85,11 +88,13 @@ class ToxicityModel:
             return cls.from_terms(seeds)
         base_rate = n_toxic / (n_toxic + n_clean)
         typical = counts.where(_is_precise() & (F.col("toxic") > 1))
-        tried = typical.orderBy(_surprise(base_rate).desc(), "word").limit(max_terms).collect()
-        spellings = materialize(_spellings(counts, {*seeds, *(row.word for row in tried)}))
+        candidates = (row.word for row in typical.select("word").toLocalIterator())
+        proven: set[str] = set()
+        while tried := set(islice(candidates, block_terms)):
+            proven |= _proven_terms(_spellings(counts, tried), base_rate, math.log1p(n_recurring))
 
-        terms = sorted({*seeds, *_proven_terms(spellings, base_rate, math.log1p(n_recurring))})
-        spellings = spellings.where(F.col("term").isin(terms))
+        terms = sorted({*seeds, *proven})
+        spellings = materialize(_spellings(counts, set(terms)))
         is_harmless = (F.col("edits") > 0) & (F.col("clean") > 1) & ~_is_precise()
         harmless = spellings.where(is_harmless).select("word", "clean").distinct()
         commonest = harmless.orderBy(F.desc("clean"), "word").limit(max_harmless).collect()

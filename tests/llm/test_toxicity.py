@@ -1,6 +1,7 @@
 """The fuzzy lexicon and the toxicity score. The insults are made up for the tests."""
 
 import random
+from string import ascii_lowercase
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -51,6 +52,19 @@ def test_terms_and_look_alikes_are_learnt_but_not_the_wording_of_a_copied_text(s
     assert [row.score >= 0.5 for row in rows] == [True, False, False]
 
 
+def test_every_significant_word_becomes_a_term_however_many_there_are(spark):
+    # Random letters stand in for abusive words; they are made up for the test.
+    chance = random.Random(0)
+    terms = ["".join(chance.choices(ascii_lowercase, k=7)) for _ in range(1200)]
+    toxic = [" ".join(chance.sample(terms[n % 4 :: 4], 300)) for n in range(40)]
+    clean = [prose(n, 40) for n in range(800)]
+    marks = labels(spark, [1] * 40 + [0] * 800)
+    model = ToxicityModel.fit(corpus(spark, toxic + clean), marks, seeds=())
+    assert len(model.weights) == len(terms)
+    rows = by_id(model.score(corpus(spark, terms)))
+    assert [hit.term for row in rows for hit in row.hits] == terms
+
+
 def test_held_out_toxic_documents_are_found(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     scored = queries.toxicity_scores(spark, folder).where("held_out")
