@@ -38,9 +38,10 @@ _QUOTATION = re.compile(r'(?m)"[^"\n]*"|„[^„“\n]*“|“[^“”\n]*”|«
 _BARE, _QUOTED, _REPORTED, _DENIED, _ADDRESSED = 2.0, -4.0, -3.5, -3.5, 2.0
 _WINDOW_WORDS = 5
 # The share of toxic documents expected of a term at 0, 1 and 2 edits, as if seen in so many.
-_EXPECTED_PRECISION, _EXPECTED_IN = (0.9, 0.8, 0.5), 3
+# Each is over a half, so that a spelling counts unless the examples speak against it.
+_EXPECTED_PRECISION, _EXPECTED_IN = (0.9, 0.8, 0.6), 3
 _MIN_PRECISION = 0.7
-_UNFITTED = Calibration(-4.0, (9.0,))
+_UNFITTED, _UNFITTED_WEIGHTS = Calibration(-4.0, (9.0,)), (0.9, 0.8, 0.5)
 _HITS = (
     "array<struct<term: string, edits: int, start: int, end: int, quoted: boolean,"
     " abuse: double, weight: double>>"
@@ -58,7 +59,7 @@ class ToxicityModel:
     @classmethod
     def from_terms(cls, terms: Iterable[str], harmless: Iterable[str] = ()) -> ToxicityModel:
         """A model of lower-case words that needs no labels."""
-        return cls(dict.fromkeys(terms, _EXPECTED_PRECISION), frozenset(harmless))
+        return cls(dict.fromkeys(terms, _UNFITTED_WEIGHTS), frozenset(harmless))
 
     @classmethod
     def fit(

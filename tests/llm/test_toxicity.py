@@ -65,6 +65,17 @@ def test_every_significant_word_becomes_a_term_however_many_there_are(spark):
     assert [hit.term for row in rows for hit in row.hits] == terms
 
 
+def test_a_fitted_model_counts_two_edit_spellings_that_it_never_saw(spark):
+    # The insults and their misspellings are made up for the test.
+    toxic = [f"{prose(n, 40)} disgusting" for n in range(20)]
+    clean = [prose(n, 40) for n in range(20, 200)]
+    model = ToxicityModel.fit(corpus(spark, toxic + clean), labels(spark, [1] * 20 + [0] * 180))
+    texts = ["How nice.", "What an imbesil.", "How disgustign.", "How disgusting."]
+    plain, *remote, exact = by_id(model.score(corpus(spark, texts)))
+    assert [hit[:2] for row in remote for hit in row.hits] == [("imbecile", 2), ("disgusting", 2)]
+    assert all(plain.score < row.score < exact.score for row in remote)
+
+
 def test_held_out_toxic_documents_are_found(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     scored = queries.toxicity_scores(spark, folder).where("held_out")
