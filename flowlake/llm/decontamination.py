@@ -3,11 +3,14 @@
 Item-sized windows of each text are embedded and hashed by ``cgk``. A window that shares a key with
 an item makes that item a candidate there, and the exact edit distance decides. The benchmark goes
 to the documents in blocks of bounded size, so no window is shuffled and no group of copies is hot.
+Items that windows of words cannot be relied on to find are searched letter by letter.
 """
 
 from __future__ import annotations
 
+import logging
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -22,10 +25,12 @@ from flowlake.functions.hashing import fingerprint
 from flowlake.llm.cgk import CgkHasher
 from flowlake.llm.expressions import DOC, unwrap, wrap
 from flowlake.llm.words import Passage, Words, WordSplitter, closest_passage
-from flowlake.llm.workers import runs, text_function
+from flowlake.llm.workers import bytes_and_offsets, runs, text_function
 from flowlake.operators.frames import look_up, stack
 from flowlake.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 _LEAKS = "array<struct<item_id: long, edits: int, item_words: int, start: int, end: int>>"
 # Each item is hashed at the largest of these sizes that it fills; a longer one in equal parts.
 _WINDOW_SIZES = (1, 2, 3, 4, 5, 6, 8, 10, 12, 15, 19, 24, 30, 38, 48, 60)
@@ -34,6 +39,11 @@ _BLOCK_SHARES = 2**16
 # Where a candidate lies is noted to this many words, so neighbouring windows make one entry.
 _CELL_WORDS = 256
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+# Thai, Lao, Myanmar, Khmer, the Tai scripts, Balinese, Yi and Javanese put no spaces between words.
+_UNSPACED = re.compile(
+    r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf\u1b00-\u1b7f"
+    r"\ua000-\ua48f\ua980-\ua9ff\uaa60-\uaadf]"
+)
 
 
 @dataclass(frozen=True)
@@ -42,17 +52,21 @@ class LeakSearch:
 
     An item has leaked if a passage differs from it in at most ``max_edit_share`` of its words,
     case and punctuation aside. Unedited passages are always found, and those with the most edits
-    allowed with a chance of ``recall``. Items of under ``min_words`` words prove nothing and are
-    skipped. About ``block_bytes`` of the benchmark are fetched and broadcast per scan.
+    allowed with a chance of ``recall``. Items of under ``min_words`` words count only unedited.
+    If they also have under ``min_letters`` letters and digits, they prove nothing; a warning says
+    how many are left out. About ``block_bytes`` of the benchmark are fetched and broadcast per
+    scan.
     """
 
     max_edit_share: float = 0.2
     recall: float = 0.95
     min_words: int = 4
     block_bytes: int = 4 * 2**20
+    min_letters: int = 12
 
     def __post_init__(self) -> None:
-        if not (0 <= self.max_edit_share < 0.5 and 0 < self.recall < 1 and self.min_words > 0):
+        shortest = min(self.min_words, self.min_letters)
+        if not (0 <= self.max_edit_share < 0.5 and 0 < self.recall < 1 and shortest > 0):
             raise ValueError(f"no search is possible with {self}")
 
     def max_edits(self, n_words: int) -> int:
@@ -87,10 +101,15 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> Da
     The earlier scans store only what they found, by text, and the last one picks that up. So one
     block at a time is in memory, and the corpus is never copied.
     """
+    left_out: list[int] = []
 
     def leaks_of(block: DataFrame) -> Column:
         items = sorted(map(tuple, block.collect()), key=lambda item: item[1])
-        scan = text_function(docs.sparkSession, _LEAKS, _Scanner, _Index(items, search))
+        index = _Index(items, search)
+        left_out.append(index.n_left_out)
+        if len(left_out) == len(blocks) and any(left_out):
+            logger.warning("benchmark items too short to be searched: %d", sum(left_out))
+        scan = text_function(docs.sparkSession, _LEAKS, _Scanner, index)
         return scan(f"{DOC}.text")
 
     blocks = _blocks(benchmark, search.block_bytes)
@@ -159,6 +178,45 @@ class _Table:
         return np.repeat(starts[rows], counts), self._items[entries]
 
 
+class _VerbatimTable:
+    """Items by their letters alone, looked up wherever a text has the first ``size`` of them."""
+
+    def __init__(self, size: int, items: dict[int, np.ndarray]) -> None:
+        self._size, self._numbers, self._lengths = size, defaultdict(list), defaultdict(set)
+        heads = np.array([letters[:size] for letters in items.values()], np.uint32)
+        keys = _run_keys(heads.ravel(), size)[::size]
+        for key, (number, letters) in zip(keys.tolist(), items.items()):
+            self._numbers[letters.tobytes()].append(number)
+            self._lengths[key].add(len(letters))
+        self._filter = _KeyFilter(keys)
+
+    def copies(self, words: Words) -> dict[tuple[int, int], tuple[int, int]]:
+        """For each text and item, where the first copy starts and ends, in code points.
+
+        A copy may start or end within a run of letters only in a script without spaces.
+        """
+        if not self._numbers:
+            return {}
+        letters, borders = _letters(words)
+        keys, found = _run_keys(letters, self._size), {}
+        hopeful = np.flatnonzero(self._filter.passes(keys))
+        for start, key in zip(hopeful.tolist(), keys[hopeful].tolist()):
+            for length in self._lengths.get(key, ()):
+                end = start + length
+                numbers = self._numbers.get(letters[start:end].tobytes())
+                if not numbers or end > len(letters):
+                    continue
+                first, last = borders.searchsorted([start, end - 1], "right") - 1
+                text, last_text = words.text_of(np.array([first, last])).tolist()
+                before, after = start - borders[first], borders[last + 1] - end
+                fused = (letters[at] for at, rest in ((start, before), (end - 1, after)) if rest)
+                if text == last_text and all(map(_is_unspaced, fused)):
+                    span = words.starts[first] + before, words.ends[last] - after
+                    for number in numbers:
+                        found.setdefault((text, number), span)
+        return found
+
+
 class _Index:
     """One block of items as sequences of symbols, with a table of keys for each window size."""
 
@@ -172,13 +230,22 @@ class _Index:
         self._symbols = symbols.astype(np.uint32)
         self.items = np.split(self.symbols(words), words.borders[1:-1])
         self.word_pairs = _KeyFilter(_pair_keys(self.symbols(words)))
-        by_size = defaultdict(list)
-        for number, item in enumerate(self.items):
-            if len(item) >= search.min_words:
+        by_size, verbatim, self.n_left_out = defaultdict(list), {}, 0
+        letters, borders = _letters(words)
+        spellings = np.split(letters, borders[words.borders[1:-1]])
+        for number, (item, spelling) in enumerate(zip(self.items, spellings)):
+            has_few_words = len(item) < search.min_words
+            if len(spelling) < search.min_letters:
+                self.n_left_out += has_few_words
+            # Without spaces, the first and last words of a copy fuse with the text around it.
+            elif has_few_words or any(map(_is_unspaced, spelling[[0, -1]])):
+                verbatim[number] = spelling
+            if not has_few_words:
                 # If the whole item is close enough, then so is one of its parts.
                 for part in np.array_split(item, math.ceil(len(item) / _LONGEST_PART)):
                     by_size[max(s for s in _WINDOW_SIZES if s <= len(part))].append((number, part))
         self.tables = [_Table(size, parts, search) for size, parts in by_size.items()]
+        self.verbatim = _VerbatimTable(search.min_letters, verbatim)
 
     def symbols(self, words: Words) -> np.ndarray:
         return self._symbols[pc.index_in(words.keys, self._vocabulary).fill_null(-1).to_numpy()]
@@ -191,7 +258,13 @@ class _Scanner:
     def __call__(self, texts: pa.StringArray) -> list[list[tuple]]:
         words = self.index.split(texts.to_pylist())
         symbols, leaks = self.index.symbols(words), [[] for _ in range(len(texts))]
+        copies = self.index.verbatim.copies(words)
+        for (text, number), span in copies.items():
+            n_words = len(self.index.items[number])
+            leaks[text].append((self.index.item_ids[number], 0, n_words, *span))
         for (text, number), cells in self._candidates(words, symbols).items():
+            if (text, number) in copies:
+                continue
             item = self.index.items[number]
             allowed = self.index.search.max_edits(len(item))
             stretches = _stretches(cells, len(item) + allowed, *words.borders[text : text + 2])
@@ -254,5 +327,24 @@ def _windows(
     return windows[is_new], starts[is_new]
 
 
+def _letters(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all ``words`` with nothing between them, and the borders of each word."""
+    content, borders = bytes_and_offsets(words.keys)
+    return content.view("<u4"), borders.astype(np.int64) // 4
+
+
+def _is_unspaced(letter: int) -> bool:
+    return bool(_UNSPACED.match(chr(letter)))
+
+
+def _run_keys(letters: np.ndarray, size: int) -> np.ndarray:
+    """A key for each run of ``size`` consecutive letters."""
+    keys = np.zeros(max(len(letters) - size + 1, 0), np.uint64)
+    for at in range(size):
+        keys += letters[at : at + len(keys)]
+        keys *= _MIX
+    return keys
+
+
 def _pair_keys(symbols: np.ndarray) -> np.ndarray:
     return (symbols[:-1].astype(np.uint64) << 32 | symbols[1:]) * _MIX

@@ -78,6 +78,26 @@ def test_case_and_punctuation_hide_nothing_in_any_block(spark):
     ]
 
 
+def test_items_of_few_words_are_found_verbatim_and_those_left_out_are_counted(spark, caplog):
+    # The questions and the texts around them are made up for the test.
+    thai, phrases = "เมืองหลวงของประเทศไทยคืออะไร", "ข้อใดเป็นผลไม้ มะม่วง ข้าว หรือปลา"
+    items = ["Define photosynthesis.", thai, phrases, "too short", "yes", "?"]
+    texts = ["\U0001f600 DEFINE:\nphotosynthesis! Define photosynthesis.", f"ถามว่า{thai}ครับ"]
+    texts += [f"ถามว่า{phrases}ครับ", phrases, "redefine photosynthesis", "define photosynthesises"]
+    texts += ["yes, too short to define", "photosynthesis", thai[:-1], "", None]
+    for search in (LeakSearch(), LeakSearch(block_bytes=1)):
+        caplog.clear()
+        rows = by_id(find_leaks(corpus(spark, texts).coalesce(1), benchmark(spark, items), search))
+        assert [row.leaks for row in rows[:4]] == [
+            [(0, 0, 2, 2, 24)],
+            [(1, 0, 1, 6, 6 + len(thai))],
+            [(2, 0, 4, 6, 6 + len(phrases))],
+            [(2, 0, 4, 0, len(phrases))],
+        ]
+        assert not any(row.leaks for row in rows[4:])
+        assert caplog.messages == ["benchmark items too short to be searched: 3"]
+
+
 def test_a_text_full_of_items_is_verified_only_around_each(monkeypatch):
     items = [" ".join(words(f"item {n}", 20 + n % 70)) for n in range(300)]
     text, verified = " ".join(items), []
