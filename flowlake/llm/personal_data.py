@@ -7,7 +7,9 @@ pattern is as good as the values that it surrounds, and a trusted pattern vouche
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
+from itertools import count, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,6 +22,8 @@ from flowlake.llm.workers import text_function
 from flowlake.operators.frames import attach_salted, look_up
 from flowlake.sources.scratch import ScratchTable, materialize
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Bootstrapping:
@@ -27,14 +31,19 @@ class Bootstrapping:
 
     A pattern's confidence for a kind is the summed confidence of its distinct values of that kind,
     over the number of all its distinct values plus ``doubt``. From ``min_confidence`` on, it passes
-    its confidence, times ``decay``, to its other values. That is repeated until nothing changes,
-    at most ``passes`` times, since every pass leads further from what the seeds mean.
+    its confidence, times ``decay``, to its other values. That is repeated until the confidences
+    settle; the decay bounds how far it leads from what the seeds mean. A caller may limit the
+    ``passes``, and is warned if that ends a run early.
     """
 
     min_confidence: float = 0.7
     doubt: float = 2.0
     decay: float = 0.95
-    passes: int = 5
+    passes: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.decay > 1 or self.doubt < 0:
+            raise ValueError(f"confidences might never settle with {self}")
 
 
 def find_personal_data(
@@ -84,7 +93,7 @@ def bootstrap(edges: DataFrame, seeds: DataFrame, settings: Bootstrapping) -> Da
     )
     graph = materialize(attach_salted(edges, weights, "pattern", "value").where("divisor > 0"))
     known = ScratchTable(_best_kinds(seeds.selectExpr("value", "kind", "1D AS confidence")))
-    for _ in range(settings.passes):
+    for _ in islice(count(), settings.passes):
         trusted = ScratchTable(
             look_up(graph, known.rows, "value", "pattern")
             .where("kind IS NOT NULL")
@@ -103,6 +112,8 @@ def bootstrap(edges: DataFrame, seeds: DataFrame, settings: Bootstrapping) -> Da
         trusted.drop()
         if is_settled:
             break
+    else:
+        logger.warning("not settled after %d passes: identifiers may be missed", settings.passes)
     return known.rows
 
 

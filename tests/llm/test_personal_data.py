@@ -9,7 +9,12 @@ import pyarrow as pa
 
 from flowlake.llm import queries
 from flowlake.llm.identifiers import MentionReader
-from flowlake.llm.personal_data import Bootstrapping, find_personal_data, redact_personal_data
+from flowlake.llm.personal_data import (
+    Bootstrapping,
+    bootstrap,
+    find_personal_data,
+    redact_personal_data,
+)
 from flowlake.operators.frames import small_table
 from tests.llm.texts import by_id, corpus
 
@@ -90,6 +95,26 @@ def test_contexts_discover_new_formats_step_by_step(spark):
     assert not by_id(find_personal_data(docs, settings=Bootstrapping(passes=1)))[-1].spans
 
 
+def chain(spark, n_steps, width):
+    """Edges and seeds in which each value shares a pattern with all values of the step before."""
+    values = spark.range((n_steps + 1) * width).selectExpr("id AS value", f"id DIV {width} AS step")
+    patterns = values.where("step > 0").selectExpr("value AS pattern", "step - 1 AS step")
+    earlier = patterns.join(values, "step").select("pattern", "value")
+    edges = earlier.union(patterns.selectExpr("pattern", "pattern AS value"))
+    return edges, values.where("step = 0").selectExpr("value", "'phone' AS kind")
+
+
+def test_a_chain_of_contexts_is_followed_until_its_confidence_has_decayed(spark, caplog):
+    known = bootstrap(*chain(spark, n_steps=7, width=200), Bootstrapping())
+    assert sorted(row.value for row in known.collect()) == list(range(200 + 6 * 200))
+    assert "not settled" not in caplog.text
+
+
+def test_a_limit_that_ends_an_unsettled_run_is_reported(spark, caplog):
+    bootstrap(*chain(spark, n_steps=2, width=30), Bootstrapping(passes=1))
+    assert "not settled after 1 passes" in caplog.text
+
+
 def test_given_seeds_teach_a_new_kind_and_overlaps_are_redacted_together(spark):
     known = [(f"PX{n:06}", "passport") for n in range(9)]
     texts = [f"passport no. {value}" for value, _ in known]
