@@ -14,6 +14,7 @@ from flowlake.datasets import FEATURES
 from flowlake.models.forest import Forest
 from flowlake.models.inputs import as_label, count_cells, feature_vector
 from flowlake.sources.location import Location
+from flowlake.sources.scratch import cached
 
 logger = logging.getLogger(__name__)
 
@@ -29,7 +30,8 @@ class Detector:
     @classmethod
     def train(cls, flows: DataFrame, forest: Forest = Forest()) -> Detector:
         """Learn ``binary_label`` from all ``flows``, which are read once."""
-        return cls.train_on_cells(count_cells(flows, ["binary_label"], grid=forest.grid), forest)
+        with cached(count_cells(flows, ["binary_label"], grid=forest.grid)) as cells:
+            return cls.train_on_cells(cells, forest)
 
     @classmethod
     def train_on_cells(cls, cells: DataFrame, forest: Forest) -> Detector:

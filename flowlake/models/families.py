@@ -13,6 +13,7 @@ from flowlake.functions.labels import NORMAL, family_key, is_attack
 from flowlake.models.forest import Forest
 from flowlake.models.inputs import as_label, count_cells, feature_vector
 from flowlake.sources.location import Location
+from flowlake.sources.scratch import cached
 
 
 def named_attacks(flows: DataFrame) -> DataFrame:
@@ -36,15 +37,15 @@ class FamilyClassifier:
         The fit uses the flows of the ``n_families`` commonest keys, by default one for each leaf of
         a tree. Junk labels, which grow with the data, cannot swell the model that way.
         """
-        cells = count_cells(attacks, ["family_key"], grid=forest.grid)
-        sizes = cells.groupBy("family_key").agg(F.sum("n_flows").alias("n_flows"))
-        commonest = sizes.orderBy(F.desc("n_flows"), "family_key").take(n_families)
-        families = sorted(row.family_key for row in commonest)
-        if not families:
-            return cls(PipelineModel([]))
-        family_no = F.array_position(F.lit(families), F.col("family_key")) - 1
-        numbered = cells.withColumn("family_no", family_no).where(F.col("family_no") >= 0)
-        trees = forest.fit(numbered, as_label("family_no", len(families)))
+        with cached(count_cells(attacks, ["family_key"], grid=forest.grid)) as cells:
+            sizes = cells.groupBy("family_key").agg(F.sum("n_flows").alias("n_flows"))
+            commonest = sizes.orderBy(F.desc("n_flows"), "family_key").take(n_families)
+            families = sorted(row.family_key for row in commonest)
+            if not families:
+                return cls(PipelineModel([]))
+            family_no = F.array_position(F.lit(families), F.col("family_key")) - 1
+            numbered = cells.withColumn("family_no", family_no).where(F.col("family_no") >= 0)
+            trees = forest.fit(numbered, as_label("family_no", len(families)))
         naming = IndexToString(inputCol="prediction", outputCol="predicted_key", labels=families)
         return cls(PipelineModel([trees, naming]))
 

@@ -36,6 +36,8 @@ def count_cells(
     A cell holds the flows with equal features, so a model that learns from these counts loses
     nothing. With ``grid``, positive features are first rounded to so many steps per doubling, and
     the others to 0. That bounds the cells however many flows there are, at the cost of detail.
+
+    Every pass over the result shuffles and sorts it anew, so learn from it while it is ``cached``.
     """
     features = [_rounded(name, grid) if grid else name for name in FEATURES]
     counts = flows.groupBy(*keys, *features).agg(F.count("*").alias("n_flows"), *aggregates)

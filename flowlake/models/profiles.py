@@ -16,6 +16,7 @@ from flowlake.datasets import FEATURES
 from flowlake.models.inputs import count_cells, log_point
 from flowlake.operators.sampling import SEED
 from flowlake.session import concurrently
+from flowlake.sources.scratch import cached
 
 # Clustering is done when at most this share of the flows is nearer to another cluster's mean.
 _MAX_STRAYS = 0.02
@@ -56,10 +57,10 @@ class TrafficProfiles:
         """
         points = flows.withColumn("point", log_point())
         mean_point = array_to_vector(_per_axis("avg")).alias("features")
-        cells = count_cells(points, [], mean_point, grid=grid)
-        if cells.isEmpty():
-            return cls({}, [])
-        centres = _best_centres(cells, n_profiles, n_starts)
+        with cached(count_cells(points, [], mean_point, grid=grid)) as cells:
+            if cells.isEmpty():
+                return cls({}, [])
+            centres = _best_centres(cells, n_profiles, n_starts)
         while True:
             clusters = points.groupBy(_nearest(centres)).agg(
                 F.count("*"), _per_axis("avg"), _per_axis("var_pop")

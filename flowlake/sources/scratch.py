@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -49,6 +51,21 @@ def materialize(frame: DataFrame) -> DataFrame:
     return ScratchTable(frame).rows
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """``frame``, computed once and held by the executors until the block ends.
+
+    Unlike a ``ScratchTable`` it keeps its partitions and their order. Those of a lost executor are
+    computed again, so ``frame`` should read stored rows.
+    """
+    frame.persist()
+    try:
+        frame.count()
+        yield frame
+    finally:
+        frame.unpersist()
+
+
 def _shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

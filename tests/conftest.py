@@ -1,5 +1,6 @@
 """The session and folders that the tests share."""
 
+import json
 import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -85,6 +86,34 @@ def many_partitions(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def rows_shuffled_by(spark, tmp_path_factory):
+    """A function that runs a job and counts, in Spark's event log, the rows that it shuffles."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+
+    def count(job):
+        folder = tmp_path_factory.mktemp("events")
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "job", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            job()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, (folder / "job").read_bytes().splitlines())
+        tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+        return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+    return count
+
+
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
 def either_ansi_mode(request, configure):
     configure({"spark.sql.ansi.enabled": request.param})

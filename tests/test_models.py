@@ -9,9 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from flowlake.datasets import FEATURES
+from flowlake.models.detector import Detector
+from flowlake.models.evaluation import cross_validate
+from flowlake.models.families import FamilyClassifier
+from flowlake.models.forest import Forest
 from flowlake.models.inputs import count_cells
 from flowlake.models.profiles import TrafficProfiles
 from flowlake.operators.cleaning import unified_flows
+from flowlake.operators.duplicates import FLOW_KEY
 from flowlake.queries import detection, streams
 from flowlake.queries.cross_checks import expand, statements
 from flowlake.sources.tables import Tables
@@ -176,6 +181,30 @@ def test_cells_keep_exact_features_unless_a_grid_is_asked_for(spark):
     assert coarse == [(0, 2), (2.0**-997, 1), (1, 2), (4, 2)]
 
 
+@pytest.mark.parametrize(
+    "learn",
+    [
+        lambda flows: cross_validate(flows, forests=[Forest(2, 2)]),
+        lambda flows: Detector.train(flows, Forest(2, 2)),
+        lambda flows: FamilyClassifier.train(flows, Forest(2, 2)),
+        TrafficProfiles.learn,
+    ],
+    ids=["tuning", "detector", "families", "profiles"],
+)
+def test_cells_are_laid_out_once_for_all_passes_and_freed(spark, rows_shuffled_by, learn):
+    n_flows, caches = 10_000, spark.sparkContext._jsc.getPersistentRDDs
+    flows = spark.range(0, n_flows, 1, 4).selectExpr(
+        *(f"double(id) AS {name}" for name in FEATURES),
+        "int(id % 2) AS binary_label",
+        "string(id % 3) AS family_key",
+        f"id AS {FLOW_KEY}",
+    )
+    earlier_caches = set(caches())
+    # One shuffle counts the cells and one lays them out.
+    assert 2 * n_flows <= rows_shuffled_by(lambda: learn(flows)) < 2.5 * n_flows
+    assert set(caches()) <= earlier_caches
+
+
 def test_the_one_decisive_feature_ranks_first(spark, tmp_path):
     rows = [
         unsw(dur="0", spkts="0", dpkts=str(100 + n % 2), sbytes=str(n // 2), label=str(n % 2))
