@@ -1,100 +1,89 @@
 """How busy a flow's two hosts were in the minute up to its start, exactly.
 
-A sliding window would sort all flows of a host in one task. Here each flow and each peer only adds
-a step up and a step down to its host's counts. Steps are summed per second before they are
-shuffled, and every clock minute starts afresh, so a window never holds more than 60 rows.
+A sliding window would sort all flows of a host in one task. Here flows are summed per second before
+they meet in a window, and every clock hour starts afresh, so a window holds at most one row for
+each second of an hour and of the minute before it. A *contact* is a second in which one host
+started flows to another.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlake.functions.numbers import floor_to
-from flowlake.operators.duplicates import FLOW_KEY
-from flowlake.operators.frames import look_up
+from flowlake.operators.frames import attach, broadcast_if_small
 from flowlake.session import concurrently
 from flowlake.sources.scratch import materialize
 
 COUNTS = ("src_flows", "src_peers", "dst_flows", "dst_peers")
 
-_MINUTE = 60
+_MINUTE, _HOUR = 60, 3600
+_PEER_COLUMNS = {"src": "dst_ip", "dst": "src_ip"}
 
 
 def with_last_minute(flows: DataFrame) -> DataFrame:
     """Add the ``COUNTS``: each host's flows and distinct known peers in its role, within a source.
 
     They cover the starts from 59 seconds before the flow's own up to it, and are null where the
-    host or the start is unknown. ``flows`` is read several times and should be stored.
+    host or the start is unknown. ``flows`` is read twice and should be stored.
     """
-    of_sources, of_targets = concurrently(
-        flows.sparkSession,
-        [lambda: _activity(flows, "src", "dst"), lambda: _activity(flows, "dst", "src")],
-    )
-    enriched = flows
-    for role, activity in (("src", of_sources), ("dst", of_targets)):
-        moments = enriched.withColumn("moment", _moment(f"{role}_ip", "start"))
-        enriched = look_up(moments, activity, "moment", FLOW_KEY)
-    return enriched.select(*flows.columns, *COUNTS)
-
-
-def _activity(flows: DataFrame, role: str, other: str) -> DataFrame:
-    """The counts of one role at each ``moment`` at which a host has a flow in that role."""
-    host, peer, start, minute = f"{role}_ip", F.col(f"{other}_ip"), F.col("start"), F.col("minute")
-    slot = ["source_dataset", host, "minute"]
-    own_minute = floor_to(start, _MINUTE)
-    # A flow counts for the rest of its own clock minute, and is carried into part of the next.
-    counted = flows.dropna(subset=[host, "start"]).withColumn(
-        "minute", F.explode(F.array(own_minute, own_minute + _MINUTE))
-    )
-    carried = start < minute
-    of_flows = counted.select(
-        *slot,
-        _steps(
-            _step(F.greatest(start, minute), flows=1, asked=~carried),
-            _step(F.when(carried, start + _MINUTE), flows=-1),
-        ),
+    contacts = materialize(_contacts(flows))
+    jobs = [partial(_activity, contacts, role) for role in _PEER_COLUMNS]
+    for role, activity in zip(_PEER_COLUMNS, concurrently(flows.sparkSession, jobs)):
+        flows = attach(flows, activity, ["source_dataset", f"{role}_ip", "start"])
+    return flows
+
+
+def _contacts(flows: DataFrame) -> DataFrame:
+    """Each contact's ``n_flows``, and whether it ``opens`` or ``closes`` a run of its two hosts.
+
+    A run ends at a quiet minute, so no two runs of a pair ever count at the same time.
+    """
+    pair, start = ["source_dataset", "src_ip", "dst_ip"], F.col("start")
+    # A contact in the last minute of an hour counts in the next hour too.
+    hours = F.array_distinct(F.array(floor_to(start, _HOUR), floor_to(start + _MINUTE - 1, _HOUR)))
+    in_order = Window.partitionBy(*pair, "hour").orderBy("start")
+    gaps = {
+        "opens": start - F.lag(start).over(in_order),
+        "closes": F.lead(start).over(in_order) - start,
+    }
+    return (
+        flows.where(start.isNotNull())
+        .groupBy(*pair, "start")
+        .agg(F.count("*").alias("n_flows"))
+        .withColumn("hour", F.explode(hours))
+        .withColumns({name: F.coalesce(gap >= _MINUTE, F.lit(True)) for name, gap in gaps.items()})
     )
-    leaves, arrives = F.col("leaves"), F.col("arrives")
-    of_peers = (
-        counted.where(peer.isNotNull())
-        .groupBy(*slot, peer)
+
+
+def _activity(contacts: DataFrame, role: str) -> DataFrame:
+    """The counts of one role at each ``start`` at which a host has a flow in that role."""
+    host, has_peer = f"{role}_ip", F.isnotnull(_PEER_COLUMNS[role])
+    slot = ["source_dataset", host, "hour"]
+    in_order = Window.partitionBy(*slot).orderBy("start")
+    so_far = in_order.rangeBetween(Window.unboundedPreceding, 0)
+    expired = in_order.rangeBetween(Window.unboundedPreceding, -_MINUTE)
+
+    def current(arrivals: str, departures: str) -> Column:
+        return F.sum(arrivals).over(so_far) - F.zeroifnull(F.sum(departures).over(expired))
+
+    activity = (
+        contacts.where(F.isnotnull(host))
+        .groupBy(*slot, "start")
         .agg(
-            F.max(F.when(carried, start + _MINUTE)).alias("leaves"),
-            F.min(F.when(~carried, start)).alias("arrives"),
+            F.sum("n_flows").alias("n_flows"),
+            *(F.count_if(has_peer & F.col(name)).alias(name) for name in ("opens", "closes")),
         )
         .select(
             *slot,
-            _steps(
-                _step(F.when(leaves.isNotNull(), minute), peers=1),
-                # A peer that is back before it would have left must not be counted twice.
-                _step(F.when(leaves.isNotNull(), F.least(leaves, arrives)), peers=-1),
-                _step(arrives, peers=1),
-            ),
+            "start",
+            current("n_flows", "n_flows").alias(f"{role}_flows"),
+            current("opens", "closes").alias(f"{role}_peers"),
         )
+        .where(F.col("start") >= F.col("hour"))
+        .drop("hour")
     )
-    so_far = Window.partitionBy(*slot).orderBy("second")
-    totals = {f"{role}_{name}": F.sum(name).over(so_far) for name in ("flows", "peers")}
-    return materialize(
-        of_flows.unionByName(of_peers)
-        .where(F.isnotnull("second"))
-        .groupBy(*slot, "second")
-        .agg(*(F.sum(name).alias(name) for name in ("flows", "peers", "asked")))
-        .withColumns(totals)
-        .where(F.col("asked") > 0)
-        .select(_moment(host, "second").alias("moment"), *totals)
-    )
-
-
-def _moment(host: str, second: str) -> Column:
-    return F.struct("source_dataset", F.col(host).alias("host"), F.col(second).alias("second"))
-
-
-def _step(second: Column, flows: int = 0, peers: int = 0, asked: Column | bool = False) -> Column:
-    changes = {"flows": flows, "peers": peers, "asked": asked}
-    amounts = (F.lit(amount).cast("int").alias(name) for name, amount in changes.items())
-    return F.struct(second.alias("second"), *amounts)
-
-
-def _steps(*steps: Column) -> Column:
-    return F.inline(F.array(*steps))
+    return broadcast_if_small(materialize(activity))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlake.datasets import FLOW_ORIGIN, UNIFIED_COLUMNS
+from flowlake.datasets import FLOW_LABELS, FLOW_ORIGIN, MEASURES, UNIFIED_COLUMNS
 from flowlake.operators import graphs, traffic
 from flowlake.operators.beacons import find_beacon_episodes, find_beacons
+from flowlake.operators.cleaning import with_features
 from flowlake.operators.duplicates import FLOW_KEY
 from flowlake.operators.host_context import COUNTS, with_last_minute
 from flowlake.sources.lake import Lake, overwrite
@@ -33,9 +34,14 @@ def flood_victims(spark: SparkSession, folder: str) -> DataFrame:
 
 def flow_context_features(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Store each flow with how many flows and peers its two hosts had in the last minute."""
-    columns = [*UNIFIED_COLUMNS, "src_ip", "dst_ip", "start", FLOW_KEY]
-    flows = Tables(spark, folder).stored_flows(*columns)
-    enriched = with_last_minute(flows).withColumnRenamed("start", "flow_start")
+    identity = ["src_ip", "dst_ip", "start", FLOW_KEY]
+    # The derived features are added last, so that no shuffle has to carry them.
+    flows = Tables(spark, folder).stored_flows(*MEASURES, *FLOW_LABELS, *FLOW_ORIGIN, *identity)
+    enriched = (
+        with_features(with_last_minute(flows))
+        .select(*UNIFIED_COLUMNS, *identity, *COUNTS)
+        .withColumnRenamed("start", "flow_start")
+    )
     stored = overwrite(Lake.at(spark, out) / "flow_context", enriched)
     return stored.select(*FLOW_ORIGIN, "binary_label", "src_ip", "dst_ip", "flow_start", *COUNTS)
 

@@ -1,13 +1,15 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from flowlake.operators import frames
+from flowlake.operators import frames, host_context
 from flowlake.operators.traffic import attack_links
 from flowlake.queries import topics, traffic
+from flowlake.sources.scratch import materialize
 from flowlake.sources.tables import Tables
 from tests.comparing import tuples_of
 
@@ -68,6 +70,37 @@ def test_attaching_a_summary_splits_a_hot_key(spark, configure, plan_of):
     assert "skew=true" in plan_of(attached)
 
 
+@pytest.mark.parametrize(
+    "src_ip, dst_ip, counts",
+    [
+        ("string(id)", "'victim'", (1, 1, 60_000, 60_000)),
+        ("'attacker'", "'victim'", (60_000, 1, 60_000, 1)),
+        ("string(NULL)", "string(NULL)", (None,) * 4),
+    ],
+    ids=["many sources", "one pair", "unknown hosts"],
+)
+def test_the_flows_of_a_flood_get_their_counts_in_many_tasks(
+    spark, configure, many_partitions, monkeypatch, src_ip, dst_ip, counts
+):
+    monkeypatch.setattr(host_context, "broadcast_if_small", lambda frame: frame.hint("merge"))
+    configure(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.files.maxPartitionBytes": "1m",
+        }
+    )
+    flows = spark.range(0, 60_000, 1, 8).selectExpr(
+        "id", "'UNSW' source_dataset", f"{src_ip} src_ip", f"{dst_ip} dst_ip", "0L start"
+    )
+    bystander = spark.sql("SELECT -1, 'UNSW', 'a', 'b', 0")
+    enriched = host_context.with_last_minute(materialize(flows.union(bystander)))
+    rows = enriched.select("id", *host_context.COUNTS, F.spark_partition_id()).collect()
+    tasks = Counter(row[1:] for row in rows if row.id >= 0)
+    assert {row[:4] for row in tasks} == {counts}
+    assert tasks.total() == 60_000 and max(tasks.values()) < 10_000
+
+
 @pytest.mark.parametrize("limit_bytes", [0, 10**6], ids=["salted", "broadcast"])
 def test_a_look_up_spreads_a_hot_key_over_tasks(spark, configure, many_partitions, limit_bytes):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
