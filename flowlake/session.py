@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
@@ -45,7 +46,14 @@ def in_own_session(
     spark = frame.sparkSession
     own, view = spark.newSession(), f"handover_{uuid.uuid4().hex}"
     inherited = dict(spark.conf.getAll.items() - own.conf.getAll.items())
-    for key, value in {**inherited, **_unset_only(spark, defaults), **overrides}.items():
+    for key, value in inherited.items():
+        try:
+            own.conf.set(key, value)
+        except AnalysisException as error:
+            # Joining a running session can leave settings in it that are fixed per application.
+            if not error.getCondition().startswith("CANNOT_MODIFY"):
+                raise
+    for key, value in {**_unset_only(spark, defaults), **overrides}.items():
         own.conf.set(key, value)
     frame.createGlobalTempView(view)
     try:

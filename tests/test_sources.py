@@ -62,6 +62,16 @@ def test_settings_of_an_own_session_leave_no_trace_and_only_defaults_yield(spark
     assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == ("5", None)
 
 
+def test_a_session_that_was_joined_with_application_settings_can_be_copied(spark, tmp_path):
+    folder, partitions = "spark.checkpoint.dir", "spark.sql.shuffle.partitions"
+    joined = spark.newSession()
+    for key, value in {folder: str(tmp_path), partitions: "5"}.items():
+        # This is how ``getOrCreate`` applies its settings to a session that is already running.
+        joined._jsparkSession.sessionState().conf().setConfString(key, value)
+    own = in_own_session(joined.range(2), defaults={}, overrides={})
+    assert own.sparkSession.conf.get(partitions) == "5" and own.count() == 2
+
+
 def test_overwriting_keeps_the_old_table_when_it_fails_and_a_copy_when_it_succeeds(spark, lake):
     overwrite(lake.unified, spark.range(1))
     with pytest.raises(Exception, match="bad row"):
